@@ -1 +1 @@
-"""Batch jobs that read stored inputs and write stored outputs. Every one can be rerun safely."""
+"""Jobs that read stored inputs and write stored outputs. Every one can be rerun safely."""

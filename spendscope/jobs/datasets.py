@@ -35,9 +35,14 @@ def build_training_set(
     crosswalk_path: str,
     output_dir: str,
     ledger_format: str = "parquet",
-    spec: TrainingSetSpec = TrainingSetSpec(),
+    train_size: int = TrainingSetSpec.train_size,
+    eval_size: int = TrainingSetSpec.eval_size,
+    high_risk_share: float = TrainingSetSpec.high_risk_share,
+    with_remarks: bool = True,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Turn a raw ledger into the JSON sets ``train`` and ``eval``, with reports on what is in them."""
+    spec = TrainingSetSpec(train_size, eval_size, high_risk_share, with_remarks=with_remarks, seed=seed)
     crosswalk = read_table(spark, crosswalk_path, "category_crosswalk")
     cleaned = ledger.clean_ledger(open_ledger(spark, ledger_path, ledger_format), crosswalk)
     lines = materialize(cleaned.select(*ledger.CLEAN_COLUMNS))

@@ -76,6 +76,12 @@ def refresh_flags(load: DataFrame, path: str, policy: Policy = DEFAULT_POLICY) -
     table.upsert(_with_flag(rechecked, everything).where(~F.col("spark_risk_flag").eqNullSafe(F.col("stored_flag"))))
 
 
+def apply_load(spark: SparkSession, payments_path: str, table_path: str, policy_path: str | None = None) -> None:
+    """Add stored payments to the flag table, with a full run if there is no table yet."""
+    run = refresh_flags if flag_table(spark, table_path).next_version() else store_flags
+    run(read_transactions(spark, payments_path), table_path, load_policy(spark, policy_path))
+
+
 def _facts(payments: DataFrame, policy: Policy) -> DataFrame:
     return once_per_payment(anomalies.with_policy_conditions(payments, policy), *_FACTS.names)
 

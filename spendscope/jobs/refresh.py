@@ -1,5 +1,6 @@
 """One entry point for everything that the dashboard reads: the data, the detection run and the benchmark."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from spendscope.sources.reports import read_report
 from spendscope.sources.tables import load, table_path, write_table
 from spendscope.sources.transactions import read_flagged
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("store", "detect", "benchmark")
 
 _STORED_TABLES = ("spend_transactions", "spend_examples")
@@ -63,6 +66,7 @@ def refresh_all(
         if must_run:
             run()
         results.append(StageResult(name, "ran" if must_run else "skipped", count_rows()))
+        logger.info("Stage %s %s: %d rows", *results[-1])
     return results
 
 

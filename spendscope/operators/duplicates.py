@@ -139,8 +139,9 @@ def _flag_in_pieces(payments: DataFrame, hot: HotGroups, keys: Sequence[str], ho
     )
     meeting = Window.partitionBy(*keys, F.when(F.col("_follows"), F.col("_piece"))).orderBy(*_ORDER)
     latest_before = F.max("_piece_end").over(meeting.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = pieces.withColumn("is_duplicate", _within(hours, latest_before, F.col("event_second")))
-    return flagged.drop("_piece", "_follows", "_piece_end")
+    second = F.col("event_second")
+    is_duplicate = F.when(F.col("_follows"), second.isNotNull()).otherwise(_within(hours, latest_before, second))
+    return pieces.withColumn("is_duplicate", is_duplicate).drop("_piece", "_follows", "_piece_end")
 
 
 def _period(hours: int) -> Column:

@@ -39,7 +39,7 @@ def iterative_outliers(payments: DataFrame, z: float = OUTLIER_Z, stride: int =
 
 
 def _z_score(amount: Column, ceiling: Column) -> Column:
-    return F.try_divide(amount.cast("double") - ceiling["mean"], ceiling["spread"])
+    return F.try_divide((amount - ceiling["amount"]).cast("double") + ceiling["above_mean"], ceiling["spread"])
 
 
 def _ceilings(priced: DataFrame) -> DataFrame:
@@ -52,9 +52,8 @@ def _ceilings(priced: DataFrame) -> DataFrame:
     sums = with_running_sums(join_lookup(counts, lowest, ["category"]), ["category"], ["amount"], terms)
 
     n, s1, s2 = F.col("n"), F.col("s1"), F.col("s2")
-    mean = F.col("lowest").cast("double") + s1 / n
     spread = F.sqrt(F.greatest(F.try_divide(s2 - s1 * s1 / n, n - 1), F.lit(0.0)))
-    ceiling = F.struct("rank", "amount", mean.alias("mean"), spread.alias("spread"))
+    ceiling = F.struct("rank", "amount", (offset - s1 / n).alias("above_mean"), spread.alias("spread"))
     return checkpoint(sums.select("category", ceiling.alias("ceiling")))
 
 

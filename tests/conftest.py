@@ -69,3 +69,9 @@ def empty_dir(tmp_path_factory):
     for name in TABLES:
         write_parquet(folder / f"{name}.parquet", [], name)
     return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    """Runs a test on the sample data, on awkward rows and on empty tables."""
+    return request.getfixturevalue(request.param)
