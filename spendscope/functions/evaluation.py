@@ -1,5 +1,7 @@
 """Control over how often an expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(value: Column) -> Column:
     The value must not be a struct: pruning its fields across two generators breaks the optimizer.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, also in a branch that only some rows take."""
+    return F.transform(F.array(value), body)[0]

@@ -4,14 +4,15 @@ Spark's JSON functions are lenient: they take single quotes, ignore whatever fol
 and turn numbers into strings. Invoices and model replies have to be judged more strictly.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
-from spendscope.functions.evaluation import evaluated_once
+from spendscope.functions.evaluation import let
 from spendscope.functions.text import fill
 from spendscope.schemas import FLAG, record
 
@@ -24,12 +25,14 @@ _END = f"end_{uuid.uuid4().hex[:12]}"
 _SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
 _PLAIN = r"\A[ !#-\[\]-~]*\z"
 
+_JSON_SPACE = r"[ \t\r\n]*+"
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 
-def with_json_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Add a struct of the top-level ``keys`` of ``text``; null unless that is exactly one JSON object.
 
-    Each field is a variant: SQL null for an absent key, and a variant null for a JSON null. Of a
-    repeated key, the last value counts.
+def json_values(text: Column, keys: Sequence[str]) -> Column:
+    """The values under top-level ``keys``, as an array of variants; null unless the text is exactly one JSON object.
+
+    An absent key gives SQL null, and a JSON null a variant null. Of a repeated key, the last value counts.
     """
     # The text is one whole value just if the parser finds the end marker directly behind it.
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
@@ -37,22 +40,34 @@ def with_json_object(rows: DataFrame, name: str, text: Column, keys: Sequence[st
     def parse(wanted: Sequence[str]) -> Column:
         return F.from_json(wrapped, ArrayType(record(**dict.fromkeys(wanted, VariantType()), **{_END: FLAG})), _STRICT)
 
-    rows = rows.withColumn(name, parse(keys))
-    document = F.get(name, 0)
-    # Spark leaves out a value that it cannot read, so a missing one calls for a check of the syntax alone.
-    has_all_keys = F.least(F.lit(True), *[document[key].isNotNull() for key in keys])
-    sound = F.get(name, 1)[_END] & (has_all_keys | F.get(parse([]), 1)[_END])
-    return rows.withColumn(name, evaluated_once(F.when(sound, F.col(name)))).withColumn(name, document)
+    def values_if_sound(parsed: Column) -> Column:
+        document = F.get(parsed, 0)
+        values = [document[key] for key in keys]
+        # Spark leaves out a value that it cannot read, so a missing one calls for a check of the syntax alone.
+        has_all_keys = F.least(F.lit(True), *[value.isNotNull() for value in values])
+        sound = document.isNotNull() & F.get(parsed, 1)[_END] & (has_all_keys | F.get(parse([]), 1)[_END])
+        return F.when(sound, F.array(*values))
+
+    return let(parse(keys), values_if_sound)
+
+
+def json_strings(text: Column, defaults: Mapping[str, str | None]) -> Column:
+    """Like ``json_values``, but as strings: the default for an absent key, and null for a value that is no string."""
 
+    def strings(values: Column) -> Column:
+        fields = [(values[index], default) for index, default in enumerate(defaults.values())]
+        return F.when(values.isNotNull(), F.array(*[or_default(v, json_string(v), default) for v, default in fields]))
 
-def json_type(value: Column) -> Column:
-    """The SQL name of a variant's type, such as STRING or BOOLEAN. A JSON null is VOID."""
-    return F.schema_of_variant(value)
+    # Nearly all texts hold just these keys, in this order and without escapes. Those need no parser.
+    plain_layout = ",".join(rf'{_JSON_SPACE}"{re.escape(key)}":{_JSON_SPACE}{_UNESCAPED_STRING}' for key in defaults)
+    between_quotes = [F.substring_index(F.substring_index(text, '"', 4 * n + 4), '"', -1) for n in range(len(defaults))]
+    is_plain = text.rlike(rf"\A\{{{plain_layout}\}}\z")
+    return F.when(is_plain, F.array(*between_quotes)).otherwise(let(json_values(text, list(defaults)), strings))
 
 
 def json_string(value: Column) -> Column:
     """The variant's text if it is a JSON string, else null."""
-    return F.when(json_type(value) == "STRING", value.cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def or_default(value: Column, converted: Column, default: object) -> Column:

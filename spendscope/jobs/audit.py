@@ -6,7 +6,7 @@ from spendscope.operators import audit, explanations
 from spendscope.operators.text_models import ModelLoader
 from spendscope.policy import Policy, load_policy
 from spendscope.sources.quarantine import write_validated
-from spendscope.sources.tables import read_table, write_table
+from spendscope.sources.tables import on_all_cores, read_table, write_table
 
 
 def run_invoice_audit(
@@ -39,4 +39,5 @@ def _inputs(
     spark: SparkSession, messages_path: str, policy_path: str | None, restricted_path: str | None
 ) -> tuple[DataFrame, Policy, DataFrame | None]:
     restricted = read_table(spark, restricted_path, "restricted_vendors") if restricted_path else None
-    return read_table(spark, messages_path, "invoice_payloads"), load_policy(spark, policy_path), restricted
+    messages = on_all_cores(read_table(spark, messages_path, "invoice_payloads"), "message_id")
+    return messages, load_policy(spark, policy_path), restricted

@@ -17,7 +17,7 @@ from spendscope.schemas import EVAL, MODEL_REPLY, TRAIN
 from spendscope.sources.examples import open_examples
 from spendscope.sources.ledger import open_ledger
 from spendscope.sources.reports import write_report
-from spendscope.sources.tables import read_table, write_table
+from spendscope.sources.tables import on_all_cores, read_table, write_table
 
 KEYWORD_METHOD = "Keyword rules were scored, not a trained model."
 
@@ -34,14 +34,14 @@ def train_spend_classifier(
     spark: SparkSession, examples_path: str, model_path: str, examples_format: str = "parquet"
 ) -> None:
     """Learn category, code and risk from the text of the usable ``train`` examples, and save the model."""
-    examples = open_examples(spark, examples_path, examples_format).where(F.col("source_set") == TRAIN)
-    usable = parse_targets(examples).where("usable")
-    train_classifier(usable, text_terms(F.col("input_text")), LABELS).save(spark, model_path)
+    usable = parse_targets(_one_set(spark, examples_path, examples_format, TRAIN)).where("usable")
+    train_classifier(usable, text_terms(F.col("input_text")), LABELS).save(model_path)
 
 
 def classify_examples(examples: DataFrame, model_path: str) -> DataFrame:
     """Predict each example's three labels with a saved spend classifier."""
-    predicted = TextClassifier.load(examples.sparkSession, model_path).predict(examples, text_terms(F.col("input_text")))
+    classifier = TextClassifier.load(examples.sparkSession, model_path)
+    predicted = classifier.predict(examples, text_terms(F.col("input_text")), LABELS)
     return predicted.select("example_id", *[F.col(f"predicted_{label}").alias(label) for label in LABELS])
 
 
@@ -65,8 +65,8 @@ def learn_ledger_category(
 
     terms, columns = purchase_terms("purpose", "payee", "amount"), ["ledger_id", "purpose", "category", "split"]
     classifier = train_classifier(training, terms, ["category"])
-    classifier.save(spark, model_path)
-    tested = materialize(classifier.predict(held_out, terms).select(*columns, "predicted_category"))
+    classifier.save(model_path)
+    tested = materialize(classifier.predict(held_out, terms, ["category"]).select(*columns, "predicted_category"))
     accuracy = percent(F.count_if(F.col("predicted_category") == F.col("category")), F.count("*"))
     write_report(tested.agg(F.count("*").alias("eval_lines"), accuracy.alias("accuracy")), report_path)
     return training.select(columns).unionByName(tested, allowMissingColumns=True)
@@ -84,7 +84,7 @@ def generate_model_replies(
 
     ``replied_at`` is the start of the run in UTC, and a reply takes its example's id.
     """
-    held_out = open_examples(spark, examples_path, examples_format).where(F.col("source_set") == EVAL)
+    held_out = _one_set(spark, examples_path, examples_format, EVAL)
     started = time_literal(datetime.now(UTC).replace(tzinfo=None))
     replies = predictions.generate_replies(held_out, load_model).withColumns(
         {"reply_id": F.col("example_id"), "model_name": F.lit(model_name), "replied_at": started}
@@ -99,3 +99,9 @@ def evaluate_models(
     key = scoring.answer_key(open_examples(spark, examples_path, examples_format))
     scored = scoring.score_replies(read_table(spark, replies_path, "model_replies"), key)
     return write_report(scoring.evaluation_report(scored), report_path)
+
+
+def _one_set(spark: SparkSession, path: str, file_format: str, name: str) -> DataFrame:
+    """The examples of one set. Files that name no set are taken to hold the wanted one."""
+    examples = on_all_cores(open_examples(spark, path, file_format), "example_id")
+    return examples.where((F.col("source_set") == name) | F.col("source_set").isNull())

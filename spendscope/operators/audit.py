@@ -69,11 +69,20 @@ def is_placeholder_po(po_number: Column) -> Column:
     return is_blank(po_number) | (F.lower(po_number) == "none")
 
 
+def lacks_po() -> Column:
+    """Whether an invoice has no real purchase order."""
+    return F.col("po_number").isNull() | is_placeholder_po(F.col("po_number"))
+
+
+def is_unfiled() -> Column:
+    """Whether an invoice's category says, in any case, that it has none."""
+    return F.lower("category") == UNCATEGORIZED.lower()
+
+
 def rule_missing_po(policy: Policy) -> Rule:
     """A large invoice needs a real purchase order."""
-    limit, po_number = policy.mandatory_po_threshold, F.col("po_number")
-    missing = po_number.isNull() | is_placeholder_po(po_number)
-    return _rule("MISSING_PO", (F.col("amount") > limit) & missing, limit=f"{limit:,.2f}")
+    limit = policy.mandatory_po_threshold
+    return _rule("MISSING_PO", (F.col("amount") > limit) & lacks_po(), limit=f"{limit:,.2f}")
 
 
 def rule_restricted_vendor(is_restricted: Column) -> Rule:
@@ -91,8 +100,7 @@ def rule_missing_receipt(policy: Policy) -> Rule:
 def rule_uncategorized(policy: Policy) -> Rule:
     """A large invoice must be filed under a category."""
     limit = policy.high_risk_uncategorized_threshold
-    unfiled = F.lower("category") == UNCATEGORIZED.lower()
-    return _rule("UNCATEGORIZED", (F.col("amount") > limit) & unfiled, limit=f"{limit:,.0f}")
+    return _rule("UNCATEGORIZED", (F.col("amount") > limit) & is_unfiled(), limit=f"{limit:,.0f}")
 
 
 def rule_off_hours(policy: Policy) -> Rule:
@@ -190,7 +198,8 @@ def audit_records(audited_messages: DataFrame) -> DataFrame:
 
 def invoice_violations(audits: DataFrame) -> DataFrame:
     """One row per audited message and broken rule."""
-    return audits.select("message_id", F.inline("findings"))
+    # A plain inline would add a filter that holds a second copy of all the rules.
+    return audits.select("message_id", F.inline_outer("findings")).dropna(subset=["rule"])
 
 
 def evaluate_payments(

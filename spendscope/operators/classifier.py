@@ -1,125 +1,134 @@
-"""A learned text classifier: multinomial naive Bayes on hashed words and word pairs.
+"""A learned text classifier: multinomial naive Bayes on hashed words.
 
-Training is one aggregation per target and prediction needs no shuffle. Hashing fixes the size of the
-model, however large the vocabulary grows.
+The model is a table of counts. Training is therefore a single aggregation for all targets together,
+and saving is a Parquet write. Prediction needs no shuffle: hashing bounds the size of the weights,
+however large the vocabulary grows, so every task can hold them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
-from spendscope.functions.text import text_array
-from spendscope.plans.parameters import collect_parameters
-from spendscope.plans.storage import materialize
-from spendscope.schemas import DOUBLE, INT, TEXT, record
+from spendscope.plans.storage import checkpoint
+from spendscope.schemas import DOUBLE, INT, LONG, TEXT, record
 from spendscope.sources import files
-from spendscope.sources.reports import read_report, write_report
+from spendscope.sources.tables import write_table
 
-FEATURE_COUNT = 2**15
-# Most hashed features never occur with a given label; smoothing by 1 would drown the rare labels.
-SMOOTHING = 0.1
-# Every task holds a weight per label and feature. With many labels, fewer features keep that bounded.
-MAX_WEIGHTS = 2**24
+FEATURE_BITS = 18
+SMOOTHING = 0.3
+# There is a weight per label and feature. With many labels, features are merged to stay within this many.
+MAX_WEIGHTS = 2**23
+MIN_FEATURE_BITS = 8
 
-_MANIFEST = record(feature_count=INT, labels=MapType(TEXT, ArrayType(TEXT)))
-# Runs of letters, and the sign of a negative amount.
-_WORD = r"\p{L}+|\$-"
+# How many examples with a label have a feature. The null feature counts all examples with the label.
+_COUNTS = record(target=TEXT, label=TEXT, feature=INT, count=LONG)
 
 
 def text_terms(text: Column) -> Column:
-    """The words and adjacent word pairs of a whole text, in lower case. Null reads as empty."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?:\A| )(?=(\S+ \S+))\S+"))
-    return F.concat(words, pairs)
+    """The distinct words of a whole text, in lower case, with one for a negative amount. Null reads as empty."""
+    worded = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("$-"), F.lit(" MINUS "))
+    return F.array_except(F.split(worded, r"\P{L}+"), F.lit([""]))
 
 
 def purchase_terms(text: str, vendor: str, amount: str) -> Column:
     """``text_terms`` of a description, plus one term for the vendor and one for the size of the amount."""
-    magnitude = F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1))
-    extras = [F.concat_ws(":", F.lit("vendor"), F.lower(vendor)), F.concat_ws(":", F.lit("amount"), magnitude)]
+    magnitude = (F.signum(amount) * F.log2(F.abs(amount) + 1.0)).cast(INT)
+    extras = [F.concat_ws(":", F.lit("VENDOR"), F.lower(vendor)), F.concat_ws(":", F.lit("AMOUNT"), magnitude)]
     return F.concat(text_terms(F.col(text)), F.array(*extras))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """One model per target over shared features. A target with fewer than two labels needs none."""
-
-    feature_count: int
-    labels: Mapping[str, Sequence[str]]
-    models: Mapping[str, NaiveBayesModel]
-
-    def predict(self, rows: DataFrame, terms: Column) -> DataFrame:
-        """Add ``predicted_<target>`` and ``<target>_confidence`` for each target."""
-        rows = _with_features(rows, terms, self.feature_count)
-        for target, labels in self.labels.items():
-            index, confidence = F.lit(0), F.lit(len(labels)).cast(DOUBLE)
-            if target in self.models:
-                rows = self.models[target].transform(rows)
-                index, confidence = F.col("_index").cast(INT), F.array_max(vector_to_array("_chances"))
-            rows = rows.withColumns(
-                {f"predicted_{target}": F.get(text_array(labels), index), f"{target}_confidence": confidence}
-            ).drop("_index", "_scores", "_chances")
-        return rows.drop("_features")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model in a folder. The manifest comes last and marks the save as finished."""
-        for target, model in self.models.items():
-            model.write().session(spark).overwrite().save(files.join(path, "targets", target))
-        labels = F.create_map(*[item for name in self.labels for item in (F.lit(name), text_array(self.labels[name]))])
-        manifest = spark.range(1, numPartitions=1).select(F.lit(self.feature_count), labels).toDF(*_MANIFEST.names)
-        write_report(manifest, files.join(path, "manifest"))
+    """A trained model for one or more targets."""
+
+    counts: DataFrame
+
+    def save(self, path: str) -> None:
+        """Replace the model in a folder."""
+        write_table(self.counts, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
-        finished = files.finished_at(spark, files.join(path, "manifest"))
-        if finished is None:
+        if files.finished_at(spark, path) is None:
             raise FileNotFoundError(f"No saved classifier found at {path}")
-        feature_count, labels = read_report(spark, files.join(path, "manifest"), _MANIFEST).first()
-        folders = {target: files.join(path, "targets", target) for target in labels if len(labels[target]) > 1}
-        saved = [files.finished_at(spark, files.join(folder, "data")) for folder in folders.values()]
-        if any(moment is None or moment > finished for moment in saved):
-            raise FileNotFoundError(f"The classifier at {path} was only partly saved")
-        models = {target: NaiveBayesModel.read().session(spark).load(folder) for target, folder in folders.items()}
-        return cls(feature_count, labels, models)
-
-
-def train_classifier(
-    rows: DataFrame, terms: Column, targets: Sequence[str], feature_count: int = FEATURE_COUNT
-) -> TextClassifier:
+        return cls(spark.read.schema(_COUNTS).parquet(path))
+
+    def predict(self, rows: DataFrame, terms: Column, targets: Sequence[str]) -> DataFrame:
+        """Add ``predicted_<target>`` and ``<target>_confidence``: null and 0 if training saw no label."""
+        feature_count, by_label = self._fetch()
+        heads = [_head(by_label.filter(pc.field("target") == target), feature_count) for target in targets]
+        shared_heads = rows.sparkSession.sparkContext.broadcast(heads)
+        names = [name for target in targets for name in (f"predicted_{target}", f"{target}_confidence")]
+
+        # A closure is shipped whole, so executors need not have this package installed.
+        def classify(features: pa.Array) -> pa.Array:
+            flat, size = pc.list_flatten(features).to_numpy(), len(features)
+            row_of_feature, answers = pc.list_parent_indices(features).to_numpy(), []
+            for labels, priors, column_of_feature, weights in shared_heads.value:
+                columns = column_of_feature[flat]
+                scores = np.array([np.bincount(row_of_feature, weight[columns], size) for weight in weights]) + priors
+                confidence = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+                answers += [labels.take(scores.argmax(axis=0)), pa.array(confidence * (labels.null_count == 0))]
+            return pa.StructArray.from_arrays(answers, names)
+
+        answer = F.arrow_udf(classify, record(**dict(zip(names, [TEXT, DOUBLE] * len(targets)))))
+        features = F.transform(terms, lambda term: _feature(term) % feature_count)
+        return rows.withColumn("_answer", answer(features)).select(*rows.columns, "_answer.*")
+
+    def _fetch(self) -> tuple[int, pa.Table]:
+        """The number of features that fit, and one row per target and label with its counts over those."""
+        label_count = self.counts.where(F.col("feature").isNull()).count()
+        bits = min(FEATURE_BITS, (MAX_WEIGHTS // max(label_count, 1)).bit_length() - 1)
+        if bits < MIN_FEATURE_BITS:
+            raise ValueError(f"{label_count:,} labels are too many for one classifier")
+        merged = F.col("feature") % 2**bits
+        by_label = self.counts.groupBy("target", "label").agg(
+            F.sum(F.when(merged.isNull(), F.col("count"))).alias("examples"),
+            F.collect_list(F.when(merged.isNotNull(), F.struct(merged.alias("feature"), "count"))).alias("seen"),
+        )
+        return 2**bits, by_label.toArrow().sort_by("label")
+
+
+def train_classifier(rows: DataFrame, terms: Column, targets: Sequence[str]) -> TextClassifier:
     """Learn each target column from ``terms``. A row with a null label does not train that target."""
-    labelled = materialize(rows.select(terms.alias("_terms"), *targets))
-    seen = labelled.unpivot([], list(targets), "target", "label").dropna().distinct()
-    pairs = sorted(collect_parameters(seen, "distinct labels"))
-    labels = {target: [label for name, label in pairs if name == target] for target in targets}
-    feature_count = min(feature_count, MAX_WEIGHTS // max(len(pairs), 1))
-    features = _with_features(labelled, F.col("_terms"), feature_count)
-
-    def fit(target: str) -> NaiveBayesModel:
-        index = F.array_position(text_array(labels[target]), F.col(target)) - 1
-        # Stating the number of classes saves the learner a pass to count them.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels[target])}}
-        examples = features.dropna(subset=[target]).select("_features", index.cast(DOUBLE).alias("_label", metadata=nominal))
-        return NaiveBayes(
-            smoothing=SMOOTHING,
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_index",
-            rawPredictionCol="_scores",
-            probabilityCol="_chances",
-        ).fit(examples)
-
-    return TextClassifier(feature_count, labels, {target: fit(target) for target in targets if len(labels[target]) > 1})
-
-
-def _with_features(rows: DataFrame, terms: Column, feature_count: int) -> DataFrame:
-    hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=feature_count, binary=True)
-    return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
+    occurrences = rows.select(*targets, F.explode(F.array_append(terms, F.lit(None))).alias("term"))
+    feature = F.when(F.col("term").isNotNull(), _feature(F.col("term"))).alias("feature")
+    counts = (
+        occurrences.groupBy(*targets, feature)
+        .count()
+        .unpivot(["feature", "count"], list(targets), "target", "label")
+        .dropna(subset=["label"])
+        .groupBy("target", "label", "feature")
+        .agg(F.sum("count").alias("count"))
+    )
+    return TextClassifier(checkpoint(counts))
+
+
+def _feature(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(2**FEATURE_BITS))
+
+
+def _head(by_label: pa.Table, feature_count: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """One target's labels, their log priors, each feature's column, and the log likelihood per label and column.
+
+    Features that training never saw share column 0, whose weights are 0: they say nothing about a label.
+    """
+    column_of_feature = np.zeros(feature_count, np.int32)
+    if not by_label.num_rows:
+        return pa.nulls(1, pa.string()), np.zeros((1, 1)), column_of_feature, np.zeros((1, 1))
+    seen = by_label["seen"].combine_chunks()
+    features, counts = (field.to_numpy() for field in pc.list_flatten(seen).flatten())
+    known, columns = np.unique(features, return_inverse=True)
+    column_of_feature[known] = np.arange(1, len(known) + 1)
+    smoothed = np.full((by_label.num_rows, len(known)), SMOOTHING)
+    np.add.at(smoothed, (pc.list_parent_indices(seen).to_numpy(), columns), counts)
+    weights = np.pad(np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), [(0, 0), (1, 0)])
+    priors = np.log(by_label["examples"].to_numpy())[:, np.newaxis]
+    return by_label["label"].combine_chunks(), priors, column_of_feature, weights

@@ -1,8 +1,6 @@
 """Reports that bring the invoice audit together with the payments and the detector."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +16,11 @@ from spendscope.operators.reports import flagged_totals
 from spendscope.operators.restricted import names_restricted_vendor, with_restricted_flag
 from spendscope.plans.ordered import last_per_key
 from spendscope.plans.parameters import collect_parameters
-from spendscope.plans.skew import aggregate_within
 from spendscope.policy import DEFAULT_POLICY, Policy
-from spendscope.schemas import REIMBURSEMENT, TOTAL
+from spendscope.schemas import REIMBURSEMENT, UNCATEGORIZED
 
-# Policies replayed in one scan. More would outgrow the code that Spark can compile for a projection.
-_POLICIES_PER_SCAN = 16
+# Each proposed policy becomes part of the plan.
+MAX_PROPOSALS = 1000
 
 
 def vendor_risk_scorecard(
@@ -85,15 +82,11 @@ def current_invoices(audits: DataFrame) -> DataFrame:
 
 def invoice_payment_match(audits: DataFrame, payments: DataFrame) -> DataFrame:
     """Match invoices to their payments, to find the unpaid, the overpaid and those paid despite a rejection."""
-
-    def total_per_invoice(rows: DataFrame) -> DataFrame:
-        distinct = once_per_payment(rows, *SAME_INVOICE, "amount").groupBy(*SAME_INVOICE)
-        return distinct.agg(F.count("*").alias("payment_count"), sum_or_zero("amount").alias("paid_amount"))
-
     invoiced = payments.where(F.col("vendor_name").isNotNull() & has_invoice_number())
-    # Both sides have one row per invoice by now, so the join has no hot keys.
-    totals = aggregate_within(invoiced, SAME_INVOICE, total_per_invoice)
+    per_invoice = once_per_payment(invoiced, *SAME_INVOICE, "amount").groupBy(*SAME_INVOICE)
+    totals = per_invoice.agg(F.count("*").alias("payment_count"), sum_or_zero("amount").alias("paid_amount"))
     paid = F.col("payment_count").isNotNull()
+    # Both sides have one row per invoice, so the join has no hot keys.
     return (
         current_invoices(audits)
         .join(totals, list(SAME_INVOICE), "left")
@@ -115,47 +108,51 @@ def policy_what_if(
 ) -> DataFrame:
     """Replay the distinct payments under each proposed policy and count how their risk levels would shift.
 
-    A proposal's null settings keep the value of the current policy. Payments are not multiplied by
-    the proposals: they are counted per combination of scores, and only those counts are unfolded.
+    A proposal's null settings keep the value of the current policy. Payments are not multiplied by the
+    proposals: those that no policy can tell apart are counted together, and each such kind is scored once.
     """
-    names = policy.restricted_vendors if restricted is None else restricted
-    invoices = with_restricted_flag(normalize_invoices(payments, "txn_time"), names, "stated_vendor")
     settings = variants.withColumnsRenamed(
         {"restricted_names": "restricted_vendors", "off_hours": "off_hours_restriction_window"}
     )
-    proposals = [row.asDict(recursive=True) for row in collect_parameters(settings, "proposed policies")]
-    scans = [_replay(invoices, policy, some) for some in batched(proposals, _POLICIES_PER_SCAN)]
-    return (
-        reduce(DataFrame.unionByName, scans or [_replay(invoices, policy, [])])
-        .groupBy("policy_name", "risk_level")
-        .agg(
-            F.sum("tx_count").alias("tx_count"),
-            F.sum("spend").cast(TOTAL).alias("total_spend"),
-            F.sum(F.when(F.col("changed"), F.col("tx_count")).otherwise(0)).alias("changed_count"),
-        )
+    proposals = [row.asDict(recursive=True) for row in collect_parameters(settings, "proposed policies", MAX_PROPOSALS)]
+    policies = [policy.overridden(proposal) for proposal in proposals]
+    on_list = [
+        F.col("restricted")
+        if proposal["restricted_vendors"] is None
+        else names_restricted_vendor(F.col("stated_vendor"), proposed.restricted_vendors)
+        for proposal, proposed in zip(proposals, policies)
+    ]
+    names = policy.restricted_vendors if restricted is None else restricted
+    invoices = with_restricted_flag(normalize_invoices(payments, "txn_time"), names, "stated_vendor")
+    kinds = _kinds_of_invoice(invoices.withColumn("on_list", F.array(*on_list).cast("array<boolean>")), [policy, *policies])
+
+    def points(under: Policy, is_restricted: Column) -> Column:
+        return audit.total_points(audit.policy_rules(under, is_restricted))
+
+    replayed = F.array(*[points(proposed, F.get("on_list", index)) for index, proposed in enumerate(policies)])
+    outcomes = kinds.select("*", F.posexplode(replayed.cast("array<int>")).alias("index", "points"))
+    name = F.get(text_array([proposal["policy_name"] for proposal in proposals]), "index")
+    level, current_level = audit.risk_level(F.col("points")), audit.risk_level(points(policy, F.col("restricted")))
+    return outcomes.groupBy(name.alias("policy_name"), level.alias("risk_level")).agg(
+        F.sum("tx_count").alias("tx_count"),
+        sum_or_zero("spend").alias("total_spend"),
+        F.sum(F.when(level != current_level, F.col("tx_count")).otherwise(0)).alias("changed_count"),
     )
 
 
-def _replay(invoices: DataFrame, current: Policy, proposals: Sequence[Mapping]) -> DataFrame:
-    def points_under(proposal: Mapping) -> Column:
-        policy = current.overridden(proposal)
-        is_restricted = F.col("restricted")
-        if proposal.get("restricted_vendors") is not None:
-            is_restricted = names_restricted_vendor(F.col("stated_vendor"), policy.restricted_vendors)
-        return audit.total_points(audit.policy_rules(policy, is_restricted))
-
-    proposed = F.array(*map(points_under, proposals)).cast("array<int>")
-    combinations = (
-        once_per_payment(invoices, "amount", points_under({}).alias("current"), proposed.alias("proposed"))
-        .groupBy("current", "proposed")
-        .agg(F.count("*").alias("tx_count"), sum_or_zero("amount").alias("spend"))
-    )
-    policy_names = text_array([proposal["policy_name"] for proposal in proposals])
-    level = audit.risk_level(F.col("points"))
-    return combinations.select("*", F.posexplode("proposed").alias("index", "points")).select(
-        F.get(policy_names, "index").alias("policy_name"),
-        level.alias("risk_level"),
-        (level != audit.risk_level(F.col("current"))).alias("changed"),
-        "tx_count",
-        "spend",
+def _kinds_of_invoice(invoices: DataFrame, policies: Sequence[Policy]) -> DataFrame:
+    """One stand-in invoice for all distinct payments that the rules treat alike, with their number and ``spend``."""
+    limits = {limit for policy in policies for limit in policy.amount_limits}
+    traits = {
+        "limits_passed": sum((F.col("amount") > limit).cast("int") for limit in limits),
+        "po_number": F.when(~audit.lacks_po(), "PO"),
+        "category": F.when(audit.is_unfiled(), UNCATEGORIZED),
+        "invoice_hour": F.when(F.col("payment_method") == REIMBURSEMENT, F.col("invoice_hour")),
+    }
+    kind = [*traits, "receipt_attached", "restricted", "on_list"]
+    return (
+        once_per_payment(invoices.withColumns(traits), *kind, "amount")
+        .groupBy(*kind)
+        .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("spend"), F.max("amount").alias("amount"))
+        .withColumn("payment_method", F.when(F.col("invoice_hour").isNotNull(), REIMBURSEMENT))
     )

@@ -14,7 +14,7 @@ from spendscope.functions.text import holds
 from spendscope.functions.times import from_epoch_seconds
 from spendscope.operators.payments import has_text, once_per_payment, timed_payments
 from spendscope.plans.ordered import with_previous
-from spendscope.plans.skew import HotGroups, aggregate_within, find_hot_groups
+from spendscope.plans.skew import HotGroups, aggregate_repeated, find_hot_groups, hashed_window
 from spendscope.schemas import TOTAL
 
 SAME_PAYMENT = ("vendor_name", "amount")
@@ -44,8 +44,7 @@ def flag_duplicates(
     Needs ``with_event_time``. Null keys equal each other, equal times are ordered by id, a copy follows
     its original, and a row without a time is never a duplicate.
     """
-    # Leading with a hash lets the sort tell groups apart without comparing vendor names.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*_ORDER)
+    group = hashed_window(keys).orderBy(*_ORDER)
     close_to_previous = _within(hours, F.lag("event_second").over(group), F.col("event_second"))
     hot = find_hot_groups(payments, keys)
     if not hot:
@@ -97,7 +96,7 @@ def chained_spans(payments: DataFrame, hours: int = DUPLICATE_HOURS) -> DataFram
         size = F.sum("payment_count").over(Window.partitionBy(*SAME_PAYMENT, "chain_id"))
         return named.withColumn("chain_size", size).where(F.col("chain_size") > 1)
 
-    return aggregate_within(timed_payments(payments).select(*SAME_PAYMENT, *_ORDER), SAME_PAYMENT, chain)
+    return aggregate_repeated(timed_payments(payments).select(*SAME_PAYMENT, *_ORDER), SAME_PAYMENT, chain)
 
 
 def duplicate_chains(payments: DataFrame, hours: int = DUPLICATE_HOURS) -> DataFrame:
@@ -123,7 +122,7 @@ def repeated_invoice_numbers(payments: DataFrame) -> DataFrame:
         )
 
     invoiced = payments.where(has_text("vendor_name") & has_text("invoice_number"))
-    return aggregate_within(invoiced, SAME_INVOICE, summarise).where(F.col("payment_count") > 1)
+    return aggregate_repeated(invoiced, SAME_INVOICE, summarise).where(F.col("payment_count") > 1)
 
 
 def _flag_in_pieces(payments: DataFrame, hot: HotGroups, keys: Sequence[str], hours: int) -> DataFrame:

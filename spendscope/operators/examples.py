@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.numbers import money_text
-from spendscope.functions.strict_json import json_quote, json_string, with_json_object
+from spendscope.functions.strict_json import json_quote, json_strings
 from spendscope.functions.text import fill, strip
 from spendscope.schemas import EVAL, TRAIN
 
@@ -39,10 +40,11 @@ def parse_targets(examples: DataFrame) -> DataFrame:
 
     A label is null unless the text is one strict JSON object with a string under its key.
     """
-    answer = F.col("_answer")
+    answer = json_strings(F.col("_answer"), dict.fromkeys(LABELS))
     return (
-        with_json_object(examples, "_answer", strip(F.col("output_text")), LABELS)
-        .withColumns({label: json_string(answer[label]) for label in LABELS})
+        examples.withColumn("_answer", strip(F.col("output_text")))
+        .withColumn("_answer", evaluated_once(answer))
+        .withColumns({label: F.get("_answer", index) for index, label in enumerate(LABELS)})
         .withColumn("usable", F.col("category").isNotNull() & F.col("unspsc_code").isNotNull())
         .drop("_answer")
     )

@@ -7,7 +7,8 @@ the vendor as given, so that a restricted name can never match the placeholder f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.strict_json import json_string, or_default, with_json_object
+from spendscope.functions.evaluation import evaluated_once
+from spendscope.functions.strict_json import json_string, json_values, or_default
 from spendscope.functions.text import holds
 from spendscope.functions.times import parse_time
 from spendscope.schemas import DIRECT_INVOICE, FLAG, MONEY, OK, TEXT, UNCATEGORIZED
@@ -64,8 +65,8 @@ def parse_invoices(messages: DataFrame) -> DataFrame:
     number, vendor or amount has an unusable value. Such rows have null invoice columns and keep their
     text in ``rejected_payload``.
     """
-    parsed = with_json_object(messages, "_invoice", F.col("payload"), list(FIELDS))
-    raw = {name: F.col("_invoice")[name] for name in FIELDS}
+    parsed = messages.withColumn("_invoice", evaluated_once(json_values(F.col("payload"), list(FIELDS))))
+    raw = {name: F.get("_invoice", index) for index, name in enumerate(FIELDS)}
     converted = {name: raw[name].try_cast(data_type) for name, (data_type, _) in FIELDS.items()}
     converted.update(
         invoice_number=json_string(raw["invoice_number"]),

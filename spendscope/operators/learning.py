@@ -32,7 +32,7 @@ def learn_uncategorized_spend(payments: DataFrame, cutoff: datetime) -> DataFram
     training = once_per_payment(marked.where(F.col("category").isNotNull()), *inputs, "category")
     classifier = train_classifier(training, purchase_terms(*inputs), ["category"])
     others = once_per_payment(marked.where(F.col("category").isNull()), *inputs, "filed")
-    return classifier.predict(others, purchase_terms(*inputs)).select(
+    return classifier.predict(others, purchase_terms(*inputs), ["category"]).select(
         "transaction_id", "filed", "predicted_category", F.col("category_confidence").alias("confidence")
     )
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.times import epoch_seconds, parse_time, time_literal
 
 
@@ -13,19 +14,13 @@ def with_event_time(payments: DataFrame) -> DataFrame:
 
     All are null unless ``txn_time`` is a real time written exactly ``yyyy-MM-dd HH:mm:ss``.
     """
-    time = F.col("event_time")
-    return payments.withColumn("event_time", parse_time(F.col("txn_time"))).withColumns(
-        {
-            "event_second": epoch_seconds(time),
-            "event_hour": F.hour(time),
-            "spend_month": F.when(time.isNotNull(), F.substring("txn_time", 1, 7)),
-        }
-    )
+    return _with_time_parts(payments.withColumn("event_time", parse_time(F.col("txn_time"))))
 
 
 def timed_payments(payments: DataFrame) -> DataFrame:
     """The payments that have a real time, with the columns of ``with_event_time``."""
-    return with_event_time(payments).where(F.col("event_time").isNotNull())
+    parsed = payments.withColumn("event_time", evaluated_once(parse_time(F.col("txn_time"))))
+    return _with_time_parts(parsed.where(F.col("event_time").isNotNull()))
 
 
 def once_per_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
@@ -45,3 +40,9 @@ def has_text(column: str) -> Column:
 def posted_before(cutoff: datetime) -> Column:
     """Whether a payment was booked before a zone-less time."""
     return F.col("posted_at") < time_literal(cutoff)
+
+
+def _with_time_parts(payments: DataFrame) -> DataFrame:
+    time = F.col("event_time")
+    month = F.when(time.isNotNull(), F.substring("txn_time", 1, 7))
+    return payments.withColumns({"event_second": epoch_seconds(time), "event_hour": F.hour(time), "spend_month": month})

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.strict_json import json_string, or_default, with_json_object
+from spendscope.functions.evaluation import evaluated_once
+from spendscope.functions.strict_json import json_strings
 from spendscope.operators.chat import format_inference_prompt
 from spendscope.operators.text_models import ModelLoader, call_model
 
@@ -20,11 +21,15 @@ def parse_predictions(replies: DataFrame, raw: str = "raw_output") -> DataFrame:
     The object may be wrapped in prose. Without exactly one, all labels take their defaults and
     ``parse_error`` is true. An absent key takes its default too, but a value that is no string gives null.
     """
-    answer = F.col("_answer")
-    labels = {name: or_default(answer[name], json_string(answer[name]), value) for name, value in DEFAULT_LABELS.items()}
+    failed = F.col("_answer").isNull()
+    labels = {
+        name: F.when(failed, default).otherwise(F.get("_answer", index))
+        for index, (name, default) in enumerate(DEFAULT_LABELS.items())
+    }
     return (
-        with_json_object(replies, "_answer", F.regexp_extract(raw, _BRACED_SPAN, 1), list(DEFAULT_LABELS))
-        .withColumns({**labels, "parse_error": answer.isNull()})
+        replies.withColumn("_answer", F.regexp_extract(raw, _BRACED_SPAN, 1))
+        .withColumn("_answer", evaluated_once(json_strings(F.col("_answer"), DEFAULT_LABELS)))
+        .withColumns({**labels, "parse_error": failed})
         .drop("_answer")
     )
 

@@ -5,15 +5,19 @@ results are therefore the same for any input order, partitioning or cluster. Tic
 their leading bits cut the rows into even buckets, and counting per bucket replaces a global sort.
 """
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.numbers import whole_share
-from spendscope.plans.joins import Lookup, join_lookup
-from spendscope.plans.skew import shuffle_partitions
+from spendscope.plans.joins import join_lookup
+from spendscope.plans.skew import DEFAULT_MIN_HOT_ROWS, hashed_window, shuffle_partitions
 from spendscope.plans.storage import checkpoint
 from spendscope.schemas import EVAL, TRAIN
 
@@ -23,6 +27,10 @@ TRAIN_FRACTION = 0.85
 _BITS_PER_PASS = 10
 _MAX_SORTED_TICKETS = 20_000
 
+_BUCKETS_PER_PARTITION = 16
+# Any stratum beyond these holds too small a share of the rows to need thinning before its shuffle.
+_MAX_NAMED_STRATA = 256
+
 
 def split_rows(rows: DataFrame, key: str, fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``split``: ``train`` for exactly ``floor(fraction * n)`` random rows, else ``eval``.
@@ -42,57 +50,84 @@ def split_by_group(rows: DataFrame, key: str, fraction: float = TRAIN_FRACTION,
     return _with_split(rows, ticket, checkpoint(rows.select(ticket.alias("ticket")).distinct()), fraction)
 
 
-def shuffle_rows(
-    rows: DataFrame,
-    key: str,
-    seed: int = DEFAULT_SEED,
-    by: Sequence[str] = (),
-    first: int | None = None,
-    draw: str = "order",
-) -> DataFrame:
-    """Add ``position``, which runs from 1 in random order within each group ``by``. ``key`` must be unique.
-
-    With ``first``, this is a uniform sample of that size per group, and only the few buckets that it
-    reaches into are shuffled. Orders under different ``draw`` names are independent.
-    """
-    ticket = Draws(seed, key).ticket(draw)
-    bucket_bits = shuffle_partitions(rows.sparkSession).bit_length() + 4
-    bucketed = rows.withColumn("_bucket", F.shiftright(ticket, 64 - bucket_bits))
-    cell = [*by, "_bucket"]
-
-    rows_before = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy(*cell).count().select(*cell, rows_before.alias("_offset"))
-    if first is not None:
-        offsets = offsets.where(F.col("_offset") < first)
+def shuffle_rows(rows: DataFrame, key: str, seed: int = DEFAULT_SEED, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which runs from 1 in random order within each group ``by``. ``key`` must be unique."""
+    return _number_in_buckets(rows, Draws(seed, key).uniform("order"), key, by)
 
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*cell).orderBy(ticket, key))
-    placed = join_lookup(bucketed, offsets, cell, match_nulls=True).withColumn("position", position)
-    placed = placed.drop("_bucket", "_offset")
-    return placed if first is None else placed.where(F.col("position") <= first)
 
+def random_sample(
+    rows: DataFrame, size: int, population: Column | int, draws: Draws, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Draw ``size`` rows of each group ``by``, or all if it has fewer, and add their ``position`` from 1.
 
-def stratified_sample(rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    ``population`` is the group's number of rows, or less. It tells how low a ticket must be to stand a
+    chance, so all other rows are dropped in the scan. The margin leaves a chance below e^-100 that too
+    few remain. See Meng, "Scalable simple random sampling and stratified sampling", ICML 2013.
+    """
+    enough = size + 20 * math.sqrt(size) + 200
+    place = draws.uniform(name) * F.greatest(F.lit(population) / enough, F.lit(1.0))
+    candidates = rows.where(place < 1)
+    if enough > DEFAULT_MIN_HOT_ROWS:
+        numbered = _number_in_buckets(candidates, place, draws.key, by)
+    else:
+        in_order = Window.partitionBy(*by).orderBy(place, draws.key)
+        numbered = candidates.withColumn("position", F.row_number().over(in_order))
+    return numbered.where(F.col("position") <= size).withColumn("position", F.col("position").cast("long"))
+
+
+@dataclass(frozen=True)
+class Strata:
+    """What sampling has to know of the values of a column: how many have each size, and the largest by name."""
+
+    count_by_size: Mapping[int, int]
+    largest: Mapping[object, int]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, by: str) -> Self:
+        """Count the strata. Both results are small: n rows allow for fewer than sqrt(2n) different sizes."""
+        sizes = rows.groupBy(by).agg(F.count("*").alias("size"))
+        largest = dict(sizes.orderBy(F.desc("size"), by).take(_MAX_NAMED_STRATA))
+        if len(largest) < _MAX_NAMED_STRATA:
+            return cls(Counter(largest.values()), largest)
+        return cls(dict(sizes.groupBy("size").count().collect()), largest)
+
+    def rows(self, most_per_stratum: float = math.inf) -> int:
+        """The number of rows, counting no more than a given number from each stratum."""
+        return sum(min(size, most_per_stratum) * count for size, count in self.count_by_size.items())
+
+
+def stratified_sample(
+    rows: DataFrame, by: str, n: int, key: str, seed: int = DEFAULT_SEED, strata: Strata | None = None
+) -> DataFrame:
     """Draw ``n`` rows with an equal quota per value of ``by``, topped up from the remaining rows.
 
     ``picked`` says how a row got in: ``quota``, ``top_up``, or ``all`` if there are no more than ``n``
     rows. Every stratum gives at least one row, so with more strata than ``n`` the sample is larger.
     """
-    # A stratum above n rows behaves like one of n + 1, which leaves at most n + 1 sizes to fetch.
-    sizes = rows.groupBy(by).agg(F.least(F.count("*"), F.lit(n + 1)).alias("size"))
-    strata_by_size = dict(sizes.groupBy("size").count().collect())
-    if sum(size * strata for size, strata in strata_by_size.items()) <= n:
+    strata, draws = strata or Strata.measure(rows, by), Draws(seed, key)
+    if strata.rows() <= n:
         return rows.withColumn("picked", F.lit("all"))
 
-    quota = max(1, n // sum(strata_by_size.values()))
-    shortfall = n - sum(min(size, quota) * strata for size, strata in strata_by_size.items())
-    sample = shuffle_rows(rows, key, seed, [by], first=quota, draw="quota").withColumn("picked", F.lit("quota"))
-    if shortfall > 0:
-        rest = Lookup(sample.select(key), [key]).join_to(rows, "left_anti")
-        top_up = shuffle_rows(rest, key, seed, first=shortfall, draw="top-up")
+    quota = max(1, n // sum(strata.count_by_size.values()))
+    sizes = [F.when(F.col(by).eqNullSafe(value), size) for value, size in strata.largest.items()]
+    sample = random_sample(rows, quota, F.coalesce(*sizes, F.lit(0)), draws, "quota", [by])
+    sample, taken = sample.withColumn("picked", F.lit("quota")), strata.rows(quota)
+    if taken < n:
+        top_up = random_sample(rows.join(sample, key, "left_anti"), n - taken, strata.rows() - taken, draws, "top-up")
         sample = sample.unionByName(top_up.withColumn("picked", F.lit("top_up")))
     return sample.drop("position")
 
 
+def _number_in_buckets(rows: DataFrame, place: Column, key: str, by: Sequence[str]) -> DataFrame:
+    """Add ``position`` in the order of ``place``, which is uniform from 0 to 1, without gathering a group."""
+    bucketed = rows.withColumn("_bucket", F.floor(place * _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    cell = [*by, "_bucket"]
+    rows_before = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("count")
+    offsets = bucketed.groupBy(*cell).count().select(*cell, rows_before.alias("_offset"))
+    position = F.col("_offset") + F.row_number().over(hashed_window(cell).orderBy(place, key))
+    return join_lookup(bucketed, offsets, cell, match_nulls=True).withColumn("position", position).drop("_bucket", "_offset")
+
+
 def _wide_ticket(key: str, seed: int) -> Column:
     """128 bits, because among billions of keys some would share 64."""
     draws = Draws(seed, key)

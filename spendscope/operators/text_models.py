@@ -1,4 +1,4 @@
-"""Running a caller's text model over a table. This is the only Python that runs on executors.
+"""Running a caller's text model over a table.
 
 A model is a function from prompt to reply. It is passed as a loader, a function without arguments that
 returns it, so that weights and connections are set up inside each task rather than shipped to it.

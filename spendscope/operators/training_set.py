@@ -9,9 +9,8 @@ from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.numbers import whole_share
 from spendscope.functions.text import fill
 from spendscope.operators.examples import TEXT_COLUMNS, UNLISTED_VENDOR, build_examples
-from spendscope.operators.sampling import TRAIN_FRACTION, shuffle_rows, split_by_group, stratified_sample
+from spendscope.operators.sampling import TRAIN_FRACTION, Strata, random_sample, split_by_group, stratified_sample
 from spendscope.plans.joins import join_lookup
-from spendscope.plans.storage import checkpoint
 from spendscope.schemas import EVAL, MONEY, TRAIN
 
 REAL = "REAL"
@@ -40,16 +39,19 @@ class TrainingSetSpec:
     seed: int = DEFAULT_SEED
 
 
-def inject_high_risk(lines: DataFrame, n: int, seed: int = DEFAULT_SEED, with_remarks: bool = True) -> DataFrame:
+def inject_high_risk(
+    lines: DataFrame, n: int, seed: int = DEFAULT_SEED, with_remarks: bool = True, line_count: int | None = None
+) -> DataFrame:
     """Make ``n`` high-risk examples by corrupting random lines, reusing lines only if there are too few.
 
     The remark gives the label away. Leave it out to see whether a model notices the corruption itself.
+    A caller that knows the number of lines can save a pass by giving it.
     """
-    pool = shuffle_rows(lines, "ledger_id", seed, first=n, draw="high-risk pool")
-    pool_size = min(n, lines.count())
-    if 0 < pool_size < n:
-        numbers = lines.sparkSession.range(1, n + 1).toDF("example_no")
-        picked = join_lookup(numbers.withColumn("position", (F.col("example_no") - 1) % pool_size + 1), pool, ["position"])
+    line_count = lines.count() if line_count is None else line_count
+    pool = random_sample(lines, n, line_count, Draws(seed, "ledger_id"), "high-risk pool")
+    if 0 < line_count < n:
+        numbers = lines.sparkSession.range(n).select(F.col("id") + 1, F.col("id") % line_count + 1)
+        picked = join_lookup(numbers.toDF("example_no", "position"), pool, ["position"])
     else:
         picked = pool.withColumn("example_no", F.col("position"))
 
@@ -79,8 +81,7 @@ def build_training_set(lines: DataFrame, spec: TrainingSetSpec = TrainingSetSpec
         _examples_of_side(sides.where(F.col("split") == split), size, spec)
         for split, size in ((TRAIN, spec.train_size), (EVAL, spec.eval_size))
     )
-    shuffled = shuffle_rows(checkpoint(train.unionByName(held_out)), "_example", spec.seed, by=["split"])
-    return shuffled.select("split", "position", "ledger_id", "kind", *TEXT_COLUMNS)
+    return train.unionByName(held_out).select("split", "position", "ledger_id", "kind", *TEXT_COLUMNS)
 
 
 def training_set_report(examples: DataFrame) -> DataFrame:
@@ -96,9 +97,11 @@ def training_set_report(examples: DataFrame) -> DataFrame:
 
 
 def _examples_of_side(lines: DataFrame, size: int, spec: TrainingSetSpec) -> DataFrame:
-    made_up_count = whole_share(size, spec.high_risk_share)
-    real = stratified_sample(lines, "source_category", size - made_up_count, "ledger_id", spec.seed)
+    made_up_count, strata = whole_share(size, spec.high_risk_share), Strata.measure(lines, "source_category")
+    real = stratified_sample(lines, "source_category", size - made_up_count, "ledger_id", spec.seed, strata)
     real = build_examples(real).withColumns({"kind": F.lit(REAL), "example_no": F.lit(0).cast("long")})
-    made_up = inject_high_risk(lines, made_up_count, spec.seed, spec.with_remarks)
+    made_up = inject_high_risk(lines, made_up_count, spec.seed, spec.with_remarks, strata.rows())
     columns = ["split", F.struct("ledger_id", "example_no").alias("_example"), "ledger_id", "kind", *TEXT_COLUMNS]
-    return real.select(columns).unionByName(made_up.select(columns))
+    examples = real.select(columns).unionByName(made_up.select(columns))
+    # A sample with room for all examples, also when every heading adds one, puts them in random order.
+    return random_sample(examples, size + strata.rows(1), 0, Draws(spec.seed, "_example"), "order")

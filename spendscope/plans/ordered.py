@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendscope.plans.joins import join_on
-from spendscope.plans.skew import find_hot_groups, shuffle_partitions
+from spendscope.plans.skew import find_hot_groups, hashed_window, shuffle_partitions
 from spendscope.plans.storage import checkpoint, materialize
 
 _SLICE = "_slice"
@@ -21,7 +21,7 @@ _CARRY = "_carry"
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the ``order`` columns of the row before, as a struct; null on a group's first row."""
     position = F.struct(*order)
-    previous = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order))
+    previous = F.lag(position).over(hashed_window(keys).orderBy(*order))
     hot = find_hot_groups(rows, keys)
     if not hot:
         return rows.withColumn(name, previous)

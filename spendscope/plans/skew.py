@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A group this small is never worth splitting, whatever its share of the rows.
@@ -64,16 +64,20 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     return HotGroups(cell, {index: math.ceil(4 * count / fair_share) for index, count in hot.items()})
 
 
-def aggregate_within(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Run a chain of aggregations that all group by ``keys`` and more, with few shuffles.
+def aggregate_repeated(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a chain of aggregations within groups of ``keys``, of which only groups of several rows matter.
 
-    Ordinary groups are shuffled once, by ``keys``, and every step reuses that partitioning. Hot groups
-    are not gathered: each step shuffles them by its own, finer keys after partial aggregation.
+    Ordinary groups are shuffled once. The many that have a single row are dropped there by a cheap
+    count, and every step of the chain reuses the partitioning. Hot groups are not gathered: each step
+    shuffles them by its own, finer keys after partial aggregation.
     """
     hot = find_hot_groups(rows, keys)
-    if not hot:
-        return aggregate(rows.repartition(*keys))
-    ordinary = aggregate(rows.where(~hot.contains).repartition(*keys))
-    return ordinary.unionByName(aggregate(rows.where(hot.contains)))
+    ordinary = (rows.where(~hot.contains) if hot else rows).repartition(*keys)
+    repeated = ordinary.withColumn("_rows", F.count("*").over(hashed_window(keys))).where(F.col("_rows") > 1)
+    result = aggregate(repeated.drop("_rows"))
+    return result.unionByName(aggregate(rows.where(hot.contains))) if hot else result
+
+
+def hashed_window(keys: Sequence[str]) -> WindowSpec:
+    """A window per group. Leading with a hash lets the sort tell groups apart without comparing texts."""
+    return Window.partitionBy(F.xxhash64(F.lit(0), *keys), *keys)

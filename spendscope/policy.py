@@ -33,6 +33,11 @@ class Policy:
     department_monthly_budget_limits: Mapping[str, Decimal] = field(default_factory=dict)
     off_hours: OffHours = OffHours()
 
+    @property
+    def amount_limits(self) -> list[Decimal]:
+        """Every limit that a single payment's amount is compared with."""
+        return [*(getattr(self, name) for name in _THRESHOLDS), self.off_hours.max_expense_amount]
+
     def overridden(self, settings: Mapping[str, Any]) -> Self:
         """This policy with the keys of a policy document applied.
 

@@ -8,12 +8,12 @@ from spendscope.operators.text_models import ModelLoader, summary_stand_in
 from spendscope.plans.storage import scratch_folder
 from spendscope.queries.detection import payments
 from spendscope.sources.quarantine import accepted
-from spendscope.sources.tables import load, table_path
+from spendscope.sources.tables import load, on_all_cores, table_path
 
 
 def normalize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message's validation status and typed invoice."""
-    parsed = invoices.distinct_invoices(load(spark, data_dir, "invoice_payloads"))
+    parsed = invoices.distinct_invoices(_messages(spark, data_dir))
     return parsed.select("message_id", "status", *invoices.INVOICE_COLUMNS)
 
 
@@ -87,6 +87,9 @@ def _restricted(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "restricted_vendors")
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(load(spark, data_dir, "invoice_payloads"), "message_id")
+
+
 def _audits(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = load(spark, data_dir, "invoice_payloads")
-    return audit.audit_valid_messages(messages, restricted=_restricted(spark, data_dir))
+    return audit.audit_valid_messages(_messages(spark, data_dir), restricted=_restricted(spark, data_dir))

@@ -13,7 +13,7 @@ from spendscope.queries.datasets import ledger_paths
 from spendscope.queries.detection import CURRENT_LOAD_START, payments
 from spendscope.schemas import EVAL
 from spendscope.sources import files
-from spendscope.sources.tables import load, table_path
+from spendscope.sources.tables import load, on_all_cores, table_path
 
 
 def classify_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def learn_uncategorized_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_batch(spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None) -> DataFrame:
     """Every example's reply, labels and latency from the given model, by default a keyword stand-in."""
-    predicted = predictions.predict_batch(_examples(spark, data_dir), load_model or keyword_stand_in())
+    examples = on_all_cores(_examples(spark, data_dir), "example_id")
+    predicted = predictions.predict_batch(examples, load_model or keyword_stand_in())
     return predicted.select("example_id", "raw_output", *LABELS, "parse_error", "latency_ms")
 
 

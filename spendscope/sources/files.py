@@ -41,9 +41,20 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
-def first_bytes(scan: DataFrame, size: int = 4096) -> bytes:
+def size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def scanned(scan: DataFrame) -> list[str]:
+    """The paths of the files that a scan reads."""
+    return sorted(map(unquote, scan.inputFiles()))
+
+
+def first_bytes(scan: DataFrame, count: int = 4096) -> bytes:
     """The start of the first non-empty file of a scan, decompressed, for telling how it is laid out."""
-    heads = (_read_head(scan.sparkSession, unquote(uri), size) for uri in sorted(scan.inputFiles()))
+    heads = (_read_head(scan.sparkSession, path, count) for path in scanned(scan))
     return next(filter(None, heads), b"")
 
 
@@ -64,12 +75,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def _read_head(spark: SparkSession, path: str, size: int) -> bytes:
+def _read_head(spark: SparkSession, path: str, count: int) -> bytes:
     file_system, location = _locate(spark, path)
     codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
     raw = file_system.open(location)
     with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        return bytes(stream.readNBytes(size))
+        return bytes(stream.readNBytes(count))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -55,13 +55,17 @@ class KeyedTable:
         """Make ``rows``, which have distinct keys, the whole table."""
         self._write(rows, "snapshot", self.next_version())
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows. A stream passes its batch number, which makes a replayed batch harmless."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert or replace rows, whose keys must be distinct unless ``precedence`` can choose among them.
+
+        A stream passes its batch number as the version, which makes a replayed batch harmless.
+        Returns the rows as written.
+        """
         version = self.next_version() if version is None else version
         earlier = self._live_writes(before=version)
         if len(earlier) > self.compact_after:
             self._write(self.read(before=version), "snapshot", earlier[-1].version)
-        self._write(rows, "changes", version)
+        return self._scan([self._write(rows, "changes", version)]).drop(_VERSION)
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as they are now, or as they were before a version.
@@ -69,18 +73,18 @@ class KeyedTable:
         ``only`` is a filter or semi-join on the keys, applied to the files before they are merged.
         """
         writes = self._live_writes(before)
-        snapshots = [write for write in writes if write.is_snapshot]
-        if len(snapshots) == len(writes):
-            return only(self._scan(snapshots)).drop(_VERSION)
-        if self.precedence or not snapshots:
-            return self._winners(only(self._scan(writes)))
-        # Only the changes are grouped; the snapshot, which is usually far larger, just passes a join.
-        changed = self._winners(only(self._scan(writes[1:])))
-        kept = join_on(only(self._scan(snapshots)), changed, self.keys, "left_anti", match_nulls=True)
-        return kept.drop(_VERSION).unionByName(changed)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, [*self.precedence, _VERSION]).drop(_VERSION)
+        def merged(some: Sequence[_Write]) -> DataFrame:
+            rows = only(self._scan(some))
+            if self.precedence or len(some) > 1:
+                rows = last_per_key(rows, self.keys, [*self.precedence, _VERSION])
+            return rows.drop(_VERSION)
+
+        if self.precedence or len(writes) < 2 or not writes[0].is_snapshot:
+            return merged(writes)
+        # Only the changes are grouped; the snapshot, which is usually far larger, just passes a join.
+        changed = merged(writes[1:])
+        return join_on(merged(writes[:1]), changed, self.keys, "left_anti", match_nulls=True).unionByName(changed)
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
         """The last snapshot, if there is one, and the changes since."""
@@ -96,8 +100,10 @@ class KeyedTable:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         return self.spark.read.schema(schema).parquet(*[write.path for write in writes])
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int) -> _Write:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         writer = rows.select(*columns, F.lit(version).cast(LONG).alias(_VERSION)).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(files.join(self.path, f"{kind}-{version:010d}"))
+        path = files.join(self.path, f"{kind}-{version:010d}")
+        writer.parquet(path)
+        return _Write(version, kind == "snapshot", path)

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendscope.schemas import TABLES
 from spendscope.sources import files
 
+# Spark's default for the least that it gives a scan task.
+_MIN_TASK_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -26,3 +29,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at ``path`` and return it as read back."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a small scan over all cores, by ``key``, before costly per-row work. A large one is left as it is.
+
+    Spark sizes tasks by bytes, so it gives a few megabytes to one core however slow each row is.
+    """
+    spark, paths = scan.sparkSession, files.scanned(scan)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _MIN_TASK_BYTES
+    return scan.repartition(cores, key) if is_small else scan

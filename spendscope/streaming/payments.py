@@ -9,14 +9,25 @@ from spendscope.operators import duplicates
 from spendscope.operators.budgets import BUDGET_KEYS, monthly_totals, with_budget_status
 from spendscope.operators.duplicates import DUPLICATE_HOURS, SAME_PAYMENT, SPAN_KEYS
 from spendscope.operators.payments import timed_payments
-from spendscope.plans.joins import Lookup
-from spendscope.plans.storage import checkpoint, materialize
+from spendscope.plans.joins import join_on
+from spendscope.plans.storage import materialize
 from spendscope.policy import Policy
 from spendscope.schemas import FLAG, LONG, MONEY, TEXT, TIME, TOTAL, record
 from spendscope.sources import files
 from spendscope.sources.keyed_table import KeyedTable
 from spendscope.streaming.runtime import start_batches
 
+_PAYMENT = record(event_second=LONG, transaction_id=TEXT)
+_SPAN = record(
+    vendor_name=TEXT,
+    amount=MONEY,
+    period=LONG,
+    first=_PAYMENT,
+    last_second=LONG,
+    first_alerted=FLAG,
+    unalerted=_PAYMENT,
+)
+
 
 def budget_status(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each department's spend per month, and whether that is over its limit."""
@@ -53,18 +64,22 @@ def start_duplicate_alerts(
     """
     spark = payments.sparkSession
     alerts = duplicate_alerts(spark, output_dir)
-    first = record(event_second=LONG, transaction_id=TEXT)
-    schema = record(vendor_name=TEXT, amount=MONEY, period=LONG, first=first, last_second=LONG, first_alerted=FLAG)
-    history = KeyedTable(spark, files.join(output_dir, "spans"), schema, SPAN_KEYS)
+    history = KeyedTable(spark, files.join(output_dir, "spans"), _SPAN, SPAN_KEYS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch's own session runs without adaptive execution, which the joins below profit from.
         new = materialize(batch, spark)
-        if new.isEmpty():
+        earliest, latest = new.agg(F.min("period"), F.max("period")).first()
+        if earliest is None:
             return
-        spans = checkpoint(_merge_spans(_spans_around(new, history, batch_id), new, hours))
+
+        def close_to_new(stored: DataFrame) -> DataFrame:
+            # The range lets Parquet skip the files of other times.
+            in_range = stored.where(F.col("period").between(earliest - 1, latest + 1))
+            return join_on(in_range, duplicates.neighbouring_periods(new), SPAN_KEYS, "left_semi", match_nulls=True)
+
+        spans = history.upsert(_merge_spans(history.read(batch_id, close_to_new), new, hours), batch_id)
         alerts.upsert(_revealed_duplicates(new, spans), batch_id)
-        history.upsert(spans, batch_id)
 
     arrivals = _first_deliveries(payments, *SAME_PAYMENT, "event_second")
     return start_batches(duplicates.with_period(arrivals, hours), "append", write, output_dir, interval)
@@ -74,13 +89,6 @@ def _first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
     return timed_payments(payments).select("transaction_id", *columns).dropDuplicates(["transaction_id"])
 
 
-def _spans_around(new: DataFrame, history: KeyedTable, batch_id: int) -> DataFrame:
-    """The earlier batches' spans that a new payment could be close to. The range lets Parquet skip old files."""
-    around = Lookup(duplicates.neighbouring_periods(new), SPAN_KEYS, match_nulls=True)
-    in_range = F.col("period").between(*around.table.agg(F.min("period"), F.max("period")).first())
-    return history.read(batch_id, only=lambda spans: around.join_to(spans.where(in_range), "left_semi"))
-
-
 def _merge_spans(known: DataFrame, new: DataFrame, hours: int) -> DataFrame:
     """Extend the known spans by new payments. ``unalerted`` is a span's former first payment, if that had no alert."""
     first, was_alerted = F.col("first"), F.col("first_alerted")

@@ -65,7 +65,7 @@ def start(writer: DataStreamWriter, spark: SparkSession, output_dir: str, interv
 
 
 def start_batches(
-    stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+    stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Start a stream that hands each batch and its number to ``write``, which must be safe to repeat."""
     return start(stream.writeStream.outputMode(mode).foreachBatch(write), stream.sparkSession, output_dir, interval)

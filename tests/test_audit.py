@@ -133,7 +133,7 @@ def test_near_matches_equal_measuring_every_pair(spark):
     assert sorted(row[:3] for row in found.collect()) == sorted(pair for pair in measured if pair[2] <= 2)
 
 
-def test_many_proposals_are_replayed_in_several_scans(spark):
+def test_many_proposals_are_replayed_together(spark):
     variants = [{"policy_name": str(limit), "mandatory_po_threshold": Decimal(limit)} for limit in range(20)]
     payments = payments_frame(spark, [payment("T", "10.00", po_number=None)] * 2)
     replayed = compliance.policy_what_if(payments, frame(spark, variants, "policy_variants"))

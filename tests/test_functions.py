@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope.functions.numbers import rounded_quotient, whole_share
-from spendscope.functions.strict_json import json_quote, json_string, with_json_object
+from spendscope.functions.strict_json import json_quote, json_strings
 from spendscope.functions.text import contains_any, strip
 from spendscope.functions.times import epoch_seconds, from_epoch_seconds, hour_start, parse_time
 from spendscope.schemas import LONG, MONEY, TEXT, record
@@ -96,7 +96,5 @@ def test_strict_json_agrees_with_the_standard_library_on_damaged_documents(spark
             return [value if isinstance(value := document.get(key), str) else None for key in "ab"]
         return None
 
-    parsed = with_json_object(frame(spark, [(text,) for text in texts], record(text=TEXT)), "doc", F.col("text"), ["a", "b"])
-    strings = F.when(F.col("doc").isNotNull(), F.array(json_string(F.col("doc.a")), json_string(F.col("doc.b"))))
-    found = column_by(parsed, "text", strings)
+    found = evaluate(spark, texts, lambda text: json_strings(text, {"a": None, "b": None}))
     assert {text: found[text] for text in texts if found[text] != expected(text)} == {}

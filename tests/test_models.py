@@ -134,10 +134,11 @@ def test_saved_classifier_predicts_the_same_with_many_one_or_no_labels(spark, tm
     examples, terms = frame(spark, rows, record(text=TEXT, many=TEXT, one=TEXT, none=TEXT)), text_terms(F.col("text"))
     with pytest.raises(FileNotFoundError, match="No saved classifier"):
         TextClassifier.load(spark, str(tmp_path))
-    trained = train_classifier(examples, terms, ["many", "one", "none"])
-    trained.save(spark, str(tmp_path))
-    predicted = records(TextClassifier.load(spark, str(tmp_path)).predict(examples, terms))
-    assert_same_rows(predicted, records(trained.predict(examples, terms)))
+    targets = ["many", "one", "none"]
+    trained = train_classifier(examples, terms, targets)
+    trained.save(str(tmp_path))
+    predicted = records(TextClassifier.load(spark, str(tmp_path)).predict(examples, terms, targets))
+    assert_same_rows(predicted, records(trained.predict(examples, terms, targets)))
     assert all(row["predicted_many"] == row["many"] for row in predicted if row["text"])
     assert {(row["predicted_one"], row["predicted_none"]) for row in predicted} == {("LOW", None)}
 
@@ -150,7 +151,7 @@ def test_ledger_classifier_is_accurate_on_unseen_purposes(spark, data_dir, tmp_p
     accuracy = share_right(lines.where("split = 'eval'").select("category", "predicted_category").collect())
     assert accuracy >= 0.75
     assert spark.read.json(outputs[1]).first().accuracy == pytest.approx(100 * accuracy, abs=0.005)
-    assert TextClassifier.load(spark, outputs[0]).labels["category"]
+    assert TextClassifier.load(spark, outputs[0]).counts.first().target == "category"
 
 
 def distinct_payments(folder):

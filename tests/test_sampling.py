@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from spendscope.functions.draws import Draws
 from spendscope.operators import sampling
 from spendscope.schemas import LONG, TEXT, record
 from tests.support import assert_plausible, column_by, frame
@@ -52,16 +53,26 @@ def test_positions_are_a_random_permutation_per_group(spark, either_plan):
     positions = {row.id: row.position for row in rows}
     assert positions == column_by(sampling.shuffle_rows(strata(spark, sizes, 7), "id", by=["stratum"]), "id", "position")
     assert positions != column_by(sampling.shuffle_rows(strata(spark, sizes), "id", 1, ["stratum"]), "id", "position")
-    first = sampling.shuffle_rows(strata(spark, sizes), "id", by=["stratum"], first=100)
+    first = sampling.random_sample(strata(spark, sizes), 100, 0, Draws(42, "id"), "order", ["stratum"])
     assert column_by(first, "id", "position") == {key: place for key, place in positions.items() if place <= 100}
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000, 250_000])
+def test_a_sample_is_the_start_of_the_full_random_order(spark, size):
+    rows = spark.range(400_000)
+    sample = sampling.random_sample(rows, size, 400_000, Draws(42, "id"), "order")
+    fingerprint = F.count("*"), F.bit_xor(F.xxhash64("id", "position"))
+    expected = sampling.shuffle_rows(rows, "id").where(F.col("position") <= size).agg(*fingerprint).first()
+    assert sample.agg(*fingerprint).first() == expected and expected[0] == size
+
+
 @pytest.mark.parametrize(
     ("sizes", "n", "quotas", "top_up"),
     [
         ({"a": 100, "b": 100, None: 2}, 30, {"a": 10, "b": 10, None: 2}, 8),
         ({"a": 50, "b": 50}, 20, {"a": 10, "b": 10}, 0),
         (dict.fromkeys("abcde", 2), 3, dict.fromkeys("abcde", 1), 0),
+        (dict.fromkeys(map(str, range(300)), 2), 310, dict.fromkeys(map(str, range(300)), 1), 10),
         ({"a": 5000, "b": 1}, 4000, {"a": 2000, "b": 1}, 1999),
     ],
 )
