@@ -41,6 +41,7 @@ COMMANDS: dict[str, Callable] = {
     "split-examples": datasets.split_examples,
     "benchmark-keywords": models.run_keyword_benchmark,
     "train-classifier": models.train_spend_classifier,
+    "compare-classifiers": models.compare_classifiers,
     "learn-ledger-category": models.learn_ledger_category,
     "generate-replies": models.generate_model_replies,
     "evaluate": models.evaluate_models,

@@ -26,7 +26,8 @@ def clean_ledger(
 ) -> DataFrame:
     """Store a ledger's cleaned procurement lines, quarantining those whose amount is unreadable."""
     crosswalk = read_table(spark, crosswalk_path, "category_crosswalk")
-    return write_validated(ledger.validate_ledger(open_ledger(spark, ledger_path, ledger_format), crosswalk), output_path)
+    lines = open_ledger(spark, ledger_path, ledger_format)
+    return write_validated(ledger.validate_ledger(lines, crosswalk), output_path)
 
 
 def build_training_set(
@@ -56,7 +57,8 @@ def build_training_set(
     coverage = write_report(label_coverage(labelled, "split"), files.join(report_dir, "categories"))
     unseen = coverage.where("only_in_eval").orderBy("category").take(_MAX_NAMED_CATEGORIES)
     if unseen:
-        logger.warning("Categories only in eval, listed in full under %s: %s", report_dir, [row.category for row in unseen])
+        names = [row.category for row in unseen]
+        logger.warning("Categories only in eval, listed in full under %s: %s", report_dir, names)
     return examples
 
 

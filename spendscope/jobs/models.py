@@ -1,6 +1,7 @@
 """Training, running and evaluating spend classifiers."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.draws import DEFAULT_SEED
 from spendscope.functions.numbers import percent
 from spendscope.functions.times import time_literal
-from spendscope.operators import ledger, predictions, sampling, scoring
+from spendscope.operators import keywords, ledger, predictions, sampling, scoring
 from spendscope.operators.classifier import TextClassifier, purchase_terms, text_terms, train_classifier
 from spendscope.operators.examples import LABELS, parse_targets
 from spendscope.operators.text_models import ModelLoader
@@ -45,6 +46,21 @@ def classify_examples(examples: DataFrame, model_path: str) -> DataFrame:
     return predicted.select("example_id", *[F.col(f"predicted_{label}").alias(label) for label in LABELS])
 
 
+def compare_classifiers(
+    spark: SparkSession, examples_path: str, model_path: str, report_path: str, examples_format: str = "parquet"
+) -> DataFrame:
+    """Score a saved classifier and both keyword classifiers on the ``eval`` examples, and write a JSON report."""
+    held_out = _one_set(spark, examples_path, examples_format, EVAL)
+    contenders = {
+        "learned": classify_examples(held_out, model_path),
+        "baseline_keywords": keywords.classify_baseline(held_out).select("example_id", "verdict.*"),
+        "domain_keywords": keywords.classify_domain(held_out).select("example_id", "verdict.*"),
+    }
+    named = [rows.select(F.lit(name).alias("model_name"), "example_id", *LABELS) for name, rows in contenders.items()]
+    scored = scoring.score_predictions(reduce(DataFrame.unionByName, named), scoring.answer_key(held_out))
+    return write_report(scoring.classifier_comparison(scored), report_path)
+
+
 def learn_ledger_category(
     spark: SparkSession,
     ledger_path: str,

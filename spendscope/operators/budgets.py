@@ -5,15 +5,17 @@ joined without a hint: Spark knows its size and broadcasts it if that is small.
 of an invoice's own risk score.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numbers import money_text, sum_or_zero
 from spendscope.functions.text import fill, holds
 from spendscope.operators.payments import timed_payments
+from spendscope.plans.joins import Lookup
 from spendscope.plans.ordered import with_running_sums
+from spendscope.plans.skew import find_hot_groups
 from spendscope.policy import Policy
-from spendscope.schemas import TABLES
+from spendscope.schemas import TABLES, TOTAL
 
 BUDGET_KEYS = ("department", "spend_month")
 
@@ -48,10 +50,25 @@ def department_budget(payments: DataFrame, budgets: DataFrame | Policy) -> DataF
 
 
 def running_budget(payments: DataFrame, budgets: DataFrame | Policy) -> DataFrame:
-    """Give each payment its department's month-to-date spend, and mark those made over budget."""
-    order = ["event_second", "transaction_id"]
-    timed = timed_payments(payments).select(*BUDGET_KEYS, *order, "amount")
-    running = with_running_sums(timed, BUDGET_KEYS, order, {"spend_to_date": F.coalesce("amount", F.lit(0))})
+    """Give each payment its department's month-to-date spend, and mark those made over budget.
+
+    Departments and months are few and large. So payments are ordered only within their hour, and each
+    hour starts from the total of the month's earlier ones.
+    """
+    order, hour = ["event_second", "transaction_id"], ["department", "hour_no"]
+    timed = timed_payments(payments).select(
+        *BUDGET_KEYS,
+        *order,
+        F.floor(F.col("event_second") / 3600).alias("hour_no"),
+        F.coalesce("amount", F.lit(0)).alias("amount"),
+    )
+    hours = timed.groupBy(*hour, "spend_month").agg(F.count("*").alias("rows"), F.sum("amount").alias("spend"))
+    opening = F.sum("spend").over(Window.partitionBy(*BUDGET_KEYS).orderBy("hour_no")) - F.col("spend")
+    openings = Lookup(hours.select(*hour, "rows", opening.cast(TOTAL).alias("opening")), hour, match_nulls=True)
+
+    hot = find_hot_groups(openings.table, hour, F.col("rows"))
+    running = with_running_sums(openings.join_to(timed), hour, order, {"in_hour": F.col("amount")}, hot)
+    running = running.withColumn("spend_to_date", (F.col("opening") + F.col("in_hour")).cast(TOTAL))
     return with_budget_status(running, budgets, "spend_to_date").select(
         "transaction_id", *BUDGET_KEYS, "spend_to_date", "over_budget", "points"
     )

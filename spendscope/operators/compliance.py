@@ -124,7 +124,8 @@ def policy_what_if(
     ]
     names = policy.restricted_vendors if restricted is None else restricted
     invoices = with_restricted_flag(normalize_invoices(payments, "txn_time"), names, "stated_vendor")
-    kinds = _kinds_of_invoice(invoices.withColumn("on_list", F.array(*on_list).cast("array<boolean>")), [policy, *policies])
+    invoices = invoices.withColumn("on_list", F.array(*on_list).cast("array<boolean>"))
+    kinds = _kinds_of_invoice(invoices, [policy, *policies])
 
     def points(under: Policy, is_restricted: Column) -> Column:
         return audit.total_points(audit.policy_rules(under, is_restricted))

@@ -14,7 +14,7 @@ from spendscope.functions.text import holds
 from spendscope.functions.times import from_epoch_seconds
 from spendscope.operators.payments import has_text, once_per_payment, timed_payments
 from spendscope.plans.ordered import with_previous
-from spendscope.plans.skew import HotGroups, aggregate_repeated, find_hot_groups, hashed_window
+from spendscope.plans.skew import TASK, HotGroups, aggregate_repeated, find_hot_groups, hashed_window, send_to_tasks
 from spendscope.schemas import TOTAL
 
 SAME_PAYMENT = ("vendor_name", "amount")
@@ -126,21 +126,22 @@ def repeated_invoice_numbers(payments: DataFrame) -> DataFrame:
 
 
 def _flag_in_pieces(payments: DataFrame, hot: HotGroups, keys: Sequence[str], hours: int) -> DataFrame:
-    """``flag_duplicates`` for hot groups, which are split by period and salt.
+    """``flag_duplicates`` for hot groups, which are split into pieces by period and salt.
 
-    Within a piece, every timed row but the first is a duplicate. Only those first rows meet in one
-    task, each bringing the last time of its piece; all the others stay apart.
+    Within a piece, every timed row but the first is a duplicate. Only those first rows then meet in one
+    task, each bringing the last time of its piece; all the others stay where they are.
     """
-    piece = Window.partitionBy(*keys, "_piece").orderBy(*_ORDER)
+    second, follows = F.col("event_second"), F.col("_follows")
+    pieces = payments.withColumn("_period", _period(hours))
+    pieces = send_to_tasks(pieces, F.hash(*keys, "_period").cast("long") + hot.salt)
+    piece = hashed_window([TASK, *keys, "_period"]).orderBy(*_ORDER)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pieces = payments.withColumn("_piece", F.struct(_period(hours), hot.salt)).withColumns(
-        {"_follows": F.row_number().over(piece) > 1, "_piece_end": F.max("event_second").over(whole_piece)}
-    )
-    meeting = Window.partitionBy(*keys, F.when(F.col("_follows"), F.col("_piece"))).orderBy(*_ORDER)
-    latest_before = F.max("_piece_end").over(meeting.rowsBetween(Window.unboundedPreceding, -1))
-    second = F.col("event_second")
-    is_duplicate = F.when(F.col("_follows"), second.isNotNull()).otherwise(_within(hours, latest_before, second))
-    return pieces.withColumn("is_duplicate", is_duplicate).drop("_piece", "_follows", "_piece_end")
+    pieces = pieces.withColumns({"_follows": F.row_number().over(piece) > 1, "_end": F.max(second).over(whole_piece)})
+
+    gathered = send_to_tasks(pieces, F.when(follows, F.col(TASK)).otherwise(F.hash(*keys)))
+    before = hashed_window([TASK, *keys, "_follows"]).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    is_duplicate = F.when(follows, second.isNotNull()).otherwise(_within(hours, F.max("_end").over(before), second))
+    return gathered.withColumn("is_duplicate", is_duplicate).drop(TASK, "_period", "_follows", "_end")
 
 
 def _period(hours: int) -> Column:

@@ -11,6 +11,7 @@ from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.strict_json import json_string, json_values, or_default
 from spendscope.functions.text import holds
 from spendscope.functions.times import parse_time
+from spendscope.plans.skew import first_deliveries
 from spendscope.schemas import DIRECT_INVOICE, FLAG, MONEY, OK, TEXT, UNCATEGORIZED
 
 MALFORMED = "malformed"
@@ -80,7 +81,8 @@ def parse_invoices(messages: DataFrame) -> DataFrame:
     unusable = F.col("invoice_number").isNull() | F.col("vendor_name").isNull() | F.col("amount").isNull()
     status = F.when(F.col("_invoice").isNull(), MALFORMED).when(unusable, INVALID).otherwise(OK)
     is_ok = F.col("status") == OK
-    return typed.withColumns({"status": status, "invoice_hour": _hour(F.col("timestamp"))}).select(
+    judged = typed.withColumn("invoice_hour", _hour(F.col("timestamp"))).withColumn("status", evaluated_once(status))
+    return judged.select(
         *[name for name in messages.columns if name != "payload"],
         "status",
         *[F.when(is_ok, F.col(name)).alias(name) for name in INVOICE_COLUMNS],
@@ -91,7 +93,7 @@ def parse_invoices(messages: DataFrame) -> DataFrame:
 
 def distinct_invoices(messages: DataFrame) -> DataFrame:
     """``parse_invoices`` once per ``message_id``. A stream remembers ids without a time limit."""
-    return parse_invoices(messages.dropDuplicates(["message_id"]) if messages.isStreaming else messages.distinct())
+    return parse_invoices(first_deliveries(messages, "message_id") if messages.isStreaming else messages.distinct())
 
 
 def has_invoice_number() -> Column:

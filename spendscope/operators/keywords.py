@@ -81,4 +81,5 @@ def recategorize_spend(payments: DataFrame, rules: Sequence[KeywordRule] = DOMAI
     disputed = classify(payments, "description", rules).where(
         F.col("verdict.matched") & ~suggested.eqNullSafe(F.col("category"))
     )
-    return once_per_payment(disputed, "category", "amount", suggested.alias("suggested_category"), "verdict.unspsc_code")
+    suggestion = suggested.alias("suggested_category"), "verdict.unspsc_code"
+    return once_per_payment(disputed, "category", "amount", *suggestion)

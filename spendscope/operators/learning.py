@@ -57,7 +57,8 @@ def learn_anomaly_score(payments: DataFrame, cutoff: datetime, policy: Policy =
         {**traits, "label": label, "is_new": ~posted_before(cutoff)}
     )
     columns = [*traits]
-    counts = checkpoint(once_per_payment(described.dropna(subset=["label"]), *columns, "label").groupBy(*columns, "label").count())
+    labelled = once_per_payment(described.dropna(subset=["label"]), *columns, "label")
+    counts = checkpoint(labelled.groupBy(*columns, "label").count())
     new = once_per_payment(described.where("is_new"), *columns)
 
     outcomes = counts.agg(F.collect_set("label")).first()[0]

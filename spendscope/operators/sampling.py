@@ -120,12 +120,14 @@ def stratified_sample(
 
 def _number_in_buckets(rows: DataFrame, place: Column, key: str, by: Sequence[str]) -> DataFrame:
     """Add ``position`` in the order of ``place``, which is uniform from 0 to 1, without gathering a group."""
-    bucketed = rows.withColumn("_bucket", F.floor(place * _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucketed = rows.withColumn("_bucket", F.floor(place * buckets))
     cell = [*by, "_bucket"]
     rows_before = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("count")
     offsets = bucketed.groupBy(*cell).count().select(*cell, rows_before.alias("_offset"))
     position = F.col("_offset") + F.row_number().over(hashed_window(cell).orderBy(place, key))
-    return join_lookup(bucketed, offsets, cell, match_nulls=True).withColumn("position", position).drop("_bucket", "_offset")
+    placed = join_lookup(bucketed, offsets, cell, match_nulls=True)
+    return placed.withColumn("position", position).drop("_bucket", "_offset")
 
 
 def _wide_ticket(key: str, seed: int) -> Column:

@@ -26,6 +26,8 @@ LABEL_BY_TARGET = {"category": "category", "risk": "risk_assessment"}
 # A nested report holds each matrix in one row, which grows with the square of this.
 MAX_REPORTED_LABELS = 2000
 
+_OUTCOME = ("model_name", *LABELS, "actual", "right", "code_right")
+
 
 def answer_key(examples: DataFrame) -> Lookup:
     """The ``actual`` labels of the usable examples, ready to be joined to any number of replies."""
@@ -67,7 +69,7 @@ def mean_latency() -> Column:
 def model_accuracy(scored: DataFrame) -> DataFrame:
     """Each model's accuracy, parse error rate and mean latency."""
     return scored.groupBy("model_name").agg(
-        F.count("*").alias("dataset_size"), exact_match_accuracy(), code_accuracy(), parse_error_rate(), mean_latency()
+        _dataset_size(), exact_match_accuracy(), code_accuracy(), parse_error_rate(), mean_latency()
     )
 
 
@@ -78,7 +80,8 @@ def compare_models(scored: DataFrame) -> DataFrame:
     and only those patterns are unfolded into pairs of models.
     """
     order = ["replied_at", "reply_id"]
-    latest = last_per_key(scored.select("example_id", "model_name", *order, "right"), ["example_id", "model_name"], order)
+    keys = ["example_id", "model_name"]
+    latest = last_per_key(scored.select(*keys, *order, "right"), keys, order)
     outcomes = F.sort_array(F.collect_list(F.struct("model_name", "right"))).alias("outcomes")
     patterns = latest.groupBy("example_id").agg(outcomes).groupBy("outcomes").count()
     pairs = patterns.select("*", F.posexplode("outcomes").alias("index", "base")).select(
@@ -89,7 +92,7 @@ def compare_models(scored: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     base, candidate, shared = F.col("base.right"), F.col("candidate.right"), F.sum("count")
-    accuracies = {"base": percent(examples_where(base), shared), "candidate": percent(examples_where(candidate), shared)}
+    accuracies = {side: percent(examples_where(F.col(side)["right"]), shared) for side in ("base", "candidate")}
     return pairs.groupBy(*[F.col(f"{side}.model_name").alias(f"{side}_model") for side in accuracies]).agg(
         shared.alias("shared_count"),
         *_accuracies_and_gain(accuracies),
@@ -108,10 +111,21 @@ def keyword_benchmark(
         right = (F.col(name)["category"] == F.col("category")) & (F.col(name)["unspsc_code"] == F.col("unspsc_code"))
         accuracies[name] = percent(F.count_if(right), F.count_if(usable))
     return rows.agg(
-        F.count_if(usable).alias("dataset_size"), F.count_if(~usable).alias("skipped"), *_accuracies_and_gain(accuracies)
+        F.count_if(usable).alias("dataset_size"),
+        F.count_if(~usable).alias("skipped"),
+        *_accuracies_and_gain(accuracies),
     )
 
 
+def classifier_comparison(scored: DataFrame) -> DataFrame:
+    """One line per model with its accuracies and its macro F1 for category and for risk."""
+    outcomes = checkpoint(scored.select(*_OUTCOME))
+    macro = metrics.macro_metrics(model_label_pairs(outcomes), PER_MODEL_AND_TARGET)
+    f1 = macro.groupBy("model_name").agg(*_per_target(F.col("macro_f1"), "macro_f1"))
+    accuracies = outcomes.groupBy("model_name").agg(_dataset_size(), exact_match_accuracy(), code_accuracy())
+    return accuracies.join(f1, "model_name")
+
+
 def model_label_pairs(scored: DataFrame) -> DataFrame:
     """``metrics.label_pairs`` per model for the targets ``category`` and ``risk``."""
     comparisons = [
@@ -124,11 +138,11 @@ def model_label_pairs(scored: DataFrame) -> DataFrame:
 
 def evaluation_report(scored: DataFrame) -> DataFrame:
     """One nested record per model: its accuracy figures, and all class metrics for category and risk."""
-    scored = checkpoint(scored.select("model_name", *LABELS, "actual", "right", "code_right", "parse_error", "latency_ms"))
+    scored = checkpoint(scored.select(*_OUTCOME, "parse_error", "latency_ms"))
     pairs, by = checkpoint(model_label_pairs(scored)), list(PER_MODEL_AND_TARGET)
     macro = metrics.macro_metrics(pairs, by)
     if not macro.where(F.col("label_count") > MAX_REPORTED_LABELS).isEmpty():
-        raise ValueError(f"More than {MAX_REPORTED_LABELS} labels do not fit a nested report; use the long-form metrics")
+        raise ValueError(f"Over {MAX_REPORTED_LABELS} labels do not fit a nested report; use the long-form metrics")
 
     def listed(*columns: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(*columns)))
@@ -145,9 +159,7 @@ def evaluation_report(scored: DataFrame) -> DataFrame:
     )
     labels = F.col("per_class.label").alias("confusion_matrix_labels")
     section = F.struct("macro_precision", "macro_recall", "macro_f1", "per_class", labels, "confusion_matrix")
-    sections = macro.join(classes, by).join(matrices, by).groupBy("model_name").agg(
-        *[F.max(F.when(F.col("target") == target, section)).alias(f"{target}_metrics") for target in LABEL_BY_TARGET]
-    )
+    sections = macro.join(classes, by).join(matrices, by).groupBy("model_name").agg(*_per_target(section, "metrics"))
     return model_accuracy(scored).join(sections, "model_name")
 
 
@@ -156,6 +168,15 @@ def _with_verdicts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"code_right": code_right, "right": category_right & code_right})
 
 
+def _dataset_size() -> Column:
+    return F.count("*").alias("dataset_size")
+
+
+def _per_target(value: Column, suffix: str) -> list[Column]:
+    """Aggregates that turn a model's one row per target into one column per target."""
+    return [F.max(F.when(F.col("target") == target, value)).alias(f"{target}_{suffix}") for target in LABEL_BY_TARGET]
+
+
 def _percent_where(condition: str) -> Column:
     return percent(F.count_if(condition), F.count("*"))
 

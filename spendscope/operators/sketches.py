@@ -13,7 +13,8 @@ ALL_MONTHS = "all"
 
 # A rank error of about 0.02% of the group.
 _QUANTILE_SKETCH_SIZE = 2**14
-# A standard error of about 0.8%; small counts are exact.
+# Exact up to 16,384 values, with a standard error of 0.8% beyond. Unlike HLL's, a theta sketch's estimate
+# depends only on the set of values, not on their order or partitioning.
 _DISTINCT_SKETCH_BITS = 14
 # A count is off by less than 0.05% of the rows in its shard.
 _FREQUENT_ITEMS_TRACKED = 8192
@@ -43,7 +44,7 @@ def approx_distinct_vendors(payments: DataFrame) -> DataFrame:
 
     def sketch(column: str) -> Column:
         # The sketch would skip empty text, but not its hash.
-        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _DISTINCT_SKETCH_BITS)
+        return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _DISTINCT_SKETCH_BITS)
 
     months = timed_payments(payments).groupBy("department", "spend_month").agg(
         F.count("*").alias("tx_count"), *[sketch(column).alias(name) for name, column in counted.items()]
@@ -53,7 +54,7 @@ def approx_distinct_vendors(payments: DataFrame) -> DataFrame:
         .groupBy("department", "spend_month")
         .agg(
             F.sum("tx_count").alias("tx_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name) for name in counted],
         )
     )
 

@@ -44,7 +44,7 @@ def expand_profiles(
     """``n`` payments whose categories follow the profiles' positive weights; none without such a weight."""
     spark, draws, row_no = profiles.sparkSession, Draws(seed, "id"), F.col("id")
     weighted = [profile for profile in _fetch_profiles(profiles) if profile.weight > 0]
-    names = sorted(row.department for row in collect_parameters(departments.select("department").dropna(), "departments"))
+    names = sorted(name for (name,) in collect_parameters(departments.select("department").dropna(), "departments"))
 
     bounds = list(accumulate(profile.weight for profile in weighted))
     numbered = spark.range(n if weighted else 0).withColumn("lot", draws.below("category", max(bounds, default=1)))
@@ -107,7 +107,8 @@ def _interval_index(value: Column, upper_bounds: Sequence[int], first: int = 0)
         return F.lit(first).cast(LONG)
     half = len(upper_bounds) // 2
     lower = _interval_index(value, upper_bounds[:half], first)
-    return F.when(value < upper_bounds[half - 1], lower).otherwise(_interval_index(value, upper_bounds[half:], first + half))
+    upper = _interval_index(value, upper_bounds[half:], first + half)
+    return F.when(value < upper_bounds[half - 1], lower).otherwise(upper)
 
 
 def _join_option(rows: DataFrame, index: Column, options: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -47,27 +47,8 @@ def inject_high_risk(
     The remark gives the label away. Leave it out to see whether a model notices the corruption itself.
     A caller that knows the number of lines can save a pass by giving it.
     """
-    line_count = lines.count() if line_count is None else line_count
-    pool = random_sample(lines, n, line_count, Draws(seed, "ledger_id"), "high-risk pool")
-    if 0 < line_count < n:
-        numbers = lines.sparkSession.range(n).select(F.col("id") + 1, F.col("id") % line_count + 1)
-        picked = join_lookup(numbers.toDF("example_no", "position"), pool, ["position"])
-    else:
-        picked = pool.withColumn("example_no", F.col("position"))
-
-    draws, kind, amount = Draws(seed, "example_no"), F.col("kind"), F.col("amount")
-    low, high = EXTREME_FACTORS
-    factor = (low + (high - low) * draws.uniform("factor")).cast("decimal(11,9)")
-    inflated = (F.when(amount > 0, amount).otherwise(EXTREME_BASE) * factor).cast(MONEY)
-    remark = F.coalesce(*[F.when(kind == name, text) for name, text in REMARK_BY_KIND.items()])
-    corrupted = {
-        "payee": F.when(kind == "MISSING_VENDOR", UNLISTED_VENDOR).otherwise(F.coalesce("payee", F.lit(UNKNOWN_VENDOR))),
-        "amount": F.when(kind == "EXTREME_AMOUNT", inflated).otherwise(F.abs(amount)),
-        "purpose": fill("{purpose} ({remark})" if with_remarks else "{purpose}", purpose=F.col("purpose"), remark=remark),
-        "risk": F.lit("HIGH"),
-    }
-    kinds = draws.choice("kind", F.lit(list(REMARK_BY_KIND)))
-    return build_examples(picked.drop("position").withColumn("kind", kinds).withColumns(corrupted))
+    picked = _pick_for_corruption(lines, n, lines.count() if line_count is None else line_count, seed)
+    return build_examples(_corrupt(picked, seed, with_remarks))
 
 
 def build_training_set(lines: DataFrame, spec: TrainingSetSpec = TrainingSetSpec()) -> DataFrame:
@@ -78,10 +59,11 @@ def build_training_set(lines: DataFrame, spec: TrainingSetSpec = TrainingSetSpec
     """
     sides = split_by_group(lines, "purpose", spec.train_fraction, spec.seed)
     train, held_out = (
-        _examples_of_side(sides.where(F.col("split") == split), size, spec)
+        _lines_of_side(sides.where(F.col("split") == split), size, spec)
         for split, size in ((TRAIN, spec.train_size), (EVAL, spec.eval_size))
     )
-    return train.unionByName(held_out).select("split", "position", "ledger_id", "kind", *TEXT_COLUMNS)
+    examples = build_examples(_corrupt(train.unionByName(held_out), spec.seed, spec.with_remarks))
+    return examples.select("split", "position", "ledger_id", "kind", *TEXT_COLUMNS)
 
 
 def training_set_report(examples: DataFrame) -> DataFrame:
@@ -96,12 +78,40 @@ def training_set_report(examples: DataFrame) -> DataFrame:
     )
 
 
-def _examples_of_side(lines: DataFrame, size: int, spec: TrainingSetSpec) -> DataFrame:
+def _lines_of_side(lines: DataFrame, size: int, spec: TrainingSetSpec) -> DataFrame:
+    """The lines that one side's examples come from, each with its ``kind`` and ``position``."""
     made_up_count, strata = whole_share(size, spec.high_risk_share), Strata.measure(lines, "source_category")
     real = stratified_sample(lines, "source_category", size - made_up_count, "ledger_id", spec.seed, strata)
-    real = build_examples(real).withColumns({"kind": F.lit(REAL), "example_no": F.lit(0).cast("long")})
-    made_up = inject_high_risk(lines, made_up_count, spec.seed, spec.with_remarks, strata.rows())
-    columns = ["split", F.struct("ledger_id", "example_no").alias("_example"), "ledger_id", "kind", *TEXT_COLUMNS]
-    examples = real.select(columns).unionByName(made_up.select(columns))
-    # A sample with room for all examples, also when every heading adds one, puts them in random order.
-    return random_sample(examples, size + strata.rows(1), 0, Draws(spec.seed, "_example"), "order")
+    real = real.drop("picked").withColumns({"kind": F.lit(REAL), "example_no": F.lit(0)})
+    picked = real.unionByName(_pick_for_corruption(lines, made_up_count, strata.rows(), spec.seed))
+    # A sample with room for all of them, also when every heading adds one, puts them in random order.
+    keyed = picked.withColumn("_example", F.struct("ledger_id", "example_no"))
+    return random_sample(keyed, size + strata.rows(1), 0, Draws(spec.seed, "_example"), "order", ["split"])
+
+
+def _pick_for_corruption(lines: DataFrame, n: int, line_count: int, seed: int) -> DataFrame:
+    """``n`` random lines, each with an ``example_no`` and the ``kind`` of corruption that it is to get."""
+    pool = random_sample(lines, n, line_count, Draws(seed, "ledger_id"), "high-risk pool")
+    if 0 < line_count < n:
+        numbers = lines.sparkSession.range(n).select(F.col("id") + 1, F.col("id") % line_count + 1)
+        picked = join_lookup(numbers.toDF("example_no", "position"), pool, ["position"]).drop("position")
+    else:
+        picked = pool.withColumnRenamed("position", "example_no")
+    return picked.withColumn("kind", Draws(seed, "example_no").choice("kind", F.lit(list(REMARK_BY_KIND))))
+
+
+def _corrupt(picked: DataFrame, seed: int, with_remarks: bool) -> DataFrame:
+    """Change each line as its ``kind`` says. Real ones stay as they are."""
+    kind, amount, payee, purpose = map(F.col, ["kind", "amount", "payee", "purpose"])
+    low, high = EXTREME_FACTORS
+    factor = (low + (high - low) * Draws(seed, "example_no").uniform("factor")).cast("decimal(11,9)")
+    inflated = (F.when(amount > 0, amount).otherwise(EXTREME_BASE) * factor).cast(MONEY)
+    remark = F.coalesce(*[F.when(kind == name, text) for name, text in REMARK_BY_KIND.items()])
+    corrupted = {
+        "payee": F.when(kind == "MISSING_VENDOR", UNLISTED_VENDOR).otherwise(F.coalesce(payee, F.lit(UNKNOWN_VENDOR))),
+        "amount": F.when(kind == "EXTREME_AMOUNT", inflated).otherwise(F.abs(amount)),
+        "purpose": fill("{purpose} ({remark})", purpose=purpose, remark=remark) if with_remarks else purpose,
+        "risk": F.lit("HIGH"),
+    }
+    is_real = kind == REAL
+    return picked.withColumns({name: F.when(is_real, F.col(name)).otherwise(new) for name, new in corrupted.items()})

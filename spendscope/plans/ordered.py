@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendscope.plans.joins import join_on
-from spendscope.plans.skew import find_hot_groups, hashed_window, shuffle_partitions
+from spendscope.plans.skew import TASK, HotGroups, find_hot_groups, hashed_window, send_to_tasks, shuffle_partitions
 from spendscope.plans.storage import checkpoint, materialize
 
-_SLICE = "_slice"
 _CARRY = "_carry"
 
 
@@ -27,31 +26,38 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
         return rows.withColumn(name, previous)
 
     sliced = _slice(rows.where(hot.contains), keys, order)
-    ends = sliced.groupBy(*keys, _SLICE).agg(F.max(position).alias(_CARRY))
-    within = F.lag(position).over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
-    carried = _with_carry(sliced.withColumn(name, within), ends, keys, F.max(_CARRY).over(_earlier_slices(keys)))
+    ends = sliced.groupBy(*keys, TASK).agg(F.max(position).alias(_CARRY))
+    within = F.lag(position).over(hashed_window([TASK, *keys]).orderBy(*order))
+    carried = _with_carry(sliced, {name: within}, ends, keys, F.max(_CARRY).over(_earlier_slices(keys)))
     carried = carried.withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
     return rows.where(~hot.contains).withColumn(name, previous).unionByName(carried)
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], terms: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    terms: Mapping[str, Column],
+    hot: HotGroups | None = None,
 ) -> DataFrame:
-    """Add, under each name, the sum of a non-null term over the group up to and including the row."""
+    """Add, under each name, the sum of a non-null term over the group up to and including the row.
+
+    A caller that already knows the ``hot`` groups can save the pass that finds them.
+    """
 
     def sums_within(*group: str) -> dict[str, Column]:
-        frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        frame = hashed_window(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return {name: F.sum(term).over(frame) for name, term in terms.items()}
 
-    hot = find_hot_groups(rows, keys)
+    hot = find_hot_groups(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(sums_within(*keys))
 
     ordinary = rows.where(~hot.contains).withColumns(sums_within(*keys))
     sliced = _slice(rows.where(hot.contains), keys, order)
-    totals = sliced.groupBy(*keys, _SLICE).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    totals = sliced.groupBy(*keys, TASK).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
     opening = F.struct(*[F.sum(name).over(_earlier_slices(keys)).alias(name) for name in terms])
-    carried = _with_carry(sliced.withColumns(sums_within(*keys, _SLICE)), totals, keys, opening)
+    carried = _with_carry(sliced, sums_within(TASK, *keys), totals, keys, opening)
     for name in terms:
         whole = F.col(name) + F.coalesce(F.col(_CARRY)[name], F.lit(0))
         carried = carried.withColumn(name, whole.cast(ordinary.schema[name].dataType))
@@ -92,16 +98,19 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
         shuffle_partitions(rows.sparkSession), *keys, *order, "_origin"
     )
-    return materialize(spread.withColumn(_SLICE, F.spark_partition_id()).drop("_origin"))
+    return materialize(spread.withColumn(TASK, F.spark_partition_id()).drop("_origin"))
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(TASK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_carry(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
-    """Attach ``carry``, a window over the summaries of earlier slices, to the rows that continue a group."""
+def _with_carry(
+    sliced: DataFrame, within: dict[str, Column], summaries: DataFrame, keys: Sequence[str], carry: Column
+) -> DataFrame:
+    """Add the windows ``within`` slices, and ``carry``, a window over the summaries of a group's earlier slices."""
+    windowed = send_to_tasks(sliced, F.col(TASK)).withColumns(within)
     continues = F.count("*").over(_earlier_slices(keys)) > 0
-    carries = summaries.select(*keys, _SLICE, F.when(continues, carry).alias(_CARRY)).dropna(subset=[_CARRY])
+    carries = summaries.select(*keys, TASK, F.when(continues, carry).alias(_CARRY)).dropna(subset=[_CARRY])
     # Only the first group of a slice can have begun earlier, so there is at most one row per slice.
-    return join_on(sliced, F.broadcast(carries), [*keys, _SLICE], "left", match_nulls=True).drop(_SLICE)
+    return join_on(windowed, F.broadcast(carries), [*keys, TASK], "left", match_nulls=True).drop(TASK)

@@ -6,9 +6,11 @@ there are. Whether a group counts as hot only selects the route that its rows ta
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS_SETTING = "spark.spendscope.hotGroup.minRows"
 DEFAULT_MIN_HOT_ROWS = 200_000
 
+TASK = "_task"
+
 _CELLS_PER_PARTITION = 16
 _MAX_PARTITIONS = 2**14
 
@@ -52,12 +56,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """Find the groups that hold more rows than an average shuffle partition. Runs one counting job."""
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotGroups:
+    """Find the groups that hold more rows than an average shuffle partition. Runs one counting job.
+
+    A table of counts can stand in for the rows, with its count column as ``weight``.
+    """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     cell = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(partitions * _CELLS_PER_PARTITION)).cast("int")
-    counts = dict(rows.groupBy(cell).count().collect())
+    counts = dict(rows.groupBy(cell).agg(F.sum(F.lit(weight))).collect())
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fair_share = sum(counts.values()) / partitions
     hot = {index: count for index, count in sorted(counts.items()) if count > max(fair_share, min_rows)}
@@ -81,3 +88,28 @@ def aggregate_repeated(rows: DataFrame, keys: Sequence[str], aggregate: Callable
 def hashed_window(keys: Sequence[str]) -> WindowSpec:
     """A window per group. Leading with a hash lets the sort tell groups apart without comparing texts."""
     return Window.partitionBy(F.xxhash64(F.lit(0), *keys), *keys)
+
+
+def send_to_tasks(rows: DataFrame, number: Column) -> DataFrame:
+    """Shuffle each row to the task with that number, modulo the task count, and note it in the column ``TASK``.
+
+    A window that is partitioned by ``TASK`` and more then needs no shuffle of its own. Hashing would let
+    large pieces collide, and adaptive execution would merge them again, because copies compress so well.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn(TASK, F.pmod(number, F.lit(tasks)).cast("int")).repartitionById(tasks, F.col(TASK))
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered copies from a stream, however late they come.
+
+    A stream's ``dropDuplicates`` has no partial step, so a flood of copies would all reach one task.
+    They are thinned out within each Arrow batch first.
+    """
+
+    # A closure is shipped whole, so executors need not have this package installed.
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])

@@ -10,12 +10,17 @@ from spendscope.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="spendscope-")
     if context.getCheckpointDir() is None:
@@ -34,11 +39,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows now, into Parquet. Suits large results whose readers each need a few columns.
-
-    They are read back in their own session, unless ``reader`` is another.
-    """
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, into Parquet. Suits large results whose readers each need a few columns."""
     path = files.join(scratch_folder(rows.sparkSession, "stage"), "rows")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

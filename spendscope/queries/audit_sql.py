@@ -122,7 +122,9 @@ SELECT message_id,
     'You are an enterprise spend auditor. Review invoice ' || invoice_number || ' from Vendor ''' || vendor_name
     || ''' for $' || regexp_replace(CAST(amount AS VARCHAR), '0$', '') || ' in category '''
     || coalesce(category, 'None') || '''. Rule Violations identified: ['
-    || coalesce(array_to_string([if(contains(v, ''''), '"' || v || '"', '''' || v || '''') FOR v IN violations], ', '), '')
+    || coalesce(
+        array_to_string([if(contains(v, ''''), '"' || v || '"', '''' || v || '''') FOR v IN violations], ', '), ''
+    )
     || ']. Provide a 2-sentence executive summary of the risk.' AS prompt
 FROM audits
 """
@@ -214,7 +216,9 @@ WHERE amount > 10000 AND lower(category) = 'uncategorized' AND category <> 'Unca
 NEAR_RESTRICTED_VENDORS = f"""
 WITH {PAYMENTS},
 names AS (
-    SELECT DISTINCT lower(restricted_name) AS restricted_name FROM restricted_vendors WHERE NOT {blank("restricted_name")}
+    SELECT DISTINCT lower(restricted_name) AS restricted_name
+    FROM restricted_vendors
+    WHERE NOT {blank("restricted_name")}
 ),
 vendors AS (
     SELECT vendor_name, count(*) AS tx_count, {total()} AS total_spend

@@ -60,7 +60,8 @@ def high_risk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk examples made from the usual share of the cleaned lines."""
     lines = _lines(spark, data_dir)
     count = lines.count()
-    made_up = training_set.inject_high_risk(lines, whole_share(count, TrainingSetSpec.high_risk_share), line_count=count)
+    wanted = whole_share(count, TrainingSetSpec.high_risk_share)
+    made_up = training_set.inject_high_risk(lines, wanted, line_count=count)
     vendor = F.col("payee").alias("vendor")
     return made_up.select("example_no", "ledger_id", "kind", vendor, "amount", "input_text", "output_text")
 

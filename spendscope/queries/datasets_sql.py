@@ -24,7 +24,8 @@ WITH {_LEDGER} SELECT ledger_id, payee, purpose, amount, source_category, catego
 """
 
 LEDGER_RECONCILIATION = f"""
-WITH {_LEDGER} SELECT source_category, outcome, count(*) AS line_count, {total()} AS total_amount FROM judged GROUP BY ALL
+WITH {_LEDGER}
+SELECT source_category, outcome, count(*) AS line_count, {total()} AS total_amount FROM judged GROUP BY ALL
 """
 
 LEDGER_RISK_DISTRIBUTION = f"""

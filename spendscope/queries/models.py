@@ -18,7 +18,8 @@ from spendscope.sources.tables import load, on_all_cores, table_path
 
 def classify_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's category and code by the baseline keyword rules."""
-    return keywords.classify_baseline(_examples(spark, data_dir)).select("example_id", "verdict.*").drop("risk_assessment", "matched")
+    classified = keywords.classify_baseline(_examples(spark, data_dir))
+    return classified.select("example_id", "verdict.*").drop("risk_assessment", "matched")
 
 
 def classify_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +45,18 @@ def train_spend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.classify_examples(_examples(spark, data_dir).where(F.col("source_set") == EVAL), model_path)
 
 
+def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a learned classifier is worth having: its held-out scores beside those of the keyword rules."""
+    examples, model_path = table_path(data_dir, "spend_examples"), scratch_folder(spark, "classifier")
+    jobs.train_spend_classifier(spark, examples, model_path)
+    return jobs.compare_classifiers(spark, examples, model_path, scratch_folder(spark, "comparison"))
+
+
 def learn_ledger_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ledger lines, with a learned category for those whose purpose was held out."""
     folder = scratch_folder(spark, "ledger-classifier")
-    return jobs.learn_ledger_category(spark, *ledger_paths(data_dir), files.join(folder, "model"), files.join(folder, "report"))
+    model, report = files.join(folder, "model"), files.join(folder, "report")
+    return jobs.learn_ledger_category(spark, *ledger_paths(data_dir), model, report)
 
 
 def learn_uncategorized_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ _PREDICTIONS = rf"""
 predictions AS (
     SELECT *, {_label("category", "Uncategorized")}, {_label("unspsc_code", "99999900")},
         {_label("risk_assessment", "HIGH")}, answer IS NULL AS parse_error
-    FROM (SELECT *, regexp_extract(raw_output, '(?s)\{{.*\}}') AS span, {json_object("span")} AS answer FROM model_replies)
+    FROM (
+        SELECT *, regexp_extract(raw_output, '(?s)\{{.*\}}') AS span, {json_object("span")} AS answer FROM model_replies
+    )
 )"""
 
 SCORED_REPLIES = f"""{TARGETS}, {_PREDICTIONS},
@@ -46,7 +48,9 @@ compared AS (
     SELECT model_name, 'category' AS target, actual_category AS actual, coalesce(category, '(none)') AS predicted
     FROM scored
     UNION ALL
-    SELECT model_name, 'risk', actual_risk, coalesce(risk_assessment, '(none)') FROM scored WHERE actual_risk IS NOT NULL
+    SELECT model_name, 'risk', actual_risk, coalesce(risk_assessment, '(none)')
+    FROM scored
+    WHERE actual_risk IS NOT NULL
 ),
 class_labels AS (SELECT DISTINCT model_name, target, unnest([actual, predicted]) AS label FROM compared),
 classes AS (

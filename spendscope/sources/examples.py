@@ -43,7 +43,7 @@ def write_examples(examples: DataFrame, path: str) -> DataFrame:
 
     The format is JSON Lines, because one array can be neither written nor read in parallel.
     """
-    examples.write.mode("overwrite").json(path)
+    files.replacing(examples, path).json(path)
     return examples.sparkSession.read.schema(examples.schema).json(path, mode="FAILFAST")
 
 

@@ -1,14 +1,17 @@
 """Small questions about files, asked through Hadoop so that any path Spark can read will do."""
 
 import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark's committer writes this file last, so only a finished output has one.
 SUCCESS_MARKER = "_SUCCESS"
 
+# All that a finished or a stopped write leaves in its folder.
+_OUTPUT_ENTRIES = "{part-*,zone=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 _MAX_DOCUMENT_BYTES = 16 * 2**20
 
 
@@ -17,16 +20,16 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the last by name to the first."""
+    matches = _glob(spark, pattern)
+    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file, a folder or any match of a glob pattern exists."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) or bool(file_system.globStatus(location))
+    return file_system.exists(location) or len(_glob(spark, path)) > 0
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
@@ -35,6 +38,18 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} found at {path}")
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in ``folder``. A path that holds anything else is refused."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return rows.write
+    entries, outputs = (len(_glob(spark, join(folder, pattern))) for pattern in ("*", _OUTPUT_ENTRIES))
+    if entries > outputs or file_system.getFileStatus(location).isFile():
+        raise FileExistsError(f"{folder} holds something other than an earlier output, and is left as it is")
+    return rows.write.mode("overwrite")
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark finished writing the folder, in milliseconds; None if it is missing or half written."""
     file_system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
@@ -58,6 +73,12 @@ def first_bytes(scan: DataFrame, count: int = 4096) -> bytes:
     return next(filter(None, heads), b"")
 
 
+def line_separator(csv: DataFrame) -> str | None:
+    """LF if a CSV scan's files use it, else None. Left to detect it, the parser rewrites CR inside fields."""
+    first_line = first_bytes(csv).partition(b"\n")[0]
+    return None if b"\r" in first_line else "\n"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 document, such as a policy."""
     content = _read_head(spark, path, _MAX_DOCUMENT_BYTES + 1)
@@ -75,6 +96,11 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
 def _read_head(spark: SparkSession, path: str, count: int) -> bytes:
     file_system, location = _locate(spark, path)
     codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)

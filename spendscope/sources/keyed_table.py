@@ -1,6 +1,6 @@
 """Upserts on plain Parquet.
 
-A table is a folder of numbered writes: a ``snapshot-N`` holds all rows, and each later ``changes-N``
+A table is a folder of numbered writes: an ``N-snapshot`` holds all rows, and each later ``N-changes``
 holds only new and changed ones. An upsert therefore costs as much as its changes, not as the table.
 A write counts once Spark has marked it finished, and writing the same number again replaces it, so a
 stopped job can simply be rerun. One job at a time may write.
@@ -21,7 +21,7 @@ from spendscope.schemas import LONG, extended
 from spendscope.sources import files
 
 _VERSION = "table_version"
-_FINISHED_WRITE = re.compile(rf"(.*/(changes|snapshot)-(\d+))/{files.SUCCESS_MARKER}")
+_FINISHED_WRITE = re.compile(rf"(?P<path>.*/(?P<version>\d+)-(?P<kind>changes|snapshot))/{files.SUCCESS_MARKER}")
 
 
 class _Write(NamedTuple):
@@ -88,11 +88,15 @@ class KeyedTable:
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
         """The last snapshot, if there is one, and the changes since."""
-        markers = files.matching(self.spark, files.join(self.path, "*", files.SUCCESS_MARKER))
-        found = filter(None, map(_FINISHED_WRITE.fullmatch, markers))
-        writes = sorted(_Write(int(match[3]), match[2] == "snapshot", match[1]) for match in found)
-        writes = [write for write in writes if before is None or write.version < before]
-        return writes[max((index for index, write in enumerate(writes) if write.is_snapshot), default=0) :]
+        markers = files.matching_backwards(self.spark, files.join(self.path, "*", files.SUCCESS_MARKER))
+        writes = []
+        for match in filter(None, map(_FINISHED_WRITE.fullmatch, markers)):
+            write = _Write(int(match["version"]), match["kind"] == "snapshot", match["path"])
+            if before is None or write.version < before:
+                writes.insert(0, write)
+                if write.is_snapshot:
+                    break
+        return writes
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         schema = extended(self.schema, **{_VERSION: LONG})
@@ -102,8 +106,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> _Write:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*columns, F.lit(version).cast(LONG).alias(_VERSION)).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        path = files.join(self.path, f"{kind}-{version:010d}")
-        writer.parquet(path)
+        path = files.join(self.path, f"{version:010d}-{kind}")
+        writer = files.replacing(rows.select(*columns, F.lit(version).cast(LONG).alias(_VERSION)), path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return _Write(version, kind == "snapshot", path)

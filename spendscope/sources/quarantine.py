@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.schemas import OK
+from spendscope.sources import files
 
 ZONE = "zone"
 ACCEPTED = "accepted"
@@ -22,7 +23,7 @@ def with_zone(records: DataFrame) -> DataFrame:
 def write_validated(records: DataFrame, path: str) -> DataFrame:
     """Replace both zones and return them as read back."""
     zoned = with_zone(records)
-    zoned.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(ZONE).parquet(path)
+    files.replacing(zoned, path).option("partitionOverwriteMode", "static").partitionBy(ZONE).parquet(path)
     return records.sparkSession.read.schema(zoned.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from spendscope.sources import files
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace a report, spelling out null fields, and return it as read back."""
-    report.write.mode("overwrite").json(path, ignoreNullFields=False)
+    files.replacing(report, path).json(path, ignoreNullFields=False)
     return read_report(report.sparkSession, path, report.schema)
 
 

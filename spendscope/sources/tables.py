@@ -27,7 +27,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at ``path`` and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    files.replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

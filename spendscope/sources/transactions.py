@@ -47,7 +47,7 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan CSV payments into the declared schema, matching columns by the names in the header."""
     header = spark.read.options(**_CSV).csv(path)
     reader = spark.read.schema(record(**dict.fromkeys(header.columns, TEXT))).options(**_CSV_READING)
-    return _as_transactions(reader.csv(path, lineSep=_line_separator(header)), path)
+    return _as_transactions(reader.csv(path, lineSep=files.line_separator(header)), path)
 
 
 def write_transactions(payments: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -55,7 +55,7 @@ def write_transactions(payments: DataFrame, path: str, file_format: str = "parqu
     options = {"parquet": {}, "csv": _CSV_WRITING}
     if file_format not in options:
         raise ValueError(f"file_format must be one of {sorted(options)}, not {file_format!r}")
-    payments.write.mode("overwrite").options(**options[file_format]).format(file_format).save(path)
+    files.replacing(payments, path).options(**options[file_format]).format(file_format).save(path)
 
 
 def write_flagged(flagged: DataFrame, path: str) -> None:
@@ -69,12 +69,6 @@ def read_flagged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLAGGED_PAYMENT).options(**_CSV_READING).csv(path, lineSep="\n")
 
 
-def _line_separator(csv: DataFrame) -> str | None:
-    """Name LF outright where the files use it: left to detect it, the parser rewrites CR inside fields."""
-    first_line = files.first_bytes(csv).partition(b"\n")[0]
-    return None if b"\r" in first_line else "\n"
-
-
 def _as_transactions(stored: DataFrame, path: str) -> DataFrame:
     aliases = {old: new for old, new in _COLUMN_ALIASES.items() if new not in stored.columns}
     stored = stored.withColumnsRenamed(aliases)

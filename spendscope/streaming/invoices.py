@@ -74,10 +74,12 @@ def start_hourly_outcomes(
     """Keep ``hourly_outcomes`` current. A late message counts in its own hour, however late."""
     hours = (
         audit_messages(messages, policy, restricted)
-        .groupBy(hour_start(F.col("received_at")).alias("hour_start"), F.coalesce("risk_level", "status").alias("outcome"))
+        .withColumns({"hour_start": hour_start(F.col("received_at")), "outcome": F.coalesce("risk_level", "status")})
+        .groupBy("hour_start", "outcome")
         .agg(F.count("*").alias("message_count"), F.sum("amount").alias("total_amount"))
     )
-    return start_batches(hours, "update", hourly_outcomes(messages.sparkSession, output_dir).upsert, output_dir, interval)
+    table = hourly_outcomes(messages.sparkSession, output_dir)
+    return start_batches(hours, "update", table.upsert, output_dir, interval)
 
 
 def invoice_status(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -104,7 +106,8 @@ def start_invoice_status(
 ) -> StreamingQuery:
     """Keep ``invoice_status`` current. An older message that arrives later never overwrites a newer one."""
     invoices = current_invoices(audit_valid_messages(messages, policy, restricted))
-    return start_batches(invoices, "update", invoice_status(messages.sparkSession, output_dir).upsert, output_dir, interval)
+    table = invoice_status(messages.sparkSession, output_dir)
+    return start_batches(invoices, "update", table.upsert, output_dir, interval)
 
 
 def explained_audits(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -145,8 +148,10 @@ def start_explained_audits(
     answered = (
         waiting.join(replies, ["message_id", "slot"])
         .where(F.col("replied_at").between(received, deadline))
-        .select("message_id", "risk_score", "call_id", F.col("reply_text").alias("explanation"), delay.alias("delay_micros"))
+        .withColumns({"explanation": F.col("reply_text"), "delay_micros": delay})
+        .select("message_id", "risk_score", "call_id", "explanation", "delay_micros")
     )
-    candidates = answered.unionByName(audits.select("message_id", "risk_score", "explanation"), allowMissingColumns=True)
+    fallbacks = audits.select("message_id", "risk_score", "explanation")
+    candidates = answered.unionByName(fallbacks, allowMissingColumns=True)
     table = explained_audits(messages.sparkSession, output_dir)
     return start_batches(candidates, "append", table.upsert, output_dir, interval)

@@ -18,7 +18,8 @@ _COUNTS = ("reply_count", "exact_count", "parse_error_count")
 
 def daily_accuracy(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each model's replies, exact matches and parse failures per day."""
-    schema = record(model_name=TEXT, reply_date=DateType(), **dict.fromkeys(_COUNTS, LONG), exact_match_accuracy=PERCENT)
+    counts = dict.fromkeys(_COUNTS, LONG)
+    schema = record(model_name=TEXT, reply_date=DateType(), **counts, exact_match_accuracy=PERCENT)
     return KeyedTable(spark, files.join(output_dir, "days"), schema, _KEYS)
 
 

@@ -10,11 +10,12 @@ from spendscope.operators.budgets import BUDGET_KEYS, monthly_totals, with_budge
 from spendscope.operators.duplicates import DUPLICATE_HOURS, SAME_PAYMENT, SPAN_KEYS
 from spendscope.operators.payments import timed_payments
 from spendscope.plans.joins import join_on
-from spendscope.plans.storage import materialize
+from spendscope.plans.skew import first_deliveries
 from spendscope.policy import Policy
 from spendscope.schemas import FLAG, LONG, MONEY, TEXT, TIME, TOTAL, record
 from spendscope.sources import files
 from spendscope.sources.keyed_table import KeyedTable
+from spendscope.sources.tables import write_table
 from spendscope.streaming.runtime import start_batches
 
 _PAYMENT = record(event_second=LONG, transaction_id=TEXT)
@@ -44,7 +45,7 @@ def start_budget_status(
     def write(changed: DataFrame, batch_id: int) -> None:
         table.upsert(with_budget_status(changed, budgets, "total_spend"), batch_id)
 
-    months = monthly_totals(_first_deliveries(payments, *BUDGET_KEYS, "amount"))
+    months = monthly_totals(_new_payments(payments, *BUDGET_KEYS, "amount"))
     return start_batches(months, "update", write, output_dir, interval)
 
 
@@ -65,10 +66,11 @@ def start_duplicate_alerts(
     spark = payments.sparkSession
     alerts = duplicate_alerts(spark, output_dir)
     history = KeyedTable(spark, files.join(output_dir, "spans"), _SPAN, SPAN_KEYS)
+    staging = files.join(output_dir, "current-batch")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch's own session runs without adaptive execution, which the joins below profit from.
-        new = materialize(batch, spark)
+        # Read back in the caller's session, because the batch's own runs without adaptive execution.
+        new = spark.read.schema(write_table(batch, staging).schema).parquet(staging)
         earliest, latest = new.agg(F.min("period"), F.max("period")).first()
         if earliest is None:
             return
@@ -81,12 +83,12 @@ def start_duplicate_alerts(
         spans = history.upsert(_merge_spans(history.read(batch_id, close_to_new), new, hours), batch_id)
         alerts.upsert(_revealed_duplicates(new, spans), batch_id)
 
-    arrivals = _first_deliveries(payments, *SAME_PAYMENT, "event_second")
+    arrivals = _new_payments(payments, *SAME_PAYMENT, "event_second")
     return start_batches(duplicates.with_period(arrivals, hours), "append", write, output_dir, interval)
 
 
-def _first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
-    return timed_payments(payments).select("transaction_id", *columns).dropDuplicates(["transaction_id"])
+def _new_payments(payments: DataFrame, *columns: str) -> DataFrame:
+    return first_deliveries(timed_payments(payments).select("transaction_id", *columns), "transaction_id")
 
 
 def _merge_spans(known: DataFrame, new: DataFrame, hours: int) -> DataFrame:

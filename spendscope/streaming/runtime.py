@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendscope.plans.storage import scratch_folder
+from spendscope.plans.storage import is_one_machine, scratch_folder
 from spendscope.schemas import TABLES
 from spendscope.sources import files
 from spendscope.sources.tables import read_table
@@ -21,13 +21,13 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Bounds a batch, and with it what a flood of copies of one id can put on a single task.
+# Keeps a long backlog from becoming one batch that a failure would have to repeat.
 MAX_FILES_PER_BATCH = 1000
 
-_REPLAY_ROWS_PER_FILE = 250_000
-
 
 def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the declared schema of the table ``name``."""
@@ -36,28 +36,32 @@ def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int = MA
 
 
 def replay(spark: SparkSession, path: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, or more if it is huge, to backfill a stream's output.
+    """Stream a stored table in ``batches`` or more batches, to backfill a stream's output.
 
     A stream reads whole files, so a table with too few is first copied into more. Others are read in place.
     """
     table = read_table(spark, path, name)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        file_count = batches * max(1, math.ceil(table.count() / batches / _REPLAY_ROWS_PER_FILE))
         path = files.join(scratch_folder(spark, "replay"), name)
-        table.repartition(file_count).write.parquet(path)
-    return watch(spark, path, name, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        file_count = len(read_table(spark, path, name).inputFiles())
+    return watch(spark, path, name, min(max(file_count // batches, 1), MAX_FILES_PER_BATCH))
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a stream that looks for data every ``interval``; without one, it stops when it has caught up."""
     writer = writer.option("checkpointLocation", files.join(output_dir, "checkpoint"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    defaults = dict(_STATE_SETTINGS)
+    if is_one_machine(spark):
+        # Each partition has its own state stores, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts, so the caller's session is left as it was.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
         for name in unset:

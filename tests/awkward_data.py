@@ -16,8 +16,9 @@ from spendscope.schemas import PAYMENT, PAYMENT_METHODS
 from tests.support import START, at, payment, write_parquet
 
 VENDORS = [
-    "Acme", "acme", "Acme ", None, "", " ", 'Quote "Q", Inc\\', "Émile & Söhne", "Émile", "東京商事", "😀 Ltd",
-    "Shady Deals", "SHADY DEALS Öl", "Shady Deal", "Shadi Dealz", "Öl", "O'Neil", "Unknown Vendor", "a.c (x)", "abc (x)",
+    "Acme", "acme", "Acme ", None, "", " ", 'Quote "Q", Inc\\', "Émile & Söhne", "E\u0301mile", "東京商事", "😀 Ltd",
+    "Shady Deals", "SHADY DEALS Öl", "Shady Deal", "Shadi Dealz", "Öl", "O'Neil", "Unknown Vendor",
+    "a.c (x)", "abc (x)",
 ]
 AMOUNTS = [
     None, "0", "-0.01", "-1234.50", "24.00", "50.00", "50.01", "1000.00", "1000.01", "5000.00", "5000.01",
@@ -29,7 +30,7 @@ ODD_TIMES = [
     "2025-11-02 01:30:00", "2025-03-31 23:59:59", "2025-04-01 00:59:59", "2025-04-01 01:00:00", "2025-04-01 04:59:59",
 ]
 CATEGORIES = ["Travel", "Office", "Uncategorized", "uncategorized", "Uncategorized ", "", None]
-PO_NUMBERS = ["PO-1", None, None, "", " ", " \t", "None", "NONE", " none ", "n/a"]
+PO_NUMBERS = ["PO-1", None, None, "", " ", "\u00a0\t", "None", "NONE", " none ", "n/a"]
 METHODS = [*PAYMENT_METHODS, PAYMENT_METHODS[-1], "Cash", None]
 DESCRIPTIONS = [
     "Taxi to the HOTEL", "cloud desks", "office  chairs", "Office Chairs", "two\nlines", "ends\r\n", 'said "hi", left',
@@ -125,7 +126,8 @@ def _csv_lines(rng, transactions):
 
 def _messages(rng):
     def payload():
-        amount = rng.choice([*AMOUNTS[1:-1], "1.005", "-2.675", "12.5", "1e4", '"75.5"', '"1,000"', "null", "true", "1e30"])
+        odd_amounts = ["1.005", "-2.675", "12.5", "1e4", '"75.5"', '"1,000"', "null", "true", "1e30"]
+        amount = rng.choice([*AMOUNTS[1:-1], *odd_amounts])
         fields = {
             "invoice_number": rng.choice([f"I{_hot(rng, 6)}"] * 8 + ["", None, 7]),
             "vendor_name": rng.choice(["Acme", rng.choice(VENDORS)]),
@@ -161,9 +163,9 @@ def _calls(rng):
 
 
 def _ledger(rng):
-    amounts = ["1,234.50", "-35.2", " 120 ", " +7\t", "-1000", "-1,000.01", "-0.004", "2.675", "-0", "9" * 14]
+    amounts = ["1,234.50", "-35.2", " 120 ", "\u00a0+7\t", "-1000", "-1,000.01", "-0.004", "2.675", "-0", "9" * 14]
     amounts += [None, "", "VOID", "(45.00)", "$12.00", "1e3", "1.", "9" * 15]
-    purposes = [None, "", " ", "FEE", "FEE", " FEE ", "fee", 'A "B"\nC', "ÉTÉ 😀", "X" * 5000]
+    purposes = [None, "", " ", "FEE", "FEE", " FEE\u00a0", "fee", 'A "B"\nC', "D\r\nE\r", "ÉTÉ 😀", "X" * 5000]
     headings = ["TRAVEL", "TRAVEL", "MAIL", "FREIGHT", "travel", "PAYROLL", None]
     return [
         (number, *map(rng.choice, (["North", "north", None], VENDORS, [*purposes, f"P{number}"], amounts, headings)))

@@ -3,19 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING
-from spendscope.plans.skew import MIN_HOT_ROWS_SETTING
 from spendscope.schemas import TABLES
 from spendscope.session import build_session
 from tests import awkward_data
-from tests.support import settings, write_parquet
-
-# Makes small inputs take the routes meant for large ones: split hot groups and shuffled joins.
-LARGE_DATA_SETTINGS = {
-    MIN_HOT_ROWS_SETTING: "1",
-    MAX_BROADCAST_BYTES_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import LARGE_DATA_SETTINGS, settings, write_parquet
 
 
 @pytest.fixture(scope="session")

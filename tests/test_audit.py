@@ -35,7 +35,8 @@ def audited(spark, *rows, policy=POLICY):
     ],
 )
 def test_score_level_and_action(spark, changes, expected):
-    assert audited(spark, {**CLEAN, **changes}).select("risk_score", "risk_level", "recommended_action").first() == expected
+    result = audited(spark, {**CLEAN, **changes}).first()
+    assert (result.risk_score, result.risk_level, result.recommended_action) == expected
 
 
 def test_all_five_rules_are_worded_with_the_policy_values_and_the_score_is_capped(spark):
@@ -49,12 +50,14 @@ def test_all_five_rules_are_worded_with_the_policy_values_and_the_score_is_cappe
         "Vendor 'Shady' is on company restricted vendor list",
         "Receipt required for expense exceeding $7.50",
         "High value transaction ($3,000+) tagged as Uncategorized",
-        "Employee expense reimbursement of $18,500.00 submitted between 00:00-06:00 exceeds off-hours limit of $1,500.00",
+        "Employee expense reimbursement of $18,500.00 submitted between 00:00-06:00 "
+        "exceeds off-hours limit of $1,500.00",
     ]
 
 
 def test_an_absent_column_takes_its_default_but_a_null_cell_does_not(spark):
-    absent = audited(spark, {"amount": 20000, "po_number": "PO-1"}, policy=Policy(restricted_vendors=("unknown",))).first()
+    policy = Policy(restricted_vendors=("unknown",))
+    absent = audited(spark, {"amount": 20000, "po_number": "PO-1"}, policy=policy).first()
     null = audited(spark, {"amount": 20000, "po_number": "PO-1", "category": None, "receipt_attached": None}).first()
     assert [finding.rule for finding in absent.findings] == ["UNCATEGORIZED"]
     assert (absent.invoice_number, absent.vendor_name, absent.invoice_hour) == ("INV-UNKNOWN", "Unknown Vendor", -1)
@@ -88,9 +91,11 @@ def test_a_model_changes_only_the_explanation_and_failures_fall_back(spark):
         return lambda prompt: next(reply for vendor, reply in replies.items() if f"'{vendor}'" in prompt)
 
     rows = [{**CLEAN, "vendor_name": vendor} for vendor in ("talks", "mute", "null", "number", "raises")]
-    explained = {row.vendor_name: row for row in explanations.explain_audits(audited(spark, *rows), load_model).collect()}
+    results = explanations.explain_audits(audited(spark, *rows), load_model).collect()
+    explained = {row.vendor_name: row for row in results}
     assert (explained["talks"].explanation, explained.pop("talks").explained_by) == ("Looks fine.", "model")
-    assert {(row.explanation[:10], row.explained_by, row.risk_score) for row in explained.values()} == {("Rule-based", "rules", 0)}
+    assert {(row.explanation[:10], row.explained_by) for row in explained.values()} == {("Rule-based", "rules")}
+    assert {row.risk_score for row in results} == {0}
     assert {vendor for vendor, row in explained.items() if row.model_error} == {"number", "raises"}
 
 
@@ -103,9 +108,11 @@ def test_risk_summaries_cover_every_audit(spark, data_dir):
 def test_a_long_restricted_list_is_joined_with_the_same_result(spark, either_plan):
     rng = random.Random(6)
     names = ["".join(rng.choices("abÖ.", k=rng.randint(4, 12))) for _ in range(restricted.MAX_INLINE_NAMES + 50)]
-    vendors = ["".join(rng.choices("ABö. ", k=rng.randint(0, 14))) for _ in range(400)] + [f"x{name}y" for name in names[:20]]
+    vendors = ["".join(rng.choices("ABö. ", k=rng.randint(0, 14))) for _ in range(400)]
+    vendors += [f"x{name}y" for name in names[:20]]
     rows = payments_frame(spark, [payment("T", vendor_name=vendor) for vendor in [*vendors, None]])
-    marked = restricted.with_restricted_flag(rows, frame(spark, [(name,) for name in [*names, " "]], "restricted_vendors"))
+    listed = frame(spark, [(name,) for name in [*names, " "]], "restricted_vendors")
+    marked = restricted.with_restricted_flag(rows, listed)
     expected = {vendor: any(name.lower() in vendor.lower() for name in names) for vendor in vendors}
     assert marked.count() == len(vendors) + 1
     assert column_by(marked, "vendor_name", "restricted") == {**expected, None: False}

@@ -3,8 +3,6 @@ import re
 from collections import Counter
 from decimal import Decimal
 
-import pytest
-
 from spendscope.jobs import datasets as jobs
 from spendscope.operators import ledger, training_set
 from spendscope.queries import datasets, datasets_sql
@@ -47,7 +45,8 @@ def test_split_by_purpose_keeps_every_line_and_leaks_no_purpose(spark, folder):
 def test_ledger_sample_has_its_exact_size_and_real_lines(spark, folder):
     lines, sample = by_id(folder, datasets_sql.CLEAN_LEDGER), records(datasets.stratified_ledger_sample(spark, folder))
     assert len(sample) == len({row["ledger_id"] for row in sample}) == min(1700, len(lines))
-    assert all(row[name] == lines[row["ledger_id"]][name] for row in sample for name in ("source_category", "purpose", "amount"))
+    for name in ("source_category", "purpose", "amount"):
+        assert all(row[name] == lines[row["ledger_id"]][name] for row in sample)
 
 
 def test_high_risk_examples_corrupt_distinct_real_lines(spark, folder):
@@ -68,7 +67,8 @@ def test_a_small_pool_is_cycled_and_remarks_are_optional(spark):
     sources = [row.ledger_id for row in made_up]
     assert sorted(sources[:3]) == [0, 1, 2] and sources == (sources[:3] * 3)[:8]
     assert all(row.input_text.endswith(": 'FARE'") for row in made_up)
-    assert made_up[0].output_text == json.dumps({"category": "Voyages d'été", "unspsc_code": "90", "risk_assessment": "HIGH"})
+    answer = {"category": "Voyages d'été", "unspsc_code": "90", "risk_assessment": "HIGH"}
+    assert made_up[0].output_text == json.dumps(answer)
 
 
 def test_training_set_has_its_sizes_and_no_purpose_on_both_sides(spark, folder):
@@ -90,7 +90,8 @@ def test_training_set_has_its_sizes_and_no_purpose_on_both_sides(spark, folder):
 
 
 def test_training_set_from_csv_is_reported_and_warns_of_unseen_categories(spark, tmp_path, caplog):
-    (tmp_path / "ledger.csv").write_bytes("PAYEE,PURPOSE,AMOUNT,CATEGORY\nA,CAFÉ,-5,TRAVEL\nB,STAMPS,-5,MAIL\n".encode("latin-1"))
+    text = "PAYEE,PURPOSE,AMOUNT,CATEGORY\nA,CAFÉ,-5,TRAVEL\nB,STAMPS,-5,MAIL\n"
+    (tmp_path / "ledger.csv").write_text(text, "latin-1")
     crosswalk = write_parquet(tmp_path / "crosswalk.parquet", CROSSWALK, "category_crosswalk")
     sizes = {"train_size": 40, "eval_size": 4, "high_risk_share": 0.5}
     jobs.build_training_set(spark, str(tmp_path / "ledger.csv"), crosswalk, str(tmp_path / "out"), "csv", **sizes)
@@ -108,8 +109,10 @@ def test_training_set_from_csv_is_reported_and_warns_of_unseen_categories(spark,
 
 
 def test_unreadable_amounts_of_procurement_lines_are_quarantined(spark, tmp_path):
-    rows = [(1, None, "", "FARE", "1,200", "TRAVEL"), (2, None, "", "FARE", "VOID", "TRAVEL"), (3, None, "", "PAY", "VOID", "WAGES")]
-    paths = write_parquet(tmp_path / "l", rows, "ledger_lines"), write_parquet(tmp_path / "c", CROSSWALK, "category_crosswalk")
+    entries = [("FARE", "1,200", "TRAVEL"), ("FARE", "VOID", "TRAVEL"), ("PAY", "VOID", "WAGES")]
+    rows = [(number, None, "", *entry) for number, entry in enumerate(entries, start=1)]
+    tables = {"ledger_lines": rows, "category_crosswalk": CROSSWALK}
+    paths = [write_parquet(tmp_path / name, content, name) for name, content in tables.items()]
     stored = jobs.clean_ledger(spark, *paths, str(tmp_path / "out"))
     assert accepted(stored).select("ledger_id", "amount").collect() == [(1, 1200)]
     assert quarantined(stored).select("ledger_id", "status", "rejected_amount").collect() == [(2, "bad_amount", "VOID")]
@@ -118,19 +121,20 @@ def test_unreadable_amounts_of_procurement_lines_are_quarantined(spark, tmp_path
 def test_template_dataset_draws_complete_templates_evenly(spark, folder):
     profiles = run_sql(folder, "FROM category_profiles").to_pylist()
     templates = {
-        (template["description"], profile["category"], template["unspsc_code"], template["risk"]): profile["vendor_names"]
+        (template["description"], profile["category"], template["unspsc_code"], template["risk"]): profile
         for profile in profiles
         for template in profile["templates"]
         if template and None not in template.values()
     }
-    size, examples = len(run_sql(folder, "FROM spend_examples")), records(datasets.build_template_dataset(spark, folder))
+    size = len(run_sql(folder, "FROM spend_examples"))
+    examples = records(datasets.build_template_dataset(spark, folder))
     assert sorted(row["example_no"] for row in examples) == list(range(1, size + 1))
     assert sum(row["split"] == "train" for row in examples) == size * 85 // 100
     drawn = Counter()
     for row in examples:
         vendor, amount, purpose = SENTENCE.fullmatch(row["input_text"]).groups()
         template = (purpose, *json.loads(row["output_text"]).values())
-        assert vendor in (templates[template] or ["Generic Vendor Inc"])
+        assert vendor in (templates[template]["vendor_names"] or ["Generic Vendor Inc"])
         assert 100 <= Decimal(amount.replace(",", "")) <= 50_000
         drawn[template] += 1
     for template in templates:

@@ -71,8 +71,8 @@ def test_only_the_upper_tail_holds_outliers(spark):
 
 def test_a_category_without_spread_scores_zero(spark):
     rows = [payment(f"fee {index}", "0.10", category="Fees") for index in range(49)]
-    rows += [payment("alone", category="Rare"), payment("a", "1.00", category=None), payment("b", "9.00", category=None)]
-    assert set(column_by(anomalies.with_zscore(payments_frame(spark, rows, 5)), "transaction_id", "z_score").values()) == {0}
+    rows += [payment("alone", category="Rare"), *[payment(amount, amount, category=None) for amount in ("1", "9")]]
+    assert {row.z_score for row in anomalies.with_zscore(payments_frame(spark, rows, 5)).collect()} == {0}
 
 
 @pytest.mark.parametrize("stride", [25, outliers.STRIDE])
@@ -115,7 +115,8 @@ def test_the_allowed_gap_is_a_parameter(spark):
 
 def test_detection_run_obeys_the_policy_file_and_replaces_its_outputs(spark, tmp_path):
     rows = [payment("small", "90.00", po_number=None), payment("large", "110.00", po_number=None, department=None)]
-    parquet, csv, summary, flagged, policy = (str(tmp_path / name) for name in ("p", "c", "summary", "flagged", "policy"))
+    names = ("parquet", "csv", "summary", "flagged", "policy")
+    parquet, csv, summary, flagged, policy = (str(tmp_path / name) for name in names)
     write_transactions(payments_frame(spark, rows), parquet)
     write_transactions(payments_frame(spark, rows), csv, "csv")
     (tmp_path / "policy").write_text('{"mandatory_po_threshold": 100}')
@@ -140,7 +141,8 @@ def test_detection_run_obeys_the_policy_file_and_replaces_its_outputs(spark, tmp
 
 def test_a_load_changes_stored_flags_and_only_those_are_written(spark, tmp_path):
     usual = [payment(f"usual {index}") for index in range(30)]
-    history = [*usual, payment("stands out", "100.00"), payment("paid again", vendor_name="Acme", txn_time=at(hours=47))]
+    history = [*usual, payment("stands out", "100.00")]
+    history += [payment("paid again", vendor_name="Acme", txn_time=at(hours=47))]
     late = datetime(2025, 7, 1)
     load = [payment("booked late", vendor_name="Acme", posted_at=late), payment("huge", "4000.00", posted_at=late)]
     detection.store_flags(payments_frame(spark, history), str(tmp_path))
@@ -157,4 +159,4 @@ def test_a_load_changes_stored_flags_and_only_those_are_written(spark, tmp_path)
         "huge": (None, "STATISTICAL_OUTLIER"),
     }
     assert len(after) == len(history) + len(load)
-    assert spark.read.parquet(*map(str, tmp_path.glob("changes-*"))).count() == len(changed)
+    assert spark.read.parquet(*map(str, tmp_path.glob("*-changes"))).count() == len(changed)

@@ -41,7 +41,7 @@ def test_times_survive_daylight_saving(spark, text):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
-    assert list(evaluate(spark, [" \t a  b　\r\n"], strip).values()) == ["a  b"]
+    assert list(evaluate(spark, ["\u00a0\t a  b\u3000\r\n"], strip).values()) == ["a  b"]
 
 
 @pytest.mark.parametrize("filler", [0, 100])
@@ -54,7 +54,8 @@ def test_needles_are_literal_whether_few_or_many(spark, filler):
 def test_quotients_are_rounded_once(spark):
     cases = [("0.01", 2), ("-0.01", 2), ("49999.99", 10**7), ("-49999.99", 10**7), ("9999999999999999.99", 1), ("1", 3)]
     rows = frame(spark, [(Decimal(total), count) for total, count in cases], record(total=MONEY, count=LONG))
-    for total, count, mean in rows.withColumn("mean", rounded_quotient(F.col("total"), F.col("count"), MONEY)).collect():
+    means = rows.withColumn("mean", rounded_quotient(F.col("total"), F.col("count"), MONEY))
+    for total, count, mean in means.collect():
         assert mean == (total / count).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 

@@ -22,25 +22,29 @@ def line(transaction_id, amount):
 
 def test_ingestion_quarantines_bad_lines_and_adds_nothing_twice(spark, tmp_path):
     # Made up for the test: the second line is cut off.
-    lines = write_parquet(tmp_path / "in", [(1, "a.csv", line("T", "1.005")), (2, "b.csv", 'U,"cut')], "spend_csv_lines")
+    rows = [(1, "a.csv", line("T", "1.005")), (2, "b.csv", 'U,"cut')]
+    lines = write_parquet(tmp_path / "in", rows, "spend_csv_lines")
     for _ in range(2):
         stored = payments.ingest_payment_lines(spark, lines, str(tmp_path / "out"))
     assert [(row.transaction_id, str(row.amount)) for row in accepted(stored).collect()] == [("T", "1.01")]
-    assert quarantined(stored).select("file_name", "rejected_line", "status").collect() == [("b.csv", 'U,"cut', "malformed")]
+    rejected = quarantined(stored).select("file_name", "rejected_line", "status")
+    assert rejected.collect() == [("b.csv", 'U,"cut', "malformed")]
 
 
 def test_merge_survives_a_stop_a_rerun_and_an_older_file(spark, tmp_path):
     table = str(tmp_path / "table")
-    payments.create_payment_table(spark, write_parquet(tmp_path / "start", [payment("T"), payment("U")], "spend_transactions"), table)
+    start = write_parquet(tmp_path / "start", [payment("T"), payment("U")], "spend_transactions")
+    payments.create_payment_table(spark, start, table)
 
     def merge(name, rows):
-        merged = payments.merge_corrections(spark, write_parquet(tmp_path / name, rows, "spend_csv_lines"), table, str(tmp_path / "lines"))
+        lines = write_parquet(tmp_path / name, rows, "spend_csv_lines")
+        merged = payments.merge_corrections(spark, lines, table, str(tmp_path / "lines"))
         return sorted(merged.select("transaction_id", "amount", "outcome").collect())
 
     corrections = [(5, "b.csv", line("T", 11)), (6, "b.csv", line("T", 12)), (7, "b.csv", line("V", 1))]
     expected = [("T", 12, "updated"), ("U", 10, "unchanged"), ("V", 1, "inserted")]
     merge("stopped", corrections)
-    next(tmp_path.glob("table/changes-*/_SUCCESS")).unlink()
+    next(tmp_path.glob("table/*-changes/_SUCCESS")).unlink()
     assert merge("resumed", corrections) == merge("again", corrections) == expected
     assert merge("older", [(1, "a.csv", line("T", 99))]) == expected
 
@@ -75,11 +79,13 @@ def test_every_command_has_help(command, capsys):
 
 
 def test_commands_chain_from_generated_payments_to_a_summary(spark, data_dir, tmp_path):
-    settings = {"profiles_path": table_path(data_dir, "category_profiles"), "budgets_path": table_path(data_dir, "department_budgets")}
+    profiles, budgets = (table_path(data_dir, name) for name in ("category_profiles", "department_budgets"))
+    settings = {"profiles_path": profiles, "budgets_path": budgets}
     clean, planted, csv = tmp_path / "clean", tmp_path / "planted", tmp_path / "csv"
     run("generate-payments", **settings, parquet_path=clean, csv_path=csv, size=300, start="2024-05-01")
     run("plant-anomalies", payments_path=clean, parquet_path=planted, csv_path=csv, rate=1, kinds="DUPLICATE_INVOICE")
-    run("detect", parquet_path=tmp_path / "absent", csv_path=csv, summary_path=tmp_path / "summary", flagged_path=tmp_path / "flagged")
+    outputs = {"summary_path": tmp_path / "summary", "flagged_path": tmp_path / "flagged"}
+    run("detect", parquet_path=tmp_path / "absent", csv_path=csv, **outputs)
     summary = json.loads(next(tmp_path.glob("summary/*.json")).read_text())
     assert (summary["total_transactions"], summary["anomalies"]["DUPLICATE_INVOICE"]) == (600, 300)
 
@@ -89,7 +95,8 @@ def test_commands_chain_from_generated_payments_to_a_summary(spark, data_dir, tm
 
 
 def test_watch_commands_catch_up_and_end(spark, tmp_path):
-    write_parquet(tmp_path / "paid" / "0.parquet", [payment(name, vendor_name="Acme") for name in "AB"], "spend_transactions")
+    paid = [payment(name, vendor_name="Acme") for name in "AB"]
+    write_parquet(tmp_path / "paid" / "0.parquet", paid, "spend_transactions")
     write_parquet(tmp_path / "sent" / "0.parquet", [(1, START, '{"invoice_number": "I1"}')], "invoice_payloads")
     (tmp_path / "policy.json").write_text('{"department_monthly_budget_limits": {"Sales": 15}}')
     run("watch-payments", payments_dir=tmp_path / "paid", output_dir=tmp_path, policy_path=tmp_path / "policy.json")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendscope.jobs import models as jobs
 from spendscope.operators import keywords, learning, metrics, predictions, scoring
-from spendscope.operators.classifier import TextClassifier, text_terms, train_classifier
+from spendscope.operators.classifier import SMOOTHING, TextClassifier, text_terms, train_classifier
 from spendscope.operators.examples import LABELS
 from spendscope.queries import datasets, detection, models, models_sql
 from spendscope.queries.common_sql import PAYMENTS, TARGETS
@@ -96,7 +96,8 @@ def test_a_model_is_called_once_per_example(spark):
         return "{}"
 
     examples = frame(spark, [(number, "eval", "Classify.", "text", None) for number in range(10)], "spend_examples")
-    assert len(predictions.predict_batch(examples, lambda: model).where("NOT parse_error").collect()) == calls.value == 10
+    answered = predictions.predict_batch(examples, lambda: model).where("NOT parse_error")
+    assert len(answered.collect()) == calls.value == 10
 
 
 def test_stored_replies_can_be_scored(spark, data_dir):
@@ -128,9 +129,27 @@ def test_spend_classifier_is_accurate_on_held_out_examples(spark, data_dir):
         assert share_right((row[label], predicted[row["example_id"]][label]) for row in known) >= floor
 
 
+def test_the_learned_classifier_beats_the_keyword_rules_on_the_same_examples(spark, data_dir):
+    scores = {row.model_name: row for row in models.classifier_comparison(spark, data_dir).collect()}
+    by_rules = scoring.keyword_benchmark(load(spark, data_dir, "spend_examples").where("source_set = 'eval'")).first()
+    assert {row.dataset_size for row in scores.values()} == {by_rules.dataset_size}
+    assert scores["baseline_keywords"].exact_match_accuracy == by_rules.baseline_accuracy
+    assert scores["domain_keywords"].exact_match_accuracy == by_rules.domain_accuracy
+    assert all(learned > ruled for learned, ruled in zip(scores["learned"][2:], scores["domain_keywords"][2:]))
+
+
+def test_confidence_is_the_naive_bayes_posterior(spark):
+    training = frame(spark, [("taxi fare", "A"), ("taxi", "A"), ("ink", "B")], record(text=TEXT, label=TEXT))
+    terms, unseen = text_terms(F.col("text")), frame(spark, [("Taxi, taxi! Unseen 7",), ("",)], record(text=TEXT))
+    predicted = train_classifier(training, terms, ["label"]).predict(unseen, terms, ["label"])
+    for_a, for_b = 2 * (2 + SMOOTHING) / (3 + 3 * SMOOTHING), SMOOTHING / (1 + 3 * SMOOTHING)
+    expected = {"Taxi, taxi! Unseen 7": for_a / (for_a + for_b), "": 2 / 3}
+    assert column_by(predicted, "text", "label_confidence") == pytest.approx(expected)
+
+
 def test_saved_classifier_predicts_the_same_with_many_one_or_no_labels(spark, tmp_path):
     filler = "lorem " * 5000
-    rows = [(filler + "hotel", "travel", "LOW", None), (filler + "paper", "office", "LOW", None), (None, None, None, None)]
+    rows = [(filler + "hotel", "travel", "LOW", None), (filler + "paper", "office", "LOW", None), (None,) * 4]
     examples, terms = frame(spark, rows, record(text=TEXT, many=TEXT, one=TEXT, none=TEXT)), text_terms(F.col("text"))
     with pytest.raises(FileNotFoundError, match="No saved classifier"):
         TextClassifier.load(spark, str(tmp_path))
@@ -146,7 +165,8 @@ def test_saved_classifier_predicts_the_same_with_many_one_or_no_labels(spark, tm
 def test_ledger_classifier_is_accurate_on_unseen_purposes(spark, data_dir, tmp_path):
     outputs = str(tmp_path / "model"), str(tmp_path / "report")
     lines = jobs.learn_ledger_category(spark, *datasets.ledger_paths(data_dir), *outputs)
-    assert_same_rows(records(lines.select("ledger_id", "purpose", "split")), records(datasets.split_by_purpose(spark, data_dir)))
+    split = datasets.split_by_purpose(spark, data_dir)
+    assert_same_rows(records(lines.select(split.columns)), records(split))
     assert lines.where("(split = 'train') <> (predicted_category IS NULL)").isEmpty()
     accuracy = share_right(lines.where("split = 'eval'").select("category", "predicted_category").collect())
     assert accuracy >= 0.75
@@ -170,7 +190,8 @@ def test_categories_of_new_payments_are_learned_from_the_filed_history(spark, da
 
 def test_real_anomalies_outrank_other_new_payments(spark, data_dir):
     known, scores = distinct_payments(data_dir), detection.learn_anomaly_score(spark, data_dir).collect()
-    assert sorted(name for name, _ in scores) == sorted(name for name in known if known[name]["posted_at"] >= CURRENT_LOAD_START)
+    new = [name for name, row in known.items() if row["posted_at"] >= CURRENT_LOAD_START]
+    assert sorted(name for name, _ in scores) == sorted(new)
     assert all(0 <= score <= 1 for _, score in scores)
     positives = [score for name, score in scores if known[name]["anomaly_flag"] not in (None, "NORMAL")]
     negatives = [score for name, score in scores if known[name]["anomaly_flag"] == "NORMAL"]
@@ -179,7 +200,8 @@ def test_real_anomalies_outrank_other_new_payments(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("learn", "label"), [(learning.learn_anomaly_score, "anomaly_flag"), (learning.learn_uncategorized_spend, "category")]
+    ("learn", "label"),
+    [(learning.learn_anomaly_score, "anomaly_flag"), (learning.learn_uncategorized_spend, "category")],
 )
 def test_labels_of_new_payments_have_no_influence(spark, awkward_dir, learn, label):
     payments = load(spark, awkward_dir, "spend_transactions")
@@ -191,7 +213,13 @@ def test_labels_of_new_payments_have_no_influence(spark, awkward_dir, learn, lab
 
 @pytest.mark.parametrize(
     "query",
-    [models.train_spend_classifier, models.learn_ledger_category, models.learn_uncategorized_spend, detection.learn_anomaly_score],
+    [
+        models.train_spend_classifier,
+        models.classifier_comparison,
+        models.learn_ledger_category,
+        models.learn_uncategorized_spend,
+        detection.learn_anomaly_score,
+    ],
 )
 def test_learning_from_nothing_gives_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

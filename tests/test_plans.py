@@ -24,7 +24,8 @@ def events():
     """Rows in which the null key and one run of exact copies are both hot."""
     rng = random.Random(5)
     times = rng.sample(range(1000), 300)
-    return [(rng.choice([None, f"k{rng.randrange(30)}"]), time, rng.randint(-9, 9)) for time in times] + [("k1", 1000, 2)] * 150
+    distinct = [(rng.choice([None, f"k{rng.randrange(30)}"]), time, rng.randint(-9, 9)) for time in times]
+    return distinct + [("k1", 1000, 2)] * 150
 
 
 def groups_in_order(events):
@@ -77,7 +78,8 @@ def test_lookup_equals_a_plain_join(spark, either_plan, events, how, match_nulls
     rows = frame(spark, events, EVENT, 7)
     table = frame(spark, [(None, 0), ("k1", 1), ("k2", 2), ("absent", 3)], record(key=TEXT, label=LONG))
     same = rows.key.eqNullSafe(table.key) if match_nulls else rows.key == table.key
-    assert rows_of(join_lookup(rows, table, ["key"], how, match_nulls)) == rows_of(rows.join(table, same, how).drop(table.key))
+    expected = rows.join(table, same, how).drop(table.key)
+    assert rows_of(join_lookup(rows, table, ["key"], how, match_nulls)) == rows_of(expected)
 
 
 def test_lookup_is_measured_in_bytes_not_rows(spark):

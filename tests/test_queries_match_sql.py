@@ -18,7 +18,7 @@ from spendscope.queries import (
     storage,
     storage_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, settings
 
 MODULES = {
     audit: audit_sql,
@@ -30,27 +30,42 @@ MODULES = {
     storage: storage_sql,
 }
 
-every_query = pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
-        for queries, statements in MODULES.items()
-        for name, statement in vars(statements).items()
-        if name.isupper() and hasattr(queries, name.lower()) and statement.split()[0] in ("WITH", "SELECT")
-    ],
-)
-
+QUERIES = [
+    pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+    for queries, statements in MODULES.items()
+    for name, statement in vars(statements).items()
+    if name.isupper() and hasattr(queries, name.lower()) and statement.split()[0] in ("WITH", "SELECT")
+]
 
-@every_query
-def test_on_sample_data(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+# Between them, these reach every use of a hot-group split or a measured join.
+SIZE_DEPENDENT = {
+    "class_leaderboard",
+    "confusion_matrix",
+    "department_spend",
+    "detect_anomalies",
+    "duplicate_case_groups",
+    "duplicate_chains",
+    "duplicate_payments",
+    "incremental_anomaly_refresh",
+    "iterative_outliers",
+    "merge_spend_corrections",
+    "near_restricted_vendors",
+    "repeated_invoice_numbers",
+    "running_budget",
+    "spend_anomaly_job",
+    "stream_duplicate_payments",
+    "stream_model_accuracy",
+    "transaction_quality_report",
+    "vendor_risk_scorecard",
+}
 
 
-@every_query
-def test_on_awkward_data(spark, awkward_dir, either_plan, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+@pytest.mark.parametrize(("query", "statement"), QUERIES)
+def test_query_matches_its_statement(spark, folder, query, statement):
+    assert_matches_sql(query(spark, folder), folder, statement)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize(("query", "statement"), [case for case in QUERIES if case.id in SIZE_DEPENDENT])
+def test_plans_for_large_data_give_the_same_rows(spark, awkward_dir, query, statement):
+    with settings(spark, LARGE_DATA_SETTINGS):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)

@@ -51,7 +51,8 @@ def test_positions_are_a_random_permutation_per_group(spark, either_plan):
     assert abs(shuffled.where("stratum = 'large'").agg(F.corr("id", "position")).first()[0]) < 0.15
 
     positions = {row.id: row.position for row in rows}
-    assert positions == column_by(sampling.shuffle_rows(strata(spark, sizes, 7), "id", by=["stratum"]), "id", "position")
+    dealt_otherwise = strata(spark, sizes, 7)
+    assert positions == column_by(sampling.shuffle_rows(dealt_otherwise, "id", by=["stratum"]), "id", "position")
     assert positions != column_by(sampling.shuffle_rows(strata(spark, sizes), "id", 1, ["stratum"]), "id", "position")
     first = sampling.random_sample(strata(spark, sizes), 100, 0, Draws(42, "id"), "order", ["stratum"])
     assert column_by(first, "id", "position") == {key: place for key, place in positions.items() if place <= 100}

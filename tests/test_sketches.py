@@ -15,10 +15,12 @@ def folder(request, data_root):
 
 
 def test_quantiles_are_real_amounts_close_to_their_rank(spark, folder):
-    statement = "SELECT category, list(amount ORDER BY amount) AS amounts FROM spend_transactions WHERE amount NOTNULL GROUP BY 1"
+    statement = """
+        SELECT category, list(amount ORDER BY amount) AS amounts FROM spend_transactions WHERE amount NOTNULL GROUP BY 1
+    """
     amounts = {row["category"]: row["amounts"] for row in run_sql(folder, statement).to_pylist()}
     estimates = spend.approx_amount_quantiles(spark, folder).collect()
-    assert Counter(row[:2] for row in estimates) == {(name, percentile): 1 for name in amounts for percentile in (50, 90, 99)}
+    assert Counter(row[:2] for row in estimates) == {(name, level): 1 for name in amounts for level in (50, 90, 99)}
     for category, percentile, count, amount in estimates:
         first, last = bisect_left(amounts[category], amount) + 1, bisect_right(amounts[category], amount)
         slack = 0.001 * count + 1

@@ -22,7 +22,7 @@ HEADER = "transaction_id,timestamp,vendor_name,category,amount,po_number,payment
 
 def test_csv_round_trip_keeps_any_text(spark, tmp_path):
     rng = random.Random(1)
-    texts = [None, "", " ", "None", "\\N", "﻿a", "😀", "x" * 100_000]
+    texts = [None, "", " ", "None", "\\N", "\ufeffa", "😀", "x" * 100_000]
     texts += ["".join(rng.choices("a\", \\\n\r\t\x00#'", k=rng.randint(1, 5))) for _ in range(2000)]
     posted_at = datetime(2025, 3, 9, 2, 30, 0, 1)
     rows = [
@@ -58,6 +58,14 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path, name, pack):
     assert (row.amount, row.po_number, row.receipt_attached) == (Decimal(24), None, False)
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_an_earlier_output_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="other than an earlier output"):
+        write_transactions(payments_frame(spark, []), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_payments_without_a_needed_column_are_refused(spark, tmp_path):
     (tmp_path / "spend.csv").write_text(HEADER.replace("amount", "total") + "\n")
     with pytest.raises(ValueError, match="lack the columns amount"):
@@ -150,6 +158,6 @@ class TestKeyedTable:
         table = self.table(spark, tmp_path, precedence=["value"], compact_after=2)
         for version, value in enumerate([1, 9, 2, 3, 4, 5]):
             table.upsert(rows({"a": value, f"only {version}": value}), version)
-        assert list(tmp_path.glob("snapshot-*"))
+        assert list(tmp_path.glob("*-snapshot"))
         assert table.read().count() == 7
         assert column_by(table.read(), "key", "value")["a"] == 9

@@ -101,14 +101,16 @@ def test_a_late_payment_raises_the_alert_for_an_earlier_arrival_once(spark, tmp_
         [([paid(96), paid(0)], []), ([paid(48)], ["hour 48", "hour 96"]), ([paid(96), paid(145), paid(-49)], [])]
     ):
         write_parquet(tmp_path / "in" / f"{arrival}.parquet", rows, "spend_transactions")
-        payments.start_duplicate_alerts(watch(spark, str(tmp_path / "in"), "spend_transactions"), str(tmp_path)).awaitTermination()
+        arriving = watch(spark, str(tmp_path / "in"), "spend_transactions")
+        payments.start_duplicate_alerts(arriving, str(tmp_path)).awaitTermination()
         assert sorted(pq.read_table(max(tmp_path.glob("alerts/*")))["transaction_id"].to_pylist()) == alerted
 
 
 def test_bad_payloads_are_quarantined_by_a_running_stream(spark, tmp_path):
     # Made up for the test: a message that was cut off, delivered twice.
     write_parquet(tmp_path / "in" / "0.parquet", [(1, START, '{"amo')] * 2, "invoice_payloads")
-    stream = invoices.start_audit(watch(spark, str(tmp_path / "in"), "invoice_payloads"), str(tmp_path), interval="1 second")
+    arriving = watch(spark, str(tmp_path / "in"), "invoice_payloads")
+    stream = invoices.start_audit(arriving, str(tmp_path), interval="1 second")
     try:
         stream.processAllAvailable()
         assert stream.isActive

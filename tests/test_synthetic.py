@@ -28,7 +28,8 @@ def test_generated_payments_follow_the_profiles(spark, folder):
         assert row.department in departments and row.payment_method in PAYMENT_METHODS
         assert "EMP-1001" <= row.employee_id <= "EMP-1500"
         assert row.po_number is None or (row.amount > 3000 and re.fullmatch(r"PO-[5-9]\d{4}", row.po_number))
-        assert row.description == f"{row.category} purchase from {row.vendor_name} for {row.department} team operations."
+        purchase = f"{row.category} purchase from {row.vendor_name}"
+        assert row.description == f"{purchase} for {row.department} team operations."
 
     for name, profile in profiles.items():
         share = profile["weight"] / sum(other["weight"] for other in profiles.values())
@@ -50,7 +51,11 @@ def test_planting_changes_only_what_each_kind_says(spark, folder):
     sources = {row["transaction_id"]: row for row in run_sql(folder, f"WITH {PAYMENTS} FROM payments").to_pylist()}
     rows = records(storage.inject_anomalies(spark, folder))
     assert len({row["transaction_id"] for row in rows}) == len(rows)
-    limits = {"POLICY_LIMIT_NO_PO": (15000, 60000), "UNCATEGORIZED_HIGH_VALUE": (12000, 48000), "OFF_HOURS_HIGH_SPEND": (8000, 35000)}
+    limits = {
+        "POLICY_LIMIT_NO_PO": (15000, 60000),
+        "UNCATEGORIZED_HIGH_VALUE": (12000, 48000),
+        "OFF_HOURS_HIGH_SPEND": (8000, 35000),
+    }
     for row in rows:
         source, kind = sources[row["source_id"]], row["planted"]
         expected = {name: source[name] for name in PAYMENT.names}
@@ -64,7 +69,8 @@ def test_planting_changes_only_what_each_kind_says(spark, folder):
         elif kind == "OFF_HOURS_HIGH_SPEND":
             expected.update(payment_method=REIMBURSEMENT, txn_time=str(source["event_time"].replace(hour=3, minute=15)))
         elif kind == "DUPLICATE_INVOICE" and row["transaction_id"] not in sources:
-            expected.update(transaction_id=row["transaction_id"], txn_time=str(source["event_time"] + timedelta(minutes=45)))
+            later = source["event_time"] + timedelta(minutes=45)
+            expected.update(transaction_id=row["transaction_id"], txn_time=str(later))
         assert expected.items() <= row.items()
 
     targets = Counter(row["planted"] for row in rows if row["transaction_id"] in sources)
