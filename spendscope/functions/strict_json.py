@@ -37,18 +37,18 @@ def json_values(text: Column, keys: Sequence[str]) -> Column:
     # The text is one whole value just if the parser finds the end marker directly behind it.
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
 
-    def parse(wanted: Sequence[str]) -> Column:
-        return F.from_json(wrapped, ArrayType(record(**dict.fromkeys(wanted, VariantType()), **{_END: FLAG})), _STRICT)
+    def schema(wanted: Sequence[str]) -> ArrayType:
+        return ArrayType(record(**dict.fromkeys(wanted, VariantType()), **{_END: FLAG}))
 
-    def values_if_sound(parsed: Column) -> Column:
+    def values(parsed: Column) -> Column:
         document = F.get(parsed, 0)
-        values = [document[key] for key in keys]
-        # Spark leaves out a value that it cannot read, so a missing one calls for a check of the syntax alone.
-        has_all_keys = F.least(F.lit(True), *[value.isNotNull() for value in values])
-        sound = document.isNotNull() & F.get(parsed, 1)[_END] & (has_all_keys | F.get(parse([]), 1)[_END])
-        return F.when(sound, F.array(*values))
+        return F.when(document.isNotNull() & F.get(parsed, 1)[_END], F.array(*[document[key] for key in keys]))
 
-    return let(parse(keys), values_if_sound)
+    # The fast parser refuses repeated keys. The other takes them, but leaves out a value that it cannot
+    # read, so it first has to pass over the text without reading any.
+    fast = F.try_parse_json(wrapped).try_cast(schema(keys))
+    is_sound = F.from_json(wrapped, schema([]), _STRICT).isNotNull()
+    return let(F.coalesce(fast, F.when(is_sound, F.from_json(wrapped, schema(keys), _STRICT))), values)
 
 
 def json_strings(text: Column, defaults: Mapping[str, str | None]) -> Column:

@@ -21,12 +21,14 @@ _MAX_CHAINED_TESTS = 32
 
 def strip(text: Column) -> Column:
     """Remove outer white space. Spark's own ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters walks the whole text, so look at its two outer bytes first.
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return strip(text) == ""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def contains_any(lowered_text: Column, needles: Sequence[str]) -> Column:

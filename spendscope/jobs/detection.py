@@ -10,6 +10,7 @@ from spendscope.plans.joins import join_lookup
 from spendscope.plans.storage import materialize
 from spendscope.policy import DEFAULT_POLICY, Policy, load_policy
 from spendscope.schemas import FLAG, LONG, MONEY, TEXT, extended, record
+from spendscope.sources import files
 from spendscope.sources.keyed_table import KeyedTable
 from spendscope.sources.reports import write_report
 from spendscope.sources.transactions import read_flagged, read_transactions, write_flagged
@@ -23,9 +24,9 @@ _FLAG_TABLE = extended(_FACTS, transaction_id=TEXT, is_duplicate=FLAG, previous_
 
 def run_detection(
     spark: SparkSession,
-    parquet_path: str | None,
     summary_path: str,
     flagged_path: str,
+    parquet_path: str | None = None,
     csv_path: str | None = None,
     policy_path: str | None = None,
 ) -> DataFrame:
@@ -35,6 +36,9 @@ def run_detection(
     """
     policy = load_policy(spark, policy_path)
     payments = read_transactions(spark, parquet_path, csv_path)
+    if not (parquet_path and files.exists(spark, parquet_path)):
+        # The steps below each read a few columns, which in CSV would mean parsing all of them every time.
+        payments = materialize(payments.drop("description"))
     write_flagged(anomalies.flagged_transactions(anomalies.detect_anomalies(payments, policy)), flagged_path)
     flagged = read_flagged(spark, flagged_path)
     write_report(reports.spend_summary(payments, flagged), summary_path)

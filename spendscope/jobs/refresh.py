@@ -51,7 +51,7 @@ def refresh_all(
         ([payments, examples], store, lambda: load(spark, output_dir, "spend_transactions").count()),
         (
             [flagged, summary],
-            lambda: run_detection(spark, payments, summary, flagged, policy_path=policy_path),
+            lambda: run_detection(spark, summary, flagged, payments, policy_path=policy_path),
             lambda: read_flagged(spark, flagged).count(),
         ),
         (

@@ -88,10 +88,15 @@ class TextClassifier:
         bits = min(FEATURE_BITS, (MAX_WEIGHTS // max(label_count, 1)).bit_length() - 1)
         if bits < MIN_FEATURE_BITS:
             raise ValueError(f"{label_count:,} labels are too many for one classifier")
-        merged = F.col("feature") % 2**bits
-        by_label = self.counts.groupBy("target", "label").agg(
-            F.sum(F.when(merged.isNull(), F.col("count"))).alias("examples"),
-            F.collect_list(F.when(merged.isNotNull(), F.struct(merged.alias("feature"), "count"))).alias("seen"),
+        feature = F.col("feature")
+        by_label = (
+            self.counts.groupBy("target", "label", (feature % 2**bits).alias("feature"))
+            .agg(F.sum("count").alias("count"))
+            .groupBy("target", "label")
+            .agg(
+                F.sum(F.when(feature.isNull(), F.col("count"))).alias("examples"),
+                F.collect_list(F.when(feature.isNotNull(), F.struct("feature", "count"))).alias("seen"),
+            )
         )
         return 2**bits, by_label.toArrow().sort_by("label")
 

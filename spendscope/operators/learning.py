@@ -46,7 +46,7 @@ def learn_anomaly_score(payments: DataFrame, cutoff: datetime, policy: Policy =
     """
     traits = {
         "breaches": sum(F.col(name).cast("int") * 2**bit for bit, name in enumerate(POLICY_CONDITIONS)),
-        "size": _doublings(F.col("amount") ** 2 * F.signum("amount")),
+        "size": F.floor(2 * F.log2("amount")),
         "hour": F.when(F.col("off_hours"), F.col("event_hour")),
         "run": _doublings(F.col("chain_size") - 1),
         "invoice": _doublings(F.col("invoice_size") - 1),
@@ -56,10 +56,9 @@ def learn_anomaly_score(payments: DataFrame, cutoff: datetime, policy: Policy =
     described = with_policy_conditions(with_duplicate_links(payments), policy).withColumns(
         {**traits, "label": label, "is_new": ~posted_before(cutoff)}
     )
-    columns = [*traits]
-    labelled = once_per_payment(described.dropna(subset=["label"]), *columns, "label")
-    counts = checkpoint(labelled.groupBy(*columns, "label").count())
-    new = once_per_payment(described.where("is_new"), *columns)
+    labelled = once_per_payment(described.dropna(subset=["label"]), *traits, "label")
+    counts = checkpoint(labelled.groupBy(*traits, "label").count())
+    new = once_per_payment(described.where("is_new"), *traits)
 
     outcomes = counts.agg(F.collect_set("label")).first()[0]
     if len(outcomes) < 2:
@@ -77,6 +76,6 @@ def _doublings(value: Column) -> Column:
 def _with_trait_features(rows: DataFrame) -> DataFrame:
     """One feature per value of each group of traits that only mean something together."""
     groups = [("breaches",), ("breaches", "size"), ("hour",), ("run",), ("run", "invoice", "same_amount")]
-    terms = F.array(*[F.to_json(F.struct(*group), {"ignoreNullFields": "false"}) for group in groups])
+    terms = F.array(*[F.concat(F.lit("+".join(group)), F.struct(*group).cast("string")) for group in groups])
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TRAIT_FEATURES)
     return hashing.transform(rows.withColumn("terms", terms))

@@ -20,13 +20,12 @@ CLEAN_COLUMNS = ("ledger_id", "payee", "purpose", "amount", "source_category", "
 # A reversal of up to this many dollars has a medium risk.
 SMALL_REVERSAL = 1000
 
-_AMOUNT = r"\A[+-]?\d{1,14}(\.\d+)?\z"
+_AMOUNT = r"\A\p{IsWhite_Space}*+([+-]?\d{1,14}(?:\.\d+)?)\p{IsWhite_Space}*+\z"
 
 
 def parse_amount(text: Column) -> Column:
     """A number that may have commas and outer white space, rounded to cents; null for anything else."""
-    number = strip(F.replace(text, F.lit(",")))
-    return F.when(number.rlike(_AMOUNT), number.try_cast(MONEY))
+    return F.regexp_extract(F.replace(text, F.lit(",")), _AMOUNT, 1).try_cast(MONEY)
 
 
 def map_taxonomy(ledger: DataFrame, crosswalk: DataFrame, how: str = "inner") -> DataFrame:

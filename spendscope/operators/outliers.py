@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.text import holds
 from spendscope.operators.anomalies import OUTLIER_Z
 from spendscope.operators.payments import once_per_payment
-from spendscope.plans.joins import Lookup, join_lookup
+from spendscope.plans.joins import join_lookup
 from spendscope.plans.ordered import with_running_sums
 from spendscope.plans.storage import checkpoint
 
@@ -63,34 +64,42 @@ def _cuts(ceilings: DataFrame, z: float, stride: int) -> DataFrame:
     An amount that is no outlier under its own ceiling is none under a higher one either, so the highest
     such amount is the floor at which the walk ends.
     """
-    rank, amount = F.col("ceiling.rank"), F.col("ceiling.amount")
+    no_cuts = F.array().cast(f"array<{ceilings.schema['ceiling'].dataType.simpleString()}>")
+    walks = ceilings.groupBy("category").agg(
+        no_cuts.alias("cuts"),
+        _highest_rank_kept_by(F.col("ceiling"), z).alias("floor"),
+        F.max("ceiling.rank").alias("top"),
+    )
+    reached_floor, finished = F.col("top") - stride <= F.col("floor"), []
+    while True:
+        walked = checkpoint(_walk(ceilings, walks, z, stride))
+        finished.append(walked.where(reached_floor & (F.size("cuts") > 0)).select("category", "cuts"))
+        unfinished = walked.where(~reached_floor)
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        # The next stretch starts below everything that the last cut removes, however far down that is.
+        next_top = _highest_rank_kept_by(F.element_at("cuts", -1), z).alias("top")
+        walks = join_lookup(ceilings, unfinished, ["category"]).groupBy("category", "cuts", "floor").agg(next_top)
+
 
-    def highest_rank_kept_by(ceiling: Column) -> Column:
-        return F.max(F.when(_z_score(amount, ceiling) > z, None).otherwise(rank))
+def _walk(ceilings: DataFrame, walks: DataFrame, z: float, stride: int) -> DataFrame:
+    """Go down from each walk's ``top`` by up to ``stride`` amounts. One that the last cut keeps is the next cut."""
 
     def step(cuts: Column, ceiling: Column) -> Column:
         already_removed = _z_score(ceiling["amount"], F.try_element_at(cuts, F.lit(-1))) > z
         return F.when(already_removed, cuts).otherwise(F.concat(cuts, F.array(ceiling)))
 
-    no_cuts = F.array().cast(f"array<{ceilings.schema['ceiling'].dataType.simpleString()}>")
-    walks = ceilings.groupBy("category").agg(
-        no_cuts.alias("cuts"), highest_rank_kept_by(F.col("ceiling")).alias("floor"), F.max(rank).alias("top")
+    rank = F.col("ceiling.rank")
+    above_floor = F.collect_list(F.when(rank > F.col("floor"), F.col("ceiling")))
+    return (
+        join_lookup(ceilings, walks, ["category"])
+        .where(rank.between(F.col("top") - stride + 1, F.col("top")))
+        .groupBy(*walks.columns)
+        .agg(F.sort_array(above_floor, asc=False).alias("stretch"))
+        .withColumn("cuts", F.aggregate("stretch", "cuts", step))
+        .drop("stretch")
     )
-    finished = []
-    while True:
-        ahead = join_lookup(ceilings, walks, ["category"])
-        in_reach = rank.between(F.greatest(F.col("floor"), F.col("top") - stride) + 1, F.col("top"))
-        stretch = F.sort_array(F.collect_list(F.when(in_reach, F.col("ceiling"))), asc=False)
-        walked = ahead.groupBy("category", "cuts", "floor", "top").agg(stretch.alias("stretch"))
-        walked = checkpoint(walked.withColumn("cuts", F.aggregate("stretch", "cuts", step)).drop("stretch"))
 
-        reached_floor = F.col("top") - stride <= F.col("floor")
-        finished.append(walked.where(reached_floor & (F.size("cuts") > 0)).select("category", "cuts"))
-        if walked.where(~reached_floor).isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        walks = (
-            Lookup(walked.where(~reached_floor), ["category"])
-            .join_to(ceilings)
-            .groupBy("category", "cuts", "floor")
-            .agg(highest_rank_kept_by(F.element_at("cuts", -1)).alias("top"))
-        )
+
+def _highest_rank_kept_by(cut: Column, z: float) -> Column:
+    return F.max(F.when(~holds(_z_score(F.col("ceiling.amount"), cut) > z), F.col("ceiling.rank")))

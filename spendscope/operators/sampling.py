@@ -7,9 +7,7 @@ their leading bits cut the rows into even buckets, and counting per bucket repla
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.numbers import whole_share
 from spendscope.plans.joins import join_lookup
+from spendscope.plans.parameters import collect_if_short
 from spendscope.plans.skew import DEFAULT_MIN_HOT_ROWS, hashed_window, shuffle_partitions
 from spendscope.plans.storage import checkpoint
 from spendscope.schemas import EVAL, TRAIN
@@ -28,8 +27,7 @@ _BITS_PER_PASS = 10
 _MAX_SORTED_TICKETS = 20_000
 
 _BUCKETS_PER_PARTITION = 16
-# Any stratum beyond these holds too small a share of the rows to need thinning before its shuffle.
-_MAX_NAMED_STRATA = 256
+_MAX_INLINE_STRATA = 64
 
 
 def split_rows(rows: DataFrame, key: str, fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -75,21 +73,25 @@ def random_sample(
     return numbered.where(F.col("position") <= size).withColumn("position", F.col("position").cast("long"))
 
 
-@dataclass(frozen=True)
 class Strata:
-    """What sampling has to know of the values of a column: how many have each size, and the largest by name."""
-
-    count_by_size: Mapping[int, int]
-    largest: Mapping[object, int]
-
-    @classmethod
-    def measure(cls, rows: DataFrame, by: str) -> Self:
-        """Count the strata. Both results are small: n rows allow for fewer than sqrt(2n) different sizes."""
-        sizes = rows.groupBy(by).agg(F.count("*").alias("size"))
-        largest = dict(sizes.orderBy(F.desc("size"), by).take(_MAX_NAMED_STRATA))
-        if len(largest) < _MAX_NAMED_STRATA:
-            return cls(Counter(largest.values()), largest)
-        return cls(dict(sizes.groupBy("size").count().collect()), largest)
+    """The sizes of the groups that a column's values form, counted once."""
+
+    def __init__(self, rows: DataFrame, by: str):
+        self.by = by
+        self._sizes = rows.groupBy(by).agg(F.count("*").alias("stratum_size"))
+        self._few = collect_if_short(self._sizes, _MAX_INLINE_STRATA)
+        if self._few is None:
+            # Few even so: n rows allow for less than sqrt(2n) different sizes.
+            self.count_by_size = dict(self._sizes.groupBy("stratum_size").count().collect())
+        else:
+            self.count_by_size = Counter(size for _, size in self._few)
+
+    def with_size(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``stratum_size``."""
+        if self._few is None:
+            return join_lookup(rows, self._sizes, [self.by], match_nulls=True)
+        sizes = [F.when(F.col(self.by).eqNullSafe(value), size) for value, size in self._few]
+        return rows.withColumn("stratum_size", F.coalesce(*sizes))
 
     def rows(self, most_per_stratum: float = math.inf) -> int:
         """The number of rows, counting no more than a given number from each stratum."""
@@ -104,14 +106,13 @@ def stratified_sample(
     ``picked`` says how a row got in: ``quota``, ``top_up``, or ``all`` if there are no more than ``n``
     rows. Every stratum gives at least one row, so with more strata than ``n`` the sample is larger.
     """
-    strata, draws = strata or Strata.measure(rows, by), Draws(seed, key)
+    strata, draws = strata or Strata(rows, by), Draws(seed, key)
     if strata.rows() <= n:
         return rows.withColumn("picked", F.lit("all"))
 
     quota = max(1, n // sum(strata.count_by_size.values()))
-    sizes = [F.when(F.col(by).eqNullSafe(value), size) for value, size in strata.largest.items()]
-    sample = random_sample(rows, quota, F.coalesce(*sizes, F.lit(0)), draws, "quota", [by])
-    sample, taken = sample.withColumn("picked", F.lit("quota")), strata.rows(quota)
+    sample = random_sample(strata.with_size(rows), quota, F.col("stratum_size"), draws, "quota", [by])
+    sample, taken = sample.drop("stratum_size").withColumn("picked", F.lit("quota")), strata.rows(quota)
     if taken < n:
         top_up = random_sample(rows.join(sample, key, "left_anti"), n - taken, strata.rows() - taken, draws, "top-up")
         sample = sample.unionByName(top_up.withColumn("picked", F.lit("top_up")))

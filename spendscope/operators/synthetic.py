@@ -18,6 +18,7 @@ from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.text import fill
 from spendscope.functions.times import seconds, time_literal
 from spendscope.operators.examples import TEXT_COLUMNS, build_examples
+from spendscope.plans.joins import fits_broadcast, join_lookup
 from spendscope.plans.parameters import collect_parameters
 from spendscope.schemas import LONG, MONEY, PAYMENT, PAYMENT_METHODS, TEXT, extended, record
 
@@ -112,8 +113,11 @@ def _interval_index(value: Column, upper_bounds: Sequence[int], first: int = 0)
 
 
 def _join_option(rows: DataFrame, index: Column, options: Sequence[tuple], schema: StructType) -> DataFrame:
-    """Give each row the columns of the option at ``index``. The options come from a size-checked table."""
+    """Give each row the columns of the option at ``index``."""
     columns = {name: [option[place] for option in options] for place, name in enumerate(schema.names)}
     indexed = pa.table({**columns, "_option": range(len(options))})
     table = rows.sparkSession.createDataFrame(indexed, extended(schema, _option=LONG))
-    return rows.withColumn("_option", index).join(F.broadcast(table), "_option").drop("_option")
+    rows = rows.withColumn("_option", index)
+    if fits_broadcast(rows.sparkSession, indexed.nbytes):
+        return rows.join(F.broadcast(table), "_option").drop("_option")
+    return join_lookup(rows, table, ["_option"]).drop("_option")

@@ -80,7 +80,7 @@ def training_set_report(examples: DataFrame) -> DataFrame:
 
 def _lines_of_side(lines: DataFrame, size: int, spec: TrainingSetSpec) -> DataFrame:
     """The lines that one side's examples come from, each with its ``kind`` and ``position``."""
-    made_up_count, strata = whole_share(size, spec.high_risk_share), Strata.measure(lines, "source_category")
+    made_up_count, strata = whole_share(size, spec.high_risk_share), Strata(lines, "source_category")
     real = stratified_sample(lines, "source_category", size - made_up_count, "ledger_id", spec.seed, strata)
     real = real.drop("picked").withColumns({"kind": F.lit(REAL), "example_no": F.lit(0)})
     picked = real.unionByName(_pick_for_corruption(lines, made_up_count, strata.rows(), spec.seed))

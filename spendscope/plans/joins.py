@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
@@ -16,6 +16,11 @@ _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
 
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return size_in_bytes <= int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one or a few rows per key, computed once and measured, to be joined to many rows.
 
@@ -29,9 +34,7 @@ class Lookup:
         self.keys = keys
         self.match_nulls = match_nulls
         size = self.table.agg(F.sum(sum(map(_field_bytes, table.schema.fields)))).first()[0] or 0
-        limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-        self.is_empty = size == 0
-        self.is_small = size <= int(limit)
+        self.is_small = fits_broadcast(table.sparkSession, size)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key types must be the same."""

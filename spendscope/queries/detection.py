@@ -39,7 +39,7 @@ def spend_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run detection, write the summary and the export of flagged payments, and return the export."""
     folder = scratch_folder(spark, "detection")
     summary, flagged = files.join(folder, "summary"), files.join(folder, "flagged")
-    return detection.run_detection(spark, table_path(data_dir, "spend_transactions"), summary, flagged)
+    return detection.run_detection(spark, summary, flagged, table_path(data_dir, "spend_transactions"))
 
 
 def incremental_anomaly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

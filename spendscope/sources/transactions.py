@@ -32,7 +32,8 @@ def read_transactions(spark: SparkSession, parquet_path: str | None, csv_path: s
         return read_transactions_parquet(spark, parquet_path)
     if csv_path and files.exists(spark, csv_path):
         return read_transactions_csv(spark, csv_path)
-    raise FileNotFoundError(f"No payments found as Parquet at {parquet_path} or as CSV at {csv_path}")
+    tried = " or ".join(filter(None, [parquet_path, csv_path])) or "all: give a Parquet or a CSV path"
+    raise FileNotFoundError(f"No payments found at {tried}")
 
 
 def read_transactions_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -69,8 +69,9 @@ def start_duplicate_alerts(
     staging = files.join(output_dir, "current-batch")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, staging)
         # Read back in the caller's session, because the batch's own runs without adaptive execution.
-        new = spark.read.schema(write_table(batch, staging).schema).parquet(staging)
+        new = spark.read.schema(batch.schema).parquet(staging)
         earliest, latest = new.agg(F.min("period"), F.max("period")).first()
         if earliest is None:
             return

@@ -121,9 +121,9 @@ def test_detection_run_obeys_the_policy_file_and_replaces_its_outputs(spark, tmp
     write_transactions(payments_frame(spark, rows), csv, "csv")
     (tmp_path / "policy").write_text('{"mandatory_po_threshold": 100}')
 
-    from_parquet = records(detection.run_detection(spark, parquet, summary, flagged, policy_path=policy))
+    from_parquet = records(detection.run_detection(spark, summary, flagged, parquet, policy_path=policy))
     assert [row["transaction_id"] for row in from_parquet] == ["large"]
-    assert_same_rows(records(detection.run_detection(spark, None, summary, flagged, csv, policy)), from_parquet)
+    assert_same_rows(records(detection.run_detection(spark, summary, flagged, None, csv, policy)), from_parquet)
     assert json.loads("".join(part.read_text() for part in (tmp_path / "summary").glob("*.json"))) == {
         "total_transactions": 2,
         "anomalies": {"NORMAL": 1, "POLICY_LIMIT_NO_PO": 1},
