@@ -91,5 +91,5 @@ def _facts(payments: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _with_flag(facts: DataFrame, population: DataFrame) -> DataFrame:
-    scored = anomalies.flag_outliers(anomalies.with_zscore(facts, population=population))
+    scored = anomalies.flag_outliers(anomalies.with_zscore(facts, baseline=anomalies.measure_baseline(population)))
     return scored.withColumn("spark_risk_flag", anomalies.strongest_flag())

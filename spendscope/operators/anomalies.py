@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.text import holds
 from spendscope.operators.duplicates import flag_duplicates
 from spendscope.operators.payments import with_event_time
-from spendscope.plans.joins import join_lookup
+from spendscope.plans.joins import PerGroup
 from spendscope.policy import DEFAULT_POLICY, Policy
 from spendscope.schemas import (
     DUPLICATE_INVOICE,
@@ -52,19 +52,18 @@ def category_stats(payments: DataFrame, by: str = "category") -> DataFrame:
     )
 
 
-def with_zscore(payments: DataFrame, by: str = "category", population: DataFrame | None = None) -> DataFrame:
-    """Add ``z_score`` within each group of ``population``, by default the payments themselves.
+def measure_baseline(payments: DataFrame, by: str = "category") -> PerGroup:
+    """What ``with_zscore`` compares with, computed now."""
+    stats = category_stats(payments, by).select(by, "tx_count", "mean_amount", "stddev_amount")
+    return PerGroup(stats.toDF(by, "_count", "_mean", "_spread"), by)
 
-    It is 0 where the group is null or has no spread.
-    """
-    stats = category_stats(payments if population is None else population, by)
-    baseline = stats.where(F.col("stddev_amount") > 0).select(by, "mean_amount", "stddev_amount")
+
+def with_zscore(payments: DataFrame, by: str = "category", baseline: PerGroup | None = None) -> DataFrame:
+    """Add ``z_score`` against a baseline, by default the payments' own. A null group or one without spread scores 0."""
     score = (F.col("amount").cast("double") - F.col("_mean")) / F.col("_spread")
-    return (
-        join_lookup(payments, baseline.toDF(by, "_mean", "_spread"), [by], "left")
-        .withColumn("z_score", F.when(F.col("_spread").isNull(), 0.0).otherwise(score))
-        .drop("_mean", "_spread")
-    )
+    has_spread = F.col(by).isNotNull() & (F.col("_spread") > 0)
+    compared = (baseline or measure_baseline(payments, by)).add_to(payments)
+    return compared.withColumn("z_score", F.when(has_spread, score).otherwise(0.0)).drop("_count", "_mean", "_spread")
 
 
 def flag_outliers(scored: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
@@ -122,8 +121,10 @@ def detect_anomalies(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     The duplicate test holds the only shuffle of payments. It comes last, so the text columns that the
     other conditions read are not shuffled unless the caller selects them.
     """
-    judged = with_policy_conditions(payments, policy).transform(with_zscore).transform(flag_outliers)
-    return flag_duplicates(judged).withColumn("spark_risk_flag", strongest_flag())
+    baseline = measure_baseline(payments)
+    row_count = None if baseline.rows is None else sum(group["_count"] for group in baseline.rows)
+    judged = flag_outliers(with_zscore(with_policy_conditions(payments, policy), baseline=baseline))
+    return flag_duplicates(judged, row_count=row_count).withColumn("spark_risk_flag", strongest_flag())
 
 
 def flagged_transactions(detected: DataFrame) -> DataFrame:

@@ -37,16 +37,17 @@ def neighbouring_periods(payments: DataFrame) -> DataFrame:
 
 
 def flag_duplicates(
-    payments: DataFrame, keys: Sequence[str] = SAME_PAYMENT, hours: int = DUPLICATE_HOURS
+    payments: DataFrame, keys: Sequence[str] = SAME_PAYMENT, hours: int = DUPLICATE_HOURS, row_count: int | None = None
 ) -> DataFrame:
     """Add ``is_duplicate``: the row before, among those with equal keys, is at most ``hours`` earlier.
 
     Needs ``with_event_time``. Null keys equal each other, equal times are ordered by id, a copy follows
-    its original, and a row without a time is never a duplicate.
+    its original, and a row without a time is never a duplicate. Giving the ``row_count`` of a small
+    input saves the search for hot groups.
     """
     group = hashed_window(keys).orderBy(*_ORDER)
     close_to_previous = _within(hours, F.lag("event_second").over(group), F.col("event_second"))
-    hot = find_hot_groups(payments, keys)
+    hot = find_hot_groups(payments, keys, row_count=row_count)
     if not hot:
         return payments.withColumn("is_duplicate", close_to_previous)
     ordinary = payments.where(~hot.contains).withColumn("is_duplicate", close_to_previous)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.text import holds
 from spendscope.operators.anomalies import OUTLIER_Z
 from spendscope.operators.payments import once_per_payment
-from spendscope.plans.joins import join_lookup
+from spendscope.plans.joins import PerGroup, join_lookup
 from spendscope.plans.ordered import with_running_sums
 from spendscope.plans.storage import checkpoint
 
@@ -50,7 +50,7 @@ def _ceilings(priced: DataFrame) -> DataFrame:
     # Every ceiling covers the lowest amount, so measuring from there keeps the sum of squares accurate.
     offset = (F.col("amount") - F.col("lowest")).cast("double")
     terms = {"rank": F.lit(1), "n": F.col("count"), "s1": F.col("count") * offset, "s2": F.col("count") * offset**2}
-    sums = with_running_sums(join_lookup(counts, lowest, ["category"]), ["category"], ["amount"], terms)
+    sums = with_running_sums(PerGroup(lowest, "category").add_to(counts), ["category"], ["amount"], terms)
 
     n, s1, s2 = F.col("n"), F.col("s1"), F.col("s2")
     spread = F.sqrt(F.greatest(F.try_divide(s2 - s1 * s1 / n, n - 1), F.lit(0.0)))

@@ -8,7 +8,7 @@ from spendscope.functions.times import seconds
 from spendscope.operators.audit import is_placeholder_po
 from spendscope.operators.duplicates import DUPLICATE_HOURS
 from spendscope.operators.payments import with_event_time
-from spendscope.plans.joins import join_lookup
+from spendscope.plans.joins import PerGroup
 from spendscope.schemas import PAYMENT_METHODS
 
 
@@ -24,8 +24,8 @@ def transaction_quality_report(payments: DataFrame, known_categories: DataFrame)
         "unknown_category": F.col("_known").isNull(),
         "unknown_method": ~holds(F.col("payment_method").isin(*PAYMENT_METHODS)),
     }
-    known = known_categories.select("category", F.lit(True).alias("_known")).distinct()
-    judged = join_lookup(with_event_time(payments), known, ["category"], "left")
+    known = known_categories.select("category", F.lit(True).alias("_known")).dropna().distinct()
+    judged = PerGroup(known, "category").add_to(with_event_time(payments))
 
     # Counting repeats takes a shuffle by id. One bit per check keeps that narrow and the scan single.
     faults = sum(F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(checks.values()))

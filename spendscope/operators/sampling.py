@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.numbers import whole_share
-from spendscope.plans.joins import join_lookup
-from spendscope.plans.parameters import collect_if_short
+from spendscope.plans.joins import PerGroup, join_lookup
 from spendscope.plans.skew import DEFAULT_MIN_HOT_ROWS, hashed_window, shuffle_partitions
 from spendscope.plans.storage import checkpoint
 from spendscope.schemas import EVAL, TRAIN
@@ -27,7 +26,6 @@ _BITS_PER_PASS = 10
 _MAX_SORTED_TICKETS = 20_000
 
 _BUCKETS_PER_PARTITION = 16
-_MAX_INLINE_STRATA = 64
 
 
 def split_rows(rows: DataFrame, key: str, fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -77,21 +75,12 @@ class Strata:
     """The sizes of the groups that a column's values form, counted once."""
 
     def __init__(self, rows: DataFrame, by: str):
-        self.by = by
-        self._sizes = rows.groupBy(by).agg(F.count("*").alias("stratum_size"))
-        self._few = collect_if_short(self._sizes, _MAX_INLINE_STRATA)
-        if self._few is None:
+        self.sizes = PerGroup(rows.groupBy(by).agg(F.count("*").alias("stratum_size")), by)
+        if self.sizes.rows is None:
             # Few even so: n rows allow for less than sqrt(2n) different sizes.
-            self.count_by_size = dict(self._sizes.groupBy("stratum_size").count().collect())
+            self.count_by_size = dict(self.sizes.table.groupBy("stratum_size").count().collect())
         else:
-            self.count_by_size = Counter(size for _, size in self._few)
-
-    def with_size(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``stratum_size``."""
-        if self._few is None:
-            return join_lookup(rows, self._sizes, [self.by], match_nulls=True)
-        sizes = [F.when(F.col(self.by).eqNullSafe(value), size) for value, size in self._few]
-        return rows.withColumn("stratum_size", F.coalesce(*sizes))
+            self.count_by_size = Counter(size for _, size in self.sizes.rows)
 
     def rows(self, most_per_stratum: float = math.inf) -> int:
         """The number of rows, counting no more than a given number from each stratum."""
@@ -111,7 +100,7 @@ def stratified_sample(
         return rows.withColumn("picked", F.lit("all"))
 
     quota = max(1, n // sum(strata.count_by_size.values()))
-    sample = random_sample(strata.with_size(rows), quota, F.col("stratum_size"), draws, "quota", [by])
+    sample = random_sample(strata.sizes.add_to(rows), quota, F.col("stratum_size"), draws, "quota", [by])
     sample, taken = sample.drop("stratum_size").withColumn("picked", F.lit("quota")), strata.rows(quota)
     if taken < n:
         top_up = random_sample(rows.join(sample, key, "left_anti"), n - taken, strata.rows() - taken, draws, "top-up")

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField
 
+from spendscope.functions.evaluation import evaluated_once
+from spendscope.plans.parameters import collect_if_short
 from spendscope.plans.skew import find_hot_groups
 from spendscope.plans.storage import checkpoint
 
 MAX_BROADCAST_BYTES_SETTING = "spark.spendscope.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 
+MAX_INLINE_GROUPS = 48
+
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -48,6 +52,33 @@ class Lookup:
         return join_on(salted, repeated, [*self.keys, _SALT], how, self.match_nulls).drop(_SALT)
 
 
+class PerGroup:
+    """A table with one row per value of a key that usually has only a handful, such as a category.
+
+    A handful is fetched in one job, as ``rows``, and becomes constants in the plan. With more, ``rows``
+    is None and the table is joined as a ``Lookup``.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table = table
+        self.key = key
+        self.rows = collect_if_short(table, MAX_INLINE_GROUPS)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Give each row the other columns of its group, or nulls if it has none. Null is a group like any other."""
+        if not self.rows:
+            return join_lookup(rows, self.table, [self.key], "left", match_nulls=True)
+        groups = sorted(self.rows, key=lambda group: (group[self.key] is not None, group[self.key]))
+        constants = {
+            field.name: F.lit([group[field.name] for group in groups]).cast(ArrayType(field.dataType))
+            for field in self.table.schema
+        }
+        keys, key = constants.pop(self.key), F.col(self.key)
+        index = F.when(key.isNull() & keys[0].isNull(), 0).otherwise(F.array_position(keys, key) - 1).cast("int")
+        values = {name: F.get(column, "_group") for name, column in constants.items()}
+        return rows.withColumn("_group", evaluated_once(index)).withColumns(values).drop("_group")
+
+
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:

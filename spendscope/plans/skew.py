@@ -56,16 +56,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotGroups:
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, row_count: int | None = None
+) -> HotGroups:
     """Find the groups that hold more rows than an average shuffle partition. Runs one counting job.
 
-    A table of counts can stand in for the rows, with its count column as ``weight``.
+    A table of counts can stand in for the rows, with its count column as ``weight``. A known ``row_count``
+    that is too small for any group to be hot saves the job.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     cell = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(partitions * _CELLS_PER_PARTITION)).cast("int")
-    counts = dict(rows.groupBy(cell).agg(F.sum(F.lit(weight))).collect())
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if row_count is not None and row_count <= min_rows:
+        return HotGroups(cell, {})
+    counts = dict(rows.groupBy(cell).agg(F.sum(F.lit(weight))).collect())
     fair_share = sum(counts.values()) / partitions
     hot = {index: count for index, count in sorted(counts.items()) if count > max(fair_share, min_rows)}
     return HotGroups(cell, {index: math.ceil(4 * count / fair_share) for index, count in hot.items()})

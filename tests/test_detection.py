@@ -69,6 +69,19 @@ def test_only_the_upper_tail_holds_outliers(spark):
     assert flagged_as(spark, rows, "STATISTICAL_OUTLIER") == {"high"}
 
 
+def test_z_scores_with_very_many_categories(spark, either_plan):
+    rng = random.Random(8)
+    amounts = {str(category): rng.sample(range(100), 3) for category in range(200)} | {"large": range(500)}
+    rows = [payment(f"{name} {amount}", amount, category=name) for name in amounts for amount in amounts[name]]
+    expected = {
+        f"{name} {amount}": (amount - statistics.mean(values)) / statistics.stdev(values)
+        for name, values in amounts.items()
+        for amount in values
+    }
+    detected = anomalies.detect_anomalies(payments_frame(spark, rows))
+    assert column_by(detected, "transaction_id", "z_score") == pytest.approx(expected)
+
+
 def test_a_category_without_spread_scores_zero(spark):
     rows = [payment(f"fee {index}", "0.10", category="Fees") for index in range(49)]
     rows += [payment("alone", category="Rare"), *[payment(amount, amount, category=None) for amount in ("1", "9")]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendscope.plans import ordered
 from spendscope.plans.components import connected_components
-from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING, Lookup, join_lookup
+from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING, MAX_INLINE_GROUPS, Lookup, PerGroup, join_lookup
 from spendscope.plans.parameters import collect_parameters
 from spendscope.plans.skew import MIN_HOT_ROWS_SETTING, find_hot_groups
 from spendscope.plans.storage import scratch_folder, shared_folder
@@ -82,6 +82,15 @@ def test_lookup_equals_a_plain_join(spark, either_plan, events, how, match_nulls
     assert rows_of(join_lookup(rows, table, ["key"], how, match_nulls)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("named", [{}, {"k1": 1, "k2": None}, {None: 0, "k1": 1}], ids=["none", "plain", "null key"])
+@pytest.mark.parametrize("unused", [0, MAX_INLINE_GROUPS + 1])
+def test_per_group_values_are_the_same_inlined_or_joined(spark, events, named, unused):
+    labels = {**named, **{f"unused {number}": number for number in range(unused)}}
+    table = PerGroup(frame(spark, list(labels.items()), record(key=TEXT, label=LONG)), "key")
+    assert (table.rows is None) == bool(unused)
+    assert rows_of(table.add_to(frame(spark, events, EVENT))) == Counter((*row, labels.get(row[0])) for row in events)
+
+
 def test_lookup_is_measured_in_bytes_not_rows(spark):
     with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
         assert Lookup(spark.range(10), ["id"]).is_small

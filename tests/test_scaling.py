@@ -28,8 +28,8 @@ def steps(plan_text, name):
 
 def test_detection_shuffles_payments_once_and_reads_only_what_it_needs(spark, data_dir, plan):
     text = plan(detection.detect_anomalies(spark, data_dir))
-    assert (steps(text, "Exchange"), steps(text, "Scan parquet"), steps(text, "BroadcastHashJoin")) == (1, 1, 1)
-    assert "description" not in text
+    assert (steps(text, "Exchange"), steps(text, "Scan parquet")) == (1, 1)
+    assert "Join" not in text and "description" not in text
 
 
 def test_columns_are_still_pruned_when_groups_are_split(spark, awkward_dir, plan):
