@@ -28,12 +28,13 @@ _CSV_READING = {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "enfor
 
 def read_transactions(spark: SparkSession, parquet_path: str | None, csv_path: str | None = None) -> DataFrame:
     """Read payments from Parquet if that exists, else from CSV."""
+    if not parquet_path and not csv_path:
+        raise ValueError("Give a Parquet path or a CSV path for the payments")
     if parquet_path and files.exists(spark, parquet_path):
         return read_transactions_parquet(spark, parquet_path)
     if csv_path and files.exists(spark, csv_path):
         return read_transactions_csv(spark, csv_path)
-    tried = " or ".join(filter(None, [parquet_path, csv_path])) or "all: give a Parquet or a CSV path"
-    raise FileNotFoundError(f"No payments found at {tried}")
+    raise FileNotFoundError(f"No payments found at {' or '.join(filter(None, [parquet_path, csv_path]))}")
 
 
 def read_transactions_parquet(spark: SparkSession, path: str) -> DataFrame:
