@@ -44,12 +44,7 @@ class Lookup:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key types must be the same."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.match_nulls)
-        hot = find_hot_groups(rows, self.keys)
-        if not hot:
-            return join_on(rows, self.table, self.keys, how, self.match_nulls)
-        salted = rows.withColumn(_SALT, hot.salt)
-        repeated = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-        return join_on(salted, repeated, [*self.keys, _SALT], how, self.match_nulls).drop(_SALT)
+        return salted_join(rows, self.table, self.keys, how, self.match_nulls)
 
 
 class PerGroup:
@@ -86,6 +81,18 @@ def join_lookup(
     return Lookup(table, keys, match_nulls).join_to(rows, how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """A shuffled join to a table with few rows per key. The hot keys of ``rows`` are counted first, and split."""
+    hot = find_hot_groups(rows, keys)
+    if not hot:
+        return join_on(rows, table, keys, how, match_nulls)
+    salted = rows.withColumn(_SALT, hot.salt)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return join_on(salted, repeated, [*keys, _SALT], how, match_nulls).drop(_SALT)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:

@@ -5,10 +5,14 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.session import default_settings
 from spendscope.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
@@ -42,5 +46,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into Parquet. Suits large results whose readers each need a few columns."""
     path = files.join(scratch_folder(rows.sparkSession, "stage"), "rows")
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -87,6 +87,13 @@ def read_text(spark: SparkSession, path: str) -> str:
     return content.decode("utf-8-sig")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder if it is missing, and return its full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a fresh random name under ``parent``. It is removed when the application ends."""
     path = join(parent, f"{prefix}-{uuid.uuid4().hex}")

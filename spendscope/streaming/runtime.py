@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendscope.plans.storage import is_one_machine, scratch_folder
 from spendscope.schemas import TABLES
+from spendscope.session import default_settings
 from spendscope.sources import files
 from spendscope.sources.tables import read_table
 
@@ -58,14 +59,8 @@ def start(writer: DataStreamWriter, spark: SparkSession, output_dir: str, interv
         # Each partition has its own state stores, and Spark's default of 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts, so the caller's session is left as it was.
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with default_settings(spark, defaults):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_batches(
