@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendscope.plans.storage import materialize
 from spendscope.schemas import EVAL, EXAMPLE, TEXT, TRAIN, extended
 from spendscope.sources import files
+from spendscope.sources.layouts import read_json
 from spendscope.sources.tables import read_table
 
 # Other keys that a column is found under: in common instruction data sets, and in this library's own splits.
@@ -32,10 +33,10 @@ def open_examples(spark: SparkSession, path: str, file_format: str = "parquet")
 def read_examples(spark: SparkSession, *paths: str) -> DataFrame:
     """Read files or folders of examples into one table.
 
-    Each path holds either JSON Lines or files with one array of objects; its first character tells
-    which. A record that cannot be read fails the job rather than turning into a row of nulls.
+    Each file holds either JSON Lines or one array of objects, and a folder may mix the two.
+    A record that cannot be read fails the job rather than turning into a row of nulls.
     """
-    return reduce(DataFrame.unionByName, [_read_one_layout(spark, path) for path in paths])
+    return reduce(DataFrame.unionByName, [_read_path(spark, path) for path in paths])
 
 
 def write_examples(examples: DataFrame, path: str) -> DataFrame:
@@ -55,10 +56,8 @@ def write_example_splits(examples: DataFrame, folder: str) -> DataFrame:
     return train.unionByName(held_out)
 
 
-def _read_one_layout(spark: SparkSession, path: str) -> DataFrame:
+def _read_path(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "examples")
-    holds_arrays = files.first_bytes(spark.read.text(path)).decode("utf-8-sig", "ignore").lstrip().startswith("[")
-    schema = extended(EXAMPLE, **dict.fromkeys(_KEY_ALIASES.values(), TEXT))
-    examples = spark.read.schema(schema).json(path, multiLine=holds_arrays, mode="FAILFAST")
+    examples = read_json(spark, path, extended(EXAMPLE, **dict.fromkeys(_KEY_ALIASES.values(), TEXT)))
     texts = {name: F.coalesce(name, alias) for name, alias in _KEY_ALIASES.items()}
     return examples.withColumns(texts).select(EXAMPLE.names)

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -12,7 +11,6 @@ SUCCESS_MARKER = "_SUCCESS"
 
 # All that a finished or a stopped write leaves in its folder.
 _OUTPUT_ENTRIES = "{part-*,zone=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
-_MAX_DOCUMENT_BYTES = 16 * 2**20
 
 
 def join(folder: str, *names: str) -> str:
@@ -56,35 +54,11 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """A file's length in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
-def scanned(scan: DataFrame) -> list[str]:
-    """The paths of the files that a scan reads."""
-    return sorted(map(unquote, scan.inputFiles()))
-
-
-def first_bytes(scan: DataFrame, count: int = 4096) -> bytes:
-    """The start of the first non-empty file of a scan, decompressed, for telling how it is laid out."""
-    heads = (_read_head(scan.sparkSession, path, count) for path in scanned(scan))
-    return next(filter(None, heads), b"")
-
-
-def line_separator(csv: DataFrame) -> str | None:
-    """LF if a CSV scan's files use it, else None. Left to detect it, the parser rewrites CR inside fields."""
-    first_line = first_bytes(csv).partition(b"\n")[0]
-    return None if b"\r" in first_line else "\n"
-
-
 def read_text(spark: SparkSession, path: str) -> str:
-    """A small UTF-8 document, such as a policy."""
-    content = _read_head(spark, path, _MAX_DOCUMENT_BYTES + 1)
-    if len(content) > _MAX_DOCUMENT_BYTES:
-        raise ValueError(f"{path} is larger than {_MAX_DOCUMENT_BYTES} bytes")
-    return content.decode("utf-8-sig")
+    """A UTF-8 document of settings, such as a policy."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -108,14 +82,6 @@ def _glob(spark: SparkSession, pattern: str) -> Sequence:
     return file_system.globStatus(location) or ()
 
 
-def _read_head(spark: SparkSession, path: str, count: int) -> bytes:
-    file_system, location = _locate(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    raw = file_system.open(location)
-    with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        return bytes(stream.readNBytes(count))
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendscope.plans.storage import materialize
 from spendscope.schemas import LEDGER_LINE, TEXT, record
 from spendscope.sources import files
+from spendscope.sources.layouts import read_csv
 from spendscope.sources.tables import read_table
 
 LATIN_1 = "ISO-8859-1"
@@ -28,15 +29,14 @@ def read_ledger(spark: SparkSession, path: str, encoding: str = LATIN_1) -> Data
     """
     files.require(spark, path, "ledger")
     options = {"header": True, "encoding": encoding, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-    peek = spark.read.options(**options).csv(path)
-    header = peek.columns
+    header = spark.read.options(**options).csv(path).columns
     names = [name.strip().lower() for name in header]
     missing = [name for name in REQUIRED_COLUMNS if name not in names]
     if missing:
         raise ValueError(f"The ledger at {path} lacks the columns {', '.join(missing)}; its header is {header}")
 
-    reader = spark.read.schema(record(**dict.fromkeys(header, TEXT))).options(**options, multiLine=True)
-    lines = reader.csv(path, lineSep=files.line_separator(peek), enforceSchema=False, mode="FAILFAST").toDF(*names)
+    strictly = {**options, "enforceSchema": False, "mode": "FAILFAST"}
+    lines = read_csv(spark, path, record(**dict.fromkeys(header, TEXT)), strictly).toDF(*names)
     stand_ins = {"ledger_id": F.monotonically_increasing_id(), "office": F.lit(None)}
     lines = lines.withColumns({name: value for name, value in stand_ins.items() if name not in names})
     lines = lines.select(*[F.col(field.name).cast(field.dataType) for field in LEDGER_LINE])

@@ -36,7 +36,6 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
     Spark sizes tasks by bytes, so it gives a few megabytes to one core however slow each row is.
     """
-    spark, paths = scan.sparkSession, files.scanned(scan)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _MIN_TASK_BYTES
-    return scan.repartition(cores, key) if is_small else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    file_bytes = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    return scan.repartition(cores, key) if file_bytes < cores * _MIN_TASK_BYTES else scan

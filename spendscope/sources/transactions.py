@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField
 
 from spendscope.schemas import FLAGGED_PAYMENT, TEXT, TRANSACTION, record
 from spendscope.sources import files
+from spendscope.sources.layouts import read_csv
 
 # The columns that detection cannot do without. Any other may be absent and then reads as null.
 REQUIRED_COLUMNS = ("transaction_id", "txn_time", "vendor_name", "category", "amount", "po_number", "payment_method")
@@ -23,7 +24,7 @@ _CSV_WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # The reader also takes text that equals nullValue for null, so that must be text which never occurs.
-_CSV_READING = {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
+_CSV_READING = {**_CSV, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def read_transactions(spark: SparkSession, parquet_path: str | None, csv_path: str | None = None) -> DataFrame:
@@ -47,9 +48,8 @@ def read_transactions_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan CSV payments into the declared schema, matching columns by the names in the header."""
-    header = spark.read.options(**_CSV).csv(path)
-    reader = spark.read.schema(record(**dict.fromkeys(header.columns, TEXT))).options(**_CSV_READING)
-    return _as_transactions(reader.csv(path, lineSep=files.line_separator(header)), path)
+    header = spark.read.options(**_CSV).csv(path).columns
+    return _as_transactions(read_csv(spark, path, record(**dict.fromkeys(header, TEXT)), _CSV_READING), path)
 
 
 def write_transactions(payments: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -68,7 +68,7 @@ def write_flagged(flagged: DataFrame, path: str) -> None:
 def read_flagged(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_flagged`` wrote."""
     files.require(spark, path, "export of flagged payments")
-    return spark.read.schema(FLAGGED_PAYMENT).options(**_CSV_READING).csv(path, lineSep="\n")
+    return spark.read.schema(FLAGGED_PAYMENT).options(**_CSV_READING).csv(path, multiLine=True, lineSep="\n")
 
 
 def _as_transactions(stored: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from spendscope.sources.examples import open_examples, read_examples
 from spendscope.sources.keyed_table import KeyedTable
 from spendscope.sources.ledger import read_ledger
 from spendscope.sources.transactions import read_transactions, write_transactions
-from tests.support import assert_same_rows, column_by, frame, payment, payments_frame, records
+from tests.support import assert_same_rows, column_by, frame, payment, payments_frame, records, settings
 
 HEADER = "transaction_id,timestamp,vendor_name,category,amount,po_number,payment_method,receipt_attached"
 
@@ -93,6 +93,44 @@ def test_examples_with_short_keys_and_no_ids_are_numbered(spark, tmp_path):
     assert first.example_id != second.example_id
 
 
+@pytest.mark.parametrize("array_files", [1, 3])
+def test_arrays_and_json_lines_are_read_from_one_folder(spark, tmp_path, array_files):
+    for number in range(array_files):
+        examples = [{"example_id": 1000 + 10 * number + place} for place in range(10)]
+        (tmp_path / f"a {number}.json").write_text("\n" * 5000 + json.dumps(examples, indent=2))
+    for number in range(2):
+        lines = [json.dumps({"example_id": 50 * number + place, "input": "["}) for place in range(50)]
+        (tmp_path / f"b{number}.json").write_text("\n".join(lines))
+    found = sorted(row.example_id for row in read_examples(spark, str(tmp_path)).collect())
+    assert found == [*range(100), *range(1000, 1000 + 10 * array_files)]
+
+
+def test_each_csv_file_may_have_its_own_line_ends(spark, tmp_path):
+    layouts = [("\n", "plain"), ("\r\n", "plain too"), ("\n", "a\rb\nc"), ("\r\n", "two\nlines"), ("\r", "old")]
+    for folder in ("ledger", "payments"):
+        (tmp_path / folder).mkdir()
+    for number, (end, text) in enumerate(layouts):
+        ledger = ["PAYEE,PURPOSE,AMOUNT,CATEGORY", f'É,"{text}",1,TRAVEL', ""]
+        (tmp_path / "ledger" / f"{number}.csv").write_bytes(end.join(ledger).encode("latin-1"))
+        payments = [HEADER, f'T,,"{text}",Travel,1,,Cash,False', ""]
+        (tmp_path / "payments" / f"{number}.csv").write_bytes(end.join(payments).encode())
+    lines = read_ledger(spark, str(tmp_path / "ledger")).select("payee", "purpose", "category")
+    assert sorted(lines.collect()) == sorted(("É", text, "TRAVEL") for _, text in layouts)
+    paid = read_transactions(spark, None, str(tmp_path / "payments")).select("vendor_name", "receipt_attached")
+    assert sorted(paid.collect()) == sorted((text, False) for _, text in layouts)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f'{number},É,"a 5"" disk, boxed",1,TRAVEL\r\n' for number in range(5000)]
+    content = "".join(["LEDGER_ID,PAYEE,PURPOSE,AMOUNT,CATEGORY\r\n", *lines])
+    (tmp_path / "ledger.csv").write_bytes(content.encode("latin-1"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = read_ledger(spark, str(tmp_path / "ledger.csv")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.ledger_id for row in rows) == list(range(5000))
+    assert {(row.payee, row.purpose) for row in rows} == {("É", 'a 5" disk, boxed')}
+    assert len({row.task for row in rows}) > 4
+
+
 def test_missing_and_broken_example_files_fail(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No examples"):
         read_examples(spark, str(tmp_path / "absent.json"))
