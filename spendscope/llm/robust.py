@@ -28,7 +28,7 @@ START_SAMPLE = 1000
 _STARTS = 20
 _MAX_STEPS = 30
 # A step that lowers the log-determinant by less than this is the last.
-_TOLERANCE = 0.01
+_TOLERANCE = 0.001
 
 # ``whitening`` is the inverse Cholesky factor of the covariance, by rows.
 ESTIMATE = record(group=TEXT, center=ArrayType(DOUBLE), whitening=ArrayType(DOUBLE), log_det=DOUBLE, settled=FLAG)
@@ -59,7 +59,9 @@ def fit_robust_estimates(points: DataFrame, least_spreads: list[float], support:
 
     def start(sample: pa.Table) -> pa.Table:
         estimate = fast_mcd(_matrix(sample.sort_by("draw")["point"]), ridge, support)
-        return _estimate_row(sample, estimate, settled=len(sample) < START_SAMPLE)
+        is_whole_group = len(sample) < START_SAMPLE
+        # A sample's determinant says nothing about the group's, so any first step on all points improves on it.
+        return _estimate_row(sample, estimate if is_whole_group else estimate | {"log_det": np.inf}, is_whole_group)
 
     def step(classes: pa.Table) -> pa.Table:
         estimate = _concentrate_classes(classes.sort_by("distance_class"), ridge, support)
