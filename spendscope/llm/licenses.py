@@ -142,7 +142,7 @@ def _best_matches(matches: DataFrame, min_overlap: float) -> DataFrame:
         overlap = F.size(F.array_intersect(better.shared, match.shared)) / F.size(match.shared)
         return ranks_higher & (overlap >= min_overlap)
 
-    evidence = F.struct("license", "containment", "n_shingles", "first_word", "shared")
+    evidence = F.struct("license", "first_word", "containment", "n_shingles", "shared")
     gathered = matches.groupBy("doc_id").agg(F.array_sort(F.collect_list(evidence)).alias("all"))
     best = F.filter("all", lambda match: ~F.exists("all", lambda other: explains(other, match)))
     return gathered.select("doc_id", F.transform(best, lambda match: match.dropFields("shared")).alias("matches"))
