@@ -12,7 +12,7 @@ from spendscope.functions.strict_json import json_string, json_values, or_defaul
 from spendscope.functions.text import holds
 from spendscope.functions.times import parse_time
 from spendscope.plans.skew import first_deliveries
-from spendscope.schemas import DIRECT_INVOICE, FLAG, MONEY, OK, TEXT, UNCATEGORIZED
+from spendscope.schemas import DIRECT_INVOICE, DOUBLE, FLAG, MONEY, OK, TEXT, UNCATEGORIZED, record
 
 MALFORMED = "malformed"
 INVALID = "invalid"
@@ -72,7 +72,7 @@ def parse_invoices(messages: DataFrame) -> DataFrame:
     converted.update(
         invoice_number=json_string(raw["invoice_number"]),
         vendor_name=json_string(raw["vendor_name"]),
-        amount=F.when(F.to_json(raw["amount"]).rlike(_AMOUNT_JSON), converted["amount"]),
+        amount=_amount(raw["amount"], F.col("payload")),
         receipt_attached=holds(converted["receipt_attached"]),
     )
     typed = parsed.withColumns(
@@ -92,8 +92,12 @@ def parse_invoices(messages: DataFrame) -> DataFrame:
 
 
 def distinct_invoices(messages: DataFrame) -> DataFrame:
-    """``parse_invoices`` once per ``message_id``. A stream remembers ids without a time limit."""
-    return parse_invoices(first_deliveries(messages, "message_id") if messages.isStreaming else messages.distinct())
+    """``parse_invoices`` once per ``message_id``. A stream remembers ids without a time limit.
+
+    Parsing comes first, so that the typed columns are shuffled and not the payloads.
+    """
+    parsed = parse_invoices(messages)
+    return first_deliveries(parsed, "message_id") if messages.isStreaming else parsed.distinct()
 
 
 def has_invoice_number() -> Column:
@@ -101,5 +105,17 @@ def has_invoice_number() -> Column:
     return ~F.col("invoice_number").isin("", FIELDS["invoice_number"][1])
 
 
+def _amount(value: Column, payload: Column) -> Column:
+    """A JSON amount, rounded as written.
+
+    The parser holds a number with an exponent or over 38 digits as a double, so such a one is read again from its own
+    text. The double only rules out absurd exponents, which would take a long time to write out.
+    """
+    size, as_written = F.abs(value.cast(DOUBLE)), F.from_json(payload, record(amount=MONEY))["amount"]
+    reread = F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e17, as_written)
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(is_double, reread).when(F.to_json(value).rlike(_AMOUNT_JSON), value.try_cast(MONEY))
+
+
 def _hour(timestamp: Column) -> Column:
     return F.coalesce(F.hour(parse_time(timestamp, zeros_optional=True)), F.lit(NO_HOUR))
