@@ -83,7 +83,7 @@ def flag_uncategorized(payments: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     return payments.withColumn("uncategorized", holds(large & (F.col("category") == UNCATEGORIZED)))
 
 
-def is_off_hours_claim(hour: Column, policy: Policy) -> Column:
+def is_off_hours_claim(hour: Column, policy: Policy | Column) -> Column:
     """Whether a row is a large expense claim made in the policy's night hours."""
     night = policy.off_hours
     large_claim = (F.col("amount") > night.max_expense_amount) & (F.col("payment_method") == REIMBURSEMENT)

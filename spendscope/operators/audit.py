@@ -81,8 +81,7 @@ def is_unfiled() -> Column:
 
 def rule_missing_po(policy: Policy) -> Rule:
     """A large invoice needs a real purchase order."""
-    limit = policy.mandatory_po_threshold
-    return _rule("MISSING_PO", (F.col("amount") > limit) & lacks_po(), limit=f"{limit:,.2f}")
+    return _rule("MISSING_PO", _needs_po(policy), limit=f"{policy.mandatory_po_threshold:,.2f}")
 
 
 def rule_restricted_vendor(is_restricted: Column) -> Rule:
@@ -92,15 +91,12 @@ def rule_restricted_vendor(is_restricted: Column) -> Rule:
 
 def rule_missing_receipt(policy: Policy) -> Rule:
     """All but small expenses need a receipt."""
-    limit = policy.max_receiptless_amount
-    missing = ~holds(F.col("receipt_attached"))
-    return _rule("MISSING_RECEIPT", (F.col("amount") > limit) & missing, limit=f"{limit:,.2f}")
+    return _rule("MISSING_RECEIPT", _needs_receipt(policy), limit=f"{policy.max_receiptless_amount:,.2f}")
 
 
 def rule_uncategorized(policy: Policy) -> Rule:
     """A large invoice must be filed under a category."""
-    limit = policy.high_risk_uncategorized_threshold
-    return _rule("UNCATEGORIZED", (F.col("amount") > limit) & is_unfiled(), limit=f"{limit:,.0f}")
+    return _rule("UNCATEGORIZED", _needs_category(policy), limit=f"{policy.high_risk_uncategorized_threshold:,.0f}")
 
 
 def rule_off_hours(policy: Policy) -> Rule:
@@ -126,9 +122,16 @@ def policy_rules(policy: Policy, is_restricted: Column) -> list[Rule]:
     ]
 
 
-def total_points(rules: list[Rule]) -> Column:
-    """The points of all broken rules, not capped."""
-    return sum(F.when(rule.broken, rule.points).otherwise(0) for rule in rules)
+def total_points(limits: Policy | Column, is_restricted: Column) -> Column:
+    """The points of all broken rules, not capped. ``limits`` is a policy, or a struct column with a policy's fields."""
+    broken = {
+        "MISSING_PO": _needs_po(limits),
+        "RESTRICTED_VENDOR": is_restricted,
+        "MISSING_RECEIPT": _needs_receipt(limits),
+        "UNCATEGORIZED": _needs_category(limits),
+        "OFF_HOURS": is_off_hours_claim(F.col("invoice_hour"), limits),
+    }
+    return sum(F.when(broken[name], points).otherwise(0) for name, (points, _) in RULE_TERMS.items())
 
 
 def risk_level(points: Column) -> Column:
@@ -148,7 +151,7 @@ def evaluate_policy(
         return F.when(rule.broken, F.array(finding)).otherwise(F.array())
 
     return with_restricted_flag(invoices, names, "stated_vendor").withColumns(
-        {"findings": F.concat(*map(finding_if_broken, rules)), "points": total_points(rules)}
+        {"findings": F.concat(*map(finding_if_broken, rules)), "points": total_points(policy, F.col("restricted"))}
     )
 
 
@@ -220,6 +223,18 @@ def audit_transactions(
     )
 
 
+def _needs_po(limits: Policy | Column) -> Column:
+    return (F.col("amount") > limits.mandatory_po_threshold) & lacks_po()
+
+
+def _needs_receipt(limits: Policy | Column) -> Column:
+    return (F.col("amount") > limits.max_receiptless_amount) & ~holds(F.col("receipt_attached"))
+
+
+def _needs_category(limits: Policy | Column) -> Column:
+    return (F.col("amount") > limits.high_risk_uncategorized_threshold) & is_unfiled()
+
+
 def _rule(name: str, broken: Column, **wording: Column | str) -> Rule:
     points, message = RULE_TERMS[name]
     return Rule(name, points, holds(broken), fill(message, **wording).alias("message"))

@@ -1,26 +1,41 @@
 """Reports that bring the invoice audit together with the payments and the detector."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
+from decimal import Decimal
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DecimalType
 
+from spendscope.functions.evaluation import let
 from spendscope.functions.numbers import sum_or_zero
-from spendscope.functions.text import text_array
 from spendscope.operators import audit
 from spendscope.operators.anomalies import detect_anomalies, with_policy_conditions
 from spendscope.operators.duplicates import SAME_INVOICE
 from spendscope.operators.invoices import has_invoice_number, normalize_invoices
 from spendscope.operators.payments import once_per_payment
 from spendscope.operators.reports import flagged_totals
-from spendscope.operators.restricted import names_restricted_vendor, with_restricted_flag
+from spendscope.operators.restricted import with_restricted_flag
 from spendscope.plans.ordered import last_per_key
-from spendscope.plans.parameters import collect_parameters
 from spendscope.policy import DEFAULT_POLICY, Policy
-from spendscope.schemas import REIMBURSEMENT, UNCATEGORIZED
+from spendscope.schemas import INT, REIMBURSEMENT, TEXT, UNCATEGORIZED, record
 
-# Each proposed policy becomes part of the plan.
-MAX_PROPOSALS = 1000
+# The proposed policies that share one pass over the payments.
+PROPOSALS_PER_PASS = 1000
+
+_LIMIT = DecimalType(28, 8)
+_PROPOSAL = record(
+    policy_name=TEXT,
+    max_receiptless_amount=_LIMIT,
+    mandatory_po_threshold=_LIMIT,
+    high_risk_uncategorized_threshold=_LIMIT,
+    restricted_vendors=ArrayType(TEXT),
+    off_hours=record(start_hour=INT, end_hour=INT, max_expense_amount=_LIMIT),
+)
 
 
 def vendor_risk_scorecard(
@@ -114,46 +129,66 @@ def policy_what_if(
     settings = variants.withColumnsRenamed(
         {"restricted_names": "restricted_vendors", "off_hours": "off_hours_restriction_window"}
     )
-    proposals = [row.asDict(recursive=True) for row in collect_parameters(settings, "proposed policies", MAX_PROPOSALS)]
-    policies = [policy.overridden(proposal) for proposal in proposals]
-    on_list = [
-        F.col("restricted")
-        if proposal["restricted_vendors"] is None
-        else names_restricted_vendor(F.col("stated_vendor"), proposed.restricted_vendors)
-        for proposal, proposed in zip(proposals, policies)
-    ]
+    proposals = (row.asDict(recursive=True) for row in settings.toLocalIterator())
     names = policy.restricted_vendors if restricted is None else restricted
     invoices = with_restricted_flag(normalize_invoices(payments, "txn_time"), names, "stated_vendor")
-    invoices = invoices.withColumn("on_list", F.array(*on_list).cast("array<boolean>"))
-    kinds = _kinds_of_invoice(invoices, [policy, *policies])
+    replays = [_replay(invoices, policy, block) for block in batched(proposals, PROPOSALS_PER_PASS)]
+    return reduce(DataFrame.union, replays or [_replay(invoices, policy, [])])
 
-    def points(under: Policy, is_restricted: Column) -> Column:
-        return audit.total_points(audit.policy_rules(under, is_restricted))
 
-    replayed = F.array(*[points(proposed, F.get("on_list", index)) for index, proposed in enumerate(policies)])
-    outcomes = kinds.select("*", F.posexplode(replayed.cast("array<int>")).alias("index", "points"))
-    name = F.get(text_array([proposal["policy_name"] for proposal in proposals]), "index")
-    level, current_level = audit.risk_level(F.col("points")), audit.risk_level(points(policy, F.col("restricted")))
-    return outcomes.groupBy(name.alias("policy_name"), level.alias("risk_level")).agg(
+def _replay(invoices: DataFrame, current: Policy, proposals: Sequence[dict]) -> DataFrame:
+    """``policy_what_if`` for proposals that are at hand. They enter the plan as data, so its depth does not grow."""
+    policies = [current.overridden(proposal) for proposal in proposals]
+    own_lists = [
+        None if proposal["restricted_vendors"] is None else [name.lower() for name in proposed.restricted_vendors]
+        for proposal, proposed in zip(proposals, policies)
+    ]
+    entries = [
+        {**asdict(proposed), "policy_name": proposal["policy_name"], "restricted_vendors": own_list}
+        for proposal, proposed, own_list in zip(proposals, policies, own_lists)
+    ]
+    limits = sorted({limit for policy in (current, *policies) for limit in policy.amount_limits})
+    kinds = _kinds_of_invoice(invoices, limits, sorted({name for names in own_lists for name in names or ()}))
+
+    proposal = F.col("proposal")
+    on_list = F.coalesce(F.arrays_overlap("named", proposal.restricted_vendors), "restricted")
+    level = audit.risk_level(audit.total_points(proposal, on_list))
+    current_level = audit.risk_level(audit.total_points(current, F.col("restricted")))
+    outcomes = kinds.withColumn("proposal", F.explode(_constant(entries, ArrayType(_PROPOSAL))))
+    return outcomes.groupBy(proposal.policy_name.alias("policy_name"), level.alias("risk_level")).agg(
         F.sum("tx_count").alias("tx_count"),
         sum_or_zero("spend").alias("total_spend"),
         F.sum(F.when(level != current_level, F.col("tx_count")).otherwise(0)).alias("changed_count"),
     )
 
 
-def _kinds_of_invoice(invoices: DataFrame, policies: Sequence[Policy]) -> DataFrame:
-    """One stand-in invoice for all distinct payments that the rules treat alike, with their number and ``spend``."""
-    limits = {limit for policy in policies for limit in policy.amount_limits}
+def _kinds_of_invoice(invoices: DataFrame, limits: Sequence[Decimal], names: Sequence[str]) -> DataFrame:
+    """One stand-in invoice for all distinct payments that the rules treat alike, with their number and ``spend``.
+
+    ``limits`` are all amounts that the rules compare with, ascending. ``named`` lists the names that a vendor contains.
+    """
+    ladder, listed = _constant(limits, ArrayType(_LIMIT)), _constant(names, ArrayType(TEXT))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.col("amount") > F.get(ladder, passed + step - 1), passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(len(limits).bit_length()))])
     traits = {
-        "limits_passed": sum((F.col("amount") > limit).cast("int") for limit in limits),
+        "limits_passed": F.aggregate(steps, F.lit(0), bisect),
+        "named": let(F.lower("stated_vendor"), lambda vendor: F.filter(listed, lambda name: vendor.contains(name))),
         "po_number": F.when(~audit.lacks_po(), "PO"),
         "category": F.when(audit.is_unfiled(), UNCATEGORIZED),
         "invoice_hour": F.when(F.col("payment_method") == REIMBURSEMENT, F.col("invoice_hour")),
     }
-    kind = [*traits, "receipt_attached", "restricted", "on_list"]
+    kind = [*traits, "receipt_attached", "restricted"]
     return (
         once_per_payment(invoices.withColumns(traits), *kind, "amount")
         .groupBy(*kind)
         .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("spend"), F.max("amount").alias("amount"))
         .withColumn("payment_method", F.when(F.col("invoice_hour").isNotNull(), REIMBURSEMENT))
     )
+
+
+def _constant(values: Sequence, data_type: ArrayType) -> Column:
+    """A list of any length as one literal."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), data_type)

@@ -1,7 +1,10 @@
 """Matching vendor names against the restricted list, exactly and nearly."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,10 @@ from spendscope.functions.numbers import sum_or_zero
 from spendscope.functions.text import contains_any, holds, is_blank
 from spendscope.operators.payments import once_per_payment
 from spendscope.plans.joins import Lookup, join_lookup
-from spendscope.plans.parameters import collect_if_short, collect_parameters
-from spendscope.plans.storage import checkpoint
+from spendscope.plans.parameters import collect_if_short
+from spendscope.plans.storage import checkpoint, scratch_folder
+from spendscope.schemas import FLAG
+from spendscope.sources import files
 
 # Testing every row against every name is the fastest way only while the list is short.
 MAX_INLINE_NAMES = 200
@@ -24,15 +29,13 @@ def with_restricted_flag(
     """Add ``restricted``: the column ``vendor`` contains a non-blank listed name, ignoring case.
 
     The list is a sequence of names or a table with the column ``restricted_name``. A short table
-    becomes constants in the plan, and a long one is joined. A stream takes the list as it is at the start.
+    becomes constants in the plan, and a long one is joined. A stream takes a list of any length as it is at the start.
     """
     if isinstance(restricted, DataFrame):
         names = _listed_names(restricted)
-        listed = (
-            collect_parameters(names, "restricted names for a stream")
-            if rows.isStreaming
-            else collect_if_short(names, MAX_INLINE_NAMES)
-        )
+        listed = collect_if_short(names, MAX_INLINE_NAMES)
+        if listed is None and rows.isStreaming:
+            return rows.withColumn("restricted", _contains_stored_name(F.lower(vendor), names))
         if listed is None:
             matches = _vendors_containing(rows, vendor, names.distinct()).withColumn("restricted", F.lit(True))
             return join_lookup(rows, matches, [vendor], "left").withColumn("restricted", holds(F.col("restricted")))
@@ -95,6 +98,26 @@ def _listed_names(restricted: DataFrame) -> DataFrame:
     return restricted.where(~is_blank(name)).select(F.lower(name).alias("restricted_name"))
 
 
+def _contains_stored_name(lowered: Column, names: DataFrame) -> Column:
+    """The test for a stream, which cannot group its matches without keeping state.
+
+    The list is stored in the shared folder, and tasks read it from there a chunk at a time.
+    """
+    folder = files.make_folder(names.sparkSession, scratch_folder(names.sparkSession, "restricted"))
+    names.distinct().write.mode("append").parquet(folder)
+
+    # A closure is shipped whole, so executors need not have this package installed.
+    def contains_name(vendors: pa.Array) -> pa.Array:
+        clear = set(vendors.unique().drop_null().to_pylist())
+        for chunk in ds.dataset(quote(folder, safe="/:@")).to_batches():
+            listed = set(chunk["restricted_name"].to_pylist())
+            for size in set(map(len, listed)):
+                clear = {name for name in clear if listed.isdisjoint(name[at : at + size] for at in range(len(name)))}
+        return pa.array([vendor is not None and vendor not in clear for vendor in vendors.to_pylist()])
+
+    return F.arrow_udf(contains_name, FLAG)(lowered)
+
+
 def _vendors_containing(rows: DataFrame, vendor: str, names: DataFrame) -> DataFrame:
     """The distinct vendors that contain a name, found by joining on each name's first characters."""
     anchored = names.withColumn("anchor", F.substring("restricted_name", 1, _ANCHOR_LENGTH))
