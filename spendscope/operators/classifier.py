@@ -1,12 +1,16 @@
 """A learned text classifier: multinomial naive Bayes on hashed words.
 
 The model is a table of counts. Training is therefore a single aggregation for all targets together,
-and saving is a Parquet write. Prediction needs no shuffle: hashing bounds the size of the weights,
-however large the vocabulary grows, so every task can hold them.
+and saving is a Parquet write. Prediction needs no shuffle: the weights are sparse, one for each word
+that a label was seen with, and are broadcast. A model too large for that is applied in several passes,
+each with a block of its labels, which gives the same answers.
 """
 
+import math
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -15,16 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.plans.storage import checkpoint
+from spendscope.plans.joins import max_broadcast_bytes
+from spendscope.plans.storage import checkpoint, materialize
 from spendscope.schemas import DOUBLE, INT, LONG, TEXT, record
 from spendscope.sources import files
 from spendscope.sources.tables import write_table
 
-FEATURE_BITS = 18
+FEATURES = 2**18
 SMOOTHING = 0.3
-# There is a weight per label and feature. With many labels, features are merged to stay within this many.
-MAX_WEIGHTS = 2**23
-MIN_FEATURE_BITS = 8
+
+_BYTES_PER_WEIGHT = 16
+_MIN_BLOCK_BYTES = 2**16
+# The scores and weights that a task works on at a time.
+_CELLS_PER_CHUNK = 2**21
+
+# A target's best label so far, that label's log score, and the logarithm of the sum of all scores.
+_VERDICT = record(label=TEXT, score=DOUBLE, total=DOUBLE)
 
 # How many examples with a label have a feature. The null feature counts all examples with the label.
 _COUNTS = record(target=TEXT, label=TEXT, feature=INT, count=LONG)
@@ -60,45 +70,36 @@ class TextClassifier:
             raise FileNotFoundError(f"No saved classifier found at {path}")
         return cls(spark.read.schema(_COUNTS).parquet(path))
 
-    def predict(self, rows: DataFrame, terms: Column, targets: Sequence[str]) -> DataFrame:
-        """Add ``predicted_<target>`` and ``<target>_confidence``: null and 0 if training saw no label."""
-        feature_count, by_label = self._fetch()
-        heads = [_head(by_label.filter(pc.field("target") == target), feature_count) for target in targets]
-        shared_heads = rows.sparkSession.sparkContext.broadcast(heads)
-        names = [name for target in targets for name in (f"predicted_{target}", f"{target}_confidence")]
-
-        # A closure is shipped whole, so executors need not have this package installed.
-        def classify(features: pa.Array) -> pa.Array:
-            flat, size = pc.list_flatten(features).to_numpy(), len(features)
-            row_of_feature, answers = pc.list_parent_indices(features).to_numpy(), []
-            for labels, priors, column_of_feature, weights in shared_heads.value:
-                columns = column_of_feature[flat]
-                scores = np.array([np.bincount(row_of_feature, weight[columns], size) for weight in weights]) + priors
-                confidence = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-                answers += [labels.take(scores.argmax(axis=0)), pa.array(confidence * (labels.null_count == 0))]
-            return pa.StructArray.from_arrays(answers, names)
-
-        answer = F.arrow_udf(classify, record(**dict(zip(names, [TEXT, DOUBLE] * len(targets)))))
-        features = F.transform(terms, lambda term: _feature(term) % feature_count)
-        return rows.withColumn("_answer", answer(features)).select(*rows.columns, "_answer.*")
-
-    def _fetch(self) -> tuple[int, pa.Table]:
-        """The number of features that fit, and one row per target and label with its counts over those."""
-        label_count = self.counts.where(F.col("feature").isNull()).count()
-        bits = min(FEATURE_BITS, (MAX_WEIGHTS // max(label_count, 1)).bit_length() - 1)
-        if bits < MIN_FEATURE_BITS:
-            raise ValueError(f"{label_count:,} labels are too many for one classifier")
-        feature = F.col("feature")
-        by_label = (
-            self.counts.groupBy("target", "label", (feature % 2**bits).alias("feature"))
-            .agg(F.sum("count").alias("count"))
-            .groupBy("target", "label")
-            .agg(
-                F.sum(F.when(feature.isNull(), F.col("count"))).alias("examples"),
-                F.collect_list(F.when(feature.isNotNull(), F.struct("feature", "count"))).alias("seen"),
-            )
-        )
-        return 2**bits, by_label.toArrow().sort_by("label")
+    def predict(self, rows: DataFrame, terms: Column, targets: Sequence[str], latency: str | None = None) -> DataFrame:
+        """Add ``predicted_<target>`` and ``<target>_confidence``: null and 0 if training saw no label.
+
+        Ties go to the lowest label. ``latency`` names a further column for the milliseconds that a row took.
+        """
+        counts, feature = self.counts.where(F.col("target").isin(*targets)), F.col("feature")
+        size = F.sum(_BYTES_PER_WEIGHT + F.when(feature.isNull(), F.octet_length("label")).otherwise(0))
+        summary = counts.groupBy("target").agg(size.alias("size"), F.collect_set(feature).alias("known")).toArrow()
+        known = {target.as_py(): seen.values.to_numpy() for target, seen in zip(summary["target"], summary["known"])}
+        block_bytes = max(max_broadcast_bytes(rows.sparkSession), _MIN_BLOCK_BYTES)
+        blocks = math.ceil((pc.sum(summary["size"]).as_py() or 1) / block_bytes)
+
+        scored = rows.withColumn("_features", F.transform(terms, _feature))
+        for block in range(blocks):
+            by_label = _by_label(counts.where(F.pmod(F.xxhash64("label"), F.lit(blocks)) == block))
+            heads = {name: _head(by_label.filter(pc.field("target") == name), known.get(name)) for name in targets}
+            verdicts = _verdicts(rows.sparkSession, heads, F.col("_features"))
+            if block:
+                scored = materialize(scored).withColumn("_later", verdicts)
+                verdicts = _better(F.col("_verdicts"), F.col("_later"), targets)
+            scored = scored.withColumn("_verdicts", verdicts).drop("_later")
+
+        results = {}
+        for target in targets:
+            verdict = F.col("_verdicts")[target]
+            confidence = F.when(verdict.label.isNotNull(), F.exp(verdict.score - verdict.total)).otherwise(0.0)
+            results |= {f"predicted_{target}": verdict.label, f"{target}_confidence": confidence}
+        if latency:
+            results[latency] = F.col("_verdicts._milliseconds")
+        return scored.withColumns(results).drop("_features", "_verdicts")
 
 
 def train_classifier(rows: DataFrame, terms: Column, targets: Sequence[str]) -> TextClassifier:
@@ -117,23 +118,84 @@ def train_classifier(rows: DataFrame, terms: Column, targets: Sequence[str]) ->
 
 
 def _feature(term: Column) -> Column:
-    return F.pmod(F.hash(term), F.lit(2**FEATURE_BITS))
+    return F.pmod(F.hash(term), F.lit(FEATURES))
+
+
+def _by_label(counts: DataFrame) -> pa.Table:
+    """One row per target and label, with its number of ``examples`` and the features that it was ``seen`` with."""
+    feature = F.col("feature")
+    by_label = counts.groupBy("target", "label").agg(
+        F.sum(F.when(feature.isNull(), F.col("count"))).alias("examples"),
+        F.collect_list(F.when(feature.isNotNull(), F.struct("feature", "count"))).alias("seen"),
+    )
+    return by_label.toArrow().sort_by("label")
 
 
-def _head(by_label: pa.Table, feature_count: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """One target's labels, their log priors, each feature's column, and the log likelihood per label and column.
+def _head(by_label: pa.Table, known: np.ndarray | None) -> dict | None:
+    """The weights of some labels of a target, by feature; None without a label.
 
-    Features that training never saw share column 0, whose weights are 0: they say nothing about a label.
+    Every feature that the target knows adds a label's ``floor`` to its score, and one that the label itself was seen
+    with adds a ``gain`` on top. Features that training never saw say nothing about a label.
     """
-    column_of_feature = np.zeros(feature_count, np.int32)
     if not by_label.num_rows:
-        return pa.nulls(1, pa.string()), np.zeros((1, 1)), column_of_feature, np.zeros((1, 1))
+        return None
     seen = by_label["seen"].combine_chunks()
     features, counts = (field.to_numpy() for field in pc.list_flatten(seen).flatten())
-    known, columns = np.unique(features, return_inverse=True)
-    column_of_feature[known] = np.arange(1, len(known) + 1)
-    smoothed = np.full((by_label.num_rows, len(known)), SMOOTHING)
-    np.add.at(smoothed, (pc.list_parent_indices(seen).to_numpy(), columns), counts)
-    weights = np.pad(np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), [(0, 0), (1, 0)])
-    priors = np.log(by_label["examples"].to_numpy())[:, np.newaxis]
-    return by_label["label"].combine_chunks(), priors, column_of_feature, weights
+    label_of_count, by_feature = pc.list_parent_indices(seen).to_numpy(), np.argsort(features, kind="stable")
+    totals = np.bincount(label_of_count, counts, by_label.num_rows) + SMOOTHING * max(len(known), 1)
+    return {
+        "labels": by_label["label"].combine_chunks(),
+        "priors": np.log(by_label["examples"].to_numpy()),
+        "floors": np.log(SMOOTHING / totals),
+        "is_known": np.bincount(known, minlength=FEATURES) > 0,
+        "starts": np.searchsorted(features[by_feature], np.arange(FEATURES + 1)).astype(np.int32),
+        "label_of_gain": label_of_count[by_feature].astype(np.int32),
+        "gains": np.log1p(counts[by_feature] / SMOOTHING),
+    }
+
+
+def _verdicts(spark: SparkSession, heads: dict[str, dict | None], features: Column) -> Column:
+    """A struct with a ``_VERDICT`` for each target, and the time taken."""
+    shared_heads = spark.sparkContext.broadcast(heads)
+    schema = record(**dict.fromkeys(heads, _VERDICT), _milliseconds=DOUBLE)
+
+    # Closures are shipped whole, so executors need not have this package installed.
+    def judge(head: dict, texts: pa.ListArray) -> pa.StructArray:
+        flat, row, width = texts.flatten().to_numpy(), pc.list_parent_indices(texts).to_numpy(), len(head["labels"])
+        firsts, sizes = head["starts"][flat], head["starts"][flat + 1] - head["starts"][flat]
+        gain = np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(row * width, sizes) + head["label_of_gain"][gain]
+        scores = head["priors"] + np.outer(np.bincount(row, head["is_known"][flat], len(texts)), head["floors"])
+        scores += np.bincount(cells, head["gains"][gain], scores.size).reshape(scores.shape)
+        best = scores.max(axis=1)
+        total = best + np.log(np.exp(scores - best[:, np.newaxis]).sum(axis=1))
+        return pa.StructArray.from_arrays([head["labels"].take(scores.argmax(axis=1)), best, total], _VERDICT.names)
+
+    def judge_in_chunks(head: dict | None, texts: pa.ListArray) -> pa.StructArray:
+        if head is None:
+            lowest = np.full(len(texts), np.finfo(float).min)
+            return pa.StructArray.from_arrays([pa.nulls(len(texts), pa.string()), lowest, lowest], _VERDICT.names)
+        cells = np.cumsum(texts.value_lengths().fill_null(0).to_numpy() + 1) * len(head["labels"])
+        firsts = np.flatnonzero(np.diff(cells // _CELLS_PER_CHUNK, prepend=-1))
+        return pa.concat_arrays([judge(head, texts[first:end]) for first, end in pairwise([*firsts, len(texts)])])
+
+    def classify(texts: pa.Array) -> pa.Array:
+        started = time.perf_counter()
+        verdicts = [judge_in_chunks(head, texts) for head in shared_heads.value.values()]
+        milliseconds = np.full(len(texts), (time.perf_counter() - started) * 1000 / len(texts))
+        return pa.StructArray.from_arrays([*verdicts, milliseconds], schema.names)
+
+    # Being nondeterministic keeps Catalyst from repeating the call for each field that is read.
+    return F.arrow_udf(classify, schema).asNondeterministic()(features)
+
+
+def _better(earlier: Column, later: Column, targets: Sequence[str]) -> Column:
+    """The verdicts over the labels of two blocks together."""
+
+    def merged(first: Column, second: Column) -> Column:
+        second_wins = (second.score > first.score) | ((second.score == first.score) & (second.label < first.label))
+        total = F.greatest(first.total, second.total) + F.log1p(F.exp(-F.abs(first.total - second.total)))
+        return F.when(second_wins, second).otherwise(first).withField("total", total)
+
+    milliseconds = (earlier["_milliseconds"] + later["_milliseconds"]).alias("_milliseconds")
+    return F.struct(*[merged(earlier[target], later[target]).alias(target) for target in targets], milliseconds)

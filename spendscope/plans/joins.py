@@ -20,9 +20,14 @@ _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be sent to every executor at once."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
-    return size_in_bytes <= int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return size_in_bytes <= max_broadcast_bytes(spark)
 
 
 class Lookup:
