@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.operators import audit, explanations
-from spendscope.operators.text_models import ModelLoader
+from spendscope.operators.text_models import BATCH_SIZE, ModelLoader
 from spendscope.policy import Policy, load_policy
 from spendscope.sources.quarantine import write_validated
 from spendscope.sources.tables import on_all_cores, read_table, write_table
@@ -25,13 +25,20 @@ def summarise_risks(
     spark: SparkSession,
     messages_path: str,
     output_path: str,
-    load_model: ModelLoader,
+    load_model: ModelLoader | None = None,
     policy_path: str | None = None,
     restricted_path: str | None = None,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Store each valid invoice's audit with a text model's summary, or the rule-based text if the call fails."""
+    """Store each valid invoice's audit with a text model's summary, or the rule-based text if the call fails.
+
+    Without a model, the summary comes from a template. The column explained_by says which of the three it is.
+    """
     audits = audit.audit_valid_messages(*_inputs(spark, messages_path, policy_path, restricted_path))
-    explained = explanations.explain_audits(audits, load_model)
+    if load_model is None:
+        explained = explanations.explain_by_template(audits)
+    else:
+        explained = explanations.explain_audits(audits, load_model, batch_size=batch_size)
     return write_table(explained.select("message_id", *audit.AUDIT_COLUMNS, "explained_by", "model_error"), output_path)
 
 

@@ -1,26 +1,31 @@
-"""Training, running and evaluating spend classifiers."""
+"""Training, running and evaluating spend classifiers.
+
+Examples that name no set belong to the ``unnamed_set`` that a job is given. Without one they are split by their text,
+the same way in every job, so that no example is ever both trained on and held out.
+"""
 
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.functions.draws import DEFAULT_SEED
+from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.numbers import percent
-from spendscope.functions.times import time_literal
 from spendscope.operators import keywords, ledger, predictions, sampling, scoring
 from spendscope.operators.classifier import TextClassifier, purchase_terms, text_terms, train_classifier
 from spendscope.operators.examples import LABELS, parse_targets
-from spendscope.operators.text_models import ModelLoader
+from spendscope.operators.text_models import BATCH_SIZE, ModelLoader
 from spendscope.plans.storage import materialize
-from spendscope.schemas import EVAL, MODEL_REPLY, TRAIN
+from spendscope.schemas import EVAL, TEXT, TRAIN
+from spendscope.sources import files
 from spendscope.sources.examples import open_examples
 from spendscope.sources.ledger import open_ledger
+from spendscope.sources.replies import read_replies, store_run
 from spendscope.sources.reports import write_report
 from spendscope.sources.tables import on_all_cores, read_table, write_table
 
 KEYWORD_METHOD = "Keyword rules were scored, not a trained model."
+CLASSIFIER_METHOD = "The saved naive Bayes classifier was scored, not a language model."
 
 
 def run_keyword_benchmark(
@@ -32,10 +37,14 @@ def run_keyword_benchmark(
 
 
 def train_spend_classifier(
-    spark: SparkSession, examples_path: str, model_path: str, examples_format: str = "parquet"
+    spark: SparkSession,
+    examples_path: str,
+    model_path: str,
+    examples_format: str = "parquet",
+    unnamed_set: str | None = None,
 ) -> None:
     """Learn category, code and risk from the text of the usable ``train`` examples, and save the model."""
-    usable = parse_targets(_one_set(spark, examples_path, examples_format, TRAIN)).where("usable")
+    usable = parse_targets(_one_set(spark, examples_path, examples_format, TRAIN, unnamed_set)).where("usable")
     train_classifier(usable, text_terms(F.col("input_text")), LABELS).save(model_path)
 
 
@@ -46,11 +55,41 @@ def classify_examples(examples: DataFrame, model_path: str) -> DataFrame:
     return predicted.select("example_id", *[F.col(f"predicted_{label}").alias(label) for label in LABELS])
 
 
+def classify_table(
+    spark: SparkSession, model_path: str, input_path: str, text_column: str, output_path: str
+) -> DataFrame:
+    """Label any Parquet table's text column with a saved spend classifier, and store the rows with their labels.
+
+    Adds predicted_category, unspsc_code, risk_assessment and the category's confidence. Null text reads as empty.
+    """
+    classifier = TextClassifier.load(spark, model_path)
+    files.require(spark, input_path, "table to classify")
+    rows = spark.read.parquet(input_path)
+    if text_column not in rows.columns:
+        raise ValueError(f"{input_path} has no column {text_column!r}; its columns are {', '.join(rows.columns)}")
+    # The input travels as one struct, so that none of its columns can clash with the classifier's own.
+    text = F.col("row")[text_column].cast(TEXT)
+    predicted = classifier.predict(rows.select(F.struct("*").alias("row")), text_terms(text), LABELS)
+    labels = {
+        "predicted_category": F.col("predicted_category"),
+        "unspsc_code": F.col("predicted_unspsc_code"),
+        "risk_assessment": F.col("predicted_risk_assessment"),
+        "confidence": F.when(F.col("predicted_category").isNotNull(), F.col("category_confidence")),
+    }
+    columns = {name: F.col("row")[name] for name in rows.columns if name.lower() not in labels} | labels
+    return write_table(predicted.select(*[column.alias(name) for name, column in columns.items()]), output_path)
+
+
 def compare_classifiers(
-    spark: SparkSession, examples_path: str, model_path: str, report_path: str, examples_format: str = "parquet"
+    spark: SparkSession,
+    examples_path: str,
+    model_path: str,
+    report_path: str,
+    examples_format: str = "parquet",
+    unnamed_set: str | None = None,
 ) -> DataFrame:
     """Score a saved classifier and both keyword classifiers on the ``eval`` examples, and write a JSON report."""
-    held_out = _one_set(spark, examples_path, examples_format, EVAL)
+    held_out = _one_set(spark, examples_path, examples_format, EVAL, unnamed_set)
     contenders = {
         "learned": classify_examples(held_out, model_path),
         "baseline_keywords": keywords.classify_baseline(held_out).select("example_id", "verdict.*"),
@@ -91,33 +130,62 @@ def learn_ledger_category(
 def generate_model_replies(
     spark: SparkSession,
     examples_path: str,
-    output_path: str,
+    replies_path: str,
     load_model: ModelLoader,
     model_name: str,
+    method: str | None = None,
+    batch_size: int = BATCH_SIZE,
     examples_format: str = "parquet",
+    unnamed_set: str | None = None,
 ) -> DataFrame:
-    """Have a text model classify every ``eval`` example, and store its raw replies for evaluation.
+    """Have a text model classify every ``eval`` example, and store its raw replies beside those of other models.
 
-    ``replied_at`` is the start of the run in UTC, and a reply takes its example's id.
+    The instruction is supplied here, so a bare description is enough. ``method`` is a remark for the evaluation.
     """
-    held_out = _one_set(spark, examples_path, examples_format, EVAL)
-    started = time_literal(datetime.now(UTC).replace(tzinfo=None))
-    replies = predictions.generate_replies(held_out, load_model).withColumns(
-        {"reply_id": F.col("example_id"), "model_name": F.lit(model_name), "replied_at": started}
-    )
-    return write_table(replies.select(*MODEL_REPLY.names, "model_error"), output_path)
+    questions = predictions.as_questions(_one_set(spark, examples_path, examples_format, EVAL, unnamed_set))
+    return store_run(predictions.generate_replies(questions, load_model, batch_size), replies_path, model_name, method)
 
 
-def evaluate_models(
-    spark: SparkSession, replies_path: str, examples_path: str, report_path: str, examples_format: str = "parquet"
+def generate_classifier_replies(
+    spark: SparkSession,
+    examples_path: str,
+    replies_path: str,
+    model_path: str,
+    model_name: str = "spend_classifier",
+    examples_format: str = "parquet",
+    unnamed_set: str | None = None,
 ) -> DataFrame:
-    """Score stored replies against the labelled examples and write one nested JSON record per model."""
+    """Store a saved classifier's answers to every ``eval`` example as JSON replies, to be evaluated like a model's."""
+    held_out = _one_set(spark, examples_path, examples_format, EVAL, unnamed_set)
+    classifier = TextClassifier.load(spark, model_path)
+    predicted = classifier.predict(held_out, text_terms(F.col("input_text")), LABELS, latency="latency_ms")
+    reply = F.to_json(F.struct(*[F.col(f"predicted_{label}").alias(label) for label in LABELS]))
+    return store_run(predicted.withColumn("raw_output", reply), replies_path, model_name, CLASSIFIER_METHOD)
+
+
+def evaluate_models(
+    spark: SparkSession,
+    replies_path: str,
+    examples_path: str,
+    report_dir: str,
+    examples_format: str = "parquet",
+    base_model: str | None = None,
+) -> scoring.Evaluation:
+    """Score all stored replies together, into the JSON reports ``models``, ``classes`` and ``confusion``.
+
+    A model's record has its accuracies, its latency, its gain over ``base_model`` and how its replies came about.
+    """
+    replies = read_replies(spark, replies_path)
     key = scoring.answer_key(open_examples(spark, examples_path, examples_format))
-    scored = scoring.score_replies(read_table(spark, replies_path, "model_replies"), key)
-    return write_report(scoring.evaluation_report(scored), report_path)
+    report = scoring.evaluation_report(scoring.score_replies(replies, key), base_model)
+    methods = replies.groupBy("model_name").agg(F.max("method").alias("method"))
+    parts = report._replace(models=report.models.join(methods, "model_name"))._asdict()
+    return scoring.Evaluation(*[write_report(part, files.join(report_dir, name)) for name, part in parts.items()])
 
 
-def _one_set(spark: SparkSession, path: str, file_format: str, name: str) -> DataFrame:
-    """The examples of one set. Files that name no set are taken to hold the wanted one."""
+def _one_set(spark: SparkSession, path: str, file_format: str, name: str, unnamed_set: str | None) -> DataFrame:
+    if unnamed_set not in (None, TRAIN, EVAL):
+        raise ValueError(f"unnamed_set must be {TRAIN} or {EVAL}, not {unnamed_set!r}")
+    by_text = F.when(Draws(DEFAULT_SEED, "input_text").chance("set", sampling.TRAIN_FRACTION), TRAIN).otherwise(EVAL)
     examples = on_all_cores(open_examples(spark, path, file_format), "example_id")
-    return examples.where((F.col("source_set") == name) | F.col("source_set").isNull())
+    return examples.where(F.coalesce("source_set", F.lit(unnamed_set), by_text) == name)

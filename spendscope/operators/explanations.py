@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.numbers import money_text
 from spendscope.functions.text import fill, holds
-from spendscope.operators.text_models import ModelLoader, call_model
+from spendscope.operators.text_models import BATCH_SIZE, ModelLoader, call_model
 from spendscope.plans.ordered import last_per_key
 
 # The request for a risk summary.
@@ -34,13 +35,30 @@ def audit_prompts(audits: DataFrame, template: str = AUDIT_PROMPT) -> DataFrame:
     return audits.withColumn("prompt", prompt)
 
 
-def explain_audits(audits: DataFrame, load_model: ModelLoader, template: str = AUDIT_PROMPT) -> DataFrame:
+def explain_audits(
+    audits: DataFrame, load_model: ModelLoader, template: str = AUDIT_PROMPT, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Ask a model about every audit. A failed call or an empty reply keeps the rule-based explanation."""
-    called = audit_prompts(audits, template).withColumn("_call", call_model(F.col("prompt"), load_model))
+    called = audit_prompts(audits, template).withColumn("_call", call_model(F.col("prompt"), load_model, batch_size))
     explained = _prefer(called, F.nullif("_call.reply", F.lit("")))
     return explained.withColumn("model_error", F.col("_call.error")).drop("prompt", "_call")
 
 
+def explain_by_template(audits: DataFrame) -> DataFrame:
+    """Sum up every audit in two sentences from its own findings, for when there is no model to ask."""
+    findings = F.coalesce(F.nullif(F.array_join("violations", "; "), F.lit("")), F.lit("none"))
+    summary = fill(
+        "Invoice {number} from '{vendor}' for ${amount} has a {level} risk. Findings: {findings}.",
+        number=F.col("invoice_number"),
+        vendor=F.col("vendor_name"),
+        amount=money_text("amount"),
+        level=F.lower("risk_level"),
+        findings=findings,
+    )
+    no_error = F.lit(None).cast("string")
+    return audits.withColumns({"explanation": summary, "explained_by": F.lit("template"), "model_error": no_error})
+
+
 def is_good_call() -> Column:
     """Whether a recorded call worked and said something."""
     return F.col("error_code").isNull() & holds(F.col("reply_text") != "")

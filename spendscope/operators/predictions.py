@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.strict_json import json_strings
 from spendscope.operators.chat import format_inference_prompt
-from spendscope.operators.text_models import ModelLoader, call_model
+from spendscope.operators.examples import INSTRUCTION
+from spendscope.operators.text_models import BATCH_SIZE, ModelLoader, call_model
 
 # What a reply is taken to mean when it gives no value for a label.
 DEFAULT_LABELS = {"category": "Uncategorized", "unspsc_code": "99999900", "risk_assessment": "HIGH"}
@@ -34,17 +35,22 @@ def parse_predictions(replies: DataFrame, raw: str = "raw_output") -> DataFrame:
     )
 
 
-def generate_replies(examples: DataFrame, load_model: ModelLoader) -> DataFrame:
-    """Prompt a model with each example and add ``raw_output``, ``latency_ms`` and any ``model_error``."""
+def generate_replies(examples: DataFrame, load_model: ModelLoader, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Prompt a model with each example; add ``prompt_text``, ``raw_output``, ``latency_ms`` and any ``model_error``."""
     call = F.col("_call")
     return (
         format_inference_prompt(examples)
-        .withColumn("_call", call_model(F.col("prompt_text"), load_model))
+        .withColumn("_call", call_model(F.col("prompt_text"), load_model, batch_size))
         .withColumns({"raw_output": call["reply"], "latency_ms": call["latency_ms"], "model_error": call["error"]})
-        .drop("prompt_text", "_call")
+        .drop("_call")
     )
 
 
-def predict_batch(examples: DataFrame, load_model: ModelLoader) -> DataFrame:
+def as_questions(rows: DataFrame, text: str = "input_text", instruction: str = INSTRUCTION) -> DataFrame:
+    """Make examples of bare descriptions by supplying the instruction. Null reads as empty, so every row is asked."""
+    return rows.withColumns({"instruction": F.lit(instruction), "input_text": F.coalesce(text, F.lit(""))})
+
+
+def predict_batch(examples: DataFrame, load_model: ModelLoader, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Classify each example with a text model, keeping the raw reply, its labels and its latency."""
-    return parse_predictions(generate_replies(examples, load_model))
+    return parse_predictions(generate_replies(examples, load_model, batch_size).drop("prompt_text"))

@@ -4,6 +4,7 @@ Arguments called ``scored`` are results of ``score_replies`` or ``score_predicti
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,17 @@ from spendscope.schemas import PERCENT
 PER_MODEL_AND_TARGET = ("model_name", "target")
 LABEL_BY_TARGET = {"category": "category", "risk": "risk_assessment"}
 
-# A nested report holds each matrix in one row, which grows with the square of this.
-MAX_REPORTED_LABELS = 2000
-
 _OUTCOME = ("model_name", *LABELS, "actual", "right", "code_right")
 
 
+class Evaluation(NamedTuple):
+    """A record per model, a row per model, target and label, and a row per non-zero cell of the confusion matrices."""
+
+    models: DataFrame
+    classes: DataFrame
+    confusion: DataFrame
+
+
 def answer_key(examples: DataFrame) -> Lookup:
     """The ``actual`` labels of the usable examples, ready to be joined to any number of replies."""
     usable = parse_targets(examples).where("usable")
@@ -136,31 +142,25 @@ def model_label_pairs(scored: DataFrame) -> DataFrame:
     return metrics.label_pairs(compared, "truth", "guess", PER_MODEL_AND_TARGET)
 
 
-def evaluation_report(scored: DataFrame) -> DataFrame:
-    """One nested record per model: its accuracy figures, and all class metrics for category and risk."""
-    scored = checkpoint(scored.select(*_OUTCOME, "parse_error", "latency_ms"))
-    pairs, by = checkpoint(model_label_pairs(scored)), list(PER_MODEL_AND_TARGET)
-    macro = metrics.macro_metrics(pairs, by)
-    if not macro.where(F.col("label_count") > MAX_REPORTED_LABELS).isEmpty():
-        raise ValueError(f"Over {MAX_REPORTED_LABELS} labels do not fit a nested report; use the long-form metrics")
-
-    def listed(*columns: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*columns)))
+def evaluation_report(scored: DataFrame, base_model: str | None = None) -> Evaluation:
+    """Everything that is measured of each model, from one pass over its replies.
 
-    classes = metrics.per_class_metrics(pairs, by).groupBy(*by).agg(
-        listed("label", "class_precision", "class_recall", "f1", "support").alias("per_class")
-    )
-    matrices = (
-        metrics.confusion_matrix(pairs, by)
-        .groupBy(*by, "actual")
-        .agg(listed("predicted", "count")["count"].alias("counts"))
-        .groupBy(*by)
-        .agg(listed("actual", "counts")["counts"].alias("confusion_matrix"))
-    )
-    labels = F.col("per_class.label").alias("confusion_matrix_labels")
-    section = F.struct("macro_precision", "macro_recall", "macro_f1", "per_class", labels, "confusion_matrix")
-    sections = macro.join(classes, by).join(matrices, by).groupBy("model_name").agg(*_per_target(section, "metrics"))
-    return model_accuracy(scored).join(sections, "model_name")
+    ``accuracy_gain`` is in points over ``base_model``, by default the first by name. Models make labels up without
+    limit, so whatever there is one of per label stays in rows of its own.
+    """
+    scored = checkpoint(scored.select(*_OUTCOME, "parse_error", "latency_ms"))
+    pairs, by = checkpoint(model_label_pairs(scored)), PER_MODEL_AND_TARGET
+    section = F.struct("label_count", "macro_precision", "macro_recall", "macro_f1")
+    sections = metrics.macro_metrics(pairs, by).groupBy("model_name").agg(*_per_target(section, "metrics"))
+
+    accuracies = checkpoint(model_accuracy(scored))
+    named = accuracies if base_model is None else accuracies.where(F.col("model_name") == base_model)
+    base = named.agg(F.min_by("exact_match_accuracy", "model_name")).first()[0]
+    if base is None and base_model is not None:
+        raise ValueError(f"The base model {base_model!r} has no scored reply")
+    gain = (F.col("exact_match_accuracy") - F.lit(base).cast(PERCENT)).cast(PERCENT)
+    models = accuracies.withColumn("accuracy_gain", gain).join(sections, "model_name")
+    return Evaluation(models, metrics.per_class_metrics(pairs, by), pairs.withColumnRenamed("count", "reply_count"))
 
 
 def _with_verdicts(rows: DataFrame) -> DataFrame:

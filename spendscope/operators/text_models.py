@@ -1,15 +1,15 @@
 """Running a caller's text model over a table.
 
-A model is a function from prompt to reply. It is passed as a loader, a function without arguments that
-returns it, so that weights and connections are set up inside each task rather than shipped to it.
-The functions that Spark ships from here are closures over plain values, so executors need not have
-this package installed.
+A model is a function from a list of prompts to the list of their replies. It is passed as a loader, a function
+without arguments that returns it, so that weights and connections are set up inside each task rather than shipped
+to it. The functions that Spark ships from here are closures over plain values, so executors need not have this
+package installed.
 """
 
 import json
-import re
 import time
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,68 +19,66 @@ from spendscope.operators.examples import LABELS
 from spendscope.operators.keywords import DOMAIN_RULES, KeywordRule
 from spendscope.schemas import DOUBLE, TEXT, record
 
-TextModel = Callable[[str], str | None]
+TextModel = Callable[[list[str]], Sequence[str | None]]
 ModelLoader = Callable[[], TextModel]
 
+BATCH_SIZE = 32
+
 MODEL_CALL = record(reply=TEXT, error=TEXT, latency_ms=DOUBLE)
 
 
-def call_model(prompt: Column, load_model: ModelLoader) -> Column:
-    """A struct of the model's ``reply``, the ``error`` if the call failed, and the call's ``latency_ms``.
+def call_model(prompt: Column, load_model: ModelLoader, batch_size: int = BATCH_SIZE) -> Column:
+    """A struct of the model's ``reply``, the ``error`` if the call failed, and the row's share of its ``latency_ms``.
 
-    A null prompt makes no call. A failed call affects no other row, but a model that cannot be loaded
-    fails the job.
+    The model gets up to ``batch_size`` prompts at a time, and no null ones. A batch that fails is asked again row by
+    row, so a bad prompt costs only its own reply. A model that cannot be loaded fails the job.
     """
     columns = MODEL_CALL.names
 
-    def answer_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def answer_all(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_model()
 
-        def answer(text: str | None) -> tuple:
-            if text is None:
-                return None, None, None
+        def answer(prompts: Sequence[str]) -> list[tuple]:
             started = time.perf_counter()
             try:
-                reply, error = model(text), None
-                if reply is not None:
-                    # A reply that is not valid text would otherwise fail its whole batch on the way back.
-                    reply.encode()
+                replies, error = list(model(list(prompts))), None
+                if len(replies) != len(prompts):
+                    raise ValueError(f"{len(replies)} replies to {len(prompts)} prompts")
+                # A reply that is not valid text would otherwise fail the whole task on the way back.
+                "".join(reply for reply in replies if reply is not None).encode()
             except Exception as failure:
-                reply, error = None, ascii(failure)
-            return reply, error, (time.perf_counter() - started) * 1000
+                if len(prompts) > 1:
+                    return [call for single in prompts for call in answer([single])]
+                replies, error = [None], ascii(failure)
+            latency_ms = (time.perf_counter() - started) * 1000 / len(prompts)
+            return [(reply, error, latency_ms) for reply in replies]
 
-        for prompts in batches:
-            yield pd.DataFrame([answer(text) for text in prompts], columns=columns)
+        for part in parts:
+            calls = (call for prompts in batched(part.dropna(), batch_size) for call in answer(prompts))
+            yield pd.DataFrame([(None, None, None) if text is None else next(calls) for text in part], columns=columns)
 
     # Being nondeterministic keeps Catalyst from repeating the call for each field that is read.
-    return F.pandas_udf(answer_batches, MODEL_CALL).asNondeterministic()(prompt)
+    return F.pandas_udf(answer_all, MODEL_CALL).asNondeterministic()(prompt)
+
 
+def keyword_stand_in(rules: Sequence[KeywordRule] = DOMAIN_RULES, context_length: int | None = None) -> ModelLoader:
+    """A model for dry runs without a GPU, which answers by keyword rules.
 
-def keyword_stand_in(rules: Sequence[KeywordRule] = DOMAIN_RULES, max_prompt_length: int = 2000) -> ModelLoader:
-    """A classifier for dry runs without a GPU: it answers by keyword rules and has a limited context."""
+    With a ``context_length`` it fails on longer prompts, as a real model would.
+    """
     replies = [
-        ([keyword.lower() for keyword in rule.keywords], json.dumps({label: getattr(rule, label) for label in LABELS}))
+        (
+            [keyword.lower() for keyword in rule.keywords],
+            json.dumps({label: getattr(rule, label) for label in LABELS if getattr(rule, label) is not None}),
+        )
         for rule in rules
     ]
 
-    def model(prompt: str) -> str:
-        if len(prompt) > max_prompt_length:
-            raise ValueError(f"the prompt is longer than {max_prompt_length} characters")
+    def reply(prompt: str) -> str:
+        if context_length is not None and len(prompt) > context_length:
+            raise ValueError(f"the prompt is longer than {context_length} characters")
         lowered = prompt.lower()
         matching = (answer for keywords, answer in replies if any(keyword in lowered for keyword in keywords))
         return f"Answer: {next(matching, replies[-1][1])}"
 
-    return lambda: model
-
-
-def summary_stand_in(max_prompt_length: int = 2000) -> ModelLoader:
-    """A summariser for dry runs without a hosted model: it restates an audit prompt in two sentences."""
-
-    def model(prompt: str) -> str:
-        if len(prompt) > max_prompt_length:
-            raise ValueError(f"the prompt is longer than {max_prompt_length} characters")
-        invoice, findings = re.search(r"(?s)Review (.*)\. Rule Violations identified: \[(.*)\]", prompt).groups()
-        verdict = f"It needs attention for {findings}" if findings else "It breaks no policy rule"
-        return f"The audit covered {invoice}. {verdict}."
-
-    return lambda: model
+    return lambda: lambda prompts: [reply(prompt) for prompt in prompts]

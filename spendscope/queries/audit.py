@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.jobs.audit import run_invoice_audit, summarise_risks
 from spendscope.operators import audit, compliance, explanations, invoices, restricted
-from spendscope.operators.text_models import ModelLoader, summary_stand_in
+from spendscope.operators.text_models import ModelLoader
 from spendscope.plans.storage import scratch_folder
 from spendscope.queries.detection import payments
 from spendscope.sources.quarantine import accepted
@@ -41,10 +41,10 @@ def explain_audits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_risk_summaries(spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None) -> DataFrame:
-    """Each audit with a summary from the given model, by default a stand-in that restates the findings."""
+    """Each audit with a summary from the given model, or without one, from a template and marked as such."""
     messages, names = table_path(data_dir, "invoice_payloads"), table_path(data_dir, "restricted_vendors")
     output = scratch_folder(spark, "summaries")
-    return summarise_risks(spark, messages, output, load_model or summary_stand_in(), restricted_path=names)
+    return summarise_risks(spark, messages, output, load_model, restricted_path=names)
 
 
 def invoice_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,18 @@ from spendscope.operators import keywords, learning, metrics, predictions, scori
 from spendscope.operators.examples import LABELS
 from spendscope.operators.scoring import PER_MODEL_AND_TARGET
 from spendscope.operators.text_models import ModelLoader, keyword_stand_in
+from spendscope.plans.joins import PerGroup
 from spendscope.plans.storage import scratch_folder
 from spendscope.queries.datasets import ledger_paths
 from spendscope.queries.detection import CURRENT_LOAD_START, payments
 from spendscope.schemas import EVAL
 from spendscope.sources import files
+from spendscope.sources.replies import read_replies
 from spendscope.sources.tables import load, on_all_cores, table_path
 
+# The context of the model that ``predict_batch`` rehearses failed calls with, in characters.
+REHEARSAL_CONTEXT = 2000
+
 
 def classify_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's category and code by the baseline keyword rules."""
@@ -40,15 +45,21 @@ def recategorize_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_spend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier, load it again, and return its labels for the held-out examples."""
-    model_path = scratch_folder(spark, "classifier")
-    jobs.train_spend_classifier(spark, table_path(data_dir, "spend_examples"), model_path)
-    return jobs.classify_examples(_examples(spark, data_dir).where(F.col("source_set") == EVAL), model_path)
+    held_out = _examples(spark, data_dir).where(F.col("source_set") == EVAL)
+    return jobs.classify_examples(held_out, _saved_classifier(spark, data_dir))
+
+
+def classify_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every payment with the labels that a saved classifier gives its bare description."""
+    model, table = _saved_classifier(spark, data_dir), table_path(data_dir, "spend_transactions")
+    labelled = jobs.classify_table(spark, model, table, "description", scratch_folder(spark, "classified"))
+    labels = ["predicted_category", "unspsc_code", "risk_assessment", "confidence"]
+    return labelled.select("transaction_id", "description", "category", *labels)
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a learned classifier is worth having: its held-out scores beside those of the keyword rules."""
-    examples, model_path = table_path(data_dir, "spend_examples"), scratch_folder(spark, "classifier")
-    jobs.train_spend_classifier(spark, examples, model_path)
+    examples, model_path = table_path(data_dir, "spend_examples"), _saved_classifier(spark, data_dir)
     return jobs.compare_classifiers(spark, examples, model_path, scratch_folder(spark, "comparison"))
 
 
@@ -67,16 +78,31 @@ def learn_uncategorized_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_batch(spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None) -> DataFrame:
     """Every example's reply, labels and latency from the given model, by default a keyword stand-in."""
     examples = on_all_cores(_examples(spark, data_dir), "example_id")
-    predicted = predictions.predict_batch(examples, load_model or keyword_stand_in())
+    predicted = predictions.predict_batch(examples, load_model or keyword_stand_in(context_length=REHEARSAL_CONTEXT))
     return predicted.select("example_id", "raw_output", *LABELS, "parse_error", "latency_ms")
 
 
 def generate_model_replies(
-    spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None, model_name: str = "keyword_stand_in"
+    spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None, model_name: str = "text_model"
 ) -> DataFrame:
-    """Store and return the given model's replies to the held-out examples, by default a keyword stand-in's."""
-    examples, output = table_path(data_dir, "spend_examples"), scratch_folder(spark, "replies")
-    return jobs.generate_model_replies(spark, examples, output, load_model or keyword_stand_in(), model_name)
+    """Store and return the given model's replies to the held-out examples; without one, a trained classifier's."""
+    examples, table = table_path(data_dir, "spend_examples"), scratch_folder(spark, "replies")
+    if load_model is None:
+        return jobs.generate_classifier_replies(spark, examples, table, _saved_classifier(spark, data_dir))
+    return jobs.generate_model_replies(spark, examples, table, load_model, model_name)
+
+
+def evaluate_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both keyword models into one reply table, the baseline twice; return each reply with its model's score."""
+    examples, table = table_path(data_dir, "spend_examples"), scratch_folder(spark, "replies")
+    rules = {"baseline": keywords.BASELINE_RULES, "domain": keywords.DOMAIN_RULES}
+    for name in ("baseline", "domain", "baseline"):
+        jobs.generate_model_replies(spark, examples, table, keyword_stand_in(rules[name]), name, jobs.KEYWORD_METHOD)
+    report = jobs.evaluate_models(spark, table, examples, scratch_folder(spark, "evaluation"))
+    scores = PerGroup(report.models.select("model_name", "exact_match_accuracy"), "model_name")
+    return scores.add_to(predictions.parse_predictions(read_replies(spark, table))).select(
+        "model_name", "example_id", "reply_id", "run_no", "prompt_text", *LABELS, "latency_ms", "exact_match_accuracy"
+    )
 
 
 def parse_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +145,21 @@ def class_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return each model's whole evaluation as one nested record."""
+    """Write each model's whole evaluation, and return its record of accuracies, latency and macro metrics."""
     replies, examples = table_path(data_dir, "model_replies"), table_path(data_dir, "spend_examples")
-    return jobs.evaluate_models(spark, replies, examples, scratch_folder(spark, "evaluation"))
+    return jobs.evaluate_models(spark, replies, examples, scratch_folder(spark, "evaluation")).models
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "spend_examples")
 
 
+def _saved_classifier(spark: SparkSession, data_dir: str) -> str:
+    model_path = scratch_folder(spark, "classifier")
+    jobs.train_spend_classifier(spark, table_path(data_dir, "spend_examples"), model_path)
+    return model_path
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_replies(load(spark, data_dir, "model_replies"), scoring.answer_key(_examples(spark, data_dir)))
 

@@ -67,6 +67,8 @@ def test_an_absent_column_takes_its_default_but_a_null_cell_does_not(spark):
 def test_amounts_are_rounded_as_written_not_as_floats(spark):
     written = {"1.005": "1.01", "-2.675": "-2.68", "9999999999999999.99": "9999999999999999.99", '"0.125"': "0.13"}
     written |= {"1.005e2": "100.50", "9999999999999999.995": None, '"1e3"': None, '" 5"': None, "[5]": None}
+    written |= {"1234567890123456.78e0": "1234567890123456.78", "0.004" + "9" * 41: "0.00", "-5E-3": "-0.01"}
+    written |= {"1e-999999999": "0.00", "1e999999999": None, "1e16": None}
     messages = [(index, START, f'{{"amount": {text}}}') for index, text in enumerate(written)]
     parsed = invoices.parse_invoices(frame(spark, messages, "invoice_payloads")).orderBy("message_id")
     expected = [("ok", Decimal(amount)) if amount else ("invalid", None) for amount in written.values()]
@@ -88,7 +90,7 @@ def test_audit_job_quarantines_bad_messages_and_can_be_rerun(spark, tmp_path):
 def test_a_model_changes_only_the_explanation_and_failures_fall_back(spark):
     def load_model():
         replies = {"talks": "Looks fine.", "mute": "", "null": None, "number": 7}
-        return lambda prompt: next(reply for vendor, reply in replies.items() if f"'{vendor}'" in prompt)
+        return lambda prompts: [replies[prompt.split("'")[1]] for prompt in prompts]
 
     rows = [{**CLEAN, "vendor_name": vendor} for vendor in ("talks", "mute", "null", "number", "raises")]
     results = explanations.explain_audits(audited(spark, *rows), load_model).collect()
@@ -103,6 +105,7 @@ def test_risk_summaries_cover_every_audit(spark, data_dir):
     summaries, plain = generate_risk_summaries(spark, data_dir), audit_invoices(spark, data_dir)
     assert column_by(summaries, "message_id", "risk_score") == column_by(plain, "message_id", "risk_score")
     assert all(row.invoice_number in row.explanation for row in summaries.collect())
+    assert summaries.select("explained_by").distinct().collect() == [("template",)]
 
 
 def test_a_long_restricted_list_is_joined_with_the_same_result(spark, either_plan):
@@ -141,11 +144,11 @@ def test_near_matches_equal_measuring_every_pair(spark):
 
 
 def test_many_proposals_are_replayed_together(spark):
-    variants = [{"policy_name": str(limit), "mandatory_po_threshold": Decimal(limit)} for limit in range(20)]
+    variants = [{"policy_name": str(limit), "mandatory_po_threshold": Decimal(limit)} for limit in range(2000)]
     payments = payments_frame(spark, [payment("T", "10.00", po_number=None)] * 2)
     replayed = compliance.policy_what_if(payments, frame(spark, variants, "policy_variants"))
     assert sorted(replayed.collect()) == sorted(
-        (str(limit), "HIGH" if limit < 10 else "LOW", 1, 10, int(limit < 10)) for limit in range(20)
+        (str(limit), "HIGH" if limit < 10 else "LOW", 1, 10, int(limit < 10)) for limit in range(2000)
     )
 
 

@@ -1,21 +1,34 @@
-"""All examples and model replies that these tests build are made up."""
+"""The examples and model replies that these tests build are made up, except where a test says otherwise."""
 
 import json
 from decimal import Decimal
+from itertools import product
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendscope.jobs import models as jobs
-from spendscope.operators import keywords, learning, metrics, predictions, scoring
+from spendscope.operators import chat, keywords, learning, metrics, predictions, scoring
 from spendscope.operators.classifier import SMOOTHING, TextClassifier, text_terms, train_classifier
-from spendscope.operators.examples import LABELS
+from spendscope.operators.examples import INSTRUCTION, LABELS, parse_targets
 from spendscope.queries import datasets, detection, models, models_sql
 from spendscope.queries.common_sql import PAYMENTS, TARGETS
 from spendscope.queries.detection import CURRENT_LOAD_START
 from spendscope.schemas import TEXT, record
-from spendscope.sources.tables import load
-from tests.support import assert_same_rows, column_by, frame, records, run_sql
+from spendscope.sources.tables import load, table_path
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    START,
+    assert_matches_sql,
+    assert_same_rows,
+    column_by,
+    frame,
+    records,
+    run_sql,
+    settings,
+    write_parquet,
+)
 
 DEFAULTS = ("Uncategorized", "99999900", "HIGH")
 
@@ -38,13 +51,19 @@ def test_labels_are_taken_from_the_one_object_in_a_reply(spark, reply, expected)
 
 
 def test_metrics_of_a_worked_example(spark):
+    # Not made up: the published confusion matrix of a tuned language model on 300 held-out examples.
     matrix = {
-        "hardware": {"hardware": 8, "Hardware": 23, "office": 11, " services": 1},
-        "software": {"software": 79, "marketing": 1},
-        "marketing": {"marketing": 4},
-        "office": {"office": 13, "travel": 30},
-        "services": {"services": 61, "hardware": 1, "software": 1},
-        "travel": {"travel": 67},
+        "Hardware & Equipment": {
+            "Hardware & Equipment": 8,
+            "Hardware": 23,
+            "Office Supplies": 11,
+            " professional services": 1,
+        },
+        "IT Software & Cloud": {"IT Software & Cloud": 79, "Marketing & Advertising": 1},
+        "Marketing & Advertising": {"Marketing & Advertising": 4},
+        "Office Supplies": {"Office Supplies": 13, "Travel & Lodging": 30},
+        "Professional Services": {"Professional Services": 61, "Hardware & Equipment": 1, "IT Software & Cloud": 1},
+        "Travel & Lodging": {"Travel & Lodging": 67},
     }
     rows = [(truth, guess) for truth in matrix for guess, count in matrix[truth].items() for _ in range(count)]
     pairs = metrics.label_pairs(frame(spark, rows, record(truth=TEXT, guess=TEXT)), "truth", "guess")
@@ -53,26 +72,36 @@ def test_metrics_of_a_worked_example(spark):
     assert len(cells) == 64 and sum(count for truth, guess, count in cells if truth == guess) == 232
     board = metrics.class_leaderboard(metrics.per_class_metrics(pairs)).orderBy("f1_rank").collect()
     assert [str(row.f1) for row in board] == ["0.9875", "0.9839", "0.8889", "0.8171", "0.3881", "0.3077"]
-    assert board[-1][1:4] == ("hardware", Decimal("88.9"), Decimal("18.6"))
+    assert board[-1][1:4] == ("Hardware & Equipment", Decimal("88.9"), Decimal("18.6"))
 
 
-def test_nested_report_holds_the_long_form_results(spark, folder):
-    report = records(models.evaluation_report(spark, folder))
-    sections = [
-        ({"model_name": row["model_name"], "target": target}, row.pop(f"{target}_metrics"))
-        for row in report
+def test_the_evaluation_report_holds_the_long_form_results(spark, folder, tmp_path):
+    inputs = table_path(folder, "model_replies"), table_path(folder, "spend_examples")
+    report = jobs.evaluate_models(spark, *inputs, str(tmp_path))
+    macro = [
+        {"model_name": row["model_name"], "target": target, **row[f"{target}_metrics"]}
+        for row in records(report.models)
         for target in ("category", "risk")
     ]
-    cells = [
-        {**group, "actual": truth, "predicted": guess, "reply_count": count}
-        for group, section in sections
-        for truth, counts in zip(section["confusion_matrix_labels"], section["confusion_matrix"], strict=True)
-        for guess, count in zip(section["confusion_matrix_labels"], counts, strict=True)
-    ]
-    classes = [{**group, **entry} for group, section in sections for entry in section["per_class"]]
-    assert_same_rows(report, run_sql(folder, models_sql.MODEL_ACCURACY).to_pylist())
-    assert_same_rows(cells, run_sql(folder, models_sql.CONFUSION_MATRIX).to_pylist())
-    assert_same_rows(classes, run_sql(folder, models_sql.PER_CLASS_METRICS).to_pylist())
+    assert_same_rows(macro, run_sql(folder, models_sql.MACRO_METRICS).to_pylist())
+    assert_matches_sql(report.models.select(report.models.columns[:6]), folder, models_sql.MODEL_ACCURACY)
+    assert_matches_sql(report.confusion, folder, f"FROM ({models_sql.CONFUSION_MATRIX}) WHERE reply_count > 0")
+    assert_matches_sql(report.classes, folder, models_sql.PER_CLASS_METRICS)
+
+
+def test_a_model_that_makes_up_thousands_of_labels_spoils_no_report(spark, tmp_path):
+    def answer(category):
+        return json.dumps({"category": category, "unspsc_code": "1"})
+
+    replies = [(number, 1, "babbles", START, answer(f"label {number}"), 1.0) for number in range(5000)]
+    inputs = (
+        write_parquet(tmp_path / "replies", [*replies, (-1, 1, "sober", START, answer("A"), 1.0)], "model_replies"),
+        write_parquet(tmp_path / "examples", [(1, "eval", None, None, answer("A"))], "spend_examples"),
+    )
+    report = jobs.evaluate_models(spark, *inputs, str(tmp_path / "report"), base_model="sober")
+    scores = report.models.select("model_name", "accuracy_gain", "category_metrics.label_count")
+    assert sorted(scores.collect()) == [("babbles", -100, 5001), ("sober", 0, 1)]
+    assert (report.classes.count(), report.confusion.count()) == (5002, 5001)
 
 
 def test_a_failed_or_skipped_call_affects_no_other_row(spark, folder):
@@ -88,16 +117,37 @@ def test_a_failed_or_skipped_call_affects_no_other_row(spark, folder):
         assert row.latency_ms is None if asked.prompt_text is None else row.latency_ms >= 0
 
 
-def test_a_model_is_called_once_per_example(spark):
+@pytest.mark.parametrize(
+    ("fault", "expected_calls"), [(None, 3), ("raise", 3 + 4), ("skip", 3 + 4)], ids=["sound", "raises", "too few"]
+)
+def test_a_model_gets_batches_and_a_bad_prompt_costs_only_its_own_row(spark, fault, expected_calls):
     calls = spark.sparkContext.accumulator(0)
 
-    def model(prompt):
+    def model(prompts):
         calls.add(1)
-        return "{}"
-
-    examples = frame(spark, [(number, "eval", "Classify.", "text", None) for number in range(10)], "spend_examples")
-    answered = predictions.predict_batch(examples, lambda: model).where("NOT parse_error")
-    assert len(answered.collect()) == calls.value == 10
+        if any("raise" in prompt for prompt in prompts):
+            raise RuntimeError("refused")
+        return ["{}" for prompt in prompts if "skip" not in prompt]
+
+    rows = [(number, "eval", "Classify.", (number == 5 and fault) or "text", None) for number in range(12)]
+    examples = frame(spark, rows, "spend_examples", partitions=1)
+    answered = predictions.predict_batch(examples, lambda: model, batch_size=4).where("NOT parse_error")
+    assert {row.example_id for row in answered.collect()} == set(range(12)) - ({5} if fault else set())
+    assert calls.value == expected_calls
+
+
+def test_runs_of_several_models_share_one_table_and_one_report(spark, folder):
+    runs = models.evaluate_model_runs(spark, folder).collect()
+    held_out = load(spark, folder, "spend_examples").where("source_set = 'eval'")
+    bare = held_out.withColumn("instruction", F.lit(INSTRUCTION)).fillna("", "input_text")
+    asked = chat.format_inference_prompt(bare)
+    assert len({row.reply_id for row in runs}) == len(runs) == 2 * held_out.count()
+    scores = scoring.keyword_benchmark(asked.withColumn("input_text", F.col("prompt_text"))).first()
+    for name, run_no, rules in [("baseline", 3, keywords.BASELINE_RULES), ("domain", 2, keywords.DOMAIN_RULES)]:
+        classified = keywords.classify(asked, "prompt_text", rules)
+        verdicts = classified.select("example_id", "prompt_text", "verdict.*").fillna("HIGH")
+        expected = {row.example_id: (run_no, *row[1:5], scores[f"{name}_accuracy"]) for row in verdicts.collect()}
+        assert {row.example_id: (*row[3:8], row[9]) for row in runs if row.model_name == name} == expected
 
 
 def test_stored_replies_can_be_scored(spark, data_dir):
@@ -105,7 +155,10 @@ def test_stored_replies_can_be_scored(spark, data_dir):
     held_out = run_sql(data_dir, f"WITH {TARGETS} SELECT example_id, usable FROM targets WHERE source_set = 'eval'")
     assert sorted(row.example_id for row in replies.collect()) == sorted(held_out["example_id"].to_pylist())
     scored = scoring.score_replies(replies, scoring.answer_key(load(spark, data_dir, "spend_examples")))
-    assert scoring.model_accuracy(scored).first().dataset_size == sum(held_out["usable"].to_pylist())
+    accuracy = scoring.model_accuracy(scored).first()
+    assert accuracy.dataset_size == sum(held_out["usable"].to_pylist())
+    assert accuracy.exact_match_accuracy >= 80 and accuracy.parse_error_rate == 0
+    assert replies.where("raw_output IS NULL OR latency_ms IS NULL").isEmpty()
 
 
 def test_benchmark_report_says_what_was_scored(spark, awkward_dir, tmp_path):
@@ -162,6 +215,69 @@ def test_saved_classifier_predicts_the_same_with_many_one_or_no_labels(spark, tm
     assert {(row["predicted_one"], row["predicted_none"]) for row in predicted} == {("LOW", None)}
 
 
+def test_thousands_of_codes_do_not_change_the_categories(spark):
+    def lessons(codes):
+        word = "translate(string(pmod(hash(id, {}), 3000)), '0123456789', 'abcdefghij')"
+        columns = [f"concat_ws(' ', {word.format(1)}, {word.format(2)}) AS text", f"string(id % {codes}) AS code"]
+        return spark.range(40_000).selectExpr("id", *columns, "string(pmod(hash(id, 1), 3000) % 7) AS category")
+
+    terms, targets = text_terms(F.col("text")), ["category", "code"]
+    few, many = (
+        train_classifier(lessons(codes), terms, targets).predict(lessons(codes).where("id < 200"), terms, targets)
+        for codes in (20, 40_000)
+    )
+    category = ["id", "predicted_category", "category_confidence"]
+    assert sorted(few.select(category).collect()) == sorted(many.select(category).collect())
+    assert share_right(many.select("code", "predicted_code").collect()) > 0.95
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, data_dir):
+    examples, terms = parse_targets(load(spark, data_dir, "spend_examples")), text_terms(F.col("input_text"))
+    examples = examples.withColumn("unspsc_code", F.expr("string(example_id % 200)"))
+    classifier, asked = train_classifier(examples, terms, LABELS), examples.select("example_id", "input_text")
+    with settings(spark, LARGE_DATA_SETTINGS):
+        in_blocks = classifier.predict(asked, terms, LABELS)
+    assert "spendscope-stage" in in_blocks.inputFiles()[0]
+    assert_same_rows(records(in_blocks), records(classifier.predict(asked, terms, LABELS)))
+
+
+def test_examples_that_name_no_set_are_never_both_learned_and_held_out(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcde", repeat=3)]
+    examples = [{"input": word, "output": json.dumps({"category": word, "unspsc_code": "1"})} for word in words] * 2
+    (tmp_path / "set.json").write_text(json.dumps(examples))
+    path, model, report = (str(tmp_path / name) for name in ("set.json", "model", "report"))
+    jobs.train_spend_classifier(spark, path, model, "json")
+    learned = TextClassifier.load(spark, model).counts.where("target = 'category' AND feature IS NULL").count()
+    scores = jobs.compare_classifiers(spark, path, model, report, "json").where("model_name = 'learned'").first()
+    assert (scores.dataset_size, scores.exact_match_accuracy) == (2 * (len(words) - learned), 0)
+    assert jobs.compare_classifiers(spark, path, model, report, "json", unnamed_set="eval").first().dataset_size == 250
+
+
+def test_a_saved_model_labels_bare_descriptions_with_confidence(spark, data_dir):
+    labelled = models.classify_payments(spark, data_dir).collect()
+    assert len(labelled) == load(spark, data_dir, "spend_transactions").count()
+    assert len({(row.description or "", *row[3:]) for row in labelled}) == len({row[1] or "" for row in labelled})
+    taught = run_sql(data_dir, f"WITH {TARGETS} SELECT category FROM targets WHERE source_set = 'train' AND usable")
+    categories = set(taught["category"].to_pylist()) - {"Uncategorized"}
+    judged = [row for row in labelled if row.description and row.category in categories]
+    right = [row.confidence for row in judged if row.predicted_category == row.category]
+    wrong = [row.confidence for row in judged if row.predicted_category != row.category]
+    assert len(right) >= 0.8 * len(judged) and 0 <= min(wrong) and mean(wrong) < mean(right) and max(right) <= 1
+
+
+def test_any_text_column_can_be_classified_and_a_missing_one_is_named(spark, awkward_dir, tmp_path):
+    model, table, output = (str(tmp_path / name) for name in ("model", "table", "output"))
+    write_parquet(table, [("hotel", "mine", ""), (None, "mine", "")], record(memo=TEXT, row=TEXT, confidence=TEXT))
+    with pytest.raises(FileNotFoundError, match="No saved classifier"):
+        jobs.classify_table(spark, model, table, "memo", output)
+    jobs.train_spend_classifier(spark, table_path(awkward_dir, "spend_examples"), model)
+    with pytest.raises(ValueError, match="no column 'note'"):
+        jobs.classify_table(spark, model, table, "note", output)
+    labelled = jobs.classify_table(spark, model, table, "memo", output)
+    assert labelled.columns == ["memo", "row", "predicted_category", "unspsc_code", "risk_assessment", "confidence"]
+    assert labelled.where("row = 'mine' AND confidence > 0").count() == 2
+
+
 def test_ledger_classifier_is_accurate_on_unseen_purposes(spark, data_dir, tmp_path):
     outputs = str(tmp_path / "model"), str(tmp_path / "report")
     lines = jobs.learn_ledger_category(spark, *datasets.ledger_paths(data_dir), *outputs)
@@ -215,6 +331,8 @@ def test_labels_of_new_payments_have_no_influence(spark, awkward_dir, learn, lab
     "query",
     [
         models.train_spend_classifier,
+        models.classify_payments,
+        models.generate_model_replies,
         models.classifier_comparison,
         models.learn_ledger_category,
         models.learn_uncategorized_spend,
