@@ -3,18 +3,20 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.functions.draws import DEFAULT_SEED
 from spendscope.operators import ledger, sampling, synthetic, training_set
-from spendscope.operators.examples import TEXT_COLUMNS, label_coverage, parse_targets
+from spendscope.operators.examples import TEXT_COLUMNS, label_coverage, parse_targets, validate_for_training
 from spendscope.operators.training_set import TrainingSetSpec
 from spendscope.plans.storage import checkpoint, materialize
+from spendscope.schemas import EVAL, OK, TRAIN
 from spendscope.sources import files
-from spendscope.sources.examples import open_examples, write_example_splits, write_examples
+from spendscope.sources.examples import open_examples, write_example_splits, write_examples, write_trainer_files
 from spendscope.sources.ledger import open_ledger
-from spendscope.sources.quarantine import write_validated
+from spendscope.sources.quarantine import QUARANTINE, write_validated
 from spendscope.sources.reports import write_report
-from spendscope.sources.tables import read_table
+from spendscope.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,10 +57,9 @@ def build_training_set(
     write_report(ledger.risk_distribution(lines), files.join(report_dir, "ledger_risks"))
     write_report(training_set.training_set_report(labelled), files.join(report_dir, "sides"))
     coverage = write_report(label_coverage(labelled, "split"), files.join(report_dir, "categories"))
-    unseen = coverage.where("only_in_eval").orderBy("category").take(_MAX_NAMED_CATEGORIES)
-    if unseen:
-        names = [row.category for row in unseen]
-        logger.warning("Categories only in eval, listed in full under %s: %s", report_dir, names)
+    unseen = coverage.where("only_in_eval")
+    if names := [row.category for row in unseen.orderBy("category").take(_MAX_NAMED_CATEGORIES)]:
+        logger.warning("Categories only in eval, %d in all and listed under %s: %s", unseen.count(), report_dir, names)
     return examples
 
 
@@ -83,3 +84,20 @@ def split_examples(
     """Split stored examples at random into the JSON sets ``train`` and ``eval``, of exact size."""
     examples = sampling.split_rows(open_examples(spark, examples_path, examples_format), "example_id", fraction, seed)
     return write_example_splits(examples.select("example_id", "split", *TEXT_COLUMNS), output_dir)
+
+
+def export_trainer_files(
+    spark: SparkSession, examples_path: str, output_dir: str, examples_format: str = "parquet"
+) -> DataFrame:
+    """Write the JSON sets ``train`` and ``eval`` with the keys instruction, input and output, as trainers read them.
+
+    Every other example goes to the table ``quarantine`` with its reason. Returns both sets as read back.
+    """
+    judged = materialize(validate_for_training(open_examples(spark, examples_path, examples_format)))
+    write_table(judged.where(judged.status != OK), files.join(output_dir, QUARANTINE))
+
+    def export(name: str) -> DataFrame:
+        fit = judged.where((judged.status == OK) & (judged.source_set == name))
+        return write_trainer_files(fit, files.join(output_dir, name)).select(F.lit(name).alias("source_set"), "*")
+
+    return export(TRAIN).union(export(EVAL))

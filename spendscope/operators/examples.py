@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.numbers import money_text
 from spendscope.functions.strict_json import json_quote, json_strings
-from spendscope.functions.text import fill, strip
-from spendscope.schemas import EVAL, TRAIN
+from spendscope.functions.text import fill, holds, strip
+from spendscope.schemas import EVAL, OK, TRAIN
 
 LABELS = ("category", "unspsc_code", "risk_assessment")
 TEXT_COLUMNS = ("instruction", "input_text", "output_text")
@@ -50,6 +50,18 @@ def parse_targets(examples: DataFrame) -> DataFrame:
     )
 
 
+def validate_for_training(examples: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
+    """Supply a missing instruction, and add a ``status`` that is ok or says why a trainer could not use the example."""
+    status = (
+        F.when(~holds(F.col("source_set").isin(TRAIN, EVAL)), "unknown_set")
+        .when(F.col("input_text").isNull(), "no_input")
+        .when(~F.col("usable"), "unusable_output")
+        .otherwise(OK)
+    )
+    completed = {"instruction": F.coalesce("instruction", F.lit(instruction)), "status": status}
+    return parse_targets(examples).withColumns(completed).select(*examples.columns, "status")
+
+
 def label_coverage(labelled: DataFrame, side: str = "source_set") -> DataFrame:
     """Examples per category on each side. A model cannot get a category right that is ``only_in_eval``."""
     return (

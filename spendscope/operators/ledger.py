@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.numbers import sum_or_zero
 from spendscope.functions.text import holds, strip
-from spendscope.plans.ordered import top_per_group
+from spendscope.plans.ordered import with_rank
 from spendscope.schemas import MONEY, OK
 
 KEPT = "kept"
@@ -79,7 +79,7 @@ def ledger_reconciliation(ledger: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def risk_distribution(lines: DataFrame) -> DataFrame:
     """Cleaned lines per base risk, most frequent first."""
     counts = lines.groupBy("risk").agg(F.count("*").alias("line_count"))
-    return top_per_group(counts, [], [F.desc("line_count"), "risk"], k=3, name="frequency_rank")
+    return with_rank(counts, [], [F.desc("line_count"), "risk"], "frequency_rank")
 
 
 def commodity_spend(lines: DataFrame) -> DataFrame:

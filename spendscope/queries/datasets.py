@@ -82,6 +82,11 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.split_examples(spark, table_path(data_dir, "spend_examples"), scratch_folder(spark, "split"))
 
 
+def export_trainer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the fit examples of each set under the keys that a trainer reads."""
+    return jobs.export_trainer_files(spark, table_path(data_dir, "spend_examples"), scratch_folder(spark, "trainer"))
+
+
 def shuffle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's place in a reproducible random order of its set."""
     shuffled = sampling.shuffle_rows(_examples(spark, data_dir), "example_id", by=["source_set"])

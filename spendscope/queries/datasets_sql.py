@@ -44,11 +44,12 @@ GROUP BY ALL
 """
 
 # Holds for a crosswalk in ASCII; DuckDB does not escape other characters.
+_INSTRUCTION = """'You are a Business Spend Management AI assistant. '
+    || 'Categorize the procurement transaction into UNSPSC standard code, category, and risk level.'"""
+
 LEDGER_EXAMPLES = f"""
 WITH {_LEDGER}
-SELECT ledger_id,
-    'You are a Business Spend Management AI assistant. '
-        || 'Categorize the procurement transaction into UNSPSC standard code, category, and risk level.' AS instruction,
+SELECT ledger_id, {_INSTRUCTION} AS instruction,
     'Categorize procurement spend item from Vendor ''' || coalesce(payee, 'Unknown/Unlisted Vendor')
         || ''' (Amount: $' || {money("amount")} || '): ''' || purpose || '''' AS input_text,
     concat('{{"category": ', to_json(category), ', "unspsc_code": ', to_json(unspsc_code),
@@ -58,6 +59,13 @@ FROM cleaned
 
 PARSE_TARGETS = f"WITH {TARGETS} SELECT example_id, category, unspsc_code, risk_assessment, usable FROM targets"
 
+EXPORT_TRAINER_FILES = f"""
+WITH {TARGETS}
+SELECT source_set, coalesce(instruction, {_INSTRUCTION}) AS instruction, input_text AS input, output_text AS output
+FROM targets
+WHERE source_set IN ('train', 'eval') AND input_text IS NOT NULL AND usable
+"""
+
 LABEL_COVERAGE = f"""
 WITH {TARGETS}
 SELECT category, count(*) FILTER (source_set = 'train') AS train_count,

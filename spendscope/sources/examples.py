@@ -56,6 +56,12 @@ def write_example_splits(examples: DataFrame, folder: str) -> DataFrame:
     return train.unionByName(held_out)
 
 
+def write_trainer_files(examples: DataFrame, path: str) -> DataFrame:
+    """Replace one set, with just the keys that trainers read: ``instruction``, ``input`` and ``output``."""
+    texts = examples.select("instruction", "input_text", "output_text")
+    return write_examples(texts.withColumnsRenamed(_KEY_ALIASES), path)
+
+
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "examples")
     examples = read_json(spark, path, extended(EXAMPLE, **dict.fromkeys(_KEY_ALIASES.values(), TEXT)))
