@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.times import parse_time, seconds
 from spendscope.operators.anomalies import detect_anomalies
+from spendscope.operators.payments import without_copies
 from spendscope.plans.storage import materialize
 from spendscope.policy import DEFAULT_POLICY, Policy
 from spendscope.schemas import (
@@ -51,7 +52,7 @@ def inject_anomalies(
         raise ValueError(f"rate must lie between 0 and 1, not {rate}")
     draws, time = Draws(seed, "source_id"), parse_time(F.col("txn_time"))
     kind = F.when(draws.chance("target", rate) & time.isNotNull(), draws.choice("kind", F.lit(list(kinds))))
-    labelled = payments.distinct().withColumn("source_id", F.col("transaction_id"))
+    labelled = without_copies(payments).withColumn("source_id", F.col("transaction_id"))
     labelled = labelled.withColumn("planted", kind.otherwise(NORMAL))
 
     def planted_as(name: str) -> Column:

@@ -8,6 +8,7 @@ their leading bits cut the rows into even buckets, and counting per bucket repla
 import math
 from collections import Counter
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,10 +61,9 @@ def random_sample(
     chance, so all other rows are dropped in the scan. The margin leaves a chance below e^-100 that too
     few remain. See Meng, "Scalable simple random sampling and stratified sampling", ICML 2013.
     """
-    enough = size + 20 * math.sqrt(size) + 200
-    place = draws.uniform(name) * F.greatest(F.lit(population) / enough, F.lit(1.0))
+    place = _place(size, population, draws, name)
     candidates = rows.where(place < 1)
-    if enough > DEFAULT_MIN_HOT_ROWS:
+    if size > DEFAULT_MIN_HOT_ROWS:
         numbered = _number_in_buckets(candidates, place, draws.key, by)
     else:
         in_order = Window.partitionBy(*by).orderBy(place, draws.key)
@@ -71,16 +71,36 @@ def random_sample(
     return numbered.where(F.col("position") <= size).withColumn("position", F.col("position").cast("long"))
 
 
+def stands_a_chance(size: int, population: Column | int, draws: Draws, name: str) -> Column:
+    """Whether ``random_sample`` could draw a row, for this size or a smaller one and this population or a larger."""
+    return _place(size, population, draws, name) < 1
+
+
 class Strata:
-    """The sizes of the groups that a column's values form, counted once."""
+    """The sizes of the groups that a column's values form, counted once; with a prefix, of the values that have it."""
 
-    def __init__(self, rows: DataFrame, by: str):
-        self.sizes = PerGroup(rows.groupBy(by).agg(F.count("*").alias("stratum_size")), by)
-        if self.sizes.rows is None:
+    def __init__(self, sizes: PerGroup, prefix: str = ""):
+        self.sizes = sizes
+        if sizes.rows is None:
+            table = sizes.table.where(F.col(sizes.key).startswith(prefix)) if prefix else sizes.table
             # Few even so: n rows allow for less than sqrt(2n) different sizes.
-            self.count_by_size = dict(self.sizes.table.groupBy("stratum_size").count().collect())
+            self.count_by_size = dict(table.groupBy("stratum_size").count().collect())
         else:
-            self.count_by_size = Counter(size for _, size in self.sizes.rows)
+            self.count_by_size = Counter(size for value, size in sizes.rows if not prefix or value.startswith(prefix))
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: str) -> Self:
+        """Count the rows now."""
+        return cls(PerGroup(rows.groupBy(by).agg(F.count("*").alias("stratum_size")), by))
+
+    def quota(self, n: int) -> int:
+        """Each stratum's equal share of a sample."""
+        return max(1, n // max(sum(self.count_by_size.values()), 1))
+
+    def may_be_sampled(self, n: int, draws: Draws) -> Column:
+        """Whether ``stratified_sample`` could pick a row that has its ``stratum_size``."""
+        in_quota = stands_a_chance(self.quota(n), F.col("stratum_size"), draws, "quota")
+        return in_quota | stands_a_chance(n, self.rows() - n, draws, "top-up")
 
     def rows(self, most_per_stratum: float = math.inf) -> int:
         """The number of rows, counting no more than a given number from each stratum."""
@@ -95,11 +115,11 @@ def stratified_sample(
     ``picked`` says how a row got in: ``quota``, ``top_up``, or ``all`` if there are no more than ``n``
     rows. Every stratum gives at least one row, so with more strata than ``n`` the sample is larger.
     """
-    strata, draws = strata or Strata(rows, by), Draws(seed, key)
+    strata, draws = strata or Strata.of(rows, by), Draws(seed, key)
     if strata.rows() <= n:
         return rows.withColumn("picked", F.lit("all"))
 
-    quota = max(1, n // sum(strata.count_by_size.values()))
+    quota = strata.quota(n)
     sample = random_sample(strata.sizes.add_to(rows), quota, F.col("stratum_size"), draws, "quota", [by])
     sample, taken = sample.drop("stratum_size").withColumn("picked", F.lit("quota")), strata.rows(quota)
     if taken < n:
@@ -108,6 +128,11 @@ def stratified_sample(
     return sample.drop("position")
 
 
+def _place(size: int, population: Column | int, draws: Draws, name: str) -> Column:
+    enough = size + 20 * math.sqrt(size) + 200
+    return draws.uniform(name) * F.greatest(F.lit(population) / enough, F.lit(1.0))
+
+
 def _number_in_buckets(rows: DataFrame, place: Column, key: str, by: Sequence[str]) -> DataFrame:
     """Add ``position`` in the order of ``place``, which is uniform from 0 to 1, without gathering a group."""
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

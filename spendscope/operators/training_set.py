@@ -2,15 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.numbers import whole_share
 from spendscope.functions.text import fill
 from spendscope.operators.examples import TEXT_COLUMNS, UNLISTED_VENDOR, build_examples
-from spendscope.operators.sampling import TRAIN_FRACTION, Strata, random_sample, split_by_group, stratified_sample
+from spendscope.operators.sampling import (
+    TRAIN_FRACTION,
+    Strata,
+    random_sample,
+    split_by_group,
+    stands_a_chance,
+    stratified_sample,
+)
 from spendscope.plans.joins import join_lookup
+from spendscope.plans.skew import DEFAULT_MIN_HOT_ROWS
+from spendscope.plans.storage import materialize
 from spendscope.schemas import EVAL, MONEY, TRAIN
 
 REAL = "REAL"
@@ -26,6 +35,8 @@ EXTREME_BASE = 500
 EXTREME_FACTORS = (8, 20)
 UNKNOWN_VENDOR = "Unknown Vendor"
 
+_POOL = "high-risk pool"
+
 
 @dataclass(frozen=True)
 class TrainingSetSpec:
@@ -55,12 +66,27 @@ def build_training_set(lines: DataFrame, spec: TrainingSetSpec = TrainingSetSpec
     """Split cleaned lines by purpose, sample each side evenly by heading, add high-risk examples and shuffle.
 
     Corruption comes after the split and draws on each side's own lines, so no phrasing leaks into eval.
-    ``lines`` is scanned several times; pass a stored table if it is costly to compute.
+    ``lines`` is scanned three times: to split it, to count the strata, and to set aside the few lines
+    that any of the draws could pick. Pass a stored table if it is costly to compute.
     """
     sides = split_by_group(lines, "purpose", spec.train_fraction, spec.seed)
+    sides = sides.withColumn("stratum", F.concat_ws(" ", "split", "source_category"))
+    sizes, draws = {TRAIN: spec.train_size, EVAL: spec.eval_size}, Draws(spec.seed, "ledger_id")
+    counted = Strata.of(sides, "stratum").sizes
+    strata = {split: Strata(counted, split) for split in sizes}
+
+    def may_be_picked(split: str) -> Column:
+        in_pool = stands_a_chance(sizes[split], strata[split].rows(), draws, _POOL)
+        return (F.col("split") == split) & (in_pool | strata[split].may_be_sampled(sizes[split], draws))
+
+    candidates = counted.add_to(sides).where(may_be_picked(TRAIN) | may_be_picked(EVAL))
+    candidates = materialize(candidates.drop("stratum_size"))
+    if candidates.count() <= DEFAULT_MIN_HOT_ROWS:
+        # So few rows are ranked in one task, which spares each of the draws its shuffle.
+        candidates = candidates.coalesce(1)
     train, held_out = (
-        _lines_of_side(sides.where(F.col("split") == split), size, spec)
-        for split, size in ((TRAIN, spec.train_size), (EVAL, spec.eval_size))
+        _lines_of_side(candidates.where(F.col("split") == split), size, strata[split], spec)
+        for split, size in sizes.items()
     )
     examples = build_examples(_corrupt(train.unionByName(held_out), spec.seed, spec.with_remarks))
     return examples.select("split", "position", "ledger_id", "kind", *TEXT_COLUMNS)
@@ -78,10 +104,10 @@ def training_set_report(examples: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_side(lines: DataFrame, size: int, spec: TrainingSetSpec) -> DataFrame:
+def _lines_of_side(lines: DataFrame, size: int, strata: Strata, spec: TrainingSetSpec) -> DataFrame:
     """The lines that one side's examples come from, each with its ``kind`` and ``position``."""
-    made_up_count, strata = whole_share(size, spec.high_risk_share), Strata(lines, "source_category")
-    real = stratified_sample(lines, "source_category", size - made_up_count, "ledger_id", spec.seed, strata)
+    made_up_count = whole_share(size, spec.high_risk_share)
+    real = stratified_sample(lines, "stratum", size - made_up_count, "ledger_id", spec.seed, strata)
     real = real.drop("picked").withColumns({"kind": F.lit(REAL), "example_no": F.lit(0)})
     picked = real.unionByName(_pick_for_corruption(lines, made_up_count, strata.rows(), spec.seed))
     # A sample with room for all of them, also when every heading adds one, puts them in random order.
@@ -91,7 +117,7 @@ def _lines_of_side(lines: DataFrame, size: int, spec: TrainingSetSpec) -> DataFr
 
 def _pick_for_corruption(lines: DataFrame, n: int, line_count: int, seed: int) -> DataFrame:
     """``n`` random lines, each with an ``example_no`` and the ``kind`` of corruption that it is to get."""
-    pool = random_sample(lines, n, line_count, Draws(seed, "ledger_id"), "high-risk pool")
+    pool = random_sample(lines, n, line_count, Draws(seed, "ledger_id"), _POOL)
     if 0 < line_count < n:
         numbers = lines.sparkSession.range(n).select(F.col("id") + 1, F.col("id") % line_count + 1)
         picked = join_lookup(numbers.toDF("example_no", "position"), pool, ["position"]).drop("position")
