@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.draws import DEFAULT_SEED
-from spendscope.operators import planting, synthetic
+from spendscope.operators import planting, synthetic, vendors
 from spendscope.operators.csv_records import parse_payment_lines
+from spendscope.operators.payments import without_copies
 from spendscope.plans.joins import Lookup
 from spendscope.plans.ordered import last_per_key
 from spendscope.schemas import LONG, PAYMENT, TEXT, extended
@@ -30,7 +31,7 @@ def payment_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def create_payment_table(spark: SparkSession, payments_path: str, table_path: str) -> None:
     """Start the payment table from the distinct stored payments."""
-    payments = read_transactions(spark, payments_path).select(PAYMENT.names).distinct()
+    payments = without_copies(read_transactions(spark, payments_path).select(PAYMENT.names))
     untouched = payments.withColumns({"line_id": F.lit(None), "outcome": F.lit("unchanged")})
     payment_table(spark, table_path).replace(untouched)
 
@@ -57,6 +58,11 @@ def merge_corrections(spark: SparkSession, lines_path: str, table_path: str, val
     return table.read()
 
 
+def consolidate_vendors(spark: SparkSession, payments_path: str, map_path: str) -> DataFrame:
+    """Store the map from each spelling of a vendor to its canonical name."""
+    return write_table(vendors.consolidate_vendors(read_transactions(spark, payments_path)), map_path)
+
+
 def export_payments(payments: DataFrame, parquet_path: str, csv_path: str) -> DataFrame:
     """Replace a Parquet and a CSV copy of the rows, which are computed once, and return the Parquet one."""
     stored = write_table(payments, parquet_path)

@@ -145,3 +145,18 @@ SELECT *, {ratio("agreed_count", "flagged_count")} AS class_precision,
     {ratio("agreed_count", "labelled_count")} AS class_recall
 FROM counts
 """
+
+SPLIT_PURCHASES = f"""
+WITH {PAYMENTS},
+candidates AS (
+    SELECT * FROM payments
+    WHERE po_number IS NULL AND amount > 0 AND amount <= 5000 AND vendor_name <> '' AND employee_id <> ''
+)
+SELECT own.transaction_id, vendor_name, employee_id, own.txn_time, own.amount,
+    first(other.transaction_id ORDER BY other.event_time, other.transaction_id) AS first_id,
+    count(*) AS payment_count, CAST(sum(other.amount) AS DECIMAL(28, 2)) AS purchase_total
+FROM candidates own JOIN candidates other USING (vendor_name, employee_id)
+WHERE epoch(own.event_time) - epoch(other.event_time) BETWEEN 0 AND 172800
+GROUP BY ALL
+HAVING purchase_total > 5000
+"""

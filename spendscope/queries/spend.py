@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.jobs import payments as jobs
 from spendscope.operators import budgets, reports, sketches
 from spendscope.plans.storage import scratch_folder
 from spendscope.queries.detection import detected, payments
 from spendscope.sources.reports import write_report
-from spendscope.sources.tables import load
+from spendscope.sources.tables import load, table_path
 
 
 def spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,11 @@ def top_vendors_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_vendors_per_department(payments(spark, data_dir))
 
 
+def consolidate_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each vendor name with the canonical name of all its spellings."""
+    return jobs.consolidate_vendors(spark, table_path(data_dir, "spend_transactions"), scratch_folder(spark, "vendors"))
+
+
 def department_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's monthly spend against its limit."""
     return budgets.department_budget(payments(spark, data_dir), load(spark, data_dir, "department_budgets"))

@@ -104,3 +104,29 @@ SELECT running.*, coalesce(spend_to_date > monthly_limit, false) AS over_budget,
     CASE WHEN over_budget THEN 20 ELSE 0 END AS points
 FROM running LEFT JOIN department_budgets USING (department)
 """
+
+CONSOLIDATE_VENDORS = rf"""
+WITH RECURSIVE {PAYMENTS},
+names AS (
+    SELECT vendor_name, count(*) AS tx_count, sum(amount) AS spend,
+        regexp_replace(lower(nfc_normalize(vendor_name)), '[^\pL\p{{Nd}}]', '', 'g') AS core
+    FROM payments WHERE vendor_name IS NOT NULL GROUP BY vendor_name
+),
+long_cores AS (SELECT DISTINCT core FROM names WHERE length(core) >= 10),
+deletions AS (
+    SELECT core, place, left(core, place - 1) || substr(core, place + 1) AS rest
+    FROM (SELECT core, unnest(range(1, length(core) + 1)) AS place FROM long_cores)
+),
+links AS (
+    SELECT x.core AS a, y.core AS b FROM deletions x JOIN deletions y USING (place, rest)
+    UNION SELECT unnest([core, rest]), unnest([rest, core]) FROM deletions WHERE rest IN (FROM long_cores)
+),
+reach(core, other) AS (SELECT core, core FROM names UNION SELECT core, b FROM reach JOIN links ON other = a),
+vendors AS (SELECT core, min(other) AS vendor FROM reach GROUP BY core)
+SELECT vendor_name, tx_count,
+    first(vendor_name) OVER (same_vendor ORDER BY tx_count DESC, vendor_name) AS canonical_name,
+    count(*) OVER same_vendor AS name_count,
+    CAST(coalesce(sum(spend) OVER same_vendor, 0) AS DECIMAL(28, 2)) AS vendor_spend
+FROM names JOIN vendors USING (core)
+WINDOW same_vendor AS (PARTITION BY vendor, if(core = '', vendor_name, NULL))
+"""
