@@ -9,7 +9,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from spendscope.jobs import audit, datasets, detection, live, models, payments, refresh
+from spendscope.jobs import audit, datasets, detection, flags, live, models, payments, refresh
 from spendscope.operators.text_models import ModelLoader
 from spendscope.session import build_session
 from spendscope.sources.tables import write_table
@@ -27,23 +27,27 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
 COMMANDS: dict[str, Callable] = {
     "refresh": refresh.refresh_all,
     "detect": detection.run_detection,
-    "refresh-flags": detection.apply_load,
+    "refresh-flags": flags.apply_load,
     "audit": audit.run_invoice_audit,
     "summarise-risks": audit.summarise_risks,
     "ingest-csv": payments.ingest_payment_lines,
     "create-payment-table": payments.create_payment_table,
     "merge-corrections": payments.merge_corrections,
+    "consolidate-vendors": payments.consolidate_vendors,
     "generate-payments": payments.generate_payments,
     "plant-anomalies": payments.plant_anomalies,
     "clean-ledger": datasets.clean_ledger,
     "build-training-set": datasets.build_training_set,
     "build-template-dataset": datasets.build_template_dataset,
     "split-examples": datasets.split_examples,
+    "export-trainer-files": datasets.export_trainer_files,
     "benchmark-keywords": models.run_keyword_benchmark,
     "train-classifier": models.train_spend_classifier,
+    "classify": models.classify_table,
     "compare-classifiers": models.compare_classifiers,
     "learn-ledger-category": models.learn_ledger_category,
     "generate-replies": models.generate_model_replies,
+    "generate-classifier-replies": models.generate_classifier_replies,
     "evaluate": models.evaluate_models,
     "watch-invoices": live.watch_invoices,
     "watch-payments": live.watch_payments,
@@ -57,7 +61,7 @@ _OPTION_STYLES = {
     float: {"type": float},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
-    ModelLoader: {"type": resolve_name, "metavar": "MODULE:FUNCTION"},
+    **dict.fromkeys([ModelLoader, ModelLoader | None], {"type": resolve_name, "metavar": "MODULE:FUNCTION"}),
 }
 
 

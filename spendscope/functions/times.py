@@ -39,6 +39,11 @@ def from_epoch_seconds(second: Column) -> Column:
     return time_literal(_EPOCH) + second * seconds(1)
 
 
+def week_number(second: Column) -> Column:
+    """The number of whole weeks in a count of ``epoch_seconds``."""
+    return F.floor(second / (7 * 24 * 3600))
+
+
 def hour_start(time: Column) -> Column:
     """The time cut down to the whole hour."""
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))

@@ -1,26 +1,14 @@
-"""The detection run, in full and for one new load at a time."""
+"""The detection run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendscope.operators import anomalies, reports
-from spendscope.operators.duplicates import SAME_PAYMENT, SPAN_KEYS, flag_duplicates, neighbouring_periods, with_period
-from spendscope.operators.payments import once_per_payment
-from spendscope.plans.joins import join_lookup
 from spendscope.plans.storage import materialize
-from spendscope.policy import DEFAULT_POLICY, Policy, load_policy
-from spendscope.schemas import FLAG, LONG, MONEY, TEXT, extended, record
+from spendscope.policy import load_policy
 from spendscope.sources import files
-from spendscope.sources.keyed_table import KeyedTable
 from spendscope.sources.reports import write_report
 from spendscope.sources.transactions import read_flagged, read_transactions, write_flagged
 
-# What the flag table remembers of a payment, so that a refresh never goes back to the source.
-_FACTS = record(
-    vendor_name=TEXT, amount=MONEY, event_second=LONG, category=TEXT, no_po=FLAG, uncategorized=FLAG, off_hours=FLAG
-)
-_FLAG_TABLE = extended(_FACTS, transaction_id=TEXT, is_duplicate=FLAG, previous_flag=TEXT, spark_risk_flag=TEXT)
-
 
 def run_detection(
     spark: SparkSession,
@@ -43,53 +31,3 @@ def run_detection(
     flagged = read_flagged(spark, flagged_path)
     write_report(reports.spend_summary(payments, flagged), summary_path)
     return flagged
-
-
-def flag_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each distinct payment's current flag. ``previous_flag`` is that of the last full run, if it took part."""
-    return KeyedTable(spark, path, _FLAG_TABLE, ["transaction_id"])
-
-
-def store_flags(payments: DataFrame, path: str, policy: Policy = DEFAULT_POLICY) -> None:
-    """The full run: flag the distinct payments and make them the whole flag table."""
-    facts = materialize(_facts(payments, policy))
-    flagged = _with_flag(flag_duplicates(facts), facts)
-    flag_table(payments.sparkSession, path).replace(flagged.withColumn("previous_flag", F.col("spark_risk_flag")))
-
-
-def refresh_flags(load: DataFrame, path: str, policy: Policy = DEFAULT_POLICY) -> None:
-    """Bring the flag table to what a full run would give with the payments of a new load added.
-
-    A late payment can make a stored one a duplicate, and new statistics can make or clear outliers.
-    Only stored payments close to a new one are ordered again, and only new and changed rows are
-    written. Payments that the table already has are ignored, so a load can be applied twice.
-    """
-    table = flag_table(load.sparkSession, path)
-    stored = table.read().withColumnRenamed("spark_risk_flag", "stored_flag")
-    new = materialize(_facts(load, policy).join(stored, "transaction_id", "left_anti"))
-    if new.isEmpty():
-        return
-    everything = stored.unionByName(new, allowMissingColumns=True)
-
-    nearby = join_lookup(with_period(everything), neighbouring_periods(with_period(new)), SPAN_KEYS, match_nulls=True)
-    nearby = materialize(nearby.select("transaction_id", *SAME_PAYMENT, "event_second"))
-    duplicates = flag_duplicates(nearby).where("is_duplicate").select("transaction_id", F.lit(True).alias("found"))
-    # More payments can only close gaps, so a stored duplicate stays one.
-    is_duplicate = F.coalesce("found", "is_duplicate", F.lit(False))
-    rechecked = join_lookup(everything, duplicates, ["transaction_id"], "left").withColumn("is_duplicate", is_duplicate)
-    table.upsert(_with_flag(rechecked, everything).where(~F.col("spark_risk_flag").eqNullSafe(F.col("stored_flag"))))
-
-
-def apply_load(spark: SparkSession, payments_path: str, table_path: str, policy_path: str | None = None) -> None:
-    """Add stored payments to the flag table, with a full run if there is no table yet."""
-    run = refresh_flags if flag_table(spark, table_path).next_version() else store_flags
-    run(read_transactions(spark, payments_path), table_path, load_policy(spark, policy_path))
-
-
-def _facts(payments: DataFrame, policy: Policy) -> DataFrame:
-    return once_per_payment(anomalies.with_policy_conditions(payments, policy), *_FACTS.names)
-
-
-def _with_flag(facts: DataFrame, population: DataFrame) -> DataFrame:
-    scored = anomalies.flag_outliers(anomalies.with_zscore(facts, baseline=anomalies.measure_baseline(population)))
-    return scored.withColumn("spark_risk_flag", anomalies.strongest_flag())

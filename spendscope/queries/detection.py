@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.jobs import detection
-from spendscope.operators import anomalies, cases, duplicates, learning, outliers, planting, reports
+from spendscope.jobs import detection, flags
+from spendscope.operators import anomalies, cases, duplicates, learning, outliers, planting, purchases, reports
 from spendscope.operators.payments import posted_before
 from spendscope.plans.storage import scratch_folder
 from spendscope.sources import files
@@ -45,9 +45,9 @@ def spend_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_anomaly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the history, apply the current load, and show each payment's flag before and after."""
     path, booked = scratch_folder(spark, "flags"), payments(spark, data_dir)
-    detection.store_flags(booked.where(posted_before(CURRENT_LOAD_START)), path)
-    detection.refresh_flags(booked.where(~posted_before(CURRENT_LOAD_START)), path)
-    return detection.flag_table(spark, path).read().select("transaction_id", "previous_flag", "spark_risk_flag")
+    flags.store_flags(booked.where(posted_before(CURRENT_LOAD_START)), path)
+    flags.refresh_flags(booked.where(~posted_before(CURRENT_LOAD_START)), path)
+    return flags.flag_table(spark, path).read().select("transaction_id", "previous_flag", "spark_risk_flag")
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,11 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.duplicate_case_groups(payments(spark, data_dir))
 
 
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that, with the same buyer's others of the last 48 hours, exceed the purchase order threshold."""
+    return purchases.split_purchases(payments(spark, data_dir))
+
+
 def detector_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's precision and recall against the labels stored with the payments."""
     return reports.detector_label_metrics(detected(spark, data_dir))

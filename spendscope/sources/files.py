@@ -1,7 +1,7 @@
 """Small questions about files, asked through Hadoop so that any path Spark can read will do."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 # All that a finished or a stopped write leaves in its folder.
-_OUTPUT_ENTRIES = "{part-*,zone=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_OUTPUT_ENTRIES = "{part-*,part=*,zone=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 
 
 def join(folder: str, *names: str) -> str:
@@ -18,10 +18,9 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob pattern, from the last by name to the first."""
-    matches = _glob(spark, pattern)
-    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    return [match.getPath().getName() for match in _glob(spark, pattern)]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,6 +60,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small new file, which appears under its name whole or not at all."""
+    file_system, unfinished = _locate(spark, join(folder, f"_{name}-{uuid.uuid4().hex}"))
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(unfinished, _locate(spark, join(folder, name))[1]):
+        raise OSError(f"{join(folder, name)} could not be written")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder if it is missing, and return its full URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)

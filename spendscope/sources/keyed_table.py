@@ -1,15 +1,14 @@
 """Upserts on plain Parquet.
 
-A table is a folder of numbered writes: an ``N-snapshot`` holds all rows, and each later ``N-changes``
-holds only new and changed ones. An upsert therefore costs as much as its changes, not as the table.
-A write counts once Spark has marked it finished, and writing the same number again replaces it, so a
-stopped job can simply be rerun. One job at a time may write.
+A table is a folder of consecutively numbered writes: a snapshot holds all rows, and each later ``N-changes`` holds
+only new and changed ones. An upsert therefore costs as much as its changes, not as the table. Changes count once Spark
+has marked them finished, and a snapshot once ``_snapshots/N`` names its folders. Writing the same number again replaces
+it, so a stopped job can simply be rerun. One job at a time may write.
 """
 
-import re
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,11 @@ from spendscope.schemas import LONG, extended
 from spendscope.sources import files
 
 _VERSION = "table_version"
-_FINISHED_WRITE = re.compile(rf"(?P<path>.*/(?P<version>\d+)-(?P<kind>changes|snapshot))/{files.SUCCESS_MARKER}")
+_PART = "part"
+_SNAPSHOTS = "_snapshots"
 
-
-class _Write(NamedTuple):
-    version: int
-    is_snapshot: bool
-    path: str
+# Folders within the table, by the partition that each holds. A table without partitions has the one named "".
+_Folders = dict[str, str]
 
 
 @dataclass(frozen=True)
@@ -35,9 +32,12 @@ class KeyedTable:
     """A table with one row per value of ``keys``, in which null is a value like any other.
 
     Of the rows written for a key the latest wins, unless ``precedence`` gives an order: then the
-    greatest in that order wins, whenever it was written. After ``compact_after`` upserts the table is
-    written as a new snapshot, which keeps reading fast. Earlier folders are left for readers that
-    still use them.
+    greatest in that order wins, whenever it was written. After ``compact_after`` upserts the changed
+    partitions are written as a new snapshot, which keeps reading fast. Earlier folders are left for
+    readers that still use them.
+
+    ``partition`` is a non-null integer, such as a week, that all versions of a row share. Files are
+    sorted by ``order``, so that Parquet can skip most of them for a filter on it.
     """
 
     spark: SparkSession
@@ -46,67 +46,105 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[Column | str] = ()
     compact_after: int = 64
+    partition: Column | None = None
+    order: Sequence[str] = ()
 
     def next_version(self) -> int:
         """The number after the last finished write; 0 for a table that has none."""
-        return max((write.version + 1 for write in self._live_writes()), default=0)
+        return self._live_writes()[1].stop
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        self._write(rows, "snapshot", self.next_version())
+        self._write_snapshot(rows, self.next_version(), {})
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace rows, whose keys must be distinct unless ``precedence`` can choose among them.
 
-        A stream passes its batch number as the version, which makes a replayed batch harmless.
+        A stream passes the number of every batch as the version, which makes a replayed batch harmless.
         Returns the rows as written.
         """
-        version = self.next_version() if version is None else version
-        earlier = self._live_writes(before=version)
-        if len(earlier) > self.compact_after:
-            self._write(self.read(before=version), "snapshot", earlier[-1].version)
-        return self._scan([self._write(rows, "changes", version)]).drop(_VERSION)
-
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        snapshot, changes = self._live_writes(before=version)
+        if version not in (None, changes.stop):
+            raise ValueError(f"{self.path} lacks version {changes.stop}, so {version} cannot be written")
+        if len(changes) >= self.compact_after:
+            touched = {name for folders in self._changed_folders(changes) for name in folders}
+            self._write_snapshot(self.read(changes.stop, partitions=touched), changes[-1], snapshot)
+        return self._scan([self._write(rows, changes.stop, "changes")]).drop(_VERSION)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that these rows would lie in."""
+        return [partition for (partition,) in rows.select(self.partition).distinct().collect()]
+
+    def read(
+        self,
+        before: int | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Collection[int | str] | None = None,
+    ) -> DataFrame:
         """The rows as they are now, or as they were before a version.
 
-        ``only`` is a filter or semi-join on the keys, applied to the files before they are merged.
+        ``only`` is a filter or semi-join on what all versions of a row share, applied to the files before they
+        are merged. If ``partitions`` are given, the files of the others are not even listed.
         """
-        writes = self._live_writes(before)
+        snapshot, changes = self._live_writes(before)
+        changed_folders = self._changed_folders(changes)
 
-        def merged(some: Sequence[_Write]) -> DataFrame:
-            rows = only(self._scan(some))
-            if self.precedence or len(some) > 1:
+        def merged(writes: Sequence[_Folders]) -> DataFrame:
+            rows = only(self._scan(writes, partitions))
+            if self.precedence or len(writes) > 1:
                 rows = last_per_key(rows, self.keys, [*self.precedence, _VERSION])
             return rows.drop(_VERSION)
 
-        if self.precedence or len(writes) < 2 or not writes[0].is_snapshot:
-            return merged(writes)
+        if self.precedence or not snapshot or not changes:
+            return merged([snapshot, *changed_folders] if snapshot else changed_folders)
         # Only the changes are grouped; the snapshot, which is usually far larger, just passes a join.
-        changed = merged(writes[1:])
-        return join_on(merged(writes[:1]), changed, self.keys, "left_anti", match_nulls=True).unionByName(changed)
-
-    def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The last snapshot, if there is one, and the changes since."""
-        markers = files.matching_backwards(self.spark, files.join(self.path, "*", files.SUCCESS_MARKER))
-        writes = []
-        for match in filter(None, map(_FINISHED_WRITE.fullmatch, markers)):
-            write = _Write(int(match["version"]), match["kind"] == "snapshot", match["path"])
-            if before is None or write.version < before:
-                writes.insert(0, write)
-                if write.is_snapshot:
-                    break
-        return writes
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        changed = merged(changed_folders)
+        return join_on(merged([snapshot]), changed, self.keys, "left_anti", match_nulls=True).unionByName(changed)
+
+    def _live_writes(self, before: int | None = None) -> tuple[_Folders, range]:
+        """The last snapshot, if there is one, and the versions of the changes since. Older ones are not listed."""
+        snapshots = files.names(self.spark, files.join(self.path, _SNAPSHOTS, "[0-9]*"))
+        last = max((int(name) for name in snapshots if before is None or int(name) < before), default=-1)
+        end = last + 1
+        while end != before and files.finished_at(self.spark, files.join(self.path, _name(end, "changes"))):
+            end += 1
+        manifest = files.read_text(self.spark, files.join(self.path, _SNAPSHOTS, str(last))) if last >= 0 else "{}"
+        return json.loads(manifest), range(last + 1, end)
+
+    def _changed_folders(self, versions: Iterable[int]) -> list[_Folders]:
+        return [self._folders(_name(version, "changes")) for version in versions]
+
+    def _folders(self, write: str) -> _Folders:
+        if self.partition is None:
+            return {"": write}
+        names = files.names(self.spark, files.join(self.path, write, f"{_PART}=*"))
+        return {name.removeprefix(f"{_PART}="): files.join(write, name) for name in names}
+
+    def _scan(self, writes: Sequence[_Folders], partitions: Collection[int | str] | None = None) -> DataFrame:
+        wanted = None if partitions is None else set(map(str, partitions))
+        folders = [folder for write in writes for name, folder in write.items() if wanted is None or name in wanted]
         schema = extended(self.schema, **{_VERSION: LONG})
-        if not writes:
+        if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return self.spark.read.schema(schema).parquet(*[write.path for write in writes])
+        return self.spark.read.schema(schema).parquet(*[files.join(self.path, folder) for folder in folders])
+
+    def _write_snapshot(self, rows: DataFrame, version: int, earlier: _Folders) -> None:
+        """Partitions that the rows do not reach stay where the earlier snapshot has them."""
+        folders = earlier | self._write(rows, version, "snapshot")
+        files.publish_text(self.spark, files.join(self.path, _SNAPSHOTS), str(version), json.dumps(folders))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> _Write:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> _Folders:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        path = files.join(self.path, f"{version:010d}-{kind}")
-        writer = files.replacing(rows.select(*columns, F.lit(version).cast(LONG).alias(_VERSION)), path)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return _Write(version, kind == "snapshot", path)
+        rows, layout = rows.select(*columns, F.lit(version).cast(LONG).alias(_VERSION)), []
+        if self.partition is not None:
+            rows, layout = rows.withColumn(_PART, self.partition).hint("rebalance", _PART), [_PART]
+        if self.order:
+            rows = rows.sortWithinPartitions(*layout, *self.order)
+        writer = files.replacing(rows, files.join(self.path, _name(version, kind))).partitionBy(layout)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static").parquet(files.join(self.path, _name(version, kind)))
+        return self._folders(_name(version, kind))
+
+
+def _name(version: int, kind: str) -> str:
+    return f"{version:010d}-{kind}"

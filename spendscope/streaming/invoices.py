@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from spendscope.functions.times import epoch_seconds, hour_start, seconds
+from spendscope.functions.times import epoch_seconds, hour_start, seconds, week_number
 from spendscope.operators.audit import audit_messages, audit_records, audit_valid_messages
 from spendscope.operators.compliance import current_invoices
 from spendscope.operators.duplicates import SAME_INVOICE
 from spendscope.operators.explanations import is_good_call
+from spendscope.plans.joins import salted_join
 from spendscope.policy import DEFAULT_POLICY, Policy
 from spendscope.schemas import INT, LONG, MONEY, TEXT, TIME, TOTAL, record
 from spendscope.sources import files
 from spendscope.sources.keyed_table import KeyedTable
 from spendscope.sources.quarantine import ZONE, with_zone
-from spendscope.streaming.runtime import start, start_batches
+from spendscope.streaming.runtime import stage, start, start_batches
 
 REPLY_DEADLINE_SECONDS = 30
 
@@ -38,6 +39,7 @@ _AUDIT_RECORD = record(
     rejected_payload=TEXT,
     zone=TEXT,
 )
+_REPLY = record(message_id=LONG, call_id=LONG, replied_at=TIME, explanation=TEXT)
 
 
 def audit_log(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -112,9 +114,10 @@ def start_invoice_status(
 
 def explained_audits(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each audit with the first good reply that met the deadline, else with its rule-based explanation."""
-    schema = record(message_id=LONG, risk_score=INT, call_id=LONG, explanation=TEXT, delay_micros=LONG)
-    earliest_first = [F.col("call_id").isNotNull(), -F.col("delay_micros"), F.bitwise_not("call_id")]
-    return KeyedTable(spark, files.join(output_dir, "explained"), schema, ["message_id"], earliest_first)
+    schema = record(message_id=LONG, risk_score=INT, call_id=LONG, explanation=TEXT, received_at=TIME, replied_at=TIME)
+    path, received = files.join(output_dir, "explained"), F.col("received_at")
+    earliest_first = [F.col("call_id").isNotNull(), received - F.col("replied_at"), F.bitwise_not("call_id")]
+    return KeyedTable(spark, path, schema, ["message_id"], earliest_first, partition=_week(received))
 
 
 def start_explained_audits(
@@ -130,28 +133,35 @@ def start_explained_audits(
 
     The stored times decide, not arrival, so an audit cannot wait for its reply to be ruled out. It is
     published at once with the rule-based text, and a reply that turns up takes precedence in the table.
+    Each batch meets only the stored rows of its own weeks, and the only replies that are kept apart are
+    those that came before their message.
     """
-    received, deadline = F.col("received_at"), F.col("received_at") + seconds(deadline_seconds)
-
-    def slot(time: Column) -> Column:
-        """Joining on a time slot too spreads the calls of a message that is retried without end."""
-        return F.floor(epoch_seconds(time) / (20 * max(deadline_seconds, 1)))
-
-    audits = audit_valid_messages(messages, policy, restricted)
-    waiting = audits.select(
-        "message_id", "risk_score", received, F.explode(F.sequence(slot(received), slot(deadline))).alias("slot")
-    )
-    replies = calls.where(is_good_call()).select(
-        "message_id", "call_id", "replied_at", "reply_text", slot(F.col("replied_at")).alias("slot")
-    )
-    delay = (F.col("replied_at") - received).cast("decimal(18,6)") * 1_000_000
-    answered = (
-        waiting.join(replies, ["message_id", "slot"])
-        .where(F.col("replied_at").between(received, deadline))
-        .withColumns({"explanation": F.col("reply_text"), "delay_micros": delay})
-        .select("message_id", "risk_score", "call_id", "explanation", "delay_micros")
-    )
-    fallbacks = audits.select("message_id", "risk_score", "explanation")
-    candidates = answered.unionByName(fallbacks, allowMissingColumns=True)
-    table = explained_audits(messages.sparkSession, output_dir)
-    return start_batches(candidates, "append", table.upsert, output_dir, interval)
+    spark = messages.sparkSession
+    table, deadline = explained_audits(spark, output_dir), seconds(deadline_seconds)
+    is_reply, received, replied = F.col("call_id").isNotNull(), F.col("received_at"), F.col("replied_at")
+    early = KeyedTable(spark, files.join(output_dir, "early"), _REPLY, ["call_id"], partition=_week(replied))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = stage(spark, batch, output_dir)
+        audits, replies = new.where(~is_reply), new.where(is_reply).select(_REPLY.names)
+        first, last = F.coalesce(received, replied - deadline), F.coalesce(replied, received + deadline)
+        weeks = [week for (week,) in new.select(F.explode(F.sequence(_week(first), _week(last)))).distinct().collect()]
+
+        def stored_for(other: DataFrame, source: KeyedTable) -> DataFrame:
+            ids = other.select("message_id").distinct()
+            return source.read(batch_id, lambda stored: stored.join(ids, "message_id", "left_semi"), weeks)
+
+        known = audits.unionByName(stored_for(replies, table)).select("message_id", "risk_score", received)
+        met = salted_join(replies.unionByName(stored_for(audits, early)), known, ["message_id"], "left")
+        met = stage(spark, met, output_dir, "current-replies")
+        early.upsert(met.where(received.isNull()), batch_id)
+        table.upsert(met.where(replied.between(received, received + deadline)).unionByName(audits), batch_id)
+
+    audited = audit_valid_messages(messages, policy, restricted)
+    audited = audited.select("message_id", "risk_score", received, "explanation")
+    answered = calls.where(is_good_call()).withColumnRenamed("reply_text", "explanation").select(_REPLY.names)
+    return start_batches(audited.unionByName(answered, allowMissingColumns=True), "append", write, output_dir, interval)
+
+
+def _week(time: Column) -> Column:
+    return week_number(epoch_seconds(time))

@@ -15,8 +15,9 @@ from spendscope.policy import Policy
 from spendscope.schemas import FLAG, LONG, MONEY, TEXT, TIME, TOTAL, record
 from spendscope.sources import files
 from spendscope.sources.keyed_table import KeyedTable
-from spendscope.sources.tables import write_table
-from spendscope.streaming.runtime import start_batches
+from spendscope.streaming.runtime import stage, start_batches
+
+_PERIODS_PER_PARTITION = 4
 
 _PAYMENT = record(event_second=LONG, transaction_id=TEXT)
 _SPAN = record(
@@ -55,6 +56,12 @@ def duplicate_alerts(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, files.join(output_dir, "alerts"), schema, ["transaction_id"])
 
 
+def span_history(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """What the duplicate alerts remember. It is laid out by time, so a batch reads only the periods around its own."""
+    partition = F.floor(F.col("period") / _PERIODS_PER_PARTITION)
+    return KeyedTable(spark, files.join(output_dir, "spans"), _SPAN, SPAN_KEYS, partition=partition)
+
+
 def start_duplicate_alerts(
     payments: DataFrame, output_dir: str, hours: int = DUPLICATE_HOURS, interval: str | None = None
 ) -> StreamingQuery:
@@ -65,23 +72,17 @@ def start_duplicate_alerts(
     """
     spark = payments.sparkSession
     alerts = duplicate_alerts(spark, output_dir)
-    history = KeyedTable(spark, files.join(output_dir, "spans"), _SPAN, SPAN_KEYS)
-    staging = files.join(output_dir, "current-batch")
+    history = span_history(spark, output_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, staging)
-        # Read back in the caller's session, because the batch's own runs without adaptive execution.
-        new = spark.read.schema(batch.schema).parquet(staging)
-        earliest, latest = new.agg(F.min("period"), F.max("period")).first()
-        if earliest is None:
-            return
+        new = stage(spark, batch, output_dir)
+        around = duplicates.neighbouring_periods(new)
 
         def close_to_new(stored: DataFrame) -> DataFrame:
-            # The range lets Parquet skip the files of other times.
-            in_range = stored.where(F.col("period").between(earliest - 1, latest + 1))
-            return join_on(in_range, duplicates.neighbouring_periods(new), SPAN_KEYS, "left_semi", match_nulls=True)
+            return join_on(stored, around, SPAN_KEYS, "left_semi", match_nulls=True)
 
-        spans = history.upsert(_merge_spans(history.read(batch_id, close_to_new), new, hours), batch_id)
+        known = history.read(batch_id, close_to_new, history.partitions_of(around))
+        spans = history.upsert(_merge_spans(known, new, hours), batch_id)
         alerts.upsert(_revealed_duplicates(new, spans), batch_id)
 
     arrivals = _new_payments(payments, *SAME_PAYMENT, "event_second")

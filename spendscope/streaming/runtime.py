@@ -15,7 +15,7 @@ from spendscope.plans.storage import is_one_machine, scratch_folder
 from spendscope.schemas import TABLES
 from spendscope.session import default_settings
 from spendscope.sources import files
-from spendscope.sources.tables import read_table
+from spendscope.sources.tables import read_table, write_table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,11 +29,15 @@ _STATE_SETTINGS = {
 # Keeps a long backlog from becoming one batch that a failure would have to repeat.
 MAX_FILES_PER_BATCH = 1000
 
+# By default Spark skips, without a word, a file that was last changed a week before the newest one.
+_ANY_AGE = "365000d"
+
 
 def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the declared schema of the table ``name``."""
     files.require(spark, folder, f"{name} folder")
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, name: str, batches: int = 3) -> DataFrame:
@@ -68,3 +72,12 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a stream that hands each batch and its number to ``write``, which must be safe to repeat."""
     return start(stream.writeStream.outputMode(mode).foreachBatch(write), stream.sparkSession, output_dir, interval)
+
+
+def stage(spark: SparkSession, rows: DataFrame, output_dir: str, name: str = "current-batch") -> DataFrame:
+    """Compute a batch's rows once, into a folder that the next batch takes over.
+
+    They are read back in the given session, because a batch's own runs without adaptive execution.
+    """
+    write_table(rows, files.join(output_dir, name))
+    return spark.read.schema(rows.schema).parquet(files.join(output_dir, name))

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from spendscope.jobs import detection
+from spendscope.jobs.flags import flag_table, refresh_flags, store_flags
 from spendscope.operators import anomalies, cases, duplicates, outliers
 from spendscope.schemas import REIMBURSEMENT
 from spendscope.sources.transactions import write_transactions
@@ -158,11 +159,11 @@ def test_a_load_changes_stored_flags_and_only_those_are_written(spark, tmp_path)
     history += [payment("paid again", vendor_name="Acme", txn_time=at(hours=47))]
     late = datetime(2025, 7, 1)
     load = [payment("booked late", vendor_name="Acme", posted_at=late), payment("huge", "4000.00", posted_at=late)]
-    detection.store_flags(payments_frame(spark, history), str(tmp_path))
+    store_flags(payments_frame(spark, history), str(tmp_path))
     for _ in range(2):
-        detection.refresh_flags(payments_frame(spark, load + load + usual[:1]), str(tmp_path))
+        refresh_flags(payments_frame(spark, load + load + usual[:1]), str(tmp_path))
 
-    table = detection.flag_table(spark, str(tmp_path))
+    table = flag_table(spark, str(tmp_path))
     after = {row.transaction_id: (row.previous_flag, row.spark_risk_flag) for row in table.read().collect()}
     changed = {name: pair for name, pair in after.items() if pair != ("NORMAL", "NORMAL")}
     assert changed == {
@@ -173,3 +174,24 @@ def test_a_load_changes_stored_flags_and_only_those_are_written(spark, tmp_path)
     }
     assert len(after) == len(history) + len(load)
     assert spark.read.parquet(*map(str, tmp_path.glob("*-changes"))).count() == len(changed)
+
+
+@pytest.mark.parametrize("categories", [2, 60])
+def test_a_series_of_loads_with_a_stop_gives_the_flags_of_a_full_run(spark, tmp_path, categories):
+    rng = random.Random(categories)
+
+    def drawn(number):
+        amount = rng.choice([10, 11, 12, 13] * 8 + [30, 100, 1000, None])
+        time = at(hours=rng.randrange(24 * 30)) if number % 50 else None
+        traits = {"category": str(rng.randrange(categories)), "vendor_name": str(rng.randrange(30)), "txn_time": time}
+        return payment(str(number), amount, **traits)
+
+    rows = [drawn(number) for number in range(1800)]
+    store_flags(payments_frame(spark, rows[:800]), str(tmp_path))
+    refresh_flags(payments_frame(spark, rows[800:1300]), str(tmp_path))
+    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    for load in (rows[800:1300], rows[1200:]):
+        refresh_flags(payments_frame(spark, load), str(tmp_path))
+    results = flag_table(spark, str(tmp_path)).read(), anomalies.detect_anomalies(payments_frame(spark, rows))
+    refreshed, in_full = (column_by(result, "transaction_id", "spark_risk_flag") for result in results)
+    assert refreshed == in_full

@@ -7,8 +7,9 @@ import pytest
 
 from spendscope import cli
 from spendscope.jobs import payments
-from spendscope.jobs.detection import flag_table
+from spendscope.jobs.flags import flag_table
 from spendscope.jobs.refresh import refresh_all
+from spendscope.operators.examples import INSTRUCTION
 from spendscope.sources.quarantine import accepted, quarantined
 from spendscope.sources.tables import table_path
 from spendscope.streaming.invoices import invoice_status
@@ -94,6 +95,23 @@ def test_commands_chain_from_generated_payments_to_a_summary(spark, data_dir, tm
     assert flag_table(spark, str(tmp_path / "flags")).read().where("is_duplicate").count() == 300
 
 
+def test_trainer_files_hold_three_plain_keys_and_unfit_examples_are_set_aside(spark, tmp_path):
+    answer = '{"category": "A", "unspsc_code": "1"}'
+    rows = [(1, "train", None, ' "é"\n', answer), (2, "eval", "", "", answer)]
+    rows += [(3, "Train", "Do.", "x", answer), (4, "eval", "Do.", None, answer), (5, "train", "Do.", "x", "{}")]
+    examples = write_parquet(tmp_path / "examples", rows, "spend_examples")
+    for _ in range(2):
+        run("export-trainer-files", examples_path=examples, output_dir=tmp_path)
+
+    def written(name):
+        return [json.loads(line) for path in tmp_path.glob(f"{name}/*.json") for line in path.read_text().splitlines()]
+
+    assert written("train") == [{"instruction": INSTRUCTION, "input": ' "é"\n', "output": answer}]
+    assert written("eval") == [{"instruction": "", "input": "", "output": answer}]
+    reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("example_id", "status")
+    assert dict(reasons.collect()) == {3: "unknown_set", 4: "no_input", 5: "unusable_output"}
+
+
 def test_watch_commands_catch_up_and_end(spark, tmp_path):
     paid = [payment(name, vendor_name="Acme") for name in "AB"]
     write_parquet(tmp_path / "paid" / "0.parquet", paid, "spend_transactions")

@@ -41,6 +41,7 @@ QUERIES = [
 SIZE_DEPENDENT = {
     "class_leaderboard",
     "confusion_matrix",
+    "consolidate_vendors",
     "department_spend",
     "detect_anomalies",
     "duplicate_case_groups",
@@ -54,6 +55,7 @@ SIZE_DEPENDENT = {
     "running_budget",
     "spend_anomaly_job",
     "stream_duplicate_payments",
+    "stream_explained_audits",
     "stream_model_accuracy",
     "transaction_quality_report",
     "vendor_risk_scorecard",

@@ -199,3 +199,21 @@ class TestKeyedTable:
         assert list(tmp_path.glob("*-snapshot"))
         assert table.read().count() == 7
         assert column_by(table.read(), "key", "value")["a"] == 9
+
+    def test_partitions_are_pruned_and_only_changed_ones_are_compacted(self, spark, tmp_path, rows):
+        table = self.table(spark, tmp_path, compact_after=2, partition=F.length("key"))
+        table.replace(rows({"a": 0, "bb": 0, "ccc": 0}))
+        for value in (1, 2, 3):
+            table.upsert(rows({"bb": value}))
+
+        def folders(partition):
+            paths = table.read(partitions=[partition]).inputFiles()
+            return {"/".join(path.split("/")[-3:-1]).removeprefix("0" * 9) for path in paths}
+
+        assert folders(1) == {"0-snapshot/part=1"}
+        assert folders(2) == {"2-snapshot/part=2", "3-changes/part=2"}
+        assert column_by(table.read(), "key", "value") == {"a": 0, "bb": 3, "ccc": 0}
+
+    def test_a_version_cannot_be_skipped(self, spark, tmp_path, rows):
+        with pytest.raises(ValueError, match="lacks version 0"):
+            self.table(spark, tmp_path).upsert(rows({"a": 1}), version=1)

@@ -1,5 +1,11 @@
 """Streams give the batch answer although their input comes in any order and they are stopped on the way."""
 
+import json
+import os
+import time
+from dataclasses import replace
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +14,7 @@ from spendscope.sources.quarantine import accepted, quarantined
 from spendscope.sources.tables import load, table_path
 from spendscope.streaming import invoices, models, payments
 from spendscope.streaming.runtime import replay, watch
-from tests.support import START, assert_same_rows, at, payment, records, run_sql, write_parquet
+from tests.support import START, assert_same_rows, at, column_by, payment, records, run_sql, write_parquet
 
 RESTRICTED = {"restricted": "restricted_vendors"}
 
@@ -75,7 +81,7 @@ def lose_last_commit(output):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stops_and_a_replayed_batch_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
+def test_stops_old_files_and_a_replayed_batch_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
     start, streamed, static, read, statement = STREAMS[name]
     output, arrivals = tmp_path / "output", 3
     options = {parameter: load(spark, awkward_dir, table) for parameter, table in static.items()}
@@ -84,6 +90,8 @@ def test_stops_and_a_replayed_batch_do_not_change_the_result(spark, awkward_dir,
             rows = pq.read_table(table_path(awkward_dir, table))
             (tmp_path / table).mkdir(exist_ok=True)
             pq.write_table(rows[arrival::arrivals], tmp_path / table / f"{arrival}.parquet")
+            # Each file was last changed 30 days before the one that arrived ahead of it.
+            os.utime(tmp_path / table / f"{arrival}.parquet", (time.time() - arrival * 30 * 86_400,) * 2)
         streams = [watch(spark, str(tmp_path / table), table) for table in streamed]
         start(*streams, output_dir=str(output), **options).awaitTermination()
         if arrival == 1:
@@ -106,6 +114,40 @@ def test_a_late_payment_raises_the_alert_for_an_earlier_arrival_once(spark, tmp_
         assert sorted(pq.read_table(max(tmp_path.glob("alerts/*")))["transaction_id"].to_pylist()) == alerted
 
 
+def test_compacted_spans_of_other_periods_are_not_read(spark, tmp_path):
+    rows = [payment(str(day), txn_time=at(days=day)) for day in range(0, 100, 10)]
+    write_parquet(tmp_path / "in" / "0.parquet", rows, "spend_transactions")
+    arriving = watch(spark, str(tmp_path / "in"), "spend_transactions")
+    payments.start_duplicate_alerts(arriving, str(tmp_path)).awaitTermination()
+    history = replace(payments.span_history(spark, str(tmp_path)), compact_after=1)
+    history.upsert(history.read().limit(0))
+
+    near = history.read(partitions=history.partitions_of(history.read().where("first.transaction_id = '50'")))
+    assert all("snapshot" in path for path in history.read().inputFiles())
+    assert (len(history.read().inputFiles()), len(near.inputFiles()), near.count()) == (10, 1, 1)
+
+
+def test_explained_audits_have_one_state_and_keep_only_early_replies(spark, tmp_path):
+    # The messages come ten seconds before a week of the tables ends, and their replies after it. All are made up.
+    received = datetime(2025, 3, 5, 23, 59, 50)
+
+    def reply(call_id, message_id, seconds):
+        return call_id, message_id, received + timedelta(seconds=seconds), None, f"reply {call_id}"
+
+    arrivals = [([1], [reply(20, 2, 30)]), ([2, 3], [reply(10, 1, 20)]), ([], [reply(11, 1, 15), reply(30, 3, 31)])]
+    for number, (message_ids, calls) in enumerate(arrivals):
+        tables = {"invoice_payloads": [(own, received, "{}") for own in message_ids], "audit_replies": calls}
+        for name, rows in tables.items():
+            write_parquet(tmp_path / name / f"{number}.parquet", rows, name)
+        streams = [watch(spark, str(tmp_path / name), name) for name in tables]
+        stream = invoices.start_explained_audits(*streams, str(tmp_path))
+        stream.awaitTermination()
+    assert [state.operatorName for state in stream.lastProgress.stateOperators] == ["dedupe"]
+    explained = invoices.explained_audits(spark, str(tmp_path)).read()
+    assert column_by(explained, "message_id", "call_id") == {1: 11, 2: 20, 3: None}
+    assert pq.read_table(tmp_path / "early")["call_id"].to_pylist() == [20]
+
+
 def test_bad_payloads_are_quarantined_by_a_running_stream(spark, tmp_path):
     # Made up for the test: a message that was cut off, delivered twice.
     write_parquet(tmp_path / "in" / "0.parquet", [(1, START, '{"amo')] * 2, "invoice_payloads")
@@ -121,6 +163,17 @@ def test_bad_payloads_are_quarantined_by_a_running_stream(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_takes_a_restricted_list_of_any_length(spark, tmp_path):
+    vendors = {"The BANNED 19999 CO.": 50, "Banned 7 Co": 50, "Banned 20000 Co": 0, "": 0}
+    messages = [(number, START, json.dumps({"vendor_name": vendor})) for number, vendor in enumerate(vendors)]
+    write_parquet(tmp_path / "in" / "0.parquet", [*messages, (9, START, "{}")], "invoice_payloads")
+    names = spark.range(20_000).selectExpr("concat('Banned ', id, ' Co') AS restricted_name")
+    arriving = watch(spark, str(tmp_path / "in"), "invoice_payloads")
+    invoices.start_audit(arriving, str(tmp_path), restricted=names).awaitTermination()
+    scores = column_by(invoices.audit_log(spark, str(tmp_path)), "vendor_name", "risk_score")
+    assert scores == {**vendors, "Unknown Vendor": 0}
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path):
     sizes, path = [], table_path(awkward_dir, "model_replies")
     writer = replay(spark, path, "model_replies").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
