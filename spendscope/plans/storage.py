@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="spendscope-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "spendscope")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
