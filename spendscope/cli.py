@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pkgutil import resolve_name
 
@@ -65,11 +65,11 @@ _OPTION_STYLES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable], program: str, purpose: str) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job`` and that job's arguments."""
-    parser = argparse.ArgumentParser(prog="spendscope", description="Procurement spend analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -85,8 +85,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    arguments = vars(build_parser().parse_args(argv))
+    """Run the spend job that the command line names."""
+    run(build_parser(COMMANDS, "spendscope", "Procurement spend analytics on Apache Spark."), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Start a session and run the job that a parser finds in the arguments."""
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spendscope").setLevel(logging.INFO)
     job = arguments.pop("job")
