@@ -10,6 +10,7 @@ context. Each gets one subtree at a time, and the two levels above, which have a
 """
 
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm import ragged
-from spendscope.llm.scoring import count_events
+from spendscope.llm.scoring import Events, count_events
 from spendscope.llm.words import text_bytes
 from spendscope.plans.joins import salted_join
 from spendscope.schemas import DOUBLE, FLAG, LONG, record
@@ -42,17 +43,20 @@ class PPMModel:
     """Counts of every byte after its ``order`` bytes in the training texts, with A to Z in lower case.
 
     Use it with ``score_texts``; a text's code length in bits is its ``log10_probability`` times ``-log2(10)``. A null
-    text is empty, and repeated rows count each time. Without any training text, every byte has the chance 1/256.
+    text is empty, and repeated rows count each time. Without any training text, every byte has the chance 1/256. To
+    keep a model, store its ``counts``.
     """
 
-    def __init__(self, training: DataFrame, order: int = MAX_ORDER):
-        if not _SUBTREE_ORDER <= order <= MAX_ORDER:
-            raise ValueError(f"order must be from {_SUBTREE_ORDER} to {MAX_ORDER}")
-        self.order, self.events = order, partial(_byte_events, order=order)
-        self.counts = count_events(training, self.events)
+    def __init__(self, counts: DataFrame, order: int = MAX_ORDER):
+        self.counts, self.order, self.events = counts, order, _events_of_order(order)
         pairs = self.counts.groupBy(F.col("key").bitwiseAND(_mask(1))).sum("n").toArrow()
         top = _levels(*[column.to_numpy() for column in pairs.columns], range(_SUBTREE_ORDER))
-        self._top_levels = training.sparkSession.sparkContext.broadcast(top)
+        self._top_levels = counts.sparkSession.sparkContext.broadcast(top)
+
+    @classmethod
+    def train(cls, training: DataFrame, order: int = MAX_ORDER) -> Self:
+        """Count the bytes of every whole ``text``."""
+        return cls(count_events(training, _events_of_order(order)), order)
 
     def price(self, rows: DataFrame) -> DataFrame:
         """Add each ``key``'s ``log10_probability``, and whether it is ``known`` in its whole context."""
@@ -91,6 +95,12 @@ def log10_probabilities(trie: list[Level], grams: np.ndarray) -> np.ndarray:
     return logs
 
 
+def _events_of_order(order: int) -> Events:
+    if not _SUBTREE_ORDER <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from {_SUBTREE_ORDER} to {MAX_ORDER}")
+    return partial(_byte_events, order=order)
+
+
 def _byte_events(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     data, byte_bounds = text_bytes(pc.ascii_lower(texts), START * order, END)
     padded = np.concatenate([np.zeros(7, np.uint8), data])

@@ -92,8 +92,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a PPM model, neither of which saw a tenth of them."""
     docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(0, folds=10))
     training = docs.where(~docs.held_out)
-    unigrams = UnigramModel(training)
-    return score_texts(docs, {"words": unigrams, "bytes": PPMModel(training)}).select(
+    unigrams = UnigramModel.train(training)
+    return score_texts(docs, {"words": unigrams, "bytes": PPMModel.train(training)}).select(
         "doc_id",
         "held_out",
         F.col("words.n_events").alias("n_tokens"),

@@ -7,7 +7,7 @@ by a join, which their rarity keeps small and even.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from typing import Protocol
+from typing import Protocol, Self
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from spendscope.plans.storage import materialize
 from spendscope.schemas import DOUBLE, LONG, record
 
 BROADCAST_EVENTS = 2**19
+SMOOTHING = 0.1
 
 _MAX_BUFFERED_KEYS = 2**21
 _PARTIAL_SCORE = record(n_events=LONG, n_known=LONG, log10_probability=DOUBLE, rare=ArrayType(LONG))
@@ -50,10 +51,14 @@ class UnigramModel:
     by a 64-bit hash. All unknown tokens count as one more entry of the vocabulary.
     """
 
-    def __init__(self, training: DataFrame, smoothing: float = 0.1):
-        self.events, self.smoothing = _word_events, smoothing
-        self.counts = count_events(training, self.events)
-        self.tokens, self.vocabulary = self.counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    def __init__(self, counts: DataFrame, smoothing: float = SMOOTHING):
+        self.counts, self.smoothing, self.events = counts, smoothing, _word_events
+        self.tokens, self.vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    @classmethod
+    def train(cls, training: DataFrame, smoothing: float = SMOOTHING) -> Self:
+        """Count the tokens of every whole ``text``."""
+        return cls(count_events(training, _word_events), smoothing)
 
     def price(self, rows: DataFrame) -> DataFrame:
         """Add each ``key``'s ``log10_probability``, and whether it is ``known`` from training."""

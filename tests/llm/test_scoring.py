@@ -62,14 +62,15 @@ def test_any_plan_gives_the_plain_code_lengths(spark, order, training_size, broa
     texts = [*ODD_TEXTS, *["".join(rng.choices("abCd é", k=rng.randint(0, 40))) for _ in range(40)]]
     docs = with_clashing_columns(frame(spark, [*enumerate(texts), (None, "abc"), (None, "abc"), (1, "")], DOCUMENT))
     with settings(spark, plans):
-        scored = by_id(score_texts(docs, {"ppm": PPMModel(documents(spark, training), order)}, broadcast_events))
+        model = PPMModel.train(documents(spark, training), order)
+        scored = by_id(score_texts(docs, {"ppm": model}, broadcast_events))
     expected = map(PlainPPM(training, order).score, ["abc", "abc", *texts[:2], *texts[1:]])
     assert [row["ppm"]["log10_probability"] for row in scored] == pytest.approx(list(expected))
     assert keeps_clashing_columns(scored)
 
 
 def test_the_probabilities_after_any_context_add_up_to_one(spark):
-    model = PPMModel(documents(spark, ["abracadabra", "cadmium bra"]))
+    model = PPMModel.train(documents(spark, ["abracadabra", "cadmium bra"]))
     contexts = F.lit([int.from_bytes(context) for context in (b"abra", b"xbra", b"zzza", b"????")])
     grams = spark.range(256).select("id", F.explode(contexts).alias("context"))
     priced = model.price(grams.withColumn("key", F.col("context").cast("long") * 256 + F.col("id")))
