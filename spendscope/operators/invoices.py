@@ -7,7 +7,7 @@ the vendor as given, so that a restricted name can never match the placeholder f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.evaluation import evaluated_once
+from spendscope.functions.evaluation import evaluated_once, let
 from spendscope.functions.strict_json import json_string, json_values, or_default
 from spendscope.functions.text import holds
 from spendscope.functions.times import parse_time
@@ -66,13 +66,13 @@ def parse_invoices(messages: DataFrame) -> DataFrame:
     number, vendor or amount has an unusable value. Such rows have null invoice columns and keep their
     text in ``rejected_payload``.
     """
-    parsed = messages.withColumn("_invoice", evaluated_once(json_values(F.col("payload"), list(FIELDS))))
+    parsed = messages.withColumn("_invoice", evaluated_once(_invoice_values(F.col("payload"))))
     raw = {name: F.get("_invoice", index) for index, name in enumerate(FIELDS)}
     converted = {name: raw[name].try_cast(data_type) for name, (data_type, _) in FIELDS.items()}
     converted.update(
         invoice_number=json_string(raw["invoice_number"]),
         vendor_name=json_string(raw["vendor_name"]),
-        amount=_amount(raw["amount"], F.col("payload")),
+        amount=F.when(F.to_json(raw["amount"]).rlike(_AMOUNT_JSON), converted["amount"]),
         receipt_attached=holds(converted["receipt_attached"]),
     )
     typed = parsed.withColumns(
@@ -105,16 +105,22 @@ def has_invoice_number() -> Column:
     return ~F.col("invoice_number").isin("", FIELDS["invoice_number"][1])
 
 
-def _amount(value: Column, payload: Column) -> Column:
-    """A JSON amount, rounded as written.
+def _invoice_values(payload: Column) -> Column:
+    """The ``json_values`` of the invoice fields, with an amount that rounds as it was written.
 
     The parser holds a number with an exponent or over 38 digits as a double, so such a one is read again from its own
-    text. The double only rules out absurd exponents, which would take a long time to write out.
+    text. An absurd exponent would take long to write out, and there the double gives the same cents anyway.
     """
-    size, as_written = F.abs(value.cast(DOUBLE)), F.from_json(payload, record(amount=MONEY))["amount"]
-    reread = F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e17, as_written)
-    is_double = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(is_double, reread).when(F.to_json(value).rlike(_AMOUNT_JSON), value.try_cast(MONEY))
+    place = list(FIELDS).index("amount")
+    as_written = F.from_json(payload, record(amount=MONEY))["amount"].cast("variant")
+
+    def mended(values: Column) -> Column:
+        amount = values[place]
+        is_inexact = (F.schema_of_variant(amount) == "DOUBLE") & F.abs(amount.try_cast(DOUBLE)).between(1e-3, 1e17)
+        exact = F.transform(values, lambda value, index: F.coalesce(F.when(index == place, as_written), value))
+        return F.when(is_inexact, exact).otherwise(values)
+
+    return let(json_values(payload, list(FIELDS)), mended)
 
 
 def _hour(timestamp: Column) -> Column:
