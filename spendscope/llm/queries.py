@@ -39,14 +39,14 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 20 that occur earlier, and a digest of the words that it keeps."""
     single_spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    kept = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    kept = _digest(F.trim(single_spaced)).alias("kept_sha256")
     return remove_repeated_spans(_documents(spark, data_dir), 20).select("doc_id", "n_words", "n_removed", kept)
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, and a digest of the rest."""
     cleaned = remove_shared_lines(_documents(spark, data_dir), min_documents=10, min_chars=1)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(cleaned.text).alias("kept_sha256"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        _digest(F.array_join("item_ids", ",")).alias("items_sha256"),
         "contaminated",
     )
 
@@ -109,5 +109,9 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return on_all_cores(load(spark, data_dir).select("doc_id", "text", *more), "doc_id")
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
