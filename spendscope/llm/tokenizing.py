@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` definition, cut into pieces that fit a training window."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,8 @@ ID_BYTES = 4
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MAX_CACHED_WORDS = 2**21
+# The Latin, Greek and Cyrillic letters, none of which changes a neighbour when text is normalised.
+_LETTERS = list(filter(str.isalpha, map(chr, range(0x530))))
 _SLICE_BYTES = 4 * 2**20
 
 
@@ -66,19 +69,24 @@ class Encoder:
     """Encodes batches of texts.
 
     A tokenizer that marks word ends ignores white space, so a text's ids are those of its words. Each distinct word is
-    then encoded once and remembered. Any other tokenizer gets the whole texts.
+    then encoded once and remembered. Most are letters and perhaps one closing mark, and those go straight to the
+    merges, which takes a third of the time. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = self.tokenizer.model
+        self.marks_word_ends = bool(getattr(self.merges, "end_of_word_suffix", None))
+        self.spelling, self.closing_ids = self._plain_characters() if self.marks_word_ends else ({}, {})
+        self.letters = set(map(chr, self.spelling))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with their bounds."""
-        if not getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            ids, bounds = ragged.from_arrow(self._ids(texts.fill_null("")))
+        if not self.marks_word_ends:
+            ids, bounds = ragged.from_arrow(pa.array(map(self._ids, texts.fill_null("").to_pylist()), _ID_LISTS))
             return ids.to_numpy(), bounds
         words = Words.of(texts)
         numbers, vocabulary = words.encode()
@@ -95,12 +103,32 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known_words) + np.arange(len(new))
         self.known_words = pa.concat_arrays([self.known_words, vocabulary.take(new)])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._ids(vocabulary.take(new).cast(pa.string()))])
+        new_ids = map(self._word_ids, vocabulary.take(new).cast(pa.string()).to_pylist())
+        self.known_ids = pa.concat_arrays([self.known_ids, pa.array(new_ids, _ID_LISTS)])
         return self.known_ids.take(places)
 
-    def _ids(self, texts: pa.Array) -> pa.ListArray:
-        encoded = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encoded], _ID_LISTS)
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        closing = self.closing_ids.get(word[-1], [])
+        stem = word[:-1] if closing else word
+        if not self.letters.issuperset(stem):
+            return self._ids(word)
+        return [token.id for token in self.merges.tokenize(stem.translate(self.spelling))] + closing
+
+    def _plain_characters(self) -> tuple[dict[int, str], dict[str, list[int]]]:
+        """Ask the tokenizer how it spells each letter inside a word, and which marks after a word stand alone."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if normalizer is None or splitter is None or any(token[0].isalpha() for token in added):
+            return {}, {}
+        probes = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LETTERS}
+        if [piece for piece, _ in probes["a"]] != ["aaa"]:
+            return {}, {}
+        spelling = {ord(letter): pieces[0][0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
+        marks = [mark for mark in string.punctuation if self._ids(f"a{mark}") == self._ids("a") + self._ids(mark)]
+        return spelling, {mark: self._ids(mark) for mark in marks}
 
     def _forget(self) -> None:
         self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)

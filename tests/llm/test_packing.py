@@ -1,8 +1,11 @@
+import random
 import zlib
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +13,7 @@ from tokenizers import Tokenizer
 
 from spendscope.llm import queries
 from spendscope.llm.packing import assemble_sequences, balanced_windows, fewest_windows, pack_pieces
-from spendscope.llm.tokenizing import tokenize_into_pieces, tokenizer_path
+from spendscope.llm.tokenizing import Encoder, tokenize_into_pieces, tokenizer_path
 from spendscope.schemas import LONG, record
 from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, records
@@ -66,6 +69,15 @@ def test_sequences_unpack_to_the_tokenizers_own_ids(spark, name):
     assert restored == plain_ids(name, texts)
 
 
+def test_words_of_any_characters_get_the_tokenizers_own_ids():
+    rng, characters = random.Random(5), [*map(chr, range(0x600)), *"ast'.,!" * 100, *"\u1100\u1161\u2003字😀"]
+    texts = [" ".join("".join(rng.choices(characters, k=rng.randint(1, 4))) for _ in range(20)) for _ in range(2000)]
+    encoder = Encoder(Path(tokenizer_path(queries.TOKENIZER)).read_text())
+    for part in (slice(0, 1200), slice(800, 2000)):
+        ids, bounds = encoder.encode(pa.array(texts[part]))
+        assert [[*own.tolist(), 2] for own in np.split(ids, bounds[1:-1])] == plain_ids(queries.TOKENIZER, texts[part])
+
+
 def test_repeated_rows_and_nulls_are_all_placed(spark, either_plan):
     rows = [(1, 0, 3)] * 40 + [(None, None, 5)] * 40 + [(2, 0, None)]
     packed = records(pack_pieces(with_clashing_columns(frame(spark, rows, LENGTHS)), capacity=8, group_pieces=20))
