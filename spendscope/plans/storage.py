@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +13,16 @@ from spendscope.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once a result is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a result is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap several times over, and Spark's default lets them reach 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # So does a copy of the largest column chunk in each thread that has served a vectored read.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+_short_lived: ContextVar[list[str]] = ContextVar("folders that the innermost short_lived_tables block will remove")
 
 
 def is_one_machine(spark: SparkSession) -> bool:
@@ -45,7 +56,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into Parquet. Suits large results whose readers each need a few columns."""
-    path = files.join(scratch_folder(rows.sparkSession, "stage"), "rows")
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    folder = scratch_folder(rows.sparkSession, "stage")
+    _short_lived.get([]).append(folder)
+    path = files.join(folder, "rows")
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes as soon as it ends. Its checkpoints stay and can carry results out."""
+    folders = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            files.remove_temporary_folder(spark, folder)

@@ -85,6 +85,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``make_temporary_folder`` made in this application. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or ()

@@ -12,8 +12,9 @@ from spendscope.plans.components import connected_components
 from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING, MAX_INLINE_GROUPS, Lookup, PerGroup, join_lookup
 from spendscope.plans.parameters import collect_parameters
 from spendscope.plans.skew import MIN_HOT_ROWS_SETTING, find_hot_groups
-from spendscope.plans.storage import scratch_folder, shared_folder
+from spendscope.plans.storage import checkpoint, materialize, scratch_folder, shared_folder, short_lived_tables
 from spendscope.schemas import LONG, TEXT, record
+from spendscope.sources import files
 from tests.support import column_by, frame, settings
 
 EVENT = record(key=TEXT, time=LONG, value=LONG)
@@ -126,3 +127,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_block_removes_only_the_tables_that_it_made(spark, tmp_path):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        passing = materialize(lasting)
+        result, path = checkpoint(passing), passing.inputFiles()[0]
+    assert not files.exists(spark, path) and result.count() == lasting.count() == 3
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
