@@ -19,7 +19,7 @@ BYTES = BinaryType()
 SPANS = ArrayType(record(start=LONG, end=LONG))
 
 # The text that a task works on at a time. A longer document is never split; it makes its slice that much longer.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -54,6 +54,8 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch[first:end]
+            # Arrow's allocator would keep a slice's work space, and workers outlive their tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def map_partitions(

@@ -27,7 +27,7 @@ from spendscope.schemas import DOUBLE, LONG, record
 BROADCAST_EVENTS = 2**19
 SMOOTHING = 0.1
 
-_MAX_BUFFERED_KEYS = 2**21
+_MAX_BUFFERED_KEYS = 2**20
 _PARTIAL_SCORE = record(n_events=LONG, n_known=LONG, log10_probability=DOUBLE, rare=ArrayType(LONG))
 
 # Gives the keys of a batch of texts, and their bounds.

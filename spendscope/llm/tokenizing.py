@@ -21,10 +21,9 @@ PIECE = record(doc_id=LONG, start=LONG, length=LONG, ids=BYTES, doc_tokens=LONG)
 ID_BYTES = 4
 
 _ID_LISTS = pa.list_(pa.uint32())
-_MAX_CACHED_WORDS = 2**21
+_MAX_CACHED_WORDS = 2**19
 # The Latin, Greek and Cyrillic letters, none of which changes a neighbour when text is normalised.
 _LETTERS = list(filter(str.isalpha, map(chr, range(0x530))))
-_SLICE_BYTES = 4 * 2**20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -62,7 +61,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_
             "doc_tokens": doc_tokens[doc],
         }
 
-    return map_slices(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), cut, PIECE, _SLICE_BYTES)
+    return map_slices(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), cut, PIECE)
 
 
 class Encoder:
