@@ -19,6 +19,7 @@ from spendscope.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, TOKENIZE
 from spendscope.llm.tokenizing import tokenize_into_pieces, tokenizer_path
 from spendscope.llm.words import WHITE_SPACE
 from spendscope.plans.joins import join_lookup
+from spendscope.plans.storage import materialize, short_lived_tables
 from spendscope.sources import files
 from spendscope.sources.tables import on_all_cores
 
@@ -28,7 +29,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are null, too short, too repetitive, or outliers among their language and source."""
     carried = Carried(docs, "text", "lang", "source")
-    return carried.restore(judge_quality(measure_texts(carried.rows)).where("kept"))
+    rows = _with_digest(carried.rows, "text", "lang", "source")
+    with short_lived_tables(spark):
+        measured = measure_texts(rows.select("digest", "text", "lang", "source")).drop("text")
+        return carried.restore(_without(rows, judge_quality(measured).where(~F.col("kept")), "digest"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +41,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     A document goes only if this leaves it without a word. Null and empty texts, and rows without an id, all stay.
     """
     carried = Carried(docs, "doc_id", "text", "n_chars")
-    cleaned = remove_shared_lines(carried.rows, min_documents=10, keep_first=True)
+    with short_lived_tables(spark):
+        cleaned = remove_shared_lines(carried.rows, min_documents=10, keep_first=True)
     kept = cleaned.where((cleaned.n_dropped == 0) | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
     if "n_chars" in kept.columns:
         kept = kept.withColumn("n_chars", F.when(kept.n_dropped > 0, F.length("text")).otherwise(kept.n_chars))
@@ -50,16 +55,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Wordless texts and rows without an id are in no group, and stay. So do the repeated rows of a document that stays.
     """
     carried = Carried(docs, "doc_id", "text")
-    components = JaccardJoin(carried.rows, shingle_words=5, threshold=0.8).components()
-    later = components.where(components.doc_id != components.component_id).select("doc_id")
-    return carried.restore(join_lookup(carried.rows, later, ["doc_id"], "left_anti"))
+    with short_lived_tables(spark):
+        components = JaccardJoin(carried.rows, shingle_words=5, threshold=0.8).components()
+        later = components.where(components.doc_id != components.component_id)
+        return carried.restore(_without(carried.rows, later, "doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop each document that quotes the folder's benchmark, since the rest of it may well hold the answer."""
     carried = Carried(docs, "text")
-    checked = decontaminate(carried.rows, load(spark, data_dir, "benchmark"))
-    return carried.restore(checked.where(~checked.contaminated))
+    rows = _with_digest(carried.rows, "text")
+    with short_lived_tables(spark):
+        checked = decontaminate(rows.select("digest", "text"), load(spark, data_dir, "benchmark"))
+        return carried.restore(_without(rows, checked.where("contaminated"), "digest"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -76,3 +84,12 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
         stage(spark, on_all_cores(docs, "doc_id"), data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _with_digest(rows: DataFrame, *judged: str) -> DataFrame:
+    """Add a ``digest`` of all that a verdict depends on. It leads back to the right rows even if ids are missing."""
+    return rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*judged)), 256)))
+
+
+def _without(rows: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    return join_lookup(rows, materialize(rejected.select(key).distinct()), [key], "left_anti")
