@@ -50,10 +50,9 @@ class JaccardJoin:
         self._profiles = materialize(profile_documents(self._docs, shingle_words, self._threshold, orders))
 
         sets = self._profiles.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set"))
-        sets = sets.select("doc_id", "set.*")
-        firsts = sets.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first"))
-        classified = salted_join(sets, firsts, ["digest"], "left").withColumn("class_id", F.coalesce("first", "doc_id"))
-        self.classes = materialize(classified.select("doc_id", "n_shingles", "class_id"))
+        digest = F.when(F.col("set.n_shingles") > 0, F.col("set.digest"))
+        sets = sets.select("doc_id", "set.n_shingles", digest.alias("group"))
+        self.classes = materialize(_with_smallest_id(materialize(sets), "class_id"))
         self._postings = materialize(self._shared_postings())
 
     def links(self) -> DataFrame:
@@ -83,8 +82,7 @@ class JaccardJoin:
 
         grouped = self.classes.withColumnRenamed("class_id", "group")
         grouped = _relabel(_relabel(grouped, stars, "group"), merged, "group")
-        smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-        return salted_join(grouped, smallest, ["group"]).select("doc_id", "n_shingles", "component_id")
+        return _with_smallest_id(grouped, "component_id")
 
     def _shared_postings(self) -> DataFrame:
         """The prefix tokens that several classes have. A token's ``pivot`` has it earliest, so has least of its own."""
@@ -123,6 +121,13 @@ class JaccardJoin:
         return materialize(overlaps.where(similar & (F.col("n_shared") > 0)))
 
 
+def _with_smallest_id(docs: DataFrame, name: str) -> DataFrame:
+    """Replace ``group`` by the smallest ``doc_id`` in it. Only groups of several documents are looked up."""
+    groups = docs.groupBy("group").agg(F.min("doc_id").alias(name), F.count("*").alias("members"))
+    joined = join_lookup(docs, groups.where(F.col("members") > 1).drop("members"), ["group"], "left")
+    return joined.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
+
+
 def _id_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
     ids = (f"{left}.doc_id", f"{right}.doc_id")
     return rows.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
