@@ -59,7 +59,7 @@ def fit_robust_estimates(points: DataFrame, least_spreads: list[float], support:
 
     def start(sample: pa.Table) -> pa.Table:
         estimate = fast_mcd(_matrix(sample.sort_by("draw")["point"]), ridge, support)
-        is_whole_group = len(sample) < START_SAMPLE
+        is_whole_group = len(sample) == sample["rows"][0].as_py()
         # A sample's determinant says nothing about the group's, so any first step on all points improves on it.
         return _estimate_row(sample, estimate if is_whole_group else estimate | {"log_det": np.inf}, is_whole_group)
 
@@ -67,8 +67,7 @@ def fit_robust_estimates(points: DataFrame, least_spreads: list[float], support:
         estimate = _concentrate_classes(classes.sort_by("distance_class"), ridge, support)
         return _estimate_row(classes, estimate, bool(classes["log_det"][0].as_py() - estimate["log_det"] < _TOLERANCE))
 
-    sample = top_per_group(points, ["group"], ["ticket", "point"], START_SAMPLE, "draw")
-    estimates = materialize(sample.groupBy("group").applyInArrow(start, ESTIMATE))
+    estimates = materialize(_samples(points).groupBy("group").applyInArrow(start, ESTIMATE))
     for _ in range(_MAX_STEPS):
         unsettled = estimates.where(~F.col("settled"))
         if unsettled.isEmpty():
@@ -101,6 +100,14 @@ def fast_mcd(points: np.ndarray, ridge: np.ndarray, support: float) -> dict:
     return concentrate(best, _MAX_STEPS)
 
 
+def _samples(points: DataFrame) -> DataFrame:
+    """From 1 to ``START_SAMPLE`` points of each group, with its number of ``rows``; thinned out in the scan."""
+    sizes = points.groupBy("group").agg(F.count("*").alias("rows"), F.min("ticket").alias("lowest"))
+    is_drawn = (F.pmod("ticket", "rows") < START_SAMPLE) | (F.col("ticket") == F.col("lowest"))
+    drawn = join_lookup(points, sizes, ["group"]).where(is_drawn)
+    return top_per_group(drawn, ["group"], ["ticket", "point"], START_SAMPLE, "draw")
+
+
 def _cube_root_law(degrees: int) -> NormalDist:
     variance = 2 / (9 * degrees)
     return NormalDist(1 - variance, variance**0.5)
