@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from spendscope.llm import ragged
 from spendscope.llm.frames import Carried
 from spendscope.llm.tokenizing import ID_BYTES
+from spendscope.plans.joins import join_lookup
 from spendscope.plans.skew import find_hot_groups
 from spendscope.plans.storage import materialize
-from spendscope.schemas import LONG, extended
+from spendscope.schemas import LONG, record
 
 # Pieces are packed in random groups of about this many. Rounding up to whole windows costs half a window per group.
 GROUP_PIECES = 4096
 
+_PLACE = record(piece=LONG, sequence_id=LONG, offset=LONG)
+
 # A window's total length and the numbers of its pieces.
 Window = tuple[int, list[int]]
 
@@ -31,13 +34,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GRO
     repeated one and one without ``doc_id``. A null length counts as 0, and one above ``capacity`` is an error.
     """
     carried = Carried(pieces, "doc_id", "start", "length")
-    stored = materialize(carried.rows)
+    stored = materialize(carried.rows.withColumn("piece", F.monotonically_increasing_id()))
     count = stored.count()
     hot = find_hot_groups(stored, ["doc_id", "start"], row_count=count)
     # A flood of rows with one id, or none, is spread by the rows' places in the stored table.
-    ticket = F.xxhash64("doc_id", "start", F.when(hot.contains, F.monotonically_increasing_id()))
+    ticket = F.xxhash64("doc_id", "start", F.when(hot.contains, stored.piece))
     groups = max(math.ceil(count / group_pieces), 1)
-    grouped = stored.withColumn("ticket", ticket).withColumn("group", F.pmod("ticket", F.lit(groups)))
+    sizes = stored.select("piece", "length", ticket.alias("ticket"), F.pmod(ticket, F.lit(groups)).alias("group"))
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("ticket", "ascending"), ("length", "ascending")])
@@ -47,10 +50,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GRO
         window = ragged.owners(ragged.bounds_of([len(members) for _, members in windows]))
         offsets = ragged.bounds_of(lengths[order])[:-1] - ragged.bounds_of([total for total, _ in windows])[window]
         sequence_ids = window * groups + group["group"][0].as_py()
-        return group.take(order).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return pa.table([group["piece"].take(order), sequence_ids, offsets], _PLACE.names)
 
-    packed = grouped.groupBy("group").applyInArrow(pack, extended(grouped.schema, sequence_id=LONG, offset=LONG))
-    return carried.restore(packed, "sequence_id", "offset")
+    # Only the lengths are grouped; the token ids get their places by a lookup.
+    places = sizes.groupBy("group").applyInArrow(pack, _PLACE)
+    return carried.restore(join_lookup(stored, places, ["piece"]), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
