@@ -1,7 +1,8 @@
 """The stages that turn raw documents into packed training pieces.
 
 Each takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
-columns that they were given, with ``n_chars`` brought up to date where the text changed.
+columns that they were given, with ``n_chars`` brought up to date where the text changed. The first turns Parquet's
+vectored reads off for the session, unless the session has a setting for them.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,9 +26,12 @@ from spendscope.sources.tables import on_all_cores
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are null, too short, too repetitive, or outliers among their language and source."""
+    _read_sequentially(spark)
     carried = Carried(docs, "text", "lang", "source")
     rows = _with_digest(carried.rows, "text", "lang", "source")
     with short_lived_tables(spark):
@@ -86,6 +90,12 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
     return docs
 
 
+def _read_sequentially(spark: SparkSession) -> None:
+    """Vectored reads gain little on one large column, and each of their threads keeps an off-heap copy of it."""
+    if spark.conf.get(_VECTORED_READS, None) is None:
+        spark.conf.set(_VECTORED_READS, "false")
+
+
 def _with_digest(rows: DataFrame, *judged: str) -> DataFrame:
     """Add a ``digest`` of all that a verdict depends on. It leads back to the right rows even if ids are missing."""
     return rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*judged)), 256)))
