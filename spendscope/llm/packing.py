@@ -2,6 +2,7 @@
 
 import heapq
 import math
+from bisect import insort
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,6 +21,9 @@ from spendscope.schemas import LONG, record
 # Pieces are packed in random groups of about this many. Rounding up to whole windows costs half a window per group.
 GROUP_PIECES = 4096
 
+# An overfull window is differenced again with at most this many of the emptiest, before its pieces open new windows.
+_PARTNERS = 32
+
 _PLACE = record(piece=LONG, sequence_id=LONG, offset=LONG)
 
 # A window's total length and the numbers of its pieces.
@@ -45,7 +49,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GRO
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("ticket", "ascending"), ("length", "ascending")])
         lengths = group["length"].fill_null(0).to_numpy()
-        windows = fewest_windows(lengths.tolist(), capacity)
+        windows = tight_windows(lengths.tolist(), capacity)
         order = np.concatenate([members for _, members in windows])
         window = ragged.owners(ragged.bounds_of([len(members) for _, members in windows]))
         offsets = ragged.bounds_of(lengths[order])[:-1] - ragged.bounds_of([total for total, _ in windows])[window]
@@ -70,6 +74,28 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
+def tight_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
+    """Balance the lengths over as many windows as their sum needs, and add windows only for those that overflow.
+
+    An overfull window is first evened out with an emptier one by two-way differencing. The pieces of those that still
+    exceed the capacity are balanced anew, over a rising number of windows.
+    """
+    balanced = sorted(balanced_windows(lengths, _least_count(lengths, capacity)))
+    fitting, left_over = [window for window in balanced if window[0] <= capacity], []
+    for _, members in reversed(balanced[len(fitting) :]):
+        for place, (_, others) in enumerate(fitting[:_PARTNERS]):
+            both = members + others
+            pair = _renumbered(balanced_windows([lengths[piece] for piece in both], 2), both)
+            if max(pair)[0] <= capacity:
+                del fitting[place]
+                for window in pair:
+                    insort(fitting, window)
+                break
+        else:
+            left_over += members
+    return fitting + _renumbered(fewest_windows([lengths[piece] for piece in left_over], capacity), left_over)
+
+
 def fewest_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
     """Balance the lengths over the least number of windows that could hold them, and add windows while any overflows.
 
@@ -82,7 +108,7 @@ def fewest_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
         windows = balanced_windows(lengths, count)
         return windows if all(total <= capacity for total, _ in windows) else None
 
-    too_few, step = max(math.ceil(sum(lengths) / capacity), 1) - 1, 1
+    too_few, step = _least_count(lengths, capacity) - 1, 1
     while (best := attempt(too_few + step)) is None:
         too_few, step = too_few + step, 2 * step
     while step > 1:
@@ -122,3 +148,12 @@ def balanced_windows(lengths: Sequence[int], count: int) -> list[Window]:
         emptiest = larger[0][0] if len(larger) == count else 0
         heapq.heappush(queue, (emptiest - fullest, tie_break, fullest, larger))
     return queue[0][-1] if queue else []
+
+
+def _least_count(lengths: Sequence[int], capacity: int) -> int:
+    return max(math.ceil(sum(lengths) / capacity), 1)
+
+
+def _renumbered(windows: list[Window], pieces: Sequence[int]) -> list[Window]:
+    """Turn the windows of a selection of the pieces into windows of the pieces themselves."""
+    return [(total, [pieces[member] for member in members]) for total, members in windows]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spendscope.llm import queries
-from spendscope.llm.packing import assemble_sequences, balanced_windows, fewest_windows, pack_pieces
+from spendscope.llm.packing import assemble_sequences, balanced_windows, fewest_windows, pack_pieces, tight_windows
 from spendscope.llm.tokenizing import Encoder, tokenize_into_pieces, tokenizer_path
 from spendscope.schemas import LONG, record
 from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
@@ -46,10 +46,20 @@ def test_differencing_gives_the_textbook_partitions():
         fewest_windows([9], 8)
 
 
+def test_evening_out_overfull_windows_saves_most_of_the_padding():
+    rng = random.Random(3)
+    lengths = [min(round(rng.lognormvariate(6.4, 1)) + 1, 4096) for _ in range(4096)]
+    least = sum(lengths) / 4096
+    assert len(tight_windows(lengths, 4096)) < 1.005 * least < len(fewest_windows(lengths, 4096))
+    with pytest.raises(ValueError, match="does not fit"):
+        tight_windows([9, 1], 8)
+
+
+@pytest.mark.parametrize("split", [fewest_windows, tight_windows])
 @given(st.lists(st.integers(0, 50), max_size=80))
 @settings(deadline=None, database=None)
-def test_every_length_gets_one_place_within_the_capacity(lengths):
-    windows = fewest_windows(lengths, 50)
+def test_every_length_gets_one_place_within_the_capacity(split, lengths):
+    windows = split(lengths, 50)
     assert sorted(piece for _, members in windows for piece in members) == list(range(len(lengths)))
     assert all(total == sum(lengths[piece] for piece in members) <= 50 for total, members in windows)
 
@@ -101,4 +111,4 @@ def test_a_corpus_is_packed_whole_with_little_padding(spark, corpus):
         assert piece["doc_tokens"] == len(own)
         assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] : piece["start"] + piece["length"]])
     totals = gapless_totals(pieces, "sequence_id", "offset").values()
-    assert max(totals, default=0) <= 4096 and len(totals) <= 1.03 * sum(totals) / 4096 + 1
+    assert max(totals, default=0) <= 4096 and len(totals) <= 1.01 * sum(totals) / 4096 + 1
