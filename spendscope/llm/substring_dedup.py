@@ -3,7 +3,8 @@
 Streaming every document through every shard would cost the square of the corpus, so each window of words is sent to
 just the shard that can hold its earlier occurrence. A window's *anchor* is its n-gram of least hash, which equal
 windows share, and an anchor's *owner* is the first document that has it. The owners' passages make up the reference
-shards. A window whose anchor occurs only once goes nowhere.
+shards; a long owner is dealt over several of them, by the *part* of a text in which each anchor lies. A window whose
+anchor occurs only once goes nowhere.
 
 The automata of the most-read shards are broadcast, up to a measured size, and their readers are not shuffled. Any
 further shard is sent to the task that gets its readers. Anchors only route: every removal is a word-for-word match in
@@ -38,12 +39,13 @@ ANCHOR_WORDS = 7
 SHARD_BYTES = 2**17
 BROADCAST_BYTES = 2**20
 
+_BYTES_PER_WORD = 8
 _MAX_BROADCAST_SHARDS = 256
 _ROWS_PER_BATCH = 4096
 
 # ``start`` is a passage's place in its document; ``first`` counts windows within the passage.
 _ANCHOR = record(anchor=LONG, doc_id=LONG, start=LONG, first=INT, windows=INT)
-_ROUTED = record(doc_id=LONG, start=LONG, owner=LONG, text=BYTES)
+_ROUTED = record(doc_id=LONG, start=LONG, owner=LONG, part=INT, text=BYTES)
 # A repeated span, or with ``text``, a passage that is still undecided.
 _FINDING = record(doc_id=LONG, start=LONG, end=LONG, text=BYTES)
 _RESULT = record(text=BYTES, n_words=LONG, n_removed=LONG, removed_spans=SPANS)
@@ -69,7 +71,7 @@ def remove_repeated_spans(
     )
     spans, anchor_words = [], min(ANCHOR_WORDS, min_words)
     while not spans or not passages.isEmpty():
-        routed = _route(passages, min_words, anchor_words)
+        routed = route_passages(passages, min_words, anchor_words, math.ceil(shard_bytes / _BYTES_PER_WORD))
         findings = materialize(_match(routed, min_words, shard_bytes, broadcast_bytes))
         spans.append(findings.where(F.col("text").isNull()))
         passages, anchor_words = findings.dropna(subset="text").drop("end"), min_words
@@ -81,13 +83,17 @@ def remove_repeated_spans(
     return carried.restore(cut, **fields("cut", _RESULT) | {"text": text})
 
 
-def _route(passages: DataFrame, width: int, anchor_words: int) -> DataFrame:
-    """The stretches of the passages whose windows have repeated anchors of one ``owner``."""
+def route_passages(passages: DataFrame, width: int, anchor_words: int, part_words: int) -> DataFrame:
+    """The stretches of the passages whose windows have repeated anchors of one ``owner`` and ``part``.
+
+    An anchor's part is the furthest in which any text has it, so short quotations do not pull a long text together.
+    """
     anchors = materialize(map_slices(passages, partial(_anchors, width=width, anchor_words=anchor_words), _ANCHOR))
-    uses = anchors.groupBy("anchor").agg(F.min("doc_id").alias("owner"), F.count("*").alias("uses"))
+    part = F.max(F.floor((F.col("start") + F.col("first")) / part_words).cast(INT))
+    uses = anchors.groupBy("anchor").agg(F.min("doc_id").alias("owner"), part.alias("part"), F.count("*").alias("uses"))
     owned = salted_join(anchors, uses.where(F.col("uses") > 1).drop("uses"), ["anchor"])
     runs = owned.groupBy("doc_id", "start").agg(
-        F.sort_array(F.collect_set(F.struct("first", "windows", "owner"))).alias("runs")
+        F.sort_array(F.collect_set(F.struct("first", "windows", "owner", "part"))).alias("runs")
     )
     with_runs = passages.join(materialize(runs), ["doc_id", "start"])
     return materialize(map_slices(with_runs, partial(_stretches, width=width), _ROUTED))
@@ -119,22 +125,24 @@ def _anchors(batch: pa.RecordBatch, width: int, anchor_words: int) -> Columns:
 
 
 def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
-    """Join neighbouring runs of one owner, and cut out their text."""
+    """Join neighbouring runs of one owner and part, and cut out their text."""
     words = Words.of(batch["text"])
     runs, bounds = ragged.from_arrow(batch["runs"])
-    passage, owner = ragged.owners(bounds), runs.field("owner").to_numpy()
+    passage, owner, part = ragged.owners(bounds), runs.field("owner").to_numpy(), runs.field("part").to_numpy()
     firsts = words.bounds[passage] + runs.field("first").to_numpy()
     ends = firsts + runs.field("windows").to_numpy()
     opens = np.diff(passage, prepend=-1) != 0
-    opens[1:] |= (firsts[1:] != ends[:-1]) | (owner[1:] != owner[:-1])
-    firsts, ends, passage, owner = firsts[opens], ends[np.roll(opens, -1)] + width - 1, passage[opens], owner[opens]
+    opens[1:] |= (firsts[1:] != ends[:-1]) | (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
+    ends = ends[np.roll(opens, -1)] + width - 1
     # Only different texts under one doc_id can get a run that they do not have.
-    fits = ends <= words.bounds[passage + 1]
-    firsts, ends, passage, owner = firsts[fits], ends[fits], passage[fits], owner[fits]
+    fits = ends <= words.bounds[passage[opens] + 1]
+    openers = np.flatnonzero(opens)[fits]
+    firsts, ends, passage = firsts[openers], ends[fits], passage[openers]
     return {
         "doc_id": batch["doc_id"].take(passage),
         "start": batch["start"].to_numpy()[passage] + firsts - words.bounds[passage],
-        "owner": owner,
+        "owner": owner[openers],
+        "part": part[openers],
         "text": words.passages(firsts, ends),
     }
 
@@ -143,7 +151,8 @@ def _match(routed: DataFrame, width: int, shard_bytes: int, broadcast_bytes: int
     """Stream every stretch through the automaton of its owner's shard."""
     is_reference, size = F.col("owner") == F.col("doc_id"), F.octet_length("text")
     reference_bytes = routed.where(is_reference).agg(F.sum(size)).first()[0] or 1
-    sharded = routed.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(math.ceil(reference_bytes / shard_bytes))))
+    shards = math.ceil(reference_bytes / shard_bytes)
+    sharded = routed.withColumn("shard", F.pmod(F.xxhash64("owner", "part"), F.lit(shards))).drop("part")
     loads = sharded.groupBy("shard").agg(F.sum(F.when(is_reference, size)).alias("size"), F.sum(size).alias("read"))
     busiest = loads.dropna().orderBy(F.desc("read"), "shard").take(_MAX_BROADCAST_SHARDS)
     totals = accumulate(load.size for load in busiest)

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendscope.llm.substring_dedup import remove_repeated_spans
+from spendscope.llm.substring_dedup import remove_repeated_spans, route_passages
 from spendscope.llm.suffix_automaton import SuffixAutomaton
 from tests import support
 from tests.llm.support import (
@@ -64,6 +64,16 @@ def test_any_plan_removes_what_brute_force_does(spark, width, broadcast_bytes, p
         assert split_words(row["text"]) == [word for at, word in enumerate(split_words(text)) if at not in removed]
 
 
+def test_a_long_repeated_text_is_matched_part_by_part(spark):
+    words = [f"w{number}" for number in range(20_000)]
+    texts = [" ".join(part) for part in (words, ["a", "new", "start", *words], words[4990:5030], words[::-1])]
+    docs = documents(spark, texts)
+    routed = route_passages(docs.selectExpr("doc_id", "0L AS start", "binary(text) AS text"), 20, 7, 1000).collect()
+    assert {row.part for row in routed} == set(range(20)) and max(len(row.text.split()) for row in routed) < 1100
+    cleaned = by_id(remove_repeated_spans(docs, shard_bytes=8000, broadcast_bytes=20_000))
+    assert [positions_in(row["removed_spans"]) for row in cleaned] == list(removed_by_brute_force(texts, 20))
+
+
 def test_rows_without_an_id_repeated_rows_and_a_very_long_text(spark):
     passage, long = " ".join(prose(1, 20)), " ".join(f"w{number}" for number in range(400_000))
     rows = [(None, passage), (1, passage), (1, passage), (2, f"{long} {passage}\tend"), (3, None), *[(4, passage)] * 2]
