@@ -1,26 +1,21 @@
 """Test data of any size, expanded from category profiles.
 
-Every value is a function of the seed and the row number, so generation needs no shuffle and gives the
-same rows on any cluster. The profiles are settings: they are fetched, put in a fixed order and joined
-to the numbered rows by index.
+Every value is a function of the seed and the row number, so generation gives the same rows on any cluster.
+Profiles, templates and departments are put in a fixed order and looked up by a drawn number. There may be any
+number of them; as long as they fit a broadcast, the generated rows are not shuffled.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime, time
-from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from spendscope.functions.draws import DEFAULT_SEED, Draws
 from spendscope.functions.text import fill
 from spendscope.functions.times import seconds, time_literal
 from spendscope.operators.examples import TEXT_COLUMNS, build_examples
-from spendscope.plans.joins import fits_broadcast, join_lookup
-from spendscope.plans.parameters import collect_parameters
-from spendscope.schemas import LONG, MONEY, PAYMENT, PAYMENT_METHODS, TEXT, extended, record
+from spendscope.plans.urn import Urn
+from spendscope.schemas import PAYMENT, PAYMENT_METHODS, TEXT
 
 # The shape of a generated payment.
 START_DATE = date(2025, 1, 1)
@@ -43,15 +38,12 @@ def expand_profiles(
     profiles: DataFrame, departments: DataFrame, n: int, start: date = START_DATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``n`` payments whose categories follow the profiles' positive weights; none without such a weight."""
-    spark, draws, row_no = profiles.sparkSession, Draws(seed, "id"), F.col("id")
-    weighted = [profile for profile in _fetch_profiles(profiles) if profile.weight > 0]
-    names = sorted(name for (name,) in collect_parameters(departments.select("department").dropna(), "departments"))
-
-    bounds = list(accumulate(profile.weight for profile in weighted))
-    numbered = spark.range(n if weighted else 0).withColumn("lot", draws.below("category", max(bounds, default=1)))
-    options = [(p.category, _vendors(p), *sorted((p.min_amount, p.max_amount))) for p in weighted]
-    schema = record(category=TEXT, vendors=ArrayType(TEXT), low=MONEY, high=MONEY)
-    rows = _join_option(numbered, _interval_index(F.col("lot"), bounds), options, schema)
+    draws, row_no, ends = Draws(seed, "id"), F.col("id"), ("min_amount", "max_amount")
+    amounts = [F.least(*ends).alias("low"), F.greatest(*ends).alias("high")]
+    categories = Urn(profiles.select("category", "weight", _vendors(), *amounts), F.col("weight"))
+    rows = profiles.sparkSession.range(n if categories else 0)
+    rows = categories.draw_for(rows, draws.ticket("category"))
+    rows = Urn(departments.select("department").dropna()).draw_for(rows, draws.ticket("department"))
 
     def numbered_from(prefix: str, numbers: range) -> Column:
         return F.concat(F.lit(prefix), numbers.start + draws.below(prefix, len(numbers)))
@@ -63,7 +55,6 @@ def expand_profiles(
         "txn_time": (time_literal(datetime.combine(start, time())) + minute * seconds(60)).cast(TEXT),
         "vendor_name": draws.choice("vendor", F.col("vendors")),
         "employee_id": numbered_from("EMP-", EMPLOYEE_NOS),
-        "department": draws.choice("department", F.lit(names or [None])).cast(TEXT),
         "amount": draws.amount("amount", F.col("low"), F.col("high")),
         "receipt_attached": draws.chance("receipt", RECEIPT_CHANCE),
         "payment_method": draws.choice("method", F.lit(list(PAYMENT_METHODS))),
@@ -79,45 +70,16 @@ def expand_profiles(
 
 def expand_templates(profiles: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` examples, each from a uniformly drawn complete template and a vendor of its category."""
-    options = [
-        (profile.category, _vendors(profile), template.description, template.unspsc_code, template.risk)
-        for profile in _fetch_profiles(profiles)
-        for template in profile.templates
-        if template is not None and None not in tuple(template)
-    ]
-    draws = Draws(seed, "example_no")
-    numbered = profiles.sparkSession.range(1, n + 1 if options else 1).toDF("example_no")
-    schema = record(category=TEXT, vendors=ArrayType(TEXT), purpose=TEXT, unspsc_code=TEXT, risk=TEXT)
-    lines = _join_option(numbered, draws.below("template", max(len(options), 1)), options, schema).withColumns(
+    listed = profiles.select("category", "vendor_names", F.posexplode("templates").alias("place", "template"))
+    complete = listed.select("category", "place", "template.*", _vendors()).dropna()
+    templates, draws = Urn(complete.withColumnRenamed("description", "purpose")), Draws(seed, "example_no")
+    numbered = profiles.sparkSession.range(1, n + 1 if templates else 1).toDF("example_no")
+    lines = templates.draw_for(numbered, draws.ticket("template")).withColumns(
         {"payee": draws.choice("vendor", F.col("vendors")), "amount": draws.amount("amount", *EXAMPLE_AMOUNTS)}
     )
     return build_examples(lines).select("example_no", *TEXT_COLUMNS)
 
 
-def _fetch_profiles(profiles: DataFrame) -> list[Row]:
-    return sorted(collect_parameters(profiles, "category profiles"), key=lambda profile: profile.category)
-
-
-def _vendors(profile: Row) -> list[str]:
-    return [name for name in profile.vendor_names if name is not None] or [GENERIC_VENDOR]
-
-
-def _interval_index(value: Column, upper_bounds: Sequence[int], first: int = 0) -> Column:
-    """The index of the first bound above ``value``, by bisection."""
-    if len(upper_bounds) <= 1:
-        return F.lit(first).cast(LONG)
-    half = len(upper_bounds) // 2
-    lower = _interval_index(value, upper_bounds[:half], first)
-    upper = _interval_index(value, upper_bounds[half:], first + half)
-    return F.when(value < upper_bounds[half - 1], lower).otherwise(upper)
-
-
-def _join_option(rows: DataFrame, index: Column, options: Sequence[tuple], schema: StructType) -> DataFrame:
-    """Give each row the columns of the option at ``index``."""
-    columns = {name: [option[place] for option in options] for place, name in enumerate(schema.names)}
-    indexed = pa.table({**columns, "_option": range(len(options))})
-    table = rows.sparkSession.createDataFrame(indexed, extended(schema, _option=LONG))
-    rows = rows.withColumn("_option", index)
-    if fits_broadcast(rows.sparkSession, indexed.nbytes):
-        return rows.join(F.broadcast(table), "_option").drop("_option")
-    return join_lookup(rows, table, ["_option"]).drop("_option")
+def _vendors() -> Column:
+    named = F.array_compact("vendor_names")
+    return F.when(F.size(named) > 0, named).otherwise(F.lit([GENERIC_VENDOR])).alias("vendors")

@@ -47,6 +47,33 @@ def test_generation_depends_on_seed_and_start_but_not_on_the_layout(spark, awkwa
     assert all(row["txn_time"].startswith("2030") for row in rows)
 
 
+def test_generation_takes_any_number_of_profiles_and_departments(spark, either_plan):
+    profiles = spark.range(20_000).selectExpr(
+        "concat('c', id) AS category",
+        "int(if(id = 7, 20000, id % 3)) AS weight",
+        "cast(id AS decimal(18, 2)) AS min_amount",
+        "cast(id AS decimal(18, 2)) AS max_amount",
+        "array(concat('v', id), NULL) AS vendor_names",
+        "array(struct(concat('item ', id) AS description, '1' AS unspsc_code, 'LOW' AS risk), NULL) AS templates",
+    )
+    departments = spark.range(20_000).selectExpr("concat('d', id) AS department")
+    rows = synthetic.expand_profiles(profiles, departments, 5000).collect()
+    assert len(rows) == len({row.transaction_id for row in rows}) == 5000
+    assert all((row.category, row.vendor_name) == (f"c{row.amount:.0f}", f"v{row.amount:.0f}") for row in rows)
+    assert all(row.amount % 3 for row in rows)
+    assert_plausible(sum(row.category == "c7" for row in rows), 5000, 0.5)
+    assert_plausible(sum(row.amount % 3 == 2 for row in rows), 5000, 1 / 3)
+    assert_plausible(sum(int(row.department[1:]) >= 10_000 for row in rows), 5000, 0.5)
+    examples = synthetic.expand_templates(profiles, 5000).collect()
+    assert sorted(row.example_no for row in examples) == list(range(1, 5001))
+    assert_plausible(sum(bool(re.search(r"item \d{5}", row.input_text)) for row in examples), 5000, 0.5)
+
+
+def test_payments_are_generated_without_any_department(spark, awkward_dir, empty_dir):
+    settings = load(spark, awkward_dir, "category_profiles"), load(spark, empty_dir, "department_budgets")
+    assert [row.department for row in synthetic.expand_profiles(*settings, 3).collect()] == [None] * 3
+
+
 def test_planting_changes_only_what_each_kind_says(spark, folder):
     sources = {row["transaction_id"]: row for row in run_sql(folder, f"WITH {PAYMENTS} FROM payments").to_pylist()}
     rows = records(storage.inject_anomalies(spark, folder))
