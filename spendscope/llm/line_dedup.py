@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from spendscope.functions.evaluation import evaluated_once
 from spendscope.llm import ragged
 from spendscope.llm.frames import Carried
+from spendscope.llm.identity import origin_of, with_origins
 from spendscope.llm.words import WHITE_SPACE
 from spendscope.plans.joins import Lookup, join_lookup
 from spendscope.plans.storage import materialize
-from spendscope.schemas import LONG, record
+from spendscope.schemas import INT, LONG, record
 
 # At this size, about one in 400 lines that occur once is suspected.
 BITS_PER_LINE = 24
@@ -49,27 +50,29 @@ def remove_shared_lines(
     ``doc_id``. Adds ``n_lines`` (before dropping), ``n_dropped`` and ``dropped_lines``, their numbers from 0.
 
     A null or empty text is one empty line, and stays null or empty. A row without ``doc_id`` is neither counted nor
-    changed. Repeated rows are one document, and each gets its result.
+    changed. Rows that share an id count as one document, and each loses only lines of its own text. Different texts
+    under one id follow one another in the order of their hashes.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
     carried = Carried(docs, "doc_id", "text")
-    split = carried.rows.withColumn("lines", evaluated_once(F.split(F.coalesce("text", F.lit("")), "\n")))
-    suspects = _suspects(split.select("doc_id", "lines").dropna(subset="doc_id"), min_chars, bits_per_line)
+    lines = evaluated_once(F.split(F.coalesce("text", F.lit("")), "\n"))
+    split = with_origins(carried.rows).withColumn("lines", lines)
+    suspects = _suspects(split.select("doc_id", "origin", "lines").dropna(subset="doc_id"), min_chars, bits_per_line)
     key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    suspects = materialize(suspects.select("doc_id", "line_no", key.alias("key")))
+    suspects = materialize(suspects.select("doc_id", "place", key.alias("key")))
 
-    per_document = suspects.groupBy("key", "doc_id").agg(F.min("line_no").alias("line_no"))
+    per_document = suspects.groupBy("key", "doc_id").agg(F.min("place").alias("place"))
     counted = per_document.groupBy("key").agg(
         F.count("*").alias("documents"),
         F.min("doc_id").alias("first_doc_id"),
-        F.min_by("line_no", "doc_id").alias("first_line_no"),
+        F.min_by("place", "doc_id").alias("first_place"),
     )
     dropped = join_lookup(suspects, counted.where(F.col("documents") >= min_documents), ["key"])
     if keep_first:
-        dropped = dropped.where((dropped.doc_id != dropped.first_doc_id) | (dropped.line_no != dropped.first_line_no))
+        dropped = dropped.where((dropped.doc_id != dropped.first_doc_id) | (dropped.place != dropped.first_place))
 
-    marked = join_lookup(split, _line_numbers(dropped), ["doc_id"], "left")
+    marked = join_lookup(split, _line_numbers(dropped), ["doc_id", "origin"], "left")
     numbers = F.coalesce("line_nos", F.array())
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), numbers), lambda n: marked.lines[n])
     return carried.restore(
@@ -84,7 +87,7 @@ def remove_shared_lines(
 def _suspects(docs: DataFrame, min_chars: int, bits_per_line: int) -> DataFrame:
     """The lines that pass the twice-seen filter."""
     line_count = docs.agg(F.sum(F.size("lines"))).first()[0] or 0
-    lines = _stripped(docs.select("doc_id", F.posexplode("lines").alias("line_no", "line")))
+    lines = _placed(docs.select("doc_id", "origin", F.posexplode("lines").alias("line_no", "line")))
     # Lines with one key are also equal in Unicode lower case, which is much cheaper to compute.
     hashed = lines.where(F.length("line") >= min_chars).withColumn("hash", evaluated_once(F.xxhash64(F.lower("line"))))
     probes = hashed.withColumns({"slot": F.pmod("hash", F.lit(line_count * bits_per_line // 64 + 1)), "mask": _mask()})
@@ -99,16 +102,20 @@ def _suspects(docs: DataFrame, min_chars: int, bits_per_line: int) -> DataFrame:
     if seen_twice.is_small:
         return passed
     # A filter too large to broadcast is probed with the hashes alone, and the suspects' text is fetched afterwards.
-    fetched = join_lookup(docs, _line_numbers(passed), ["doc_id"]).withColumn("line_no", F.explode("line_nos"))
-    return _stripped(fetched.withColumn("line", F.get("lines", "line_no")))
+    fetched = join_lookup(docs, _line_numbers(passed), ["doc_id", "origin"])
+    return _placed(fetched.withColumn("line_no", F.explode("line_nos")).withColumn("line", F.get("lines", "line_no")))
 
 
-def _stripped(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
+def _placed(lines: DataFrame) -> DataFrame:
+    """Each ``line`` without its outer white space, at its ``place`` in its document."""
+    place = F.col("origin") + F.col("line_no")
+    return lines.select("doc_id", place.alias("place"), F.btrim("line", F.lit(WHITE_SPACE)).alias("line"))
 
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    """The places of each text, as the sorted numbers of its lines."""
+    by_text = lines.withColumn("origin", origin_of(F.col("place"))).groupBy("doc_id", "origin")
+    return by_text.agg(F.sort_array(F.collect_set((F.col("place") - F.col("origin")).cast(INT))).alias("line_nos"))
 
 
 def _mask() -> Column:

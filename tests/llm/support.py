@@ -15,7 +15,7 @@ BENCHMARK = record(item_id=LONG, text=TEXT)
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "ÀÉ àé İ 😀\xa0x\u2003y", "a\x00b \x1c c", "x" * 70_000]
 
 # Names that the operators use for their own columns, and one that is awkward in itself.
-CLASHING = "words lines spans hash key group row cut hits point cell partial first _salt carried_0 a.b".split()
+CLASHING = "words lines spans hash key group row cut hits point cell partial first origin _salt carried_0 a.b".split()
 
 
 def documents(spark, texts, partitions=3):

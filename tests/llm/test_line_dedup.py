@@ -48,3 +48,16 @@ def test_rows_without_an_id_repeated_rows_and_a_very_long_text(spark):
     assert [row["text"] for row in cleaned] == ["menu\nown", "own\nown", "own\nown", long, None, ""]
     assert [row["n_lines"] for row in cleaned] == [2, 3, 3, 100_001, 1, 1]
     assert keeps_clashing_columns(cleaned)
+
+
+def test_different_texts_under_one_id_lose_only_their_own_shared_lines(spark, either_plan):
+    rows = [(1, "menu\nfirst\nboth"), (1, "second\nboth\nx\nMENU"), (1, "third"), (1, None), (2, "menu\nfourth")]
+    cleaned = by_id(remove_shared_lines(frame(spark, rows, DOCUMENT), min_documents=2))
+    expected = {"first\nboth": [0], "second\nboth\nx": [3], "third": [], None: [], "fourth": [0]}
+    assert len(cleaned) == len(rows) and {row["text"]: row["dropped_lines"] for row in cleaned} == expected
+
+
+def test_a_first_occurrence_stays_in_just_one_of_the_texts_of_an_id(spark):
+    rows = [(1, "menu\nfirst"), (1, "menu\nsecond"), (2, "menu\nthird")]
+    cleaned = by_id(remove_shared_lines(frame(spark, rows, DOCUMENT), min_documents=2, keep_first=True))
+    assert [row["doc_id"] for row in cleaned if "menu" in row["text"]] == [1]
