@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm import ragged
 from spendscope.llm.frames import BYTES, SPANS, Carried, Columns, fields, map_partitions, map_slices, per_row, slices
+from spendscope.llm.identity import origin_of, with_origins
 from spendscope.llm.suffix_automaton import SuffixAutomaton
 from spendscope.llm.words import Words, gram_hashes
 from spendscope.plans.joins import join_lookup, salted_join
@@ -45,7 +46,7 @@ _ROWS_PER_BATCH = 4096
 
 # ``start`` is a passage's place in its document; ``first`` counts windows within the passage.
 _ANCHOR = record(anchor=LONG, doc_id=LONG, start=LONG, first=INT, windows=INT)
-_ROUTED = record(doc_id=LONG, start=LONG, owner=LONG, part=INT, text=BYTES)
+_ROUTED = record(doc_id=LONG, start=LONG, owner=LONG, part=LONG, text=BYTES)
 # A repeated span, or with ``text``, a passage that is still undecided.
 _FINDING = record(doc_id=LONG, start=LONG, end=LONG, text=BYTES)
 _RESULT = record(text=BYTES, n_words=LONG, n_removed=LONG, removed_spans=SPANS)
@@ -61,13 +62,15 @@ def remove_repeated_spans(
     ``removed_spans``, the maximal removed ranges of words. The two sizes change the plan, never the result.
 
     Null, empty and short texts stay as they are. A row without ``doc_id`` has no place in the order: it loses nothing
-    and causes no loss. Repeated rows are one document, and each gets its result.
+    and causes no loss. Repeated rows are one document, and each gets its result. Different texts under one id follow
+    one another in the order of their hashes, and no run reaches from one into the next.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     carried = Carried(docs, "doc_id", "text")
-    passages = carried.rows.dropna(subset="doc_id").select(
-        F.col("doc_id").cast(LONG), F.lit(0).cast(LONG).alias("start"), F.col("text").cast(BYTES)
+    texts = with_origins(carried.rows)
+    passages = texts.dropna(subset="doc_id").select(
+        F.col("doc_id").cast(LONG), F.col("origin").alias("start"), F.col("text").cast(BYTES)
     )
     spans, anchor_words = [], min(ANCHOR_WORDS, min_words)
     while not spans or not passages.isEmpty():
@@ -76,9 +79,10 @@ def remove_repeated_spans(
         spans.append(findings.where(F.col("text").isNull()))
         passages, anchor_words = findings.dropna(subset="text").drop("end"), min_words
 
-    by_document = reduce(DataFrame.union, spans).groupBy("doc_id")
-    repeats = by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = join_lookup(carried.rows, repeats, ["doc_id"], "left").withColumn("cut", per_row(_cut, _RESULT, "spans"))
+    found = reduce(DataFrame.union, spans).withColumn("origin", origin_of(F.col("start")))
+    in_text = F.struct(*[(F.col(edge) - F.col("origin")).alias(edge) for edge in ("start", "end")])
+    repeats = found.groupBy("doc_id", "origin").agg(F.collect_set(in_text).alias("spans"))
+    cut = join_lookup(texts, repeats, ["doc_id", "origin"], "left").withColumn("cut", per_row(_cut, _RESULT, "spans"))
     text = F.when(F.col("text").isNotNull(), F.col("cut.text").cast("string"))
     return carried.restore(cut, **fields("cut", _RESULT) | {"text": text})
 
@@ -89,13 +93,13 @@ def route_passages(passages: DataFrame, width: int, anchor_words: int, part_word
     An anchor's part is the furthest in which any text has it, so short quotations do not pull a long text together.
     """
     anchors = materialize(map_slices(passages, partial(_anchors, width=width, anchor_words=anchor_words), _ANCHOR))
-    part = F.max(F.floor((F.col("start") + F.col("first")) / part_words).cast(INT))
+    part = F.max(F.expr(f"(start + first) div {part_words}"))
     uses = anchors.groupBy("anchor").agg(F.min("doc_id").alias("owner"), part.alias("part"), F.count("*").alias("uses"))
     owned = salted_join(anchors, uses.where(F.col("uses") > 1).drop("uses"), ["anchor"])
     runs = owned.groupBy("doc_id", "start").agg(
         F.sort_array(F.collect_set(F.struct("first", "windows", "owner", "part"))).alias("runs")
     )
-    with_runs = passages.join(materialize(runs), ["doc_id", "start"])
+    with_runs = salted_join(passages, materialize(runs), ["doc_id", "start"])
     return materialize(map_slices(with_runs, partial(_stretches, width=width), _ROUTED))
 
 
@@ -134,7 +138,7 @@ def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
     opens = np.diff(passage, prepend=-1) != 0
     opens[1:] |= (firsts[1:] != ends[:-1]) | (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
     ends = ends[np.roll(opens, -1)] + width - 1
-    # Only different texts under one doc_id can get a run that they do not have.
+    # Only two texts of one id whose origins collide can get a run that they do not have.
     fits = ends <= words.bounds[passage[opens] + 1]
     openers = np.flatnonzero(opens)[fits]
     firsts, ends, passage = firsts[openers], ends[fits], passage[openers]

@@ -81,3 +81,14 @@ def test_rows_without_an_id_repeated_rows_and_a_very_long_text(spark):
     assert [row["n_removed"] for row in cleaned] == [0, 0, 0, 20, 0, 20, 20]
     assert [row["text"] for row in cleaned] == [passage, passage, passage, f"{long} \tend", None, "", ""]
     assert keeps_clashing_columns(cleaned)
+
+
+def test_different_texts_under_one_id_follow_one_another(spark, either_plan):
+    rng = random.Random(3)
+    texts = sorted({" ".join(rng.choices("abc", k=rng.randint(0, 50))) for _ in range(60)})
+    docs = support.frame(spark, [(number % 4, text) for number, text in enumerate(texts)], DOCUMENT)
+    docs = docs.selectExpr("*", "text AS original", "xxhash64(text) AS turn")
+    cleaned = remove_repeated_spans(docs, 8, 300, 600).orderBy("doc_id", "turn").toArrow().to_pylist()
+    expected = list(removed_by_brute_force([row["original"] for row in cleaned], 8))
+    assert len(cleaned) == len(texts) and any(expected)
+    assert [positions_in(row["removed_spans"]) for row in cleaned] == expected
