@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.frames import BYTES, Columns, map_slices
+from spendscope.llm.identity import repeated_ids
 from spendscope.llm.shingles import profile_documents, shingle_set
 from spendscope.plans.components import connected_components
 from spendscope.plans.joins import Lookup, join_lookup, salted_join
@@ -30,8 +31,8 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` words
     is one shingle. A null or wordless text has none, and is linked with nothing, not even its like. Rows without
-    ``doc_id`` take no part, and repeated rows are one document. ``orders`` and ``block_documents`` change the plan,
-    never the result.
+    ``doc_id`` take no part. Rows that share one are one document, for which the greatest of their texts stands.
+    ``orders`` and ``block_documents`` change the plan, never the result.
     """
 
     def __init__(
@@ -46,13 +47,12 @@ class JaccardJoin:
             raise ValueError("Expected 0 < threshold <= 1, shingle_words >= 1 and orders >= 2")
         self._width, self._block_documents = shingle_words, block_documents
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._docs = docs.select(F.col("doc_id").cast(LONG), "text").dropna(subset="doc_id")
+        self._docs = _one_text_per_id(docs.select(F.col("doc_id").cast(LONG), "text").dropna(subset="doc_id"))
         self._profiles = materialize(profile_documents(self._docs, shingle_words, self._threshold, orders))
 
-        sets = self._profiles.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set"))
-        digest = F.when(F.col("set.n_shingles") > 0, F.col("set.digest"))
-        sets = sets.select("doc_id", "set.n_shingles", digest.alias("group"))
-        self.classes = materialize(_with_smallest_id(materialize(sets), "class_id"))
+        digest = F.when(F.col("n_shingles") > 0, F.col("digest"))
+        sets = self._profiles.select("doc_id", "n_shingles", digest.alias("group"))
+        self.classes = materialize(_with_smallest_id(sets, "class_id"))
         self._postings = materialize(self._shared_postings())
 
     def links(self) -> DataFrame:
@@ -121,6 +121,15 @@ class JaccardJoin:
         return materialize(overlaps.where(similar & (F.col("n_shared") > 0)))
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Keep each id's greatest text. Only the rows of repeated ids are grouped."""
+    repeated = Lookup(repeated_ids(docs), ["doc_id"])
+    if repeated.table.isEmpty():
+        return docs
+    chosen = repeated.join_to(docs, "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    return repeated.join_to(docs, "left_anti").union(materialize(chosen))
+
+
 def _with_smallest_id(docs: DataFrame, name: str) -> DataFrame:
     """Replace ``group`` by the smallest ``doc_id`` in it. Only groups of several documents are looked up."""
     groups = docs.groupBy("group").agg(F.min("doc_id").alias(name), F.count("*").alias("members"))
@@ -145,8 +154,7 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``of_a`` and ``of_b`` from a table of ids and values. Only the values that some pair needs are shuffled."""
     pairs = materialize(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    values = join_lookup(values.toDF("doc_id", "value"), needed, ["doc_id"], "left_semi")
-    values = materialize(values.groupBy("doc_id").agg(F.max("value").alias("value")))
+    values = materialize(join_lookup(values.toDF("doc_id", "value"), needed, ["doc_id"], "left_semi"))
     return salted_join(salted_join(pairs, values.toDF("b", "of_b"), ["b"]), values.toDF("a", "of_a"), ["a"])
 
 

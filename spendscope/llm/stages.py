@@ -56,7 +56,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group that 80% Jaccard similarity of five-word shingles links, keep the document with the smallest id.
 
-    Wordless texts and rows without an id are in no group, and stay. So do the repeated rows of a document that stays.
+    Wordless texts and rows without an id are in no group, and stay. Rows that share an id stay or go together.
     """
     carried = Carried(docs, "doc_id", "text")
     with short_lived_tables(spark):

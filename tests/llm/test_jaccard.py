@@ -75,3 +75,10 @@ def test_the_exact_threshold_odd_rows_and_very_long_texts(spark):
     join = JaccardJoin(with_clashing_columns(frame(spark, rows, DOCUMENT)), shingle_words=1, threshold=0.9)
     found = [tuple(row.values()) for row in by_id(join.components())]
     assert found == [(0, 10, 0), (1, 9, 0), (2, 8, 2), (3, 0, 3), (4, 0, 4), (5, 100_000, 5), (6, 100_000, 5)]
+
+
+def test_the_greatest_of_different_texts_under_one_id_stands_for_it(spark):
+    greatest, other = " ".join(["z", *prose(1, 40)]), " ".join(["a", *prose(2, 80)])
+    rows = [(1, greatest), (1, other), (1, None), (2, other), (3, f"{greatest} more")]
+    found = [tuple(row.values()) for row in by_id(JaccardJoin(frame(spark, rows, DOCUMENT)).components())]
+    assert found == [(1, 37, 1), (2, 77, 2), (3, 38, 1)]
