@@ -169,7 +169,7 @@ def _match(routed: DataFrame, width: int, shard_bytes: int, broadcast_bytes: int
 
 def _match_broadcast(reference: DataFrame, readers: DataFrame, width: int) -> DataFrame:
     def build(passages: pa.Table) -> pa.Table:
-        automaton = pickle.dumps(tuple(_automaton(passages.to_pylist())))
+        automaton = pickle.dumps(tuple(_automaton(passages.to_pylist(), width)))
         return pa.table({"shard": passages["shard"][:1], "automaton": [automaton]})
 
     built = reference.groupBy("shard").applyInArrow(build, record(shard=LONG, automaton=BYTES))
@@ -192,19 +192,19 @@ def _match_shuffled(reference: DataFrame, readers: DataFrame, width: int) -> Dat
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, piece in groupby(_rows(batches), itemgetter("shard", "piece")):
-            automaton = _automaton([])
+            automaton = _automaton([], width)
             for reads, rows in groupby(piece, itemgetter("reads")):
                 if reads:
                     yield from (finding for row in rows for finding in _findings(automaton, row, width))
                 else:
-                    automaton = _automaton(rows)
+                    automaton = _automaton(rows, width)
 
     ordered = both.repartition("shard", "piece").sortWithinPartitions("shard", "piece", "reads")
     return map_partitions(ordered, lambda batches: _columns(stream(batches)), _FINDING)
 
 
-def _automaton(passages: Iterable[dict]) -> SuffixAutomaton:
-    return SuffixAutomaton.build(((row["doc_id"], row["start"]), row["text"].split()) for row in passages)
+def _automaton(passages: Iterable[dict], width: int) -> SuffixAutomaton:
+    return SuffixAutomaton.of_windows((((row["doc_id"], row["start"]), row["text"].split()) for row in passages), width)
 
 
 def _findings(automaton: SuffixAutomaton, stretch: dict, width: int) -> Iterator[tuple]:

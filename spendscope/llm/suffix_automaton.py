@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 # A word's place in the corpus: its document, and the number of words before it there.
@@ -10,6 +11,9 @@ Place = tuple[int, int]
 # No word is empty, so no match runs from one passage into the next.
 _SEPARATOR = b""
 
+# Passages are indexed in chunks of this many windows, and a chunk without a new window is left out.
+CHUNK_WINDOWS = 1024
+
 
 class SuffixAutomaton(NamedTuple):
     """Accepts every run of words of some passages. The first four lists have an entry per state.
@@ -27,14 +31,33 @@ class SuffixAutomaton(NamedTuple):
     @classmethod
     def build(cls, passages: Iterable[tuple[Place, Sequence[bytes]]]) -> "SuffixAutomaton":
         """Index passages in corpus order, in time and space proportional to their words."""
-        sequence, places, offsets = [], [], []
+        automaton = cls([{}], [-1], [0], [-1], [], [])
         for place, words in sorted(dict(passages).items()):
-            places.append(place)
-            offsets.append(len(sequence))
-            sequence += [*words, _SEPARATOR]
+            automaton.append(place, words)
+        return automaton
+
+    @classmethod
+    def of_windows(
+        cls, passages: Iterable[tuple[Place, Sequence[bytes]]], width: int, chunk_windows: int = CHUNK_WINDOWS
+    ) -> "SuffixAutomaton":
+        """Index at least the first occurrence of every run of ``width`` words. A text's own repeats take no space."""
+        automaton = cls.build([])
+        for (doc_id, start), words in sorted(dict(passages).items()):
+            for first in range(0, len(words) - width + 1, chunk_windows):
+                chunk = words[first : first + chunk_windows + width - 1]
+                windows = islice(automaton.matching_statistics(chunk, width), width - 1, None)
+                if any(length < width for length, _ in windows):
+                    automaton.append((doc_id, start + first), chunk)
+        return automaton
 
-        moves, links, lengths, firsts, last = [{}], [-1], [0], [-1], 0
-        for position, word in enumerate(sequence):
+    def append(self, place: Place, words: Sequence[bytes]) -> None:
+        """Add a passage that starts later in the corpus than all those before it."""
+        moves, links, lengths, firsts, places, offsets = self
+        # The state that accepts all the text so far is the newest one, unless a clone was made after it.
+        last = max(range(len(moves))[-2:], key=lengths.__getitem__)
+        places.append(place)
+        offsets.append(lengths[last])
+        for position, word in enumerate([*words, _SEPARATOR], lengths[last]):
             state, last = last, len(moves)
             moves.append({})
             links.append(0)
@@ -58,7 +81,6 @@ class SuffixAutomaton(NamedTuple):
             while state >= 0 and moves[state][word] == target:
                 moves[state][word] = clone
                 state = links[state]
-        return cls(moves, links, lengths, firsts, places, offsets)
 
     def matching_statistics(self, words: Iterable[bytes], limit: int) -> Iterator[tuple[int, int]]:
         """For each word, the length of the longest known run that ends with it, up to ``limit``, and its first end."""

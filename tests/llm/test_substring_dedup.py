@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendscope.llm.substring_dedup import remove_repeated_spans, route_passages
-from spendscope.llm.suffix_automaton import SuffixAutomaton
+from spendscope.llm.suffix_automaton import CHUNK_WINDOWS, SuffixAutomaton
 from tests import support
 from tests.llm.support import (
     DOCUMENT,
@@ -37,6 +37,26 @@ def test_matching_statistics_equal_searching_every_run(passages, probe, limit):
         assert not length or automaton.place_of(first) == first_ends[tuple(probe[end - length : end])]
 
 
+@given(st.lists(WORDS, max_size=4), st.integers(1, 5), st.integers(1, 6))
+@settings(deadline=None, database=None, max_examples=300)
+def test_leaving_known_chunks_out_keeps_every_first_occurrence(passages, width, chunk_windows):
+    placed = [((doc_id, 0), words) for doc_id, words in enumerate(passages)]
+    automaton, first_ends = SuffixAutomaton.of_windows(placed, width, chunk_windows), {}
+    for doc_id, words in enumerate(passages):
+        matches = list(automaton.matching_statistics(words, width))
+        for end, run in enumerate(runs_of(words, width), start=width - 1):
+            length, first = matches[end]
+            assert length == width and automaton.place_of(first) == first_ends.setdefault(run, (doc_id, end))
+
+
+def test_a_text_that_repeats_itself_needs_only_a_small_automaton(spark):
+    refrain = " ".join(prose(2, 50))
+    text = " ".join([refrain] * 4000)
+    assert len(SuffixAutomaton.of_windows([((0, 0), text.encode().split())], 20).moves) < 3 * CHUNK_WINDOWS
+    (cleaned,) = by_id(remove_repeated_spans(documents(spark, [text])))
+    assert cleaned["text"].strip() == refrain and cleaned["removed_spans"] == [{"start": 50, "end": 200_000}]
+
+
 def removed_by_brute_force(texts, width):
     seen = set()
     for text in texts:
