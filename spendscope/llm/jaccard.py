@@ -6,7 +6,7 @@ every other order too. Only the pairs in the intersection of these filters are v
 """
 
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -60,8 +60,18 @@ class JaccardJoin:
 
         A group of n near copies has up to n squared links. Where only the groups matter, use ``components``.
         """
-        postings = self._postings.withColumn("side", F.col("doc_id"))
-        return self._verified(self._pairs(postings, postings))
+        return self._links
+
+    def link_counts(self) -> DataFrame:
+        """The table ``classes`` with ``n_links``, the number of other documents that each one is linked with.
+
+        Copies count, but by the sizes of their classes, so they are never expanded into pairs.
+        """
+        sizes = materialize(self.classes.groupBy("class_id").count())
+        both_ways = self._links.select("a", "b").union(self._links.select("b", "a"))
+        partners = join_lookup(both_ways, sizes.toDF("b", "count"), ["b"]).select("a", "count")
+        counts = sizes.union(partners).groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+        return join_lookup(self.classes, counts.where(F.col("n_links") > 0), ["class_id"], "left").fillna(0, "n_links")
 
     def components(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_shingles``, and as ``component_id`` the smallest that its links reach.
@@ -84,6 +94,11 @@ class JaccardJoin:
         grouped = _relabel(_relabel(grouped, stars, "group"), merged, "group")
         return _with_smallest_id(grouped, "component_id")
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        postings = self._postings.withColumn("side", F.col("doc_id"))
+        return self._verified(self._pairs(postings, postings))
+
     def _shared_postings(self) -> DataFrame:
         """The prefix tokens that several classes have. A token's ``pivot`` has it earliest, so has least of its own."""
         copies = self.classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")

@@ -67,6 +67,15 @@ def group_near_duplicates(
     JaccardJoin(_read(spark, docs_path), shingle_words, threshold).components().write.parquet(output_path)
 
 
+def join_similar(
+    spark: SparkSession, docs_path: str, output_dir: str, shingle_words: int = 5, threshold: float = 0.8
+) -> None:
+    """Write the links between classes of equal documents, and each document's class and number of links."""
+    join = JaccardJoin(_read(spark, docs_path), shingle_words, threshold)
+    join.links().write.parquet(files.join(output_dir, "links"))
+    join.link_counts().write.parquet(files.join(output_dir, "documents"))
+
+
 def convert_arc(spark: SparkSession, arc_path: str, warc_dir: str, damage_path: str | None = None) -> None:
     """Convert legacy ARC files to WARC, storing each repeated payload once."""
     arc.convert_arc(spark, arc_path, warc_dir, damage_path=damage_path)
@@ -92,6 +101,7 @@ JOBS: Sequence[Callable] = (
     decontaminate,
     judge_quality,
     group_near_duplicates,
+    join_similar,
     convert_arc,
     train_ppm,
     score,

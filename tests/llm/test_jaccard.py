@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from spendscope.llm import jobs
 from spendscope.llm.jaccard import JaccardJoin
 from spendscope.llm.shingles import profile_documents
 from tests.llm.support import (
@@ -44,11 +46,13 @@ def test_links_and_components_equal_comparing_every_pair(spark, width, threshold
     texts = drifting_copies(width, 250)
     with settings(spark, plans):
         join = JaccardJoin(documents(spark, texts), width, threshold, block_documents=4)
-        classes, links, components = by_id(join.classes), join.links().collect(), by_id(join.components())
+        classes, links, components = by_id(join.link_counts()), join.links().collect(), by_id(join.components())
 
     pairs, class_of = similar_pairs(texts, width, threshold), [row["class_id"] for row in classes]
     between_classes = {tuple(sorted((class_of[a], class_of[b]))) for a, b in pairs if class_of[a] != class_of[b]}
     assert sorted((link.a, link.b) for link in links) == sorted(between_classes)
+    degrees = Counter(doc_id for pair in pairs for doc_id in pair)
+    assert [row["n_links"] for row in classes] == [degrees[doc_id] for doc_id in range(len(texts))]
     smallest = list(range(len(texts)))
     for a, b in pairs:
         low, high = sorted((smallest[a], smallest[b]))
@@ -82,3 +86,12 @@ def test_the_greatest_of_different_texts_under_one_id_stands_for_it(spark):
     rows = [(1, greatest), (1, other), (1, None), (2, other), (3, f"{greatest} more")]
     found = [tuple(row.values()) for row in by_id(JaccardJoin(frame(spark, rows, DOCUMENT)).components())]
     assert found == [(1, 37, 1), (2, 77, 2), (3, 38, 1)]
+
+
+def test_the_join_job_stores_links_between_classes_and_counts_their_copies(spark, tmp_path):
+    text = " ".join(prose(1, 60))
+    documents(spark, [text, text, text, f"{text} more", None, None]).write.parquet(str(tmp_path / "docs"))
+    jobs.join_similar(spark, str(tmp_path / "docs"), str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out" / "links")).collect() == [(0, 3, 56, 57)]
+    counted = by_id(spark.read.parquet(str(tmp_path / "out" / "documents")))
+    assert [(row["class_id"], row["n_links"]) for row in counted] == [(0, 3), (0, 3), (0, 3), (3, 3), (4, 0), (5, 0)]
