@@ -77,10 +77,11 @@ def judge_quality(
     minimum covariance determinant estimate, which up to ``1 - support`` of junk does not distort. A text is rejected
     if normal data would reach its Mahalanobis distance with less than ``tail_probability``.
 
-    Null is a group value like any other. A group with fewer than ``min_group_rows`` such texts is judged with its
-    parent group, which lacks the last key, and so on up to the whole corpus. If that is too small as well, the distance
-    is null and the base rules decide. Every row counts, repeated or not. The input is stored once, so drop ``text``
-    first if only the verdicts are needed.
+    Every row is judged, but texts with equal statistics count once in a group's estimate and in its size, so that no
+    number of copies makes a text usual. Null is a group value like any other. A group with fewer than
+    ``min_group_rows`` such texts is judged with its parent group, which lacks the last key, and so on up to the whole
+    corpus. If that is too small as well, the distance is null and the base rules decide. The input is stored once, so
+    drop ``text`` first if only the verdicts are needed.
     """
     carried = Carried(measured, *map(str.lower, by), *STATISTICS.names)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -89,14 +90,15 @@ def judge_quality(
     )
     passed = stored.where(~F.col("base_failed"))
     lineage = F.array(*[_group(by[:depth]) for depth in range(len(by) + 1)])
+    distinct = materialize(passed.select(F.explode(lineage).alias("group"), *STATISTICS.names).distinct())
 
-    cells = passed.groupBy("cell", *by).count().select("cell", "count", F.posexplode(lineage).alias("depth", "group"))
+    cells = passed.select("cell", *by).distinct().select("cell", F.posexplode(lineage).alias("depth", "group"))
     cells = materialize(cells)
-    large = cells.groupBy("group").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_group_rows)
+    large = distinct.groupBy("group").agg(F.count("*").alias("rows")).where(F.col("rows") >= min_group_rows)
     judges = join_lookup(cells, large, ["group"]).groupBy("cell").agg(F.max_by("group", "depth").alias("group"))
     judges = materialize(judges)
 
-    points = passed.select(F.explode(lineage).alias("group"), "point", F.xxhash64(*STATISTICS.names).alias("ticket"))
+    points = distinct.select("group", _point().alias("point"), F.xxhash64(*STATISTICS.names).alias("ticket"))
     points = join_lookup(points, judges.select("group").distinct(), ["group"], "left_semi")
     spreads = [*(spread for _, _, spread in _SHARES), *_LENGTH_SPREADS]
     estimates = join_lookup(judges, fit_robust_estimates(points, spreads, support), ["group"])

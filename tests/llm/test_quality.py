@@ -77,6 +77,21 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_its_language(spark):
     assert all(row["n_upper"] == sum(map(string.ascii_uppercase.count, row["text"] or "")) for row in judged)
 
 
+@pytest.mark.parametrize(
+    "copied_to",
+    [["web"] * 55, ["web"] * 1500, ["mirror"] * 55, [f"mirror {number}" for number in range(55)]],
+    ids=["a third of a source", "most of a source", "all of a source", "one each in many sources"],
+)
+def test_copies_of_junk_are_rejected_and_let_no_other_junk_through(spark, copied_to):
+    good = [paragraphs(prose(seed, 100 + seed)) for seed in range(100)]
+    # The junk is made up for the test: prose with symbols put between its words.
+    junk = [paragraphs(prose(seed, seed)).replace(" ", "|| ") for seed in range(150, 160)]
+    texts = [(text, "web") for text in good + junk] + [(junk[0], source) for source in copied_to]
+    rows = [(number, text, "en", source, None) for number, (text, source) in enumerate(texts)]
+    judged = by_id(judge_quality(measure_texts(frame(spark, rows, DOCUMENT_ROW))))
+    assert [row["kept"] for row in judged] == [True] * len(good) + [False] * (len(junk) + len(copied_to))
+
+
 def counted_by_hand(text):
     words, lines = split_words(text), [line for line in (text or "").split("\n") if split_words(line)]
     runs = runs_of(words, 3)
