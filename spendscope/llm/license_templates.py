@@ -1,11 +1,19 @@
 """Customary wordings by which a text declares its licence, under SPDX identifiers where there is one."""
 
-_BSD_CONDITIONS = """
+import re
+
+# Stands for words that differ from notice to notice, such as a clause number or the holder's name.
+GAP = "…"
+
+_BSD_CONDITIONS = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
-    this list of conditions and the following disclaimer in the documentation and/or other materials provided with
-    the distribution."""
+    following conditions are met: {GAP} Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. {GAP} Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+
+_BSD_ENDORSEMENT = """
+    be used to endorse or promote products derived from this software without specific prior written permission."""
 
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
@@ -17,43 +25,84 @@ _CREATIVE_COMMONS_TERMS = {
 }
 
 
-def _gnu(name: str, version: str) -> list[str]:
+def _named(*names: str) -> list[str]:
+    """For names that mean a licence only next to a word that says so."""
+    forms = ["{} License", "{} licensed", "License: {}", "licensed under {}", "released under {}"]
+    return [form.format(name) for name in names for form in forms]
+
+
+def _versioned(name: str, version: str) -> list[str]:
+    """A version's ".0" is a word of its own, so "v3" also finds "v3.0"."""
+    return [f"{name} {mark}{version}" for mark in ("version ", "v", "v. ")]
+
+
+def _titled(title: str, version: str) -> list[str]:
+    return [f"{title} {version}", *_versioned(title, version)]
+
+
+def _abbreviated(letters: str, version: str) -> list[str]:
+    return [f"{letters}-{float(version)}", f"{letters}v{version}", *_versioned(letters, version)]
+
+
+def _gnu(name: str, version: str, *abbreviations: str) -> list[str]:
     return [
-        f"GNU {name}, version {version}",
+        *_titled(f"GNU {name}", version),
         f"GNU {name} as published by the Free Software Foundation, either version {version} of the License",
+        f"GNU {name} as {GAP} Free Software Foundation, version {version}",
+        f"GNU {name} as {GAP} Software Foundation, either version {version}",
+        f"under the terms of version {version} of the GNU {name}",
+        *[f"GNU {letters} {version}" for letters in abbreviations],
+        *[wording for letters in abbreviations for wording in _abbreviated(letters, version)],
     ]
 
 
+def _creative_commons(code: str, terms: str) -> list[str]:
+    spellings = [terms, re.sub(r"(?<=[a-z])(?=[A-Z])", " ", terms), terms.replace("Derivatives", "Derivs"), code]
+    titles = [f"Creative Commons {spelling}" for spelling in dict.fromkeys(spellings)]
+    names = [f"CC {code}", f"Creative Commons {terms} License", *titles]
+    return [f"{name} {version}" for name in names for version in ("4.0", "v4.0")]
+
+
 _SPDX_NOTICES = {
     "MIT": [
         "under the MIT License",
+        *_named("MIT"),
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software""",
     ],
-    "Apache-2.0": ["Apache License, Version 2.0"],
-    "BSD-2-Clause": [_BSD_CONDITIONS],
+    "Apache-2.0": [
+        *_titled("Apache License", "2"),
+        *_titled("Apache Software License", "2"),
+        *_named("Apache 2.0", "Apache 2", "Apache v2.0", "Apache v2"),
+    ],
+    "BSD-2-Clause": [_BSD_CONDITIONS, "BSD 2-Clause", "2-Clause BSD", "two-clause BSD", *_named("Simplified BSD")],
     "BSD-3-Clause": [
-        f"""{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to
-        endorse or promote products derived from this software without specific prior written permission."""
+        *[f"{_BSD_CONDITIONS} {GAP} {verb} {_BSD_ENDORSEMENT}" for verb in ("may", "may not")],
+        "BSD 3-Clause",
+        "3-Clause BSD",
+        "three-clause BSD",
+        *_named("New BSD", "Modified BSD", "Revised BSD"),
     ],
     "ISC": [
+        *_named("ISC"),
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    ],
+    "MPL-2.0": [*_titled("Mozilla Public License", "2"), *_abbreviated("MPL", "2")],
+    "GPL-2.0": _gnu("General Public License", "2", "GPL"),
+    "GPL-3.0": _gnu("General Public License", "3", "GPL"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "LGPL", "Lesser GPL"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "LGPL", "Lesser GPL"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "AGPL", "Affero GPL"),
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "The Unlicense",
+        *_named("Unlicense"),
     ],
-    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    **{
-        f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {terms} 4.0"]
-        for code, terms in _CREATIVE_COMMONS_TERMS.items()
-    },
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero", *_named("CC0")],
+    **{f"CC-{code}-4.0": _creative_commons(code, terms) for code, terms in _CREATIVE_COMMONS_TERMS.items()},
 }
 
 TEMPLATES = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.evaluation import evaluated_once
 from spendscope.llm.frames import Carried
-from spendscope.llm.license_templates import TEMPLATES
+from spendscope.llm.license_templates import GAP, TEMPLATES
 from spendscope.plans.joins import join_lookup
 from spendscope.plans.storage import checkpoint, materialize
 
@@ -47,11 +47,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, the sorted names of those that a text declares, and ``matches``, the evidence for them.
 
-    ``templates`` gives each licence's wordings. Words are runs of letters and digits in lower case, and a shingle is
-    five words; a shorter template is one shingle. A template matches if the text has ``min_containment`` of its
-    distinct shingles. Each match gives ``license``, that ``containment``, the template's ``n_shingles`` and the
-    ``first_word`` at which one occurs. A match yields to a better one that rests on the same words, so the three-clause
-    BSD licence is not also reported as the two-clause one.
+    ``templates`` gives each licence's wordings. Words are runs of letters and digits in lower case, with "licence" read
+    as "license". A shingle is five words, and none spans a template's ``GAP``; a shorter template, or part between
+    gaps, is one shingle. A template matches if the text has ``min_containment`` of its distinct shingles. Each match
+    gives ``license``, that ``containment``, the template's ``n_shingles`` and the ``first_word`` at which one occurs.
+    A match yields to a better one that rests on the same words, so the three-clause BSD licence is not also reported
+    as the two-clause one, nor "Lesser GPL v3" as "GPL v3".
 
     A null or empty text, and a row without ``doc_id``, get empty lists. Rows that share a ``doc_id`` are one document.
     """
@@ -73,7 +74,8 @@ def scan_licenses(
 
 
 def _words() -> Column:
-    return evaluated_once(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)).alias("words")
+    text = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+    return evaluated_once(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)).alias("words")
 
 
 def _shingles(rows: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def _template_shingles(spark: SparkSession, templates: Mapping[str, Sequence[str
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
     table = pa.Table.from_pylist(wordings, pa.schema({"license": pa.string(), "text": pa.string()}))
     numbered = spark.createDataFrame(table.append_column("template", pa.array(range(len(table)), pa.int32())))
-    split = numbered.select("template", "license", _words()).where(F.size("words") > 0)
+    parts = numbered.select("template", "license", F.posexplode(F.split("text", GAP)).alias("part", "text"))
+    split = parts.select("template", "license", "part", _words()).where(F.size("words") > 0)
     return checkpoint(_shingles(split.withColumn("width", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))))
 
 
@@ -111,12 +114,13 @@ def _bands(rows: Column) -> Column:
 
 
 def _template_bands(known: DataFrame, band_rows: Sequence[int]) -> DataFrame:
-    """The bands of every run of shingles of each template. Runs with fewer distinct shingles get shorter bands."""
-    last_run = F.greatest(F.max("position").over(Window.partitionBy("template")) - STRIDE + 1, F.lit(0))
+    """The bands of every run of shingles between gaps. Runs with fewer distinct shingles get shorter bands."""
+    part = ["template", "part"]
+    last_run = F.greatest(F.max("position").over(Window.partitionBy(*part)) - STRIDE + 1, F.lit(0))
     runs = F.sequence(F.greatest(known.position - STRIDE + 1, F.lit(0)), F.least("position", "last_run"))
     members = known.withColumn("last_run", last_run).withColumn("run", F.explode(runs))
-    size = F.size(F.collect_set("hash").over(Window.partitionBy("template", "run")))
-    signed = _signatures(members.withColumn("rows", F.element_at(F.lit(band_rows), size)), "template", "run", "rows")
+    size = F.size(F.collect_set("hash").over(Window.partitionBy(*part, "run")))
+    signed = _signatures(members.withColumn("rows", F.element_at(F.lit(band_rows), size)), *part, "run", "rows")
     return signed.select("template", F.explode(_bands(F.col("rows"))).alias("band")).distinct()
 
 
@@ -124,12 +128,13 @@ def _verify(candidates: DataFrame, found: DataFrame, known: DataFrame, min_conta
     """Keep the candidates whose document has enough of the template's shingles, compared word for word."""
     wanted = known.select("template", "license", "shingle").distinct()
     wanted = wanted.withColumn("n_shingles", F.count("*").over(Window.partitionBy("template")))
-    present = found.groupBy("doc_id", "shingle").agg(F.min("position").alias("position"))
+    present = found.groupBy("doc_id", "shingle").agg(F.min("position").alias("position"), F.count("*").alias("uses"))
     shared = join_lookup(candidates, wanted, ["template"]).join(present, ["doc_id", "shingle"])
     matches = shared.groupBy("doc_id", "template", "license", "n_shingles").agg(
         (F.count("*") / F.col("n_shingles")).alias("containment"),
         F.min("position").alias("first_word"),
         F.collect_list("shingle").alias("shared"),
+        F.min("uses").alias("uses"),
     )
     return matches.where(F.col("containment") >= min_containment)
 
@@ -137,12 +142,20 @@ def _verify(candidates: DataFrame, found: DataFrame, known: DataFrame, min_conta
 def _best_matches(matches: DataFrame, min_overlap: float) -> DataFrame:
     """Each document's matches, at most one per template, without those that a better one explains."""
 
+    def phrase(match: Column) -> Column:
+        return F.concat(F.lit(" "), match.shared[0], F.lit(" "))
+
+    def encloses(longer: Column, match: Column) -> Column:
+        are_phrases = (longer.n_shingles == 1) & (match.n_shingles == 1) & (longer.shared != match.shared)
+        return are_phrases & phrase(longer).contains(phrase(match)) & (longer.uses >= match.uses)
+
     def explains(better: Column, match: Column) -> Column:
         ranks_higher = F.array(better.containment, better.n_shingles) > F.array(match.containment, match.n_shingles)
         overlap = F.size(F.array_intersect(better.shared, match.shared)) / F.size(match.shared)
-        return ranks_higher & (overlap >= min_overlap)
+        return (ranks_higher & (overlap >= min_overlap)) | encloses(better, match)
 
-    evidence = F.struct("license", "first_word", "containment", "n_shingles", "shared")
+    evidence = F.struct("license", "first_word", "containment", "n_shingles", "shared", "uses")
     gathered = matches.groupBy("doc_id").agg(F.array_sort(F.collect_list(evidence)).alias("all"))
     best = F.filter("all", lambda match: ~F.exists("all", lambda other: explains(other, match)))
-    return gathered.select("doc_id", F.transform(best, lambda match: match.dropFields("shared")).alias("matches"))
+    reported = F.transform(best, lambda match: match.dropFields("shared", "uses"))
+    return gathered.select("doc_id", reported.alias("matches"))

@@ -34,6 +34,43 @@ def test_every_notice_is_found_at_any_place_and_as_no_other_licence(spark):
     assert [row["matches"][0]["first_word"] for row in scanned] == list(range(len(notices)))
 
 
+def test_usual_wordings_name_their_own_licence_and_no_other(spark):
+    # The notices are made up for the test.
+    notices = {
+        "This project uses the Apache License 2.0.": ["Apache-2.0"],
+        "Covered by the GNU General Public License v3.0": ["GPL-3.0"],
+        "See the GNU Lesser General Public License v2.1 for details": ["LGPL-2.1"],
+        "The server has the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "the GNU General Public License as published by the Free Software Foundation; version 2.": ["GPL-2.0"],
+        "Dual GPLv2 / MPL 2.0 code": ["GPL-2.0", "MPL-2.0"],
+        "The library is under the Lesser GPL v3.": ["LGPL-3.0"],
+        "The library is under the Lesser GPL v3, the tools under GPL v3.": ["GPL-3.0", "LGPL-3.0"],
+        "The MIT Licence (MIT)": ["MIT"],
+        'BSD 3-Clause "New" or "Revised" License': ["BSD-3-Clause"],
+        "Creative Commons Attribution Non-Commercial Share-Alike 4.0 International": ["CC-BY-NC-SA-4.0"],
+        "We ran Apache 2.0 at MIT, without a driving licence.": [],
+        "Apache License 1.1, GNU General Public License v1.0 and CC BY 3.0": [],
+    }
+    scanned = by_id(licenses.scan_licenses(documents(spark, notices)))
+    assert {row["text"]: row["licenses"] for row in scanned} == notices
+
+
+def test_clause_numbers_and_the_holder_do_not_change_a_bsd_licence(spark):
+    conditions = """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution."""
+    use = "be used to endorse or promote products derived from this software without specific prior written permission."
+    # The holders are made up for the test.
+    holders = ["Neither the name of Example Co nor the names of its contributors may", "The name of A. Coder may not"]
+    texts = [conditions, *[f"{conditions} 3. {holder} {use}" for holder in holders]]
+    scanned = by_id(licenses.scan_licenses(documents(spark, texts)))
+    found = [[(match["license"], match["containment"]) for match in row["matches"]] for row in scanned]
+    assert found == [[("BSD-2-Clause", 1)], [("BSD-3-Clause", 1)], [("BSD-3-Clause", 1)]]
+
+
 def test_matches_equal_comparing_every_text_with_every_template(spark):
     templates = {f"L{seed}": [" ".join(prose(seed, 20 * seed))] for seed in range(1, 7)}
     texts = []
