@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.evaluation import evaluated_once
 from spendscope.functions.times import epoch_seconds, parse_time, time_literal
-from spendscope.plans.joins import Lookup
+from spendscope.plans.joins import Lookup, Sieve
 
 
 def with_event_time(payments: DataFrame) -> DataFrame:
@@ -36,12 +36,13 @@ def once_per_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
 def without_copies(payments: DataFrame) -> DataFrame:
     """Whole payment rows without redelivered copies.
 
-    A pass over the ids alone finds the repeated ones. If they can be broadcast, only their rows are shuffled.
+    A pass over the ids alone finds the repeated ones, so that hardly any rows but theirs are shuffled.
     """
     deliveries = payments.groupBy("transaction_id").count()
     repeated = Lookup(deliveries.where(F.col("count") > 1).drop("count"), ["transaction_id"], match_nulls=True)
     if not repeated.is_small:
-        return payments.distinct()
+        sieve = Sieve(repeated.table, repeated.keys)
+        return sieve.misses(payments).union(sieve.hits(payments).distinct())
     return repeated.join_to(payments, "left_anti").union(repeated.join_to(payments, "left_semi").distinct())
 
 

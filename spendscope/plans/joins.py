@@ -19,6 +19,9 @@ MAX_INLINE_GROUPS = 48
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
+_WORDS_PER_CELL = 4
+_BYTES_PER_CELL = 64
+
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The most that may be sent to every executor at once."""
@@ -30,12 +33,40 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     return size_in_bytes <= max_broadcast_bytes(spark)
 
 
+class Sieve:
+    """A Bloom filter of a table's keys, which sets aside, without a shuffle, the rows that cannot have one of them.
+
+    A key sets one bit in each word of one cell, and there are only as many cells as can be broadcast. Too many keys
+    let more other rows through, but never lose one. Null is a value like any other.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        digest = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+        one = F.lit(1).cast("long")
+        cell_count = max(1, max_broadcast_bytes(table.sparkSession) // _BYTES_PER_CELL)
+        # Six bits of the digest choose among a word's 64, and those that are left over choose the cell.
+        positions = [F.shiftright(digest, 6 * word).bitwiseAND(63).cast("int") for word in range(_WORDS_PER_CELL)]
+        bits = {f"_sieve_{word}": F.call_function("shiftleft", one, by) for word, by in enumerate(positions)}
+        cell = F.shiftrightunsigned(digest, 6 * _WORDS_PER_CELL) % cell_count
+        words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+        self.cells = table.groupBy(cell.alias("_sieve_cell")).agg(*words)
+        self.is_hit = [cell == F.col("_sieve_cell"), *[bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items()]]
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few that do not. Rows with equal keys stay together."""
+        return rows.join(F.broadcast(self.cells), self.is_hit, "left_semi")
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """The other rows, of which none has one of the keys."""
+        return rows.join(F.broadcast(self.cells), self.is_hit, "left_anti")
+
+
 class Lookup:
     """A table with one or a few rows per key, computed once and measured, to be joined to many rows.
 
     Catalyst can only guess the size of an aggregate, and guesses high enough to shuffle the large
     side by a key that may have few values. A measured table is broadcast if it is small; otherwise
-    the join is shuffled, with hot keys salted.
+    the join is shuffled, with hot keys salted, and a semi-join shuffles only the hits of a ``Sieve``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False):
@@ -49,6 +80,8 @@ class Lookup:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key types must be the same."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.match_nulls)
+        if how == "left_semi":
+            rows = Sieve(self.table, self.keys).hits(rows)
         return salted_join(rows, self.table, self.keys, how, self.match_nulls)
 
 

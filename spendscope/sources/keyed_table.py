@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendscope.plans.joins import join_on
+from spendscope.plans.joins import Sieve, join_on
 from spendscope.plans.ordered import last_per_key
 from spendscope.schemas import LONG, extended
 from spendscope.sources import files
@@ -97,9 +97,11 @@ class KeyedTable:
 
         if self.precedence or not snapshot or not changes:
             return merged([snapshot, *changed_folders] if snapshot else changed_folders)
-        # Only the changes are grouped; the snapshot, which is usually far larger, just passes a join.
-        changed = merged(changed_folders)
-        return join_on(merged([snapshot]), changed, self.keys, "left_anti", match_nulls=True).unionByName(changed)
+        # Only the changes are grouped. Of the snapshot, usually far larger, only rows that may have changed are joined.
+        stored, changed = merged([snapshot]), merged(changed_folders)
+        sieve = Sieve(only(self._scan(changed_folders, partitions)), self.keys)
+        spared = join_on(sieve.hits(stored), changed, self.keys, "left_anti", match_nulls=True)
+        return sieve.misses(stored).unionByName(spared).unionByName(changed)
 
     def _live_writes(self, before: int | None = None) -> tuple[_Folders, range]:
         """The last snapshot, if there is one, and the versions of the changes since. Older ones are not listed."""

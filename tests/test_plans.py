@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendscope.plans import ordered
 from spendscope.plans.components import connected_components
-from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING, MAX_INLINE_GROUPS, Lookup, PerGroup, join_lookup
+from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING, MAX_INLINE_GROUPS, Lookup, PerGroup, Sieve, join_lookup
 from spendscope.plans.parameters import collect_parameters
 from spendscope.plans.skew import MIN_HOT_ROWS_SETTING, find_hot_groups
 from spendscope.plans.storage import checkpoint, materialize, scratch_folder, shared_folder, short_lived_tables
@@ -117,6 +117,17 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     assert sorted(sorted(nodes) for _, nodes in groups) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize("max_bytes", ["64", "65536"], ids=["overfull", "roomy"])
+def test_a_sieve_never_misses_a_key_and_puts_each_row_on_one_side(spark, max_bytes):
+    events = [(key, time, 0) for key in (None, "", "a") for time in (None, *range(200))]
+    rows, wanted = frame(spark, events, EVENT), events[::3]
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: max_bytes}):
+        sieve = Sieve(frame(spark, wanted, EVENT).withColumn("time", F.col("time").cast("int")), ["key", "time"])
+    hits, misses = sieve.hits(rows).collect(), sieve.misses(rows).collect()
+    assert set(wanted) <= set(hits) and Counter(hits + misses) == Counter(events)
+    assert sieve.cells.count() <= int(max_bytes) // 64
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

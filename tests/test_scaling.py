@@ -5,12 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spendscope.jobs.payments import create_payment_table, merge_corrections
 from spendscope.operators import anomalies, audit, budgets, duplicates, invoices
+from spendscope.operators.payments import without_copies
+from spendscope.plans.joins import MAX_BROADCAST_BYTES_SETTING, join_lookup
 from spendscope.plans.skew import MIN_HOT_ROWS_SETTING
 from spendscope.queries import audit as audit_queries
 from spendscope.queries import datasets, detection, models, spend
 from spendscope.sources.tables import load
-from tests.support import payment, payments_frame, settings
+from tests.support import payment, payments_frame, settings, write_parquet
+
+# Too little for 400 ids.
+SMALL_BROADCASTS = {MAX_BROADCAST_BYTES_SETTING: "4096", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -22,6 +28,15 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def largest_shuffle(plan):
+    def row_count(collected):
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(collected))
+        return max(map(float, counts))
+
+    return row_count
+
+
 def steps(plan_text, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_text, re.MULTILINE))
 
@@ -54,6 +69,33 @@ def test_a_split_does_not_shuffle_the_rows(spark, data_dir, plan):
     assert steps(plan(datasets.split_by_purpose(spark, data_dir)), "Exchange") == 0
 
 
+def test_many_corrections_do_not_shuffle_the_untouched_payments(spark, tmp_path, largest_shuffle):
+    stored = write_parquet(tmp_path / "stored", [payment(str(number)) for number in range(5000)], "spend_transactions")
+    corrections = [(number, "a.csv", f"{number},,,,,,,1,,,,") for number in range(4700, 5100)]
+    lines, table = write_parquet(tmp_path / "lines", corrections, "spend_csv_lines"), str(tmp_path / "table")
+    with settings(spark, SMALL_BROADCASTS):
+        create_payment_table(spark, stored, table)
+        merged = merge_corrections(spark, lines, table, str(tmp_path / "validated"))
+        rows = sorted((int(row.transaction_id), (row.amount, row.outcome)) for row in merged.collect())
+    assert rows == list(enumerate([(10, "unchanged")] * 4700 + [(1, "updated")] * 300 + [(1, "inserted")] * 100))
+    assert largest_shuffle(merged) < 1000
+
+
+def test_a_semi_join_to_many_keys_does_not_shuffle_the_other_rows(spark, largest_shuffle):
+    with settings(spark, SMALL_BROADCASTS):
+        found = join_lookup(spark.range(5000), spark.range(4700, 5100), ["id"], "left_semi")
+        assert sorted(row.id for row in found.collect()) == list(range(4700, 5000))
+    assert largest_shuffle(found) < 1000
+
+
+def test_many_copies_do_not_shuffle_the_payments_that_came_once(spark, tmp_path, largest_shuffle):
+    rows = [payment(str(number % 5000)) for number in range(5400)]
+    with settings(spark, SMALL_BROADCASTS):
+        kept = without_copies(spark.read.parquet(write_parquet(tmp_path / "in", rows, "spend_transactions")))
+        assert sorted(int(row.transaction_id) for row in kept.collect()) == list(range(5000))
+    assert largest_shuffle(kept) < 1000
+
+
 def test_top_lists_are_cut_down_before_they_are_gathered(spark, data_dir, plan):
     assert "TakeOrderedAndProject" in plan(spend.top_vendors(spark, data_dir))
     assert steps(plan(spend.top_vendors_per_department(spark, data_dir)), "WindowGroupLimit") == 2
