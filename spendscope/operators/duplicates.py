@@ -5,25 +5,43 @@ one task. Time is cut into periods as long as the allowed gap. Any two payments
 close enough, and a period is described well enough by its first payment and its last time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spendscope.functions.text import holds
 from spendscope.functions.times import from_epoch_seconds
 from spendscope.operators.payments import has_text, once_per_payment, timed_payments
 from spendscope.plans.ordered import with_previous
-from spendscope.plans.skew import TASK, HotGroups, aggregate_repeated, find_hot_groups, hashed_window, send_to_tasks
-from spendscope.schemas import TOTAL
+from spendscope.plans.skew import (
+    TASK,
+    HotGroups,
+    aggregate_repeated,
+    find_hot_groups,
+    hashed_window,
+    send_to_tasks,
+    shuffle_partitions,
+)
+from spendscope.schemas import LONG, TOTAL, record
 
 SAME_PAYMENT = ("vendor_name", "amount")
 SAME_INVOICE = ("vendor_name", "invoice_number")
 SPAN_KEYS = (*SAME_PAYMENT, "period")
+SLOT = "slot"
 DUPLICATE_HOURS = 48
 
 _ORDER = ("event_second", "transaction_id")
 
+_PACK = record(bucket=LONG, slots=ArrayType(LONG), arrivals=ArrayType(LONG), rows=ArrayType(LONG))
+_BATCHES_PER_PACK = 16
+_BUCKETS_PER_PARTITION = 4
+
 
 def with_period(payments: DataFrame, hours: int = DUPLICATE_HOURS) -> DataFrame:
     """Add the number of the period that ``event_second`` falls in."""
@@ -36,6 +54,43 @@ def neighbouring_periods(payments: DataFrame) -> DataFrame:
     return payments.select(*SAME_PAYMENT, around.alias("period")).distinct()
 
 
+def with_slot(rows: DataFrame) -> DataFrame:
+    """Add one number for the vendor, amount and period. The next period has the next number; others rarely do."""
+    return rows.withColumn(SLOT, F.shiftright(F.xxhash64(*SAME_PAYMENT), 1) + F.col("period"))
+
+
+def crowded_slots(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The slots of the new payments and ``known`` spans that lie at most a period apart, unless both are known.
+
+    Each task counts its rows per slot, so a hot group shrinks at once, and sends on only lists of numbers.
+    All periods of a vendor and amount meet in one bucket.
+    """
+
+    # Closures are shipped whole, so executors need not have this package installed.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_PACK):
+            by_slot = pa.Table.from_batches(chunk).group_by(["bucket", SLOT], use_threads=False)
+            by_bucket = by_slot.aggregate([("new", "sum"), ("new", "count")]).group_by("bucket", use_threads=False)
+            lists = by_bucket.aggregate([(name, "list") for name in (SLOT, "new_sum", "new_count")])
+            yield from lists.rename_columns(_PACK.names).to_batches()
+
+    def find(packs: pa.Table) -> pa.Table:
+        listed, arrivals, rows = (pc.list_flatten(packs[name]).to_numpy() for name in ("slots", "arrivals", "rows"))
+        slots, index = np.unique(listed, return_inverse=True)
+        touches_next = np.diff(slots) == 1
+
+        def nearby(counts: np.ndarray) -> np.ndarray:
+            own = np.bincount(index, counts)
+            return own + np.r_[0, own[:-1] * touches_next] + np.r_[own[1:] * touches_next, 0]
+
+        return pa.table({SLOT: slots[(nearby(arrivals) > 0) & (nearby(rows) > 1)]})
+
+    both = new.select(*SPAN_KEYS, F.lit(1).alias("new")).union(known.select(*SPAN_KEYS, F.lit(0)))
+    bucket = F.pmod(F.col(SLOT) - F.col("period"), shuffle_partitions(new.sparkSession) * _BUCKETS_PER_PARTITION)
+    packed = with_slot(both).select(bucket.alias("bucket"), SLOT, "new").mapInArrow(pack, _PACK)
+    return packed.groupBy("bucket").applyInArrow(find, record(**{SLOT: LONG}))
+
+
 def flag_duplicates(
     payments: DataFrame, keys: Sequence[str] = SAME_PAYMENT, hours: int = DUPLICATE_HOURS, row_count: int | None = None
 ) -> DataFrame:

@@ -75,6 +75,11 @@ class KeyedTable:
         """The partitions that these rows would lie in."""
         return [partition for (partition,) in rows.select(self.partition).distinct().collect()]
 
+    def written_keys(self, before: int | None = None, partitions: Collection[int | str] | None = None) -> DataFrame:
+        """The keys that ``read`` would return, without its shuffle: one that was written again may come again."""
+        snapshot, changes = self._live_writes(before)
+        return self._scan([snapshot, *self._changed_folders(changes)], partitions).select(*self.keys)
+
     def read(
         self,
         before: int | None = None,

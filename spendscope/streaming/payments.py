@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spendscope.functions.times import from_epoch_seconds
 from spendscope.operators import duplicates
 from spendscope.operators.budgets import BUDGET_KEYS, monthly_totals, with_budget_status
-from spendscope.operators.duplicates import DUPLICATE_HOURS, SAME_PAYMENT, SPAN_KEYS
+from spendscope.operators.duplicates import DUPLICATE_HOURS, SAME_PAYMENT, SLOT, SPAN_KEYS
 from spendscope.operators.payments import timed_payments
-from spendscope.plans.joins import join_on
+from spendscope.plans.joins import Sieve, join_on
 from spendscope.plans.skew import first_deliveries
 from spendscope.policy import Policy
 from spendscope.schemas import FLAG, LONG, MONEY, TEXT, TIME, TOTAL, record
@@ -68,7 +68,8 @@ def start_duplicate_alerts(
     """Raise each of the ``duplicate_alerts`` once, in the batch that reveals it.
 
     That may be the batch of an earlier payment which was booked late. What is remembered of the past is
-    one span per vendor, amount and period, however many payments fell into it.
+    one span per vendor, amount and period, however many payments fell into it. A payment with no other
+    near it becomes a span as it is; only the rest are grouped, ordered and joined to the past.
     """
     spark = payments.sparkSession
     alerts = duplicate_alerts(spark, output_dir)
@@ -76,14 +77,25 @@ def start_duplicate_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = stage(spark, batch, output_dir)
-        around = duplicates.neighbouring_periods(new)
+        partitions = history.partitions_of(duplicates.neighbouring_periods(new))
+        slots = duplicates.crowded_slots(new, history.written_keys(batch_id, partitions))
+        sieve = Sieve(stage(spark, slots, output_dir, "current-slots"), [SLOT])
+
+        def crowded(rows: DataFrame) -> DataFrame:
+            return sieve.hits(duplicates.with_slot(rows)).drop(SLOT)
+
+        suspects = stage(spark, crowded(new), output_dir, "current-suspects")
+        around = duplicates.neighbouring_periods(suspects)
 
         def close_to_new(stored: DataFrame) -> DataFrame:
-            return join_on(stored, around, SPAN_KEYS, "left_semi", match_nulls=True)
+            return join_on(crowded(stored), around, SPAN_KEYS, "left_semi", match_nulls=True)
 
-        known = history.read(batch_id, close_to_new, history.partitions_of(around))
-        spans = history.upsert(_merge_spans(known, new, hours), batch_id)
-        alerts.upsert(_revealed_duplicates(new, spans), batch_id)
+        known = history.read(batch_id, close_to_new, partitions)
+        spans = stage(spark, _merge_spans(known, suspects, hours), output_dir, "current-spans")
+        history.upsert(spans.unionByName(_lone_spans(sieve.misses(duplicates.with_slot(new)))), batch_id)
+        # Openers are cleared by their id, so a payment without one is reported even if it is alone.
+        has_id = F.col("transaction_id").isNotNull()
+        alerts.upsert(_revealed_duplicates(suspects.where(has_id).union(new.where(~has_id)), spans), batch_id)
 
     arrivals = _new_payments(payments, *SAME_PAYMENT, "event_second")
     return start_batches(duplicates.with_period(arrivals, hours), "append", write, output_dir, interval)
@@ -93,6 +105,17 @@ def _new_payments(payments: DataFrame, *columns: str) -> DataFrame:
     return first_deliveries(timed_payments(payments).select("transaction_id", *columns), "transaction_id")
 
 
+def _lone_spans(payments: DataFrame) -> DataFrame:
+    """The spans of payments that have no other in their own period or the ones beside it."""
+    return payments.select(
+        *SPAN_KEYS,
+        F.struct(*_PAYMENT.names).alias("first"),
+        F.col("event_second").alias("last_second"),
+        F.lit(False).alias("first_alerted"),
+        F.lit(None).cast(_PAYMENT).alias("unalerted"),
+    )
+
+
 def _merge_spans(known: DataFrame, new: DataFrame, hours: int) -> DataFrame:
     """Extend the known spans by new payments. ``unalerted`` is a span's former first payment, if that had no alert."""
     first, was_alerted = F.col("first"), F.col("first_alerted")
@@ -108,7 +131,7 @@ def _merge_spans(known: DataFrame, new: DataFrame, hours: int) -> DataFrame:
     )
     # More payments can only close gaps, so an alert stands even if the span that caused it is not at hand.
     is_alerted = ~F.col("starts_chain") | first.eqNullSafe(F.col("alerted"))
-    return duplicates.with_chain_start(merged, hours).withColumn("first_alerted", is_alerted)
+    return duplicates.with_chain_start(merged, hours).withColumn("first_alerted", is_alerted).select(_SPAN.names)
 
 
 def _revealed_duplicates(new: DataFrame, spans: DataFrame) -> DataFrame:

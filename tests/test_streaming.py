@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from spendscope.operators import duplicates
 from spendscope.queries import live_sql
 from spendscope.sources.quarantine import accepted, quarantined
 from spendscope.sources.tables import load, table_path
@@ -114,6 +115,29 @@ def test_a_late_payment_raises_the_alert_for_an_earlier_arrival_once(spark, tmp_
         assert sorted(pq.read_table(max(tmp_path.glob("alerts/*")))["transaction_id"].to_pylist()) == alerted
 
 
+def test_only_payments_near_another_are_grouped_but_all_are_remembered(spark, tmp_path, monkeypatch):
+    grouped, payment_spans = [], duplicates.payment_spans
+
+    def noting_spans(rows):
+        grouped.append(sorted(row.transaction_id for row in rows.collect()))
+        return payment_spans(rows)
+
+    def paid(name, vendor, hours):
+        return payment(name, vendor_name=vendor, txn_time=at(hours=hours))
+
+    monkeypatch.setattr(duplicates, "payment_spans", noting_spans)
+    first = [*[payment(str(number)) for number in range(200)], paid("a", None, 0), paid("b", None, 48)]
+    second = [paid("after", "Vendor 1", 48), paid("before", "Vendor 2", -48), paid("beyond", "Vendor 3", 49)]
+    for arrival, rows in enumerate([first, [*second, paid("far", "Vendor 4", 96)]]):
+        write_parquet(tmp_path / "in" / f"{arrival}.parquet", rows, "spend_transactions")
+        arriving = watch(spark, str(tmp_path / "in"), "spend_transactions")
+        payments.start_duplicate_alerts(arriving, str(tmp_path)).awaitTermination()
+    assert grouped == [["a", "b"], ["after", "before", "beyond"]]
+    alerts = payments.duplicate_alerts(spark, str(tmp_path)).read()
+    assert sorted(row.transaction_id for row in alerts.collect()) == ["2", "after", "b"]
+    assert payments.span_history(spark, str(tmp_path)).read().count() == 206
+
+
 def test_compacted_spans_of_other_periods_are_not_read(spark, tmp_path):
     rows = [payment(str(day), txn_time=at(days=day)) for day in range(0, 100, 10)]
     write_parquet(tmp_path / "in" / "0.parquet", rows, "spend_transactions")
